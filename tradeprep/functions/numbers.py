@@ -32,11 +32,11 @@ def divide_up(dividend: Column, divisor: int) -> Column:
     return whole_divide(dividend + (divisor - 1), divisor)
 
 
-def quantile_rank(count: Column, fraction: Fraction) -> Column:
-    """The ascending rank of a quantile among ``count`` values: ``max(1, ceil(count * fraction))``.
+def quantile_rank(count: str, fraction: Fraction) -> Column:
+    """The ascending rank ``max(1, ceil(count * fraction))``, for a SQL expression ``count``.
 
     Quotient and remainder are multiplied apart, so that no product overflows.
     """
-    whole = whole_divide(count, fraction.denominator) * fraction.numerator
-    rest = divide_up(count % fraction.denominator * fraction.numerator, fraction.denominator)
-    return F.greatest(whole + rest, F.lit(1))
+    top, bottom = fraction.as_integer_ratio()
+    rest = f"(({count}) % {bottom} * {top} + {bottom - 1}) DIV {bottom}"
+    return F.expr(f"greatest(({count}) DIV {bottom} * {top} + {rest}, 1)")

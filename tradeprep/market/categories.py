@@ -33,14 +33,17 @@ def category_weekly_volume(
     data = Dataset(spark, data_dir, study)
     sales = data.sales.select("week_start", "collection", "price_usd")
     week_total = F.sum("volume_usd").over(Window.partitionBy("week_start"))
-    return aggregate_with_median(
+    weeks = aggregate_with_median(
         with_category(sales, data.collection_metadata),
         ["week_start", "category"],
         "price_usd",
         "median_usd",
         F.count("*").alias("n_trades"),
-        F.count_distinct("collection").alias("n_collections"),
         F.sum("price_usd").alias("volume_usd"),
+        distinct_counts={"n_collections": "collection"},
+    )
+    return weeks.select(
+        "week_start", "category", "n_trades", "n_collections", "volume_usd", "median_usd"
     ).withColumn("volume_share", F.col("volume_usd") / week_total)
 
 

@@ -41,12 +41,12 @@ def collection_week_panel(
         "price_usd",
         "median_usd",
         F.count("*").alias("n_trades"),
-        F.count_distinct("buyer_id").alias("n_buyers"),
         F.sum("price_usd").alias("volume_usd"),
         F.min("price_usd").alias("low_usd"),
         F.max("price_usd").alias("high_usd"),
         F.min(F.struct(*in_time_order))["price_usd"].alias("open_usd"),
         F.max(F.struct(*in_time_order))["price_usd"].alias("close_usd"),
+        distinct_counts={"n_buyers": "buyer_id"},
     )
     prices = ["low_usd", "median_usd", "high_usd", "open_usd", "close_usd"]
     return panel.select(*PANEL_KEYS, "n_trades", "n_buyers", "volume_usd", *prices)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import TRADE_DAY_SQL, utc_year
-from tradeprep.operators.quantiles import exact_quantiles
+from tradeprep.operators.quantiles import FINE, exact_quantiles
 from tradeprep.operators.skew import join_on
 
 _QUARTILES = {"p25_usd": Fraction(1, 4), "p50_usd": Fraction(1, 2), "p75_usd": Fraction(3, 4)}
@@ -29,10 +29,9 @@ def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
         "collection",
         "price_usd",
     )
+    prices = sales.selectExpr(_GRAINS, "price_usd")
     quartiles = (
-        exact_quantiles(
-            sales.selectExpr(_GRAINS, "price_usd"), _GROUP, "price_usd", [*_QUARTILES.values()]
-        )
+        exact_quantiles(prices, _GROUP, "price_usd", [*_QUARTILES.values()], FINE)
         .groupBy(*_GROUP)
         .agg(
             *[
@@ -47,17 +46,24 @@ def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 
 
 def _moments(sales: DataFrame) -> DataFrame:
-    return (
-        sales.selectExpr(_GRAINS, "collection", "price_usd")
+    prices = (
+        sales.selectExpr(_GRAINS, "price_usd")
         .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("n_trades"),
-            F.count_distinct("collection").alias("n_collections"),
             F.avg("price_usd").alias("mean_usd"),
             F.stddev_samp("price_usd").alias("stddev_usd"),
             F.max("price_usd").alias("max_usd"),
         )
     )
+    collections = (
+        sales.select("year", "type", "collection")
+        .distinct()
+        .selectExpr(_GRAINS, "collection")
+        .groupBy(*_GROUP)
+        .agg(F.count_distinct("collection").alias("n_collections"))
+    )
+    return join_on(prices, collections, _GROUP, match_nulls=True)
 
 
 PRICE_SUMMARY_SQL = f"""

@@ -13,6 +13,7 @@ from tradeprep.dataset import Dataset
 from tradeprep.market.panel import weekly_prices
 from tradeprep.models.weekly import fetch_weeks, pack_series, unpack_series
 from tradeprep.operators.frames import local_frame
+from tradeprep.operators.limits import shuffle_partitions
 
 _MAX_PHASES = 6
 _MIN_PHASE_WEEKS = 8
@@ -45,7 +46,7 @@ def collection_price_breaks(
     prices = weekly_prices(Dataset(spark, data_dir, study).sales)
     logs = prices.select("collection", "week_start", F.log("median_usd").alias("log_price"))
     # Few bytes make much work here, so the partitions are not left to be merged by size.
-    spread = logs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "collection")
+    spread = logs.repartition(shuffle_partitions(spark), "collection")
     schema = "collection string, first_week date, last_week date, n_weeks bigint, level_usd double"
     return pack_series(spread, "log_price").mapInArrow(_price_levels, schema)
 

@@ -1,4 +1,4 @@
-"""The two sizes at which operators switch plans. They affect speed and memory, never results."""
+"""The sizes by which operators choose their plans. They affect speed and memory, never results."""
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +14,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one group that go to one task. A larger group is called crowded."""
     return int(spark.conf.get(GROUP_ROWS, "100000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

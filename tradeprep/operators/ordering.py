@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeprep.operators.limits import group_rows
+from tradeprep.operators.limits import group_rows, shuffle_partitions
 from tradeprep.operators.scratch import materialize, materialize_observing
-from tradeprep.operators.skew import join_on, split_crowded
+from tradeprep.operators.skew import lookup, split_crowded
 
 
 def with_positions(
@@ -70,7 +70,7 @@ def with_previous(
     )
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
-        join_on(sliced, handovers, [*keys, "_slice"], match_nulls=True)
+        _with_slice_summaries(sliced, handovers, keys)
         .withColumn("previous", F.coalesce(F.lag(entry).over(within), "_handed_over"))
         .drop("_slice", "_handed_over")
     )
@@ -84,7 +84,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_offset", F.explode(offsets))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_offset")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_offset")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
         .drop(times, "_offset", "_copy")
     )
@@ -114,7 +114,7 @@ def _positions_in_slices(
     )
     within = _positions([*keys, "_slice"], order, count)
     return (
-        join_on(sliced, offsets, [*keys, "_slice"], match_nulls=True)
+        _with_slice_summaries(sliced, offsets, keys)
         .withColumns({"position": F.col("_before") + within["position"], "n_tied": within["n_tied"]})
         .drop("_slice", "_before")
     )
@@ -124,3 +124,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     """Number consecutive ranges of the rows. Writing them fixes the cuts for all later reads."""
     ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
+def _with_slice_summaries(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row to its slice's summary, and give each slice a task of its own."""
+    joined = lookup(sliced, summaries, [*keys, "_slice"], match_nulls=True)
+    return joined.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

@@ -3,13 +3,13 @@
 Spark's exact percentiles gather a whole group in one task. Here a group is instead counted into a
 histogram, which tasks build side by side, and only the cell that holds the wanted rank is looked
 at again: cut into finer cells while it is crowded, and into single values once it is not. That
-takes two passes over the values, and one more for each further factor of 4,096 in a cell.
+usually takes two passes over the values, and shuffles little but counts.
 
 The values may be any doubles but null and NaN. A null key is a group of its own.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,23 +17,32 @@ from pyspark.sql import functions as F
 
 from tradeprep.functions.numbers import quantile_rank
 from tradeprep.operators.frames import union_all
-from tradeprep.operators.limits import group_rows
+from tradeprep.operators.limits import group_rows, shuffle_partitions
 from tradeprep.operators.scratch import Measured, materialize, materialize_observing, row_bytes
 from tradeprep.operators.skew import join_on, lookup, split_crowded
 
 MEDIAN = Fraction(1, 2)
 
-# A first cell spans an eighth of a unit of ln(value), about 13% of its lowest value.
-_CELLS_PER_LOG_UNIT = 8
+# First cells per unit of ln(value). Coarse ones keep the histograms of very many small groups
+# short; fine ones spare a few large groups a further pass.
+COARSE, FINE = 1, 128
+
 # No positive double has a logarithm as low as minus this.
 _LOG_SHIFT = 746
-_FINER_CELLS = 4096
+_FINER_CELLS = 16_384
 # Estimates are promised within one rank in 10,000; the summaries are twice as fine.
 _SUMMARY_ACCURACY = 20_000
 
+_HOLDS_RANK = "_through - _inside < _rank AND _rank <= _through"
+_IS_OPEN = "_low < _high AND _rank < _through"
+
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[Fraction],
+    detail: int = COARSE,
 ) -> DataFrame:
     """Each group's ``max(1, ceil(n * fraction))``-th lowest value, for each of a few fractions.
 
@@ -42,14 +51,22 @@ def exact_quantiles(
         ``n_values``, ``quantile`` and ``n_above``, the number of values strictly above it.
     """
     values = rows.select(*keys, F.col(value).alias("_value"))
-    cells = (
-        _count_cells(values, keys, _log_cell())
-        .withColumn("_through", _running_count(keys))
-        .withColumn("n_values", _running_count(keys, Window.unboundedFollowing))
+    ranks = F.array(*[quantile_rank("n_values", fraction) for fraction in fractions])
+    targets = (
+        _count_cells(values, keys, _log_cell(detail))
+        .select(
+            "*",
+            _running_count(keys).alias("_through"),
+            _running_count(keys, Window.unboundedFollowing).alias("n_values"),
+        )
+        .select("*", F.posexplode(ranks).alias("fraction_no", "_rank"))
     )
-    ranks = F.array(*[quantile_rank(F.col("n_values"), fraction) for fraction in fractions])
-    targets = cells.select("*", F.posexplode(ranks).alias("fraction_no", "_rank"))
-    return _narrow(targets.where(_holds_rank()), values, keys, "fraction_no", F.lit(True))
+
+    def cut(open_targets: Measured, identity: list[str], finer: Column) -> DataFrame:
+        inside = lookup(values, open_targets, keys, match_nulls=True)
+        return _count_cells(inside.where("_value BETWEEN _low AND _high"), identity, finer)
+
+    return _narrow(targets, [*keys, "fraction_no"], cut)
 
 
 def running_quantile(
@@ -58,60 +75,87 @@ def running_quantile(
     """Each group's quantile as of each of its periods, over that period and all earlier ones.
 
     Values are counted once, in their own period, and only the counts are carried into later ones.
-    Periods must be few, like months. The work is least for fractions near one.
+    Periods must be few, like months. The work is least for fractions near one, where a short
+    history's quantile is simply its highest value.
 
     Returns:
         One row per group and period: both, ``n_values``, ``quantile`` and ``n_above``.
     """
     values = rows.select(*keys, F.col(period).alias("_since"), F.col(value).alias("_value"))
-    cells = materialize(_count_cells(values, [*keys, "_since"], _log_cell()))
     so_far = Window.partitionBy(*keys).orderBy(period)
-    periods = (
-        cells.groupBy(*keys, F.col("_since").alias(period))
-        .agg(F.sum("_inside").alias("n_values"), F.max("_high").alias("quantile"))
-        .withColumn("n_values", F.sum("n_values").over(so_far))
-        .withColumn("quantile", F.max("quantile").over(so_far))
-        .withColumn("_rank", quantile_rank(F.col("n_values"), fraction))
+    periods = materialize(
+        rows.groupBy(*keys, period)
+        .agg(
+            F.sum(F.count("*")).over(so_far).alias("n_values"),
+            F.max(F.max(value)).over(so_far).alias("quantile"),
+        )
+        .withColumn("_rank", quantile_rank("n_values", fraction))
     )
-    is_highest = F.col("_rank") == F.col("n_values")
-    highest = periods.where(is_highest).drop("_rank").withColumn("n_above", F.lit(0).cast("long"))
+    highest = periods.where("_rank = n_values").drop("_rank").selectExpr("*", "0L AS n_above")
+    deeper = periods.where("_rank < n_values").drop("quantile")
+    in_history = F.col("_since") <= F.col(period)
+
+    def carry(cells: DataFrame, targets: DataFrame, on: list[str], identity: list[str]) -> DataFrame:
+        return (
+            lookup(cells, targets, on, match_nulls=True)
+            .where(in_history)
+            .groupBy(*identity, "_range", "_cell")
+            .agg(F.expr("sum(_inside) _inside"), F.expr("min(_low) _low"), F.expr("max(_high) _high"))
+        )
 
-    targets = (
-        join_on(periods.where(~is_highest), cells, keys, match_nulls=True)
-        .where(F.col("_since") <= F.col(period))
-        .groupBy(*keys, period, "n_values", "_rank", "_cell")
-        .agg(
-            F.sum("_inside").alias("_inside"),
+    def cut(open_targets: Measured, identity: list[str], finer: Column) -> DataFrame:
+        # Many periods have their rank in the same cell, which is cut just once for all of them.
+        sharing = Window.partitionBy(*keys, "_range", "_cell")
+        targets = open_targets.rows.withColumn("_range", F.min("_low").over(sharing))
+        ranges = targets.groupBy(*keys, "_range").agg(
             F.min("_low").alias("_low"),
-            F.max("_high").alias("_high"),
+            *[F.max(column).alias(column) for column in ("_high", "_inside", period)],
         )
-        .withColumn("_through", _running_count([*keys, period]))
-        .where(_holds_rank())
-    )
-    others = _narrow(targets, values, keys, period, F.col("_since") <= F.col(period))
-    return highest.unionByName(others)
+        inside = lookup(values, ranges, keys, match_nulls=True).where(in_history)
+        inside = inside.where("_value BETWEEN _low AND _high")
+        cells = _count_cells(inside, [*keys, "_range", "_since"], finer)
+        return carry(cells, targets.select(*identity, "_range"), [*keys, "_range"], identity)
+
+    long_histories = lookup(values, deeper.select(*keys), keys, "left_semi", match_nulls=True)
+    cells = _count_cells(long_histories, [*keys, "_since"], _log_cell(4 * COARSE))
+    targets = carry(cells.withColumn("_range", F.lit(0.0)), deeper, [*keys], deeper.columns)
+    targets = targets.withColumn("_through", _running_count([*keys, period]))
+    return highest.unionByName(_narrow(targets, [*keys, period], cut))
 
 
 def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *aggregates: Column,
+    distinct_counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Group the rows into ``aggregates`` and the exact lower median of ``value``, called ``name``.
 
     Made for very many groups: those that fit a task are finished in one shuffle, and only the
     crowded ones go through histograms. Pass just the columns that are needed.
+
+    ``distinct_counts`` maps further result names to the columns whose distinct values they count,
+    which groups that fit a task do without the second shuffle that ``count_distinct`` takes.
     """
+    counted = (distinct_counts or {}).items()
     ordinary, crowded = split_crowded(rows, keys)
-    rank = quantile_rank(F.count(value), MEDIAN).cast("int")
-    median = F.element_at(F.sort_array(F.collect_list(value)), rank).alias(name)
-    groups = ordinary.repartition(*keys).groupBy(*keys).agg(*aggregates, median)
+    rank = quantile_rank(f"count({value})", MEDIAN).cast("int")
+    groups = ordinary.groupBy(*keys).agg(
+        *aggregates,
+        *[F.size(F.collect_set(column)).cast("long").alias(alias) for alias, column in counted],
+        F.element_at(F.sort_array(F.collect_list(value)), rank).alias(name),
+    )
     if crowded is None:
         return groups
 
     crowded = materialize(crowded)
-    others = exact_quantiles(crowded, keys, value, [MEDIAN])
+    others = exact_quantiles(crowded, keys, value, [MEDIAN], FINE)
     others = others.select(*keys, F.col("quantile").alias(name))
-    if aggregates:
-        others = join_on(crowded.groupBy(*keys).agg(*aggregates), others, keys, match_nulls=True)
+    counts = [[F.count_distinct(column).alias(alias)] for alias, column in counted]
+    for more in filter(None, [aggregates, *counts]):
+        others = join_on(others, crowded.groupBy(*keys).agg(*more), keys, match_nulls=True)
     return groups.unionByName(others)
 
 
@@ -127,11 +171,8 @@ def approximate_quantiles(
         One row per group: the keys, ``n_values`` and ``quantiles``, an array like ``fractions``.
     """
     spark = rows.sparkSession
-    width = max(
-        4 * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    # A fraction's nearest double may lie above it, which would move a whole-numbered rank up by one.
+    width = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    # A fraction's nearest double may lie above it, which would move a whole rank up by one.
     shares = ", ".join(f"{math.nextafter(fraction, 0)!r}D" for fraction in fractions)
     quantiles = F.percentile_approx(value, F.expr(f"array({shares})"), _SUMMARY_ACCURACY)
     return (
@@ -142,65 +183,54 @@ def approximate_quantiles(
 
 
 def _narrow(
-    targets: DataFrame, values: DataFrame, keys: Sequence[str], label: str, applies: Column
+    cells: DataFrame, labels: list[str], cut: Callable[[Measured, list[str], Column], DataFrame]
 ) -> DataFrame:
-    """Cut the cell of each target until its highest value is the one at the target's rank.
+    """Cut the cell that holds each wanted rank until its highest value is the one at that rank.
 
-    A target is a group's ``_rank`` together with the cell that holds it: the ``_inside`` values
-    from ``_low`` to ``_high``, with ``_through`` of the group's values at or below ``_high``.
-    ``label`` tells the targets of one group apart, and ``applies`` which values count for one.
+    Args:
+        cells: For each wanted ``_rank``, its group's cells: the ``_inside`` values from ``_low``
+            to ``_high``, with ``_through`` of the group's values at or below ``_high``.
+        labels: The columns that tell the wanted ranks apart.
+        cut: Counts the values of given cells by the given columns and a finer cell number.
     """
-    limit = group_rows(values.sparkSession)
-    is_open = (F.col("_low") < F.col("_high")) & (F.col("_rank") < F.col("_through"))
-    place = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
-    finer = F.when(F.col("_inside") > limit, F.rint(place * _FINER_CELLS)).otherwise(F.col("_value"))
+    limit = group_rows(cells.sparkSession)
+    place = "(_value - _low) / (_high - _low)"
+    finer = F.expr(f"IF(_inside > {limit}, rint({place} * {_FINER_CELLS}), _value)")
 
     settled = []
     while True:
         targets, seen = materialize_observing(
-            targets,
-            open_bytes=F.sum(F.when(is_open, row_bytes(targets))),
-            fullest=F.max(F.when(is_open, F.col("_inside"))),
+            cells.where(_HOLDS_RANK),
+            open_bytes=F.sum(F.when(F.expr(_IS_OPEN), row_bytes(cells))),
+            fullest=F.expr(f"max(IF({_IS_OPEN}, _inside, NULL))"),
         )
-        settled.append(targets.where(~is_open))
+        settled.append(targets.where(f"NOT ({_IS_OPEN})"))
         if seen["fullest"] is None:
             break
-        still_open = Measured(targets.where(is_open), seen["open_bytes"])
-        candidates = (
-            lookup(values, still_open, keys, match_nulls=True)
-            .where(applies & F.col("_value").between(F.col("_low"), F.col("_high")))
-            .withColumn("_below", F.col("_through") - F.col("_inside"))
-        )
-        targets = (
-            _count_cells(candidates, [*keys, label, "n_values", "_rank", "_below"], finer)
-            .withColumn("_through", F.col("_below") + _running_count([*keys, label]))
-            .where(_holds_rank())
-        )
+        still_open = targets.where(_IS_OPEN).withColumn("_below", F.expr("_through - _inside"))
+        identity = [*labels, "n_values", "_rank", "_below"]
+        cells = cut(Measured(still_open, seen["open_bytes"]), identity, finer)
+        cells = cells.withColumn("_through", F.col("_below") + _running_count(labels))
         if seen["fullest"] <= limit:
-            settled.append(targets)
+            settled.append(cells.where(_HOLDS_RANK))
             break
 
-    n_above = (F.col("n_values") - F.col("_through")).alias("n_above")
-    columns = [*keys, label, "n_values", F.col("_high").alias("quantile"), n_above]
-    return union_all(part.select(*columns) for part in settled)
+    columns = [*labels, "n_values", "_high AS quantile", "n_values - _through AS n_above"]
+    return union_all(part.selectExpr(*columns) for part in settled)
 
 
-def _log_cell() -> Column:
+def _log_cell(detail: int) -> Column:
     """A cell number that never falls as the value rises, through zero and out to infinity."""
-    magnitude = F.rint((F.log(F.abs("_value")) + _LOG_SHIFT) * _CELLS_PER_LOG_UNIT)
-    return F.coalesce(F.signum("_value") * magnitude, F.lit(0.0))
+    magnitude = f"rint((ln(abs(_value)) + {_LOG_SHIFT}) * {detail})"
+    return F.expr(f"IF(_value = 0, 0, signum(_value) * {magnitude})")
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     return values.groupBy(*keys, cell.alias("_cell")).agg(
-        F.count("*").alias("_inside"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.expr("count(*) _inside"), F.expr("min(_value) _low"), F.expr("max(_value) _high")
     )
 
 
 def _running_count(keys: Sequence[str], last_cell: int = Window.currentRow) -> Column:
     ascending = Window.partitionBy(*keys).orderBy("_cell")
     return F.sum("_inside").over(ascending.rowsBetween(Window.unboundedPreceding, last_cell))
-
-
-def _holds_rank() -> Column:
-    return F.expr("_through - _inside < _rank AND _rank <= _through")

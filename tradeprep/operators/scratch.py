@@ -6,6 +6,7 @@ outlives any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -74,14 +75,20 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The bytes that a flat row takes in memory."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            raise TypeError(f"cannot measure the nested column {field.name}")
+    """The bytes that a row takes in memory. It may hold structs, but no arrays or maps."""
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *_field_sizes(rows.schema, "")]))
+
+
+def _field_sizes(struct: StructType, prefix: str) -> Iterator[str]:
+    for field in struct:
+        name = f"{prefix}`{field.name}`"
+        yield str(_FIELD_BYTES)
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+            yield f"coalesce(octet_length({name}), 0)"
+        elif isinstance(field.dataType, StructType):
+            yield from _field_sizes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            raise TypeError(f"cannot measure the column {name}")
 
 
 def _run_folder(spark: SparkSession) -> str:

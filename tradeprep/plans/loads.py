@@ -18,6 +18,8 @@ from tradeprep.sources.warehouse import Recipe, Warehouse
 
 log = logging.getLogger(__name__)
 
+DOWNLOADED_RATES = "rates_downloaded"
+
 _READERS = {
     "trades": read_trade_files,
     "collection_metadata": read_metadata_file,
@@ -49,7 +51,7 @@ def load_source(warehouse: Warehouse, table: str, path: str, only_if_changed: bo
 def load_rate_downloads(
     warehouse: Warehouse,
     folder: str,
-    table: str = "rates_downloaded",
+    table: str = DOWNLOADED_RATES,
     line_separator: str | None = None,
 ) -> DataFrame:
     """Load downloaded rate files into a typed raw table, and return it.
@@ -65,15 +67,6 @@ def load_rate_downloads(
     return rates
 
 
-def load_collection_metadata(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Load a data folder's collection metadata into its table, and return the stored rows."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    load_source(warehouse, "collection_metadata", table_path(data_dir, "collection_metadata"))
-    return warehouse.read("collection_metadata")
-
-
 def warehouse_over(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A scratch warehouse in which the named tables of a data folder stand ready, uncopied."""
     warehouse = Warehouse.scratch(spark)

@@ -1,6 +1,7 @@
 """Giving some days new rates, and converting again only the weeks that hold trades of those days."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ def restate_days(warehouse: Warehouse, new_rates: DataFrame, study: Study) -> No
     """Put ``new_rates`` in place of all that rates_base has on their days, and update trades_usd.
 
     The affected weeks are converted afresh from the stored trades, which also undoes the doubling
-    by a day's several old rates. A trades_usd that is not partitioned by week yet is rewritten
-    whole, into that layout.
+    by a day's several old rates. A trades_usd that is outdated, or not partitioned by week yet, is
+    rewritten whole, into that layout.
 
     Args:
-        warehouse: Holds a trades_usd that is up to date with its trades and rates_base.
+        warehouse: Holds trades, rates_base and trades_usd.
         new_rates: Rows like those of rates_base.
         study: The study that the two tables serve afterwards.
     """
@@ -36,19 +37,17 @@ def restate_days(warehouse: Warehouse, new_rates: DataFrame, study: Study) -> No
     rates = materialize(other_days.unionByName(new_rates))
 
     # The rates are stored last: after a stop in between, the same days are found and redone.
-    recipe = TRADES_USD.recipe(warehouse, study)
-    recipe["rates_base"] += 1
+    rates_id = uuid.uuid4().hex
+    recipe = TRADES_USD.recipe(warehouse, study) | {"rates_base": rates_id}
     trades = warehouse.read("trades")
-    stored = warehouse.version("trades_usd")
-    if stored.recipe not in (TRADES_USD.recipe(warehouse, study), recipe):
-        raise ValueError("trades_usd is older than its trades or rates; resume the rebuild first")
-
-    if stored.partition_column == WEEK:
+    if TRADES_USD.is_current(warehouse, study) and warehouse.version("trades_usd").partition_column:
         converted = arrange_by_week(add_usd_values(_weeks_holding(trades, days), rates))
         warehouse.replace_partitions("trades_usd", converted, WEEK, recipe)
     else:
-        warehouse.replace("trades_usd", arrange_by_week(add_usd_values(trades, rates)), recipe, WEEK)
-    warehouse.replace("rates_base", rates.orderBy("timestamp"), RATES_BASE.recipe(warehouse, study))
+        converted = arrange_by_week(add_usd_values(trades, rates))
+        warehouse.replace("trades_usd", converted, recipe, WEEK)
+    rates_recipe = RATES_BASE.recipe(warehouse, study)
+    warehouse.replace("rates_base", rates.orderBy("timestamp"), rates_recipe, version_id=rates_id)
 
 
 def _weeks_holding(trades: DataFrame, days: Measured) -> DataFrame:

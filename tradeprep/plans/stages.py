@@ -40,11 +40,14 @@ class Stage:
     derive: Callable[..., DataFrame]
 
     def run(self, warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: bool = False) -> None:
-        """Replace the table in full from the stored inputs, whose schemas must be sound."""
+        """Replace the table in full from the stored inputs, whose schemas must be sound.
+
+        ``by_week`` partitions trades_usd, the one table that is later rewritten in portions.
+        """
         inputs = {name: warehouse.read(name) for name in self.inputs}
         require_schemas({name: inputs[name].schema for name in inputs if name in EXPECTED_TYPES})
         rows, recipe = self.derive(*inputs.values(), study), self.recipe(warehouse, study)
-        if by_week:
+        if by_week and self is TRADES_USD:
             warehouse.replace(self.table, arrange_by_week(rows), recipe, WEEK)
         else:
             warehouse.replace(self.table, rows, recipe)
@@ -53,7 +56,7 @@ class Stage:
     def recipe(self, warehouse: Warehouse, study: Study) -> Recipe:
         """The input versions and parameters from which the table would be built now."""
         values = {name: getattr(study, name) for name in self.parameters}
-        return {name: warehouse.version(name).number for name in self.inputs} | {
+        return {name: warehouse.version(name).id for name in self.inputs} | {
             name: value.isoformat() if isinstance(value, date) else value
             for name, value in values.items()
         }
@@ -100,7 +103,7 @@ def build_outdated(warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week:
     """Build, in order, the derived tables that are missing or outdated; leave the others alone."""
     for stage in STAGES:
         if not stage.is_current(warehouse, study):
-            stage.run(warehouse, study, by_week and stage is TRADES_USD)
+            stage.run(warehouse, study, by_week)
 
 
 def arrange_by_week(trades: DataFrame) -> DataFrame:

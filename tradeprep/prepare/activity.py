@@ -22,10 +22,14 @@ def count_active_weeks(trades: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
     )
 
 
+def active_collections(trades: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The ``collection`` values that have enough distinct weeks, each once."""
+    return count_active_weeks(trades, study).where("is_active").select("collection")
+
+
 def keep_active_collections(trades: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Keep all trades of active collections, also those that have no week themselves."""
-    active = count_active_weeks(trades, study).where("is_active").select("collection")
-    return lookup(trades, active, ["collection"], "left_semi")
+    return lookup(trades, active_collections(trades, study), ["collection"], "left_semi")
 
 
 def collection_verdicts(trades_usd: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

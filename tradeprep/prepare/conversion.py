@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeprep.functions.dates import utc_date
+from tradeprep.functions.dates import epoch_day
 from tradeprep.operators.skew import lookup
 from tradeprep.prepare.rates import RATES_BASE_SQL
 from tradeprep.sources.schemas import USD_COLUMNS, SchemaError
@@ -18,8 +18,9 @@ def add_usd_values(trades: DataFrame, rates: DataFrame) -> DataFrame:
     clashes = [column for column in trades.columns if column.lower() in USD_COLUMNS]
     if clashes:
         raise SchemaError(f"the trades already have the columns {clashes}")
-    daily = rates.select(F.col("date").alias("_day"), "usd_eth_rate")
-    dated = trades.withColumn("_day", utc_date("timestamp"))
+    # Spark looks up whole numbers by array index, several times faster than it hashes dates.
+    daily = rates.select(F.unix_date("date").cast("long").alias("_day"), "usd_eth_rate")
+    dated = trades.withColumn("_day", epoch_day(F.unix_seconds("timestamp")))
     return lookup(dated, daily, ["_day"], "left").drop("_day").select("*", *usd_amounts())
 
 

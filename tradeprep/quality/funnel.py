@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import TRADE_DAY_SQL, in_period
+from tradeprep.functions.labels import clean_label
 from tradeprep.functions.numbers import is_number
 from tradeprep.operators.skew import join_on, lookup
 from tradeprep.prepare.activity import collection_verdicts, judged_trades_sql
@@ -51,6 +52,29 @@ def weekly_filter_funnel(
     return join_on(raw, derived, ["week_start"], match_nulls=True)
 
 
+def collection_spelling_variants(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Addresses that are spelt in several ways, and how many trades each spelling loses.
+
+    The filters match collections exactly, so a rare spelling of an active collection is judged as
+    a collection of its own and usually dropped. ``main_spelling`` is the one with the most rows.
+    """
+    stays = within_limits(study) & F.col("is_active")
+    spellings = materialize(
+        _with_verdicts(Dataset(spark, data_dir, study))
+        .groupBy(clean_label("collection").alias("address"), "collection")
+        .agg(F.count("*").alias("n_usd"), F.count_if(stays).alias("n_filtered"))
+    )
+    main = F.min_by("collection", F.struct(-F.col("n_usd"), "collection"))
+    ambiguous = (
+        spellings.groupBy("address")
+        .agg(main.alias("main_spelling"), F.count("*").alias("n_spellings"))
+        .where("n_spellings > 1")
+    )
+    return lookup(spellings, ambiguous, ["address"]).drop("address")
+
+
 def _with_verdicts(data: Dataset) -> DataFrame:
     verdicts = collection_verdicts(data.trades_usd, data.study)
     return lookup(data.trades_usd, verdicts, ["collection"], "left")
@@ -76,3 +100,11 @@ SELECT week_start,
        count(*) FILTER (kept) AS n_prefilter, count(*) FILTER (kept AND is_active) AS n_filtered
 FROM ({judged_trades_sql()}) judged GROUP BY week_start
 """
+
+COLLECTION_SPELLING_VARIANTS_SQL = f"""
+SELECT collection, count(*) AS n_usd, count(*) FILTER (kept AND is_active) AS n_filtered,
+       first(collection) OVER (address ORDER BY n_usd DESC, collection) AS main_spelling,
+       count(*) OVER address AS n_spellings
+FROM ({judged_trades_sql()}) WHERE trim(collection, ' ') <> '' GROUP BY collection
+WINDOW address AS (PARTITION BY lower(trim(collection, ' '))) QUALIFY n_spellings > 1
+"""

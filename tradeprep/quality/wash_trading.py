@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeprep.dataset import Dataset
+from tradeprep.config import DEFAULT_STUDY, Study
+from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import SECONDS_PER_DAY
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.scratch import materialize
 from tradeprep.operators.skew import lookup
 
 _DEAL = ["collection", "token_id", "seller_id", "buyer_id"]
+_SALE = ["trade_id", "timestamp", *_DEAL]
 _PAIR = ["collection", "token_id", "wallet_a", "wallet_b"]
 _MICROS = 1_000_000
 
@@ -22,10 +24,9 @@ def flag_round_trips(trades: DataFrame, within_seconds: int = 7 * SECONDS_PER_DA
     are kept. A sale has a partner exactly if it lies within reach of such a stretch of the opposite
     direction, in its own span or one next to it.
     """
-    columns = ["trade_id", "timestamp", *_DEAL]
-    deals = _with_wallet_pair(trades.select(*columns).dropna(subset="timestamp"))
+    deals = _with_wallet_pair(trades.select(*_SALE).dropna(subset="timestamp"))
     suspects = lookup(deals, _two_way_pairs(deals), _PAIR, "left_semi")
-    sales = materialize(suspects.select(*columns).distinct()).withColumns(
+    sales = materialize(suspects.select(*_SALE).distinct()).withColumns(
         {
             "micros": F.unix_micros("timestamp"),
             "span": F.floor(F.unix_seconds("timestamp") / within_seconds),
@@ -47,8 +48,8 @@ def flag_round_trips(trades: DataFrame, within_seconds: int = 7 * SECONDS_PER_DA
     )
     distance = F.expr("greatest(first - micros, micros - last)")
     returned = lookup(between_wallets, opposite, [*_DEAL, "span"])
-    returned = returned.where(distance <= within_seconds * _MICROS).select(*columns).distinct()
-    to_self = sales.where("seller_id = buyer_id").select(*columns)
+    returned = returned.where(distance <= within_seconds * _MICROS).select(*_SALE).distinct()
+    to_self = sales.where("seller_id = buyer_id").select(*_SALE)
     return to_self.withColumn("pattern", F.lit("self")).unionByName(
         returned.withColumn("pattern", F.lit("round_trip"))
     )
@@ -80,6 +81,22 @@ def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_round_trips(Dataset(spark, data_dir).trades)
 
 
+def weekly_wash_volume(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How much of each week's dollar volume in the analysis table is self-sales and round trips."""
+    data = Dataset(spark, data_dir, study)
+    flagged = lookup(data.sales, flag_round_trips(data.trades), _SALE, "left")
+    return (
+        flagged.groupBy("week_start")
+        .agg(
+            F.count("*").alias("n_trades"),
+            F.count("pattern").alias("n_wash"),
+            F.sum("price_usd").alias("volume_usd"),
+            F.expr("sum(IF(pattern IS NULL, 0, price_usd))").alias("wash_usd"),
+        )
+        .withColumn("wash_share", F.expr("wash_usd / volume_usd"))
+    )
+
+
 def wash_trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of wallets that are connected by selling the same tokens to each other."""
     return group_linked_wallets(Dataset(spark, data_dir).trades)
@@ -116,6 +133,14 @@ WHERE EXISTS (
       AND abs(epoch_us(a.timestamp) - epoch_us(b.timestamp)) <= 604800000000)
 """
 
+WEEKLY_WASH_VOLUME_SQL = f"""
+SELECT week_start, count(*) AS n_trades, count(pattern) AS n_wash, sum(price_usd) AS volume_usd,
+       sum(if(pattern IS NULL, 0, price_usd)) AS wash_usd, wash_usd / volume_usd AS wash_share
+FROM ({SALES_SQL}) LEFT JOIN ({ROUND_TRIP_TRADES_SQL})
+     USING (trade_id, timestamp, collection, token_id, seller_id, buyer_id)
+GROUP BY week_start
+"""
+
 WASH_TRADING_GROUPS_SQL = """
 WITH RECURSIVE deals AS (
     SELECT DISTINCT collection, token_id, seller_id, buyer_id FROM trades WHERE seller_id <> buyer_id

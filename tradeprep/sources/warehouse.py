@@ -39,6 +39,7 @@ class Version:
     """The record of one finished state of a table.
 
     Attributes:
+        id: Tells this version from every other, so that recipes can refer to it.
         number: Counts the table's versions from 1.
         schema: Its columns, in Spark's JSON form.
         folders: Where its rows lie; one folder per partition if it is partitioned.
@@ -47,6 +48,7 @@ class Version:
         run: The number of the rebuild that made it, if one did.
     """
 
+    id: str
     number: int
     schema: dict[str, Any]
     folders: list[str]
@@ -105,10 +107,11 @@ class Warehouse:
         rows: DataFrame,
         recipe: Recipe | None = None,
         partition_column: str | None = None,
+        version_id: str | None = None,
     ) -> Version:
         """Make ``rows`` the whole content of a table. They may derive from the table itself."""
         folders = self._write(name, rows, partition_column)
-        return self._commit(name, rows.schema, folders, partition_column, recipe or {})
+        return self._commit(name, rows.schema, folders, partition_column, recipe, version_id)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
@@ -124,12 +127,12 @@ class Warehouse:
             raise ValueError(f"the rows do not have the columns and partitioning of {name}")
         folders = (old.folders if old else []) + self._write(name, rows, partition_column)
         newest = {posixpath.basename(folder): folder for folder in folders}
-        return self._commit(name, rows.schema, [*newest.values()], partition_column, recipe or {})
+        return self._commit(name, rows.schema, [*newest.values()], partition_column, recipe)
 
     def adopt(self, name: str, path: str, schema: StructType | None = None) -> Version:
         """Make existing Parquet data a table where it lies, without copying it."""
         schema = schema or self.spark.read.parquet(path).schema
-        return self._commit(name, schema, [Folder(self.spark, path).absolute_path()], None, {})
+        return self._commit(name, schema, [Folder(self.spark, path).absolute_path()])
 
     def path(self, name: str) -> str:
         """The folder that holds everything about a table."""
@@ -173,13 +176,21 @@ class Warehouse:
         name: str,
         schema: StructType,
         folders: list[str],
-        partition_column: str | None,
-        recipe: Recipe,
+        partition_column: str | None = None,
+        recipe: Recipe | None = None,
+        version_id: str | None = None,
     ) -> Version:
         old = self.find(name)
-        number = old.number + 1 if old else 1
-        new = Version(number, _describe(schema), folders, partition_column, recipe, self.run)
-        self._records(name).create_text(f"{number:010d}.json", json.dumps(asdict(new), indent=1))
+        new = Version(
+            id=version_id or uuid.uuid4().hex,
+            number=old.number + 1 if old else 1,
+            schema=_describe(schema),
+            folders=folders,
+            partition_column=partition_column,
+            recipe=recipe or {},
+            run=self.run,
+        )
+        self._records(name).create_text(f"{new.number:010d}.json", json.dumps(asdict(new)))
         self._register(name, new, old)
         return new
 

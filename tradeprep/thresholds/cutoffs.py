@@ -1,5 +1,6 @@
 """Where prices are cut off, and where they could be."""
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tradeprep.dataset import Dataset
 from tradeprep.functions.labels import market_name
 from tradeprep.functions.numbers import is_number
 from tradeprep.operators.quantiles import approximate_quantiles
+from tradeprep.operators.scratch import materialize
+from tradeprep.operators.skew import lookup
 from tradeprep.prepare.conversion import PRICED_TRADES_SQL
 from tradeprep.prepare.outliers import CUTOFF_SQL, collection_cutoffs
 
@@ -20,6 +23,31 @@ def price_cutoffs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     return cutoffs.withColumnRenamed("cutoff_usd", "local_p999")
 
 
+def cutoff_estimate_errors(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Each collection's exact and estimated cutoff, and how many trades they judge differently.
+
+    This shows what ``approximate_cutoffs`` would change before it is switched on.
+    """
+    converted = Dataset(spark, data_dir, study).trades_usd.where("collection IS NOT NULL")
+    exact = collection_cutoffs(converted, replace(study, approximate_cutoffs=False))
+    estimated = collection_cutoffs(converted, replace(study, approximate_cutoffs=True))
+    both = materialize(
+        exact.selectExpr("collection", "n_prices", "cutoff_usd AS exact_usd").join(
+            estimated.selectExpr("collection", "cutoff_usd AS estimated_usd"), "collection"
+        )
+    )
+    disputed = (
+        lookup(converted, both.where("exact_usd <> estimated_usd"), ["collection"])
+        .where("(price_usd <= exact_usd) <> (price_usd <= estimated_usd)")
+        .where(F.col("price_usd") <= study.max_price_usd)
+        .groupBy("collection")
+        .agg(F.count("*").alias("n_disputed"))
+    )
+    return both.join(disputed, "collection", "left").fillna({"n_disputed": 0})
+
+
 def price_quantile_grid(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

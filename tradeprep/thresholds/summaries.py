@@ -62,8 +62,7 @@ def store_yearly_summaries(warehouse: Warehouse, trades_usd: DataFrame) -> None:
 def combine_summaries(summaries: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each collection's ``n_prices`` and estimated ``cutoff_usd`` through each of its years."""
     so_far = Window.partitionBy("collection").orderBy("year")
-    n_prices = F.col("n_prices")
-    depth = n_prices - quantile_rank(n_prices, study.cutoff_fraction) + 1
+    depth = F.col("n_prices") - quantile_rank("n_prices", study.cutoff_fraction) + 1
     start = F.struct(depth.alias("missing"), F.lit(None).cast("double").alias("price"))
 
     def descend(state: Column, point: Column) -> Column:
