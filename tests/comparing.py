@@ -7,25 +7,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "trades",
-    "collection_metadata",
-    "rates_raw",
-    "rate_csv_lines",
-    "trade_revisions",
-    "study_settings",
-)
+from tests.tables import FIELDS
 
 
-def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
+def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-memory DuckDB that holds a data folder's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in FIELDS:
             file = Path(data_dir, f"{table}.parquet")
             if file.exists():
                 connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(file)])
-        for name, rows in extra_tables.items():
-            connection.register(name, rows)
         return pa.table(connection.sql(sql))
 
 

@@ -10,8 +10,8 @@ from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.functions.numbers import is_number
 from tradeprep.operators.scratch import measure
 from tradeprep.operators.skew import lookup
-from tradeprep.prepare.conversion import PRICED_TRADES_SQL, add_usd_values
-from tradeprep.prepare.outliers import CUTOFF_SQL, collection_cutoffs
+from tradeprep.prepare.conversion import add_usd_values
+from tradeprep.prepare.outliers import collection_cutoffs
 from tradeprep.sources.warehouse import Warehouse
 from tradeprep.streaming.deliveries import BATCH, append_batch, create_if_absent, handle_batches
 
@@ -62,15 +62,3 @@ def raise_outlier_alerts(
 
     create_if_absent(warehouse, ALERTS, _SCHEMA, BATCH)
     return [handle_batches(priced, warehouse, ALERTS, alert, every=every)]
-
-
-OUTLIER_ALERTS_SQL = f"""
-WITH priced AS ({PRICED_TRADES_SQL}), cutoffs AS (
-    SELECT collection, {CUTOFF_SQL} AS cutoff_usd FROM priced
-    WHERE delivered_on < '2022-01-01' GROUP BY collection
-)
-SELECT trade_id, timestamp, collection, price_usd, cutoff_usd,
-       if(price_usd > 5000000, 'above_cap', 'above_cutoff') AS reason
-FROM priced LEFT JOIN cutoffs USING (collection)
-WHERE delivered_on >= '2022-01-01' AND price_usd > least(cutoff_usd, 5000000)
-"""

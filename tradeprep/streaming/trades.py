@@ -49,6 +49,3 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     row to one task. Dropping the copies within each Arrow batch first leaves it a trickle."""
     for batch in batches:
         yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
-
-
-DISTINCT_TRADES_SQL = "SELECT DISTINCT * EXCLUDE (delivered_on) FROM trades"

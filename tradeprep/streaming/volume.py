@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeprep.config import DEFAULT_STUDY, Study
-from tradeprep.functions.dates import TRADE_DAY_SQL, monday, utc_date
-from tradeprep.functions.labels import MARKET_NAME_SQL, market_name
-from tradeprep.prepare.conversion import TRADES_USD_SQL, add_usd_values
+from tradeprep.functions.dates import monday, utc_date
+from tradeprep.functions.labels import market_name
+from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
 from tradeprep.streaming.deliveries import append_to_table, create_if_absent, handle_batches
 
@@ -50,15 +50,3 @@ def track_weekly_volume(
         append_to_table(priced.where(late), warehouse, LATE_TRADES, every),
         handle_batches(totals, warehouse, WEEKLY_VOLUME, store_totals, "complete", every),
     ]
-
-
-WEEKLY_VOLUME_SQL = f"""
-WITH priced AS (
-    SELECT CAST(date_trunc('week', {TRADE_DAY_SQL}) AS DATE) AS trade_week,
-           {MARKET_NAME_SQL} AS market, price_usd, delivered_on - trade_week > 14 AS late
-    FROM ({TRADES_USD_SQL}) WHERE price_usd > 0 AND price_usd <= 5000000
-)
-SELECT trade_week, market, count(*) FILTER (NOT late) AS n_trades,
-       sum(if(late, 0, price_usd)) AS volume_usd, count(*) FILTER (late) AS n_late
-FROM priced GROUP BY trade_week, market
-"""
