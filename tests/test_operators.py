@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.tables import records, values
 from tradeprep.functions.numbers import quantile_rank
 from tradeprep.operators.components import connected_components
@@ -24,10 +24,6 @@ from tradeprep.operators.scratch import discard_scratch, materialize, measure
 from tradeprep.operators.skew import join_on, lookup, split_crowded
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def discrete_quantile(numbers: list[float], fraction: Fraction) -> tuple[int, float, int]:
     value = sorted(numbers)[max(1, math.ceil(len(numbers) * fraction)) - 1]
     return len(numbers), value, sum(number > value for number in numbers)

@@ -149,6 +149,7 @@ class Warehouse:
     def register_all(self) -> None:
         """Enter every table in the catalog, as a new session without a metastore needs for SQL."""
         for name in self.table_names():
+            self._refuse_foreign_table(name)
             self._register(name, self.version(name), None)
 
     def unused_folders(self, name: str) -> list[str]:
@@ -180,6 +181,7 @@ class Warehouse:
         recipe: Recipe | None = None,
         version_id: str | None = None,
     ) -> Version:
+        self._refuse_foreign_table(name)
         old = self.find(name)
         new = Version(
             id=version_id or uuid.uuid4().hex,
@@ -199,16 +201,12 @@ class Warehouse:
         database = _identifier(self.database)
         sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.location)}")
 
-        only_moved = old and old.schema == new.schema and not (column or old.partition_column)
-        if only_moved and self.spark.catalog.tableExists(table):
-            sql(f"ALTER TABLE {table} SET LOCATION {_literal(new.folders[0])}")
-            return
-
         if self.spark.catalog.tableExists(table):
-            # Dropping a managed table would delete files that are not this warehouse's.
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog already has a different table called {table}")
+            if old and old.schema == new.schema and not (column or old.partition_column):
+                sql(f"ALTER TABLE {table} SET LOCATION {_literal(new.folders[0])}")
+                return
             sql(f"DROP TABLE {table}")
+
         create = f"CREATE TABLE {table} ({StructType.fromJson(new.schema).toDDL()}) USING parquet"
         if not column:
             sql(f"{create} LOCATION {_literal(new.folders[0])}")
@@ -217,6 +215,12 @@ class Warehouse:
         if new.folders:
             sql(f"ALTER TABLE {table} ADD {' '.join(map(_partition_clause, new.folders))}")
 
+    def _refuse_foreign_table(self, name: str) -> None:
+        """Moving or dropping a managed table of this name would lose files that are not ours."""
+        catalog, table = self.spark.catalog, self.qualified_name(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"the catalog already has a different table called {table}")
+
     def _records(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path(name)}/_versions")
 
