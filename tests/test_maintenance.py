@@ -16,7 +16,7 @@ from tradeprep.corrections.revisions import merge_revisions
 from tradeprep.operators.frames import local_frame
 from tradeprep.plans.extension import extend_period
 from tradeprep.plans.rebuild import ALL_TABLES, rebuild
-from tradeprep.plans.stages import STAGES, current_tables
+from tradeprep.plans.stages import STAGES, arrange_by_week, current_tables
 from tradeprep.quality.quarantine import SOUND_TRADES, quarantine
 from tradeprep.reports import REPORTS
 
@@ -130,6 +130,17 @@ def test_stored_layout(built):
             assert column == sorted(column)
 
 
+def test_a_week_full_of_copies_is_written_by_several_tasks(spark, warehouse, large_scale):
+    copies = spark.range(40_000, numPartitions=16).selectExpr(
+        "IF(id % 4000 = 0, NULL, DATE '2021-01-04') AS week_start", "'A' AS collection"
+    )
+    warehouse.replace("copies", arrange_by_week(copies), partition_column="week_start")
+    files = warehouse.read("copies").groupBy("week_start", F.input_file_name()).count()
+    small_week, *large_week = values(files, "week_start", "count")
+    assert small_week == (None, 10)
+    assert sum(n for _, n in large_week) == 39_990 and max(n for _, n in large_week) < 20_000
+
+
 @pytest.mark.parametrize("stopped_at", [None, "trades_usd", "rates_base"])
 def test_extending_equals_a_full_rebuild(spark, config, built, stop_while_writing, stopped_at):
     longer, before = replace(config.study, end_date=date(2021, 4, 1)), built.version("trades_usd")

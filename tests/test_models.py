@@ -103,7 +103,9 @@ def test_penalized_cuts_equal_trying_all(series, shortest, penalty):
 
 
 def test_volume_phases(spark, data):
-    series = data.query(f"SELECT week_start, ln(sum(price_usd)) AS y FROM ({SALES_SQL}) GROUP BY 1 ORDER BY 1")
+    series = data.query(
+        f"SELECT week_start, ln(sum(price_usd)) AS y FROM ({SALES_SQL}) GROUP BY 1 ORDER BY 1"
+    )
     edges = breaks.cut_into(series.y.to_numpy(), min(6, len(series) // 8), 8)
     phases = breaks.volume_change_points(spark, data.built)
     assert values(phases, *phases.columns) == [
@@ -162,7 +164,8 @@ def test_states_recover_planted_spells_despite_missing_returns(spark):
     found = states.assign_states(local_frame(spark, rows, schema)).toPandas().sort_values("week_start")
     assert (found.state == planted).mean() > 0.95
     for few in (rows[:1], rows[:2]):
-        assert all(0 < p <= 1 for p in values(states.assign_states(local_frame(spark, few, schema)), "probability"))
+        chances = values(states.assign_states(local_frame(spark, few, schema)), "probability")
+        assert len(chances) == len(few) and all(0 < chance <= 1 for chance in chances)
 
 
 def test_every_week_gets_a_state_that_lasts_and_recurs(spark, sample):
@@ -190,7 +193,11 @@ def test_categories_are_learned_from_train_collections_only(spark, sample):
 
 def test_classifier_reads_whole_texts_and_bears_missing_ones(spark, either_scale):
     texts = {"art": "Paint brush", "game": "dice pawn"}
-    train = [{"collection": f"{name}{no}", "category": name, "name": texts[name]} for name in texts for no in (8, 9)]
+    train = [
+        {"collection": f"{name}{no}", "category": name, "name": text}
+        for name, text in texts.items()
+        for no in (8, 9)
+    ]
     others = [{"collection": "long", "description": "filler " * 9000 + "PAINT"}, {"collection": "bare"}]
     result = categories.classify_collections(frame(spark, "collection_metadata", train + others))
     predicted = dict(values(result, "collection", "predicted"))
@@ -234,7 +241,7 @@ def test_survival_is_predicted_from_early_rows_only(spark, sample):
 
 
 def test_early_rows_end_just_before_day_28(spark):
-    rows = [trade(1, "2021-01-01 12:00"), trade(2, "2021-01-29 11:59:59.999999"), trade(3, "2021-01-29 12:00")]
+    rows = [trade(1, sold) for sold in ("2021-01-01 12:00", "2021-01-29 11:59:59.999999", "2021-01-29 12:00")]
     (row,) = records(survival.score_survival(survival.early_signs(frame(spark, "trades", rows))))
     assert (row["n_early"], row["survived"]) == (2, False) and 0 < row["score"] < 0.5
 

@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from tests.tables import records, values
-from tradeprep.functions.numbers import quantile_rank
+from tradeprep.functions.numbers import quantile_rank, stable_sum
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.frames import fetch_at_most, local_frame
 from tradeprep.operators.ordering import repeat_rows, with_positions, with_previous
@@ -20,7 +21,7 @@ from tradeprep.operators.quantiles import (
     exact_quantiles,
     running_quantile,
 )
-from tradeprep.operators.scratch import discard_scratch, materialize, measure
+from tradeprep.operators.scratch import discard_scratch, materialize, measure, temporary_scratch
 from tradeprep.operators.skew import join_on, lookup, split_crowded
 
 
@@ -191,6 +192,22 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_discarded(sp
     assert [entry.name for entry in tmp_path.iterdir()] == ["someone_elses"]
 
 
+def test_temporary_scratch_removes_only_what_its_block_made(spark):
+    lasting = materialize(spark.range(2))
+    with temporary_scratch(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert lasting.count() == 2
+
+
+def test_stable_sum_ignores_the_order_of_rows(spark):
+    dice = random.Random(6)
+    amounts = [dice.lognormvariate(5, 2) for _ in range(40)]
+    rows = [(order, amount) for order in range(50) for amount in dice.sample(amounts, len(amounts))]
+    sums = local_frame(spark, rows, "order int, amount double").groupBy("order")
+    assert set(values(sums.agg(stable_sum("amount").alias("sum")), "sum")) == {math.fsum(amounts)}
+
+
 def test_fetching_fails_rather_than_truncates(spark):
     assert fetch_at_most(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="at most 2 rows"):

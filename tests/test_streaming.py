@@ -66,6 +66,8 @@ def test_copies_are_dropped_however_late_they_come(warehouse, deliver):
     for rows in (first, [row | {"delivered_on": date(2030, 1, 1)} for row in copies + different]):
         deliver(lambda stream: trades.drop_redeliveries(stream, warehouse), rows)
     assert values(warehouse.read(trades.DISTINCT_TRADES), "trade_id") == [1, 1, 1, 2, 2, 3, 4, 4]
+    state = Path(warehouse.path(trades.DISTINCT_TRADES).removeprefix("file:"), "_progress", "state")
+    assert any(state.rglob("*.changelog")), "the state is not kept in RocksDB"
 
 
 def test_late_rows_are_counted_and_stored_apart(warehouse, rates, deliver):

@@ -20,8 +20,8 @@ from tradeprep.quality.quarantine import quarantine
 from tradeprep.quality.schemas import list_columns
 from tradeprep.reports import REPORTS, SECTIONS
 from tradeprep.session import build_session
-from tradeprep.sources.schemas import REVISION_SCHEMA
-from tradeprep.sources.warehouse import Warehouse
+from tradeprep.sources.schemas import REVISION_SCHEMA, SchemaError
+from tradeprep.sources.warehouse import MissingTableError, Warehouse
 from tradeprep.streaming import activity, alerts, revisions, trades, volume
 from tradeprep.streaming.deliveries import await_all, read_deliveries
 
@@ -42,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         run(spark, options)
+    except (MissingTableError, SchemaError) as error:
+        raise SystemExit(f"tradeprep: {error}") from error
     finally:
         discard_scratch(spark)
         spark.stop()

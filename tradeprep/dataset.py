@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.functions.numbers import is_positive_finite
-from tradeprep.operators.scratch import materialize, measure
 from tradeprep.operators.skew import lookup
 from tradeprep.plans.stages import current_tables
 from tradeprep.prepare.activity import TRADES_FILTERED_SQL, collection_verdicts
@@ -81,10 +80,9 @@ class Dataset:
         if "trades_filtered" in self._stored:
             return self.table("trades_filtered")
         verdicts = collection_verdicts(self.trades_usd, self.study)
-        active = measure(verdicts.where("is_active").drop("is_active"))
-        joined = lookup(self.trades_usd, active, ["collection"])
-        kept = joined.where(within_limits(self.study)).drop("cutoff_usd")
-        return kept if active.fits_broadcast else materialize(kept)
+        active = verdicts.where("is_active").drop("is_active")
+        joined = lookup(self.trades_usd, active, ["collection"], reread=True)
+        return joined.where(within_limits(self.study)).drop("cutoff_usd")
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -22,6 +22,17 @@ def nan_to_null(column: str) -> Column:
     return F.when(~F.isnan(column), F.col(column))
 
 
+def stable_sum(column: str) -> Column:
+    """A sum of dollar amounts whose last digits do not depend on the order of the rows.
+
+    Each amount is split into two multiples of a power of two, which add up without error, and a
+    negligible rest. Sums of the same amounts therefore tie, as a ranking by them needs.
+    """
+    coarse = F.rint(F.col(column) * 2.0**6) / 2.0**6
+    fine = F.rint((F.col(column) - coarse) * 2.0**36) / 2.0**36
+    return F.sum(coarse) + (F.sum(fine) + F.sum(F.col(column) - coarse - fine))
+
+
 def whole_divide(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that stays exact beyond the precision of doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -34,7 +34,7 @@ def category_weekly_volume(
     sales = data.sales.select("week_start", "collection", "price_usd")
     week_total = F.sum("volume_usd").over(Window.partitionBy("week_start"))
     weeks = aggregate_with_median(
-        with_category(sales, data.collection_metadata),
+        with_category(sales, data.collection_metadata, reread=True),
         ["week_start", "category"],
         "price_usd",
         "median_usd",

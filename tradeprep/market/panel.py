@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import monday, weekly_series, weeks_between
+from tradeprep.functions.numbers import stable_sum
 from tradeprep.operators.quantiles import aggregate_with_median
 
 PANEL_KEYS = ("collection", "week_start")
@@ -14,7 +15,7 @@ PANEL_KEYS = ("collection", "week_start")
 def weekly_volumes(sales: DataFrame) -> DataFrame:
     """``n_trades`` and ``volume_usd`` per collection and week."""
     return sales.groupBy(*PANEL_KEYS).agg(
-        F.count("*").alias("n_trades"), F.sum("price_usd").alias("volume_usd")
+        F.count("*").alias("n_trades"), stable_sum("price_usd").alias("volume_usd")
     )
 
 

@@ -63,10 +63,11 @@ def classify_collection_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def _weighted_words(metadata: DataFrame) -> DataFrame:
     """Each word of a collection's whole texts. Its ``weight`` rises by one when its count doubles."""
-    texts = metadata.select("collection", F.concat_ws(" ", "name", "description").alias("text"))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    text = F.lower(F.concat_ws(" ", "name", "description"))
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return (
-        texts.distinct()
+        metadata.select("collection", text.alias("text"))
+        .distinct()
         .select("collection", F.explode(words).alias("word"))
         .groupBy("collection", "word")
         .agg(F.length(F.bin(F.count("*"))).alias("weight"))

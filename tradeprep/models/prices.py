@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import monday, utc_date, weekly_series
 from tradeprep.functions.numbers import is_number, is_positive_finite
-from tradeprep.operators.scratch import materialize, materialize_observing, measure
+from tradeprep.operators.scratch import materialize_observing
 from tradeprep.operators.skew import lookup
 
 # From broad to narrow: how many days to either side an average reaches, and as how many trades the
@@ -42,9 +42,7 @@ def estimate_prices(trades: DataFrame) -> DataFrame:
         .withColumn("known", F.when(F.col("split") == "train", F.log("price_eth")))
     )
 
-    levels = measure(_weekly_levels(rows))
-    levelled = lookup(rows, levels, ["collection", "week_start"])
-    levelled = levelled if levels.fits_broadcast else materialize(levelled)
+    levelled = lookup(rows, _weekly_levels(rows), ["collection", "week_start"], reread=True)
     residual = _clamp(F.col("known") - F.col("level"), _MAX_RESIDUAL)
     premiums = (
         levelled.where("split = 'train' AND token_id IS NOT NULL")

@@ -28,12 +28,14 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
     """The market's condition in each week with sales.
 
     ``mean_return`` and ``volatility`` are the mean and the mean absolute return of the collections
-    over the last four weeks, null without any. ``relative_volume`` is log volume above its mean of
-    the last half year; plain volume would make each state an era that never comes back.
+    over the last four weeks, null without any. ``relative_volume`` is the median log volume of those
+    weeks less that of the last half year: plain volume would make each state an era that never
+    comes back, and a mean would let one mispriced sale pass for a boom.
     """
     recent = weekly_series().rangeBetween(-7 * (_TREND_WEEKS - 1), 0)
     half_year = weekly_series().rangeBetween(-7 * (_USUAL_VOLUME_WEEKS - 1), 0)
     n_returns = F.sum("n_returns").over(recent)
+    typical_volume = F.percentile(F.log("volume_usd"), 0.5)
     return (
         weekly_returns(sales)
         .groupBy("week_start")
@@ -48,7 +50,7 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
             "volume_usd",
             F.try_divide(F.sum("returns").over(recent), n_returns).alias("mean_return"),
             F.try_divide(F.sum("moves").over(recent), n_returns).alias("volatility"),
-            (F.log("volume_usd") - F.avg(F.log("volume_usd")).over(half_year)).alias("relative_volume"),
+            (typical_volume.over(recent) - typical_volume.over(half_year)).alias("relative_volume"),
         )
     )
 

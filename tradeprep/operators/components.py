@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.operators.limits import group_rows
-from tradeprep.operators.scratch import Measured, materialize, materialize_observing, measure
+from tradeprep.operators.scratch import Measured, materialize_observing, measure
 from tradeprep.operators.skew import lookup
 
 
@@ -53,15 +53,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: Measured) -> DataFrame:
-    def replace_and_turn(rows: DataFrame) -> DataFrame:
-        return lookup(rows, leaders, ["node"]).select("other", "leader").toDF("node", "other")
-
-    half_done = replace_and_turn(edges)
+    one_end = lookup(edges, leaders, ["node"], reread=True)
     return (
-        replace_and_turn(half_done if leaders.fits_broadcast else materialize(half_done))
-        .where("node <> other")
-        .select(F.least("node", "other"), F.greatest("node", "other"))
-        .toDF("node", "other")
+        lookup(one_end.selectExpr("other AS node", "leader AS other"), leaders, ["node"])
+        .where("leader <> other")
+        .selectExpr("least(leader, other) AS node", "greatest(leader, other) AS other")
         .distinct()
     )
 

@@ -7,6 +7,8 @@ outlives any executor.
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,10 +19,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tradeprep.operators.limits import broadcast_bytes
 from tradeprep.sources.files import Folder
 
-_THIS_RUN = f"tradeprep-{uuid.uuid4().hex}"
+_THIS_RUN = f"tradeprep_{uuid.uuid4().hex}"
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -46,11 +50,30 @@ class Measured:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def new_scratch_database() -> str:
+    """An unused name for a catalog database whose tables lie in the scratch folder."""
+    return f"{_THIS_RUN}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends; for work whose result goes into a table."""
+    folder = new_scratch_path(spark)
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        Folder(spark, folder).remove()
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made, once its results are stored elsewhere."""
+    """Remove the scratch folder and databases that this process made, once it is done with them."""
+    for database in spark.catalog.listDatabases(f"{_THIS_RUN}_*"):
+        spark.sql(f"DROP DATABASE {database.name} CASCADE")
     Folder(spark, _run_folder(spark)).remove()
 
 

@@ -19,6 +19,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
     """Join skewed facts to a table that has one or a few rows per key.
 
@@ -32,6 +33,7 @@ def lookup(
         keys: Columns that have the same name and type on both sides.
         how: One of inner, left, left_semi and left_anti.
         match_nulls: Whether a null key equals a null key.
+        reread: The result will be read several times, so a join that shuffles is materialized.
     """
     table = table if isinstance(table, Measured) else measure(table)
     if table.fits_broadcast or facts.isStreaming:
@@ -45,7 +47,8 @@ def lookup(
     busy_table = measure(table.rows.join(busiest, is_busy, "left_semi")).for_join()
     busy = join_on(facts.join(busiest, is_busy, "left_semi"), busy_table, keys, how, match_nulls)
     rest = join_on(facts.join(busiest, is_busy, "left_anti"), table.rows, keys, how, match_nulls)
-    return busy.unionByName(rest)
+    joined = busy.unionByName(rest)
+    return materialize(joined) if reread else joined
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -3,9 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeprep.operators.scratch import materialize
-from tradeprep.sources.rate_downloads import parse_good_lines, read_download_files
+from tradeprep.operators.scratch import materialize_observing
+from tradeprep.sources.rate_downloads import LINE_STATUSES, parse_good_lines, read_download_files
 from tradeprep.sources.release import (
     fingerprint,
     read_metadata_file,
@@ -59,7 +60,11 @@ def load_rate_downloads(
     Malformed lines are set aside with their file name in ``<table>_rejected``, and the first rows
     are logged so that whoever runs the load can see that the fields landed in the right columns.
     """
-    lines = materialize(read_download_files(warehouse.spark, folder, line_separator))
+    lines, counts = materialize_observing(
+        read_download_files(warehouse.spark, folder, line_separator),
+        **{status: F.count_if(F.col("status") == status) for status in LINE_STATUSES},
+    )
+    log.info("lines in %s: %s", folder, counts)
     warehouse.replace(f"{table}_rejected", lines.where("status = 'rejected'").drop("status"))
     rates = warehouse.store(table, parse_good_lines(lines))
     for row in rates.head(_PREVIEW_ROWS):
@@ -67,9 +72,11 @@ def load_rate_downloads(
     return rates
 
 
-def warehouse_over(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse in which the named tables of a data folder stand ready, uncopied."""
-    warehouse = Warehouse.scratch(spark)
+def warehouse_over(
+    spark: SparkSession, data_dir: str, *tables: str, into: Warehouse | None = None
+) -> Warehouse:
+    """A warehouse, by default a scratch one, that holds a data folder's named tables uncopied."""
+    warehouse = into or Warehouse.scratch(spark)
     for table in tables:
         warehouse.adopt(table, table_path(data_dir, table))
     return warehouse

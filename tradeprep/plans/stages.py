@@ -7,8 +7,13 @@ from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
+from tradeprep.functions.numbers import divide_up
+from tradeprep.operators.limits import group_rows
+from tradeprep.operators.scratch import temporary_scratch
+from tradeprep.operators.skew import lookup
 from tradeprep.prepare import (
     add_usd_values,
     drop_price_outliers,
@@ -22,6 +27,9 @@ log = logging.getLogger(__name__)
 
 WEEK = "week_start"
 
+# Writing rows costs less than holding them, so a file may take several times a group's limit.
+_GROUPS_PER_FILE = 5
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -46,11 +54,13 @@ class Stage:
         """
         inputs = {name: warehouse.read(name) for name in self.inputs}
         require_schemas({name: inputs[name].schema for name in inputs if name in EXPECTED_TYPES})
-        rows, recipe = self.derive(*inputs.values(), study), self.recipe(warehouse, study)
-        if by_week and self is TRADES_USD:
-            warehouse.replace(self.table, arrange_by_week(rows), recipe, WEEK)
-        else:
-            warehouse.replace(self.table, rows, recipe)
+        recipe = self.recipe(warehouse, study)
+        with temporary_scratch(warehouse.spark):
+            rows = self.derive(*inputs.values(), study)
+            if by_week and self is TRADES_USD:
+                warehouse.replace(self.table, arrange_by_week(rows), recipe, WEEK)
+            else:
+                warehouse.replace(self.table, rows, recipe)
         log.info("built %s", self.table)
 
     def recipe(self, warehouse: Warehouse, study: Study) -> Recipe:
@@ -109,6 +119,15 @@ def build_outdated(warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week:
 def arrange_by_week(trades: DataFrame) -> DataFrame:
     """Order trades for a table partitioned by week, with each collection's rows adjacent in a file.
 
-    Rebalancing gives a small week one file and shares a crowded one among many tasks.
+    A small week becomes one file, and a large one is shared among as many tasks as its rows need.
+    They are dealt out by the input split that they come from, since no hash would part exact copies.
     """
-    return trades.hint("rebalance", WEEK).sortWithinPartitions(WEEK, "collection")
+    file_rows = _GROUPS_PER_FILE * group_rows(trades.sparkSession)
+    weeks = trades.groupBy(WEEK).agg(divide_up(F.count("*"), file_rows).alias("_n_files"))
+    return (
+        lookup(trades.withColumn("_split", F.spark_partition_id()), weeks, [WEEK], match_nulls=True)
+        .withColumn("_file", F.col("_split") % F.col("_n_files"))
+        .hint("rebalance", WEEK, "_file")
+        .drop("_split", "_n_files", "_file")
+        .sortWithinPartitions(WEEK, "collection")
+    )

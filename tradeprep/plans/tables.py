@@ -1,7 +1,8 @@
-"""Each derived table on its own, built from a data folder into a scratch warehouse.
+"""Each derived table on its own, built from a data folder.
 
 Every function stores the stage's direct input, runs the stage alone on it and returns the stored
-result. To run a stage in a lasting warehouse, call its ``run`` or ``python -m tradeprep stage``.
+result. ``study`` gives the period and thresholds, and ``into`` the database and location; by
+default these are the standard study and a scratch warehouse.
 """
 
 from dataclasses import replace
@@ -19,42 +20,50 @@ from tradeprep.prepare.outliers import collection_cutoffs, with_cutoffs, within_
 from tradeprep.sources.warehouse import Warehouse
 
 
-def rates_base(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def rates_base(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
+) -> DataFrame:
     """The exchange rates of the study period with their timestamp, date and week."""
-    warehouse = warehouse_over(spark, data_dir, "rates_raw")
+    warehouse = warehouse_over(spark, data_dir, "rates_raw", into=into)
     RATES_BASE.run(warehouse, study)
     return warehouse.read("rates_base")
 
 
-def trades_usd(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def trades_usd(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
+) -> DataFrame:
     """Every trade with its price and fee in dollars, at the rate of its day."""
-    warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw")
+    warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw", into=into)
     RATES_BASE.run(warehouse, study)
     TRADES_USD.run(warehouse, study)
     return warehouse.read("trades_usd")
 
 
-def trades_prefilter(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def trades_prefilter(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
+) -> DataFrame:
     """The dollar trades without those above their collection's cutoff or the global cap."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = into or Warehouse.scratch(spark)
     warehouse.replace("trades_usd", Dataset(spark, data_dir, study).trades_usd)
     TRADES_PREFILTER.run(warehouse, study)
     return warehouse.read("trades_prefilter")
 
 
-def trades_filtered(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def trades_filtered(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
+) -> DataFrame:
     """The analysis table: outlier-free dollar trades of collections with enough active weeks."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = into or Warehouse.scratch(spark)
     warehouse.replace("trades_prefilter", Dataset(spark, data_dir, study).trades_prefilter)
     TRADES_FILTERED.run(warehouse, study)
     return warehouse.read("trades_filtered")
 
 
 def trades_prefilter_approx(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
 ) -> DataFrame:
     """Every dollar trade with its collection's estimated cutoff and whether that keeps it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = into or Warehouse.scratch(spark)
     warehouse.replace("trades_usd", Dataset(spark, data_dir, study).trades_usd)
     return prefilter_with_verdicts(warehouse, replace(study, approximate_cutoffs=True))
 
@@ -75,13 +84,13 @@ def prefilter_with_verdicts(warehouse: Warehouse, study: Study) -> DataFrame:
 
 
 def store_trades_by_week(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, into: Warehouse | None = None
 ) -> DataFrame:
     """Store the dollar trades partitioned by week and clustered by collection; describe each week.
 
     A read of some weeks then opens only their files, and a read of one collection skips most pages.
     """
-    warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw")
+    warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw", into=into)
     RATES_BASE.run(warehouse, study)
     TRADES_USD.run(warehouse, study, by_week=True)
     return (

@@ -30,9 +30,10 @@ def collection_categories(metadata: DataFrame) -> DataFrame:
     return best_metadata(labelled).select("collection", "category")
 
 
-def with_category(rows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Append the ``category`` of each row's collection, or 'unknown'."""
-    labelled = lookup(rows, collection_categories(metadata), ["collection"], "left")
+def with_category(rows: DataFrame, metadata: DataFrame, reread: bool = False) -> DataFrame:
+    """Append the ``category`` of each row's collection, or 'unknown'. See ``lookup`` for ``reread``."""
+    categories = collection_categories(metadata)
+    labelled = lookup(rows, categories, ["collection"], "left", reread=reread)
     return labelled.fillna({"category": UNKNOWN})
 
 

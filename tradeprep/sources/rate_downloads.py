@@ -2,7 +2,7 @@
 
 Lines are checked against the exact format before they are typed, because a CSV reader's leniency
 would let a value such as "1,5" or a fourth field through as a wrong rate. Both readers return
-``file_name``, ``line`` and ``status``, which is good, rejected or skipped.
+``file_name``, ``line`` and ``status``; a file's header and empty lines are skipped.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tradeprep.operators.skew import lookup
 
+LINE_STATUSES = ("good", "rejected", "skipped")
+
 # Three fields, each bare or wholly in quotes: any text, whole epoch seconds, a plain decimal.
 _GOOD_LINE = r'\A("[^"]*"|[^",]*),("?)([0-9]{0,18})\2,("?)((?:[0-9]+(?:\.[0-9]+)?)?)\4\z'
 _DATE_GROUP, _TIME_GROUP, _VALUE_GROUP = 1, 3, 5

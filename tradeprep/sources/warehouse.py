@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeprep.config import DEFAULT_DATABASE
-from tradeprep.operators.scratch import new_scratch_path
+from tradeprep.operators.scratch import new_scratch_database, new_scratch_path
 from tradeprep.sources.files import Folder
 
 Recipe = dict[str, Any]
@@ -34,6 +34,10 @@ _WRITE_PREFIX = "write_id=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that has not been built yet."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The record of one finished state of a table.
@@ -75,8 +79,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder, for one-off runs."""
-        location = new_scratch_path(spark)
-        return cls(spark, location, f"scratch_{posixpath.basename(location)}")
+        return cls(spark, new_scratch_path(spark), new_scratch_database())
 
     def find(self, name: str) -> Version | None:
         """A table's current version; none if it was never finished."""
@@ -88,7 +91,7 @@ class Warehouse:
         """The current version of a table that must exist."""
         version = self.find(name)
         if version is None:
-            raise LookupError(f"there is no finished table {name} in {self.location}")
+            raise MissingTableError(f"there is no finished table {name} in {self.location}")
         return version
 
     def read(self, name: str) -> DataFrame:
@@ -125,7 +128,10 @@ class Warehouse:
         old = self.find(name)
         if old and (old.partition_column, old.schema) != (partition_column, _describe(rows.schema)):
             raise ValueError(f"the rows do not have the columns and partitioning of {name}")
-        folders = (old.folders if old else []) + self._write(name, rows, partition_column)
+        written = self._write(name, rows, partition_column)
+        if old and not written and old.recipe == (recipe or {}):
+            return old
+        folders = (old.folders if old else []) + written
         newest = {posixpath.basename(folder): folder for folder in folders}
         return self._commit(name, rows.schema, [*newest.values()], partition_column, recipe)
 

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
-from tradeprep.streaming.deliveries import BATCH, append_batch, create_if_absent, handle_batches
+from tradeprep.streaming.deliveries import (
+    BATCH,
+    append_batch,
+    create_if_absent,
+    handle_batches,
+    state_on_disk,
+)
 
 ACTIVE_COLLECTIONS = "active_collections_live"
 
@@ -47,4 +53,5 @@ def announce_active_collections(
         append_batch(warehouse, ACTIVE_COLLECTIONS, new, batch_id)
 
     create_if_absent(warehouse, ACTIVE_COLLECTIONS, _SCHEMA, BATCH)
-    return [handle_batches(qualified, warehouse, ACTIVE_COLLECTIONS, announce, "update", every)]
+    with state_on_disk(trades.sparkSession):
+        return [handle_batches(qualified, warehouse, ACTIVE_COLLECTIONS, announce, "update", every)]

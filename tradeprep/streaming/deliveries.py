@@ -1,17 +1,27 @@
 """The source and the two kinds of sink that the streaming jobs share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeprep.operators.frames import local_frame
+from tradeprep.operators.scratch import temporary_scratch
 from tradeprep.sources.schemas import TRADE_SCHEMA
 from tradeprep.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_deliveries(
     spark: SparkSession, inbox: str, schema: str = TRADE_SCHEMA, files_per_batch: int = 1000
@@ -34,7 +44,7 @@ def append_to_table(
     stored = warehouse.find(table)
     if stored and stored.folders != [path]:
         raise ValueError(f"{table} is a table that no stream has written; choose another name")
-    query = _writer(rows, warehouse, table, every).format("parquet").start(path)
+    query = _start(rows.writeStream.format("parquet").option("path", path), warehouse, table, every)
     if not stored:
         warehouse.adopt(table, path, rows.schema)
     return query
@@ -49,7 +59,29 @@ def handle_batches(
     every: str | None = None,
 ) -> StreamingQuery:
     """Let ``handle`` update a table from each batch. It must bear being given a batch twice."""
-    return _writer(rows, warehouse, table, every).outputMode(mode).foreachBatch(handle).start()
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(warehouse.spark):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    return _start(writer, warehouse, table, every)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session says otherwise.
+
+    Spark's default store holds all state on the heap, which state that grows with the data outgrows.
+    """
+    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _DISK_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def create_if_absent(
@@ -75,6 +107,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", f"{warehouse.path(table)}/_progress")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def _start(
+    writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None
+) -> StreamingQuery:
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.start(checkpointLocation=f"{warehouse.path(table)}/_progress")

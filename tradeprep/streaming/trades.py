@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
-from tradeprep.streaming.deliveries import append_to_table
+from tradeprep.streaming.deliveries import append_to_table, state_on_disk
 
 CONVERTED_TRADES = "trades_usd_live"
 DISTINCT_TRADES = "trades_distinct"
@@ -29,12 +29,13 @@ def drop_redeliveries(
     """Append to trades_distinct the first of all rows that differ only in ``delivered_on``.
 
     A copy may come years later, so no watermark can expire the state. It holds a 32-byte digest
-    per distinct row instead of the row; use the RocksDB state store, as ``build_session`` does.
+    per distinct row instead of the row, and is kept on disk.
     """
     content = trades.drop("delivered_on")
     keyed = content.withColumn("digest", _digest(content))
     firsts = keyed.mapInArrow(_drop_nearby_copies, keyed.schema).dropDuplicates(["digest"])
-    return [append_to_table(firsts.drop("digest"), warehouse, DISTINCT_TRADES, every)]
+    with state_on_disk(trades.sparkSession):
+        return [append_to_table(firsts.drop("digest"), warehouse, DISTINCT_TRADES, every)]
 
 
 def _digest(rows: DataFrame) -> Column:
