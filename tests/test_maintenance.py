@@ -16,7 +16,7 @@ from tradeprep.corrections.revisions import merge_revisions
 from tradeprep.operators.frames import local_frame
 from tradeprep.plans.extension import extend_period
 from tradeprep.plans.rebuild import ALL_TABLES, rebuild
-from tradeprep.plans.stages import STAGES, arrange_by_week, current_tables
+from tradeprep.plans.stages import STAGES, arrange_by_week, build_outdated, current_tables
 from tradeprep.quality.quarantine import SOUND_TRADES, quarantine
 from tradeprep.reports import REPORTS
 
@@ -187,6 +187,15 @@ def test_repricing_rewrites_only_the_weeks_of_changed_days(spark, config, built)
     assert values(built.read("trades_filtered").where("trade_id = 20"), "price_usd") == [105]
 
 
+def test_repricing_finds_trades_filed_under_absurd_weeks(spark, warehouse):
+    absurd = [trade(no, week_start=day) for no, day in enumerate([date(1582, 10, 10), date.min, date.max])]
+    warehouse.replace("trades", frame(spark, "trades", absurd))
+    warehouse.replace("rates_raw", frame(spark, "rates_raw", []))
+    build_outdated(warehouse, by_week=True)
+    restated = corrections.reprice(warehouse, downloads(spark, ("a", DAYS[0], 5.0)))
+    assert values(restated, "price_usd") == [5, 5, 5]
+
+
 def test_downloads_merge_alike_in_any_order_and_twice(spark, built, warehouse):
     gap = DAYS[0] + timedelta(days=1)
     older = downloads(spark, ("a", DAYS[0], 1.0), ("a", DAYS[1], 2.0), ("a", gap, 3.0))

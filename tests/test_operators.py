@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from tests.tables import records, values
-from tradeprep.functions.numbers import quantile_rank, stable_sum
+from tradeprep.functions.numbers import log_ratio, quantile_rank, stable_sum
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.frames import fetch_at_most, local_frame
 from tradeprep.operators.ordering import repeat_rows, with_positions, with_previous
@@ -208,6 +208,12 @@ def test_stable_sum_ignores_the_order_of_rows(spark):
     assert set(values(sums.agg(stable_sum("amount").alias("sum")), "sum")) == {math.fsum(amounts)}
 
 
+def test_log_ratio_of_amounts_too_far_apart_to_divide(spark):
+    pairs = [(1e-300, 1e300), (3.0, 2.0), (1e300, 1e-300)]
+    logs = local_frame(spark, pairs, "a double, b double").select(log_ratio(F.col("a"), F.col("b")))
+    assert values(logs.toDF("log"), "log") == pytest.approx([math.log(a) - math.log(b) for a, b in pairs])
+
+
 def test_fetching_fails_rather_than_truncates(spark):
     assert fetch_at_most(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="at most 2 rows"):

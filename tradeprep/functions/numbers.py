@@ -6,6 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The exponential of anything within this distance of zero is an ordinary positive double.
+MAX_LOG = 700.0
+
 
 def is_number(column: str) -> Column:
     """True unless the amount is null or NaN; never null."""
@@ -22,6 +25,17 @@ def nan_to_null(column: str) -> Column:
     return F.when(~F.isnan(column), F.col(column))
 
 
+def log_ratio(later: Column, earlier: Column) -> Column:
+    """``ln(later / earlier)`` of positive amounts, even where no double can hold their ratio."""
+    direct = F.log(later / earlier)
+    return F.when(F.abs(direct) < MAX_LOG, direct).otherwise(F.log(later) - F.log(earlier))
+
+
+def clamp(value: Column, bound: float) -> Column:
+    """The value held within ``bound`` of zero; null stays null."""
+    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
+
+
 def stable_sum(column: str) -> Column:
     """A sum of dollar amounts whose last digits do not depend on the order of the rows.
 

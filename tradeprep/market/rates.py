@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import monday, weeks_earlier
+from tradeprep.functions.numbers import log_ratio
 from tradeprep.prepare.rates import DAILY_CLOSES_SQL, daily_closes
 
 
@@ -22,7 +23,7 @@ def rates_by_week(rates: DataFrame) -> DataFrame:
             F.max("usd_eth_rate").alias("high_rate"),
             F.avg("usd_eth_rate").alias("mean_rate"),
         )
-        .withColumn("log_return", F.log(F.col("close_rate") / weeks_earlier("close_rate", 1)))
+        .withColumn("log_return", log_ratio(F.col("close_rate"), weeks_earlier("close_rate", 1)))
     )
 
 

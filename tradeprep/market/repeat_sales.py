@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import TRADE_DAY_SQL, utc_date
+from tradeprep.functions.numbers import log_ratio
 from tradeprep.operators.ordering import with_previous
 from tradeprep.operators.skew import split_crowded
 
@@ -45,7 +46,7 @@ def _pair(rows: DataFrame, crowded: bool) -> DataFrame:
     return (
         with_previous(once, _TOKEN, ["timestamp", "trade_id"], ["price_usd", "week_start"], crowded)
         .where("previous IS NOT NULL")
-        .withColumn("log_return", F.expr("ln(price_usd / previous.price_usd)"))
+        .withColumn("log_return", log_ratio(F.col("price_usd"), F.col("previous.price_usd")))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import weekly_series, weeks_earlier
-from tradeprep.functions.numbers import whole_divide
+from tradeprep.functions.numbers import log_ratio, whole_divide
 from tradeprep.market.panel import WEEKLY_PRICES_SQL, weekly_prices
 from tradeprep.market.rates import WEEKLY_RATES_SQL, rates_by_week
 from tradeprep.operators.ordering import with_positions
@@ -23,8 +23,12 @@ _PORTFOLIOS = 5
 
 def weekly_returns(sales: DataFrame) -> DataFrame:
     """The weekly prices with ``log_return``, which is null after a week without sales."""
-    ratio = F.col("median_usd") / weeks_earlier("median_usd", 1, "collection")
-    return weekly_prices(sales).withColumn("log_return", F.log(ratio))
+    return (
+        weekly_prices(sales)
+        .withColumn("previous_usd", weeks_earlier("median_usd", 1, "collection"))
+        .withColumn("log_return", log_ratio(F.col("median_usd"), F.col("previous_usd")))
+        .drop("previous_usd")
+    )
 
 
 def collection_weekly_returns(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
+from tradeprep.functions.numbers import clamp
 from tradeprep.market.returns import weekly_returns
 from tradeprep.models.weekly import (
     SeriesBatch,
@@ -98,7 +99,7 @@ def fit_return_factors(returns: DataFrame, n_factors: int = 3, passes: int = 8)
         ``week_start``, and a 'loading' row its ``collection``.
     """
     spark = returns.sparkSession
-    clipped = F.greatest(F.least("log_return", F.lit(_MAX_RETURN)), F.lit(-_MAX_RETURN))
+    clipped = clamp(F.col("log_return"), _MAX_RETURN)
     known = returns.where("log_return IS NOT NULL").withColumn("log_return", clipped)
     series = materialize(pack_series(known, "log_return"))
     weeks = fetch_weeks(

@@ -5,12 +5,12 @@ averages that lean on a broader average where trades are few: the week on the we
 on the half year, that on the collection, and the collection on the market.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import monday, utc_date, weekly_series
-from tradeprep.functions.numbers import is_number, is_positive_finite
+from tradeprep.functions.numbers import MAX_LOG, clamp, is_number, is_positive_finite
 from tradeprep.operators.scratch import materialize_observing
 from tradeprep.operators.skew import lookup
 
@@ -20,8 +20,6 @@ _SMOOTHING = ((Window.unboundedFollowing, 0.2), (91, 0.5), (21, 1.0), (0, 3.0))
 _TOKEN_PRIOR_TRADES = 1.0
 # Prices with a slipped decimal point move a token's premium by no more than this.
 _MAX_RESIDUAL = 1.0
-# The exponential of a logarithm within this bound is positive and finite.
-_MAX_LOG = 700.0
 
 
 def estimate_prices(trades: DataFrame) -> DataFrame:
@@ -43,14 +41,14 @@ def estimate_prices(trades: DataFrame) -> DataFrame:
     )
 
     levelled = lookup(rows, _weekly_levels(rows), ["collection", "week_start"], reread=True)
-    residual = _clamp(F.col("known") - F.col("level"), _MAX_RESIDUAL)
+    residual = clamp(F.col("known") - F.col("level"), _MAX_RESIDUAL)
     premiums = (
         levelled.where("split = 'train' AND token_id IS NOT NULL")
         .groupBy("collection", "token_id")
         .agg((F.sum(residual) / (F.count("*") + _TOKEN_PRIOR_TRADES)).alias("premium"))
     )
     wanted = lookup(levelled.where("split <> 'train'"), premiums, ["collection", "token_id"], "left")
-    estimate = F.exp(_clamp(F.col("level") + F.zeroifnull("premium"), _MAX_LOG))
+    estimate = F.exp(clamp(F.col("level") + F.zeroifnull("premium"), MAX_LOG))
     return wanted.select(*shown, "split", estimate.alias("estimate_eth"))
 
 
@@ -77,7 +75,3 @@ def _weekly_levels(rows: DataFrame) -> DataFrame:
         total, n = F.sum("total").over(around), F.sum("n").over(around)
         level = (total + prior_trades * level) / (n + prior_trades)
     return weeks.select("collection", "week_start", level.alias("level"))
-
-
-def _clamp(value: Column, bound: float) -> Column:
-    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)

@@ -56,8 +56,9 @@ def _weeks_holding(trades: DataFrame, days: Measured) -> DataFrame:
     A trade's week_start may be wrong or null, so the weeks are looked up rather than computed.
     """
     dated = trades.select(WEEK, utc_date("timestamp").alias("date"))
-    touched = lookup(dated, days, ["date"], "left_semi").select(WEEK).distinct()
-    weeks = fetch_at_most(touched, _MAX_PARTITIONS, "weekly partitions")[WEEK].to_pylist()
+    # Weeks travel as day numbers: not every Spark date survives the way through Python's.
+    touched = lookup(dated, days, ["date"], "left_semi").select(F.unix_date(WEEK)).distinct()
+    weeks = fetch_at_most(touched, _MAX_PARTITIONS, "weekly partitions")[0].to_pylist()
     log.info("converting %d weeks of trades_usd again", len(weeks))
-    chosen = F.col(WEEK).isin([week for week in weeks if week is not None])
+    chosen = F.col(WEEK).isin([F.date_from_unix_date(F.lit(day)) for day in weeks if day is not None])
     return trades.where(chosen | F.col(WEEK).isNull() if None in weeks else chosen)
