@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tradeprep.corrections import duplicates, last_known_rate, revisions
 from tradeprep.corrections import rates as rate_corrections
-from tradeprep.market import categories, concentration, marketplaces, panel, repeat_sales, returns
+from tradeprep.market import categories, concentration, marketplaces, panel, repeat_sales, returns, wallets
 from tradeprep.market import rates as market_rates
 from tradeprep.market.summary import PRICE_SUMMARY_SQL, price_summary
 from tradeprep.plans import extension, tables
@@ -67,6 +67,9 @@ STATEMENTS = {
     categories.category_price_rank_test: categories.CATEGORY_PRICE_RANK_TEST_SQL,
     price_summary: PRICE_SUMMARY_SQL,
     repeat_sales.repeat_sale_pairs: repeat_sales.REPEAT_SALE_PAIRS_SQL,
+    wallets.weekly_buyer_flows: wallets.WEEKLY_BUYER_FLOWS_SQL,
+    wallets.wallet_realized_gains: wallets.WALLET_REALIZED_GAINS_SQL,
+    wallets.ownership_gaps: wallets.OWNERSHIP_GAPS_SQL,
 }
 
 

@@ -13,18 +13,20 @@ from tradeprep.operators.skew import split_crowded
 _TOKEN = ["collection", "token_id"]
 
 
-def consecutive_sales(sales: DataFrame) -> DataFrame:
+def consecutive_sales(sales: DataFrame, *carry: str) -> DataFrame:
     """Each ERC721 sale after its token's first, with the ``previous`` sale and the ``log_return``.
 
     Rows that share a ``trade_id`` within a token are one sale: the earliest, then the cheapest.
+    Both sales of a pair have their time, price and week, and the columns named in ``carry``.
     """
+    details = ["price_usd", "week_start", *carry]
     unique_tokens = sales.where("upper(token_type) = 'ERC721' AND token_id IS NOT NULL").select(
-        *_TOKEN, "trade_id", "timestamp", "price_usd", "week_start"
+        *_TOKEN, "trade_id", "timestamp", *details
     )
     ordinary, crowded = split_crowded(unique_tokens, _TOKEN)
     # Partitioning by token once serves both the merging of copies and the pairing.
-    pairs = _pair(ordinary.repartition(*_TOKEN), crowded=False)
-    return pairs if crowded is None else pairs.unionByName(_pair(crowded, crowded=True))
+    pairs = _pair(ordinary.repartition(*_TOKEN), details, crowded=False)
+    return pairs if crowded is None else pairs.unionByName(_pair(crowded, details, crowded=True))
 
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -40,11 +42,11 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT
     )
 
 
-def _pair(rows: DataFrame, crowded: bool) -> DataFrame:
-    first_copy = F.min(F.struct("timestamp", "price_usd", "week_start")).alias("sale")
+def _pair(rows: DataFrame, details: list[str], crowded: bool) -> DataFrame:
+    first_copy = F.min(F.struct("timestamp", *details)).alias("sale")
     once = rows.groupBy(*_TOKEN, "trade_id").agg(first_copy).select(*_TOKEN, "trade_id", "sale.*")
     return (
-        with_previous(once, _TOKEN, ["timestamp", "trade_id"], ["price_usd", "week_start"], crowded)
+        with_previous(once, _TOKEN, ["timestamp", "trade_id"], details, crowded)
         .where("previous IS NOT NULL")
         .withColumn("log_return", log_ratio(F.col("price_usd"), F.col("previous.price_usd")))
     )
@@ -55,15 +57,20 @@ WITH once AS (
     SELECT *, {TRADE_DAY_SQL} AS sold FROM ({SALES_SQL})
     WHERE upper(token_type) = 'ERC721' AND token_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY collection, token_id, trade_id ORDER BY timestamp, price_usd, week_start) = 1
+        PARTITION BY collection, token_id, trade_id
+        ORDER BY timestamp, price_usd, week_start, seller_id NULLS FIRST, buyer_id NULLS FIRST) = 1
 )
 SELECT collection, token_id, trade_id, price_usd, lag(trade_id) OVER token AS previous_trade_id,
        lag(price_usd) OVER token AS previous_usd,
        CAST(sold - lag(sold) OVER token AS INT) AS held_days,
        ln(price_usd / previous_usd) AS log_return,
-       week_start, lag(week_start) OVER token AS previous_week
+       week_start, lag(week_start) OVER token AS previous_week,
+       seller_id, buyer_id, lag(buyer_id) OVER token AS previous_buyer
 FROM once WINDOW token AS (PARTITION BY collection, token_id ORDER BY timestamp, trade_id)
 QUALIFY previous_usd IS NOT NULL
 """
 
-REPEAT_SALE_PAIRS_SQL = f"SELECT * EXCLUDE (week_start, previous_week) FROM ({CONSECUTIVE_SALES_SQL})"
+REPEAT_SALE_PAIRS_SQL = f"""
+SELECT collection, token_id, trade_id, price_usd, previous_trade_id, previous_usd, held_days, log_return
+FROM ({CONSECUTIVE_SALES_SQL})
+"""

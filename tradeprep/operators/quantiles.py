@@ -1,48 +1,36 @@
 """Discrete quantiles per group: always one of the group's own values, never interpolated.
 
-Spark's exact percentiles gather a whole group in one task. Here a group is instead counted into a
-histogram, which tasks build side by side, and only the cell that holds the wanted rank is looked
-at again: cut into finer cells while it is crowded, and into single values once it is not. That
-usually takes two passes over the values, and shuffles little but counts.
+Spark's exact percentiles gather a whole group in one task. The exact quantiles here narrow down
+histograms instead, which usually takes two passes over the values and shuffles little but counts.
 
 The values may be any doubles but null and NaN. A null key is a group of its own.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeprep.functions.numbers import quantile_rank
-from tradeprep.operators.frames import union_all
-from tradeprep.operators.limits import group_rows, shuffle_partitions
-from tradeprep.operators.scratch import Measured, materialize, materialize_observing, row_bytes
+from tradeprep.operators.histograms import count_cells, log_cell, merge_cells, running_count, values_at_ranks
+from tradeprep.operators.limits import shuffle_partitions
+from tradeprep.operators.scratch import Measured, materialize
 from tradeprep.operators.skew import join_on, lookup, split_crowded
 
 MEDIAN = Fraction(1, 2)
 
 # First cells per unit of ln(value). Coarse ones keep the histograms of very many small groups
 # short; fine ones spare a few large groups a further pass.
-COARSE, FINE = 1, 128
+COARSE, MEDIUM, FINE = 1, 4, 128
 
-# No positive double has a logarithm as low as minus this.
-_LOG_SHIFT = 746
-_FINER_CELLS = 16_384
-# Estimates are promised within one rank in 10,000; the summaries are twice as fine.
-_SUMMARY_ACCURACY = 20_000
-
-_HOLDS_RANK = "_through - _inside < _rank AND _rank <= _through"
-_IS_OPEN = "_low < _high AND _rank < _through"
+# Estimates are promised within one rank in 10,000; finer summaries leave room for whole ranks.
+_SUMMARY_ACCURACY = 40_000
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Sequence[Fraction],
-    detail: int = COARSE,
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[Fraction], detail: int = COARSE
 ) -> DataFrame:
     """Each group's ``max(1, ceil(n * fraction))``-th lowest value, for each of a few fractions.
 
@@ -52,21 +40,21 @@ def exact_quantiles(
     """
     values = rows.select(*keys, F.col(value).alias("_value"))
     ranks = F.array(*[quantile_rank("n_values", fraction) for fraction in fractions])
-    targets = (
-        _count_cells(values, keys, _log_cell(detail))
+    cells = (
+        count_cells(values, keys, log_cell(detail))
         .select(
             "*",
-            _running_count(keys).alias("_through"),
-            _running_count(keys, Window.unboundedFollowing).alias("n_values"),
+            running_count(keys).alias("_through"),
+            running_count(keys, Window.unboundedFollowing).alias("n_values"),
         )
         .select("*", F.posexplode(ranks).alias("fraction_no", "_rank"))
     )
 
-    def cut(open_targets: Measured, identity: list[str], finer: Column) -> DataFrame:
-        inside = lookup(values, open_targets, keys, match_nulls=True)
-        return _count_cells(inside.where("_value BETWEEN _low AND _high"), identity, finer)
+    def recount(open_cells: Measured, carried: list[str], finer_cell: Column) -> DataFrame:
+        joined = lookup(values, open_cells, keys, match_nulls=True)
+        return count_cells(joined.where("_value BETWEEN _low AND _high"), carried, finer_cell)
 
-    return _narrow(targets, [*keys, "fraction_no"], cut)
+    return values_at_ranks(cells, [*keys, "fraction_no"], recount)
 
 
 def running_quantile(
@@ -74,16 +62,14 @@ def running_quantile(
 ) -> DataFrame:
     """Each group's quantile as of each of its periods, over that period and all earlier ones.
 
-    Values are counted once, in their own period, and only the counts are carried into later ones.
     Periods must be few, like months. The work is least for fractions near one, where a short
     history's quantile is simply its highest value.
 
     Returns:
         One row per group and period: both, ``n_values``, ``quantile`` and ``n_above``.
     """
-    values = rows.select(*keys, F.col(period).alias("_since"), F.col(value).alias("_value"))
     so_far = Window.partitionBy(*keys).orderBy(period)
-    periods = materialize(
+    histories = materialize(
         rows.groupBy(*keys, period)
         .agg(
             F.sum(F.count("*")).over(so_far).alias("n_values"),
@@ -91,36 +77,10 @@ def running_quantile(
         )
         .withColumn("_rank", quantile_rank("n_values", fraction))
     )
-    highest = periods.where("_rank = n_values").drop("_rank").selectExpr("*", "0L AS n_above")
-    deeper = periods.where("_rank < n_values").drop("quantile")
-    in_history = F.col("_since") <= F.col(period)
-
-    def carry(cells: DataFrame, targets: DataFrame, on: list[str], identity: list[str]) -> DataFrame:
-        return (
-            lookup(cells, targets, on, match_nulls=True)
-            .where(in_history)
-            .groupBy(*identity, "_range", "_cell")
-            .agg(F.expr("sum(_inside) _inside"), F.expr("min(_low) _low"), F.expr("max(_high) _high"))
-        )
-
-    def cut(open_targets: Measured, identity: list[str], finer: Column) -> DataFrame:
-        # Many periods have their rank in the same cell, which is cut just once for all of them.
-        sharing = Window.partitionBy(*keys, "_range", "_cell")
-        targets = open_targets.rows.withColumn("_range", F.min("_low").over(sharing))
-        ranges = targets.groupBy(*keys, "_range").agg(
-            F.min("_low").alias("_low"),
-            *[F.max(column).alias(column) for column in ("_high", "_inside", period)],
-        )
-        inside = lookup(values, ranges, keys, match_nulls=True).where(in_history)
-        inside = inside.where("_value BETWEEN _low AND _high")
-        cells = _count_cells(inside, [*keys, "_range", "_since"], finer)
-        return carry(cells, targets.select(*identity, "_range"), [*keys, "_range"], identity)
-
-    long_histories = lookup(values, deeper.select(*keys), keys, "left_semi", match_nulls=True)
-    cells = _count_cells(long_histories, [*keys, "_since"], _log_cell(4 * COARSE))
-    targets = carry(cells.withColumn("_range", F.lit(0.0)), deeper, [*keys], deeper.columns)
-    targets = targets.withColumn("_through", _running_count([*keys, period]))
-    return highest.unionByName(_narrow(targets, [*keys, period], cut))
+    short = histories.where("_rank = n_values").drop("_rank").selectExpr("*", "0L AS n_above")
+    long = histories.where("_rank < n_values").drop("quantile")
+    values = rows.select(*keys, F.col(period).alias("_since"), F.col(value).alias("_value"))
+    return short.unionByName(_values_in_histories(values, long, keys, period))
 
 
 def aggregate_with_median(
@@ -182,55 +142,33 @@ def approximate_quantiles(
     )
 
 
-def _narrow(
-    cells: DataFrame, labels: list[str], cut: Callable[[Measured, list[str], Column], DataFrame]
-) -> DataFrame:
-    """Cut the cell that holds each wanted rank until its highest value is the one at that rank.
+def _values_in_histories(values: DataFrame, wanted: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """The value at each wanted ``_rank``, among a group's values from the start through ``period``.
 
-    Args:
-        cells: For each wanted ``_rank``, its group's cells: the ``_inside`` values from ``_low``
-            to ``_high``, with ``_through`` of the group's values at or below ``_high``.
-        labels: The columns that tell the wanted ranks apart.
-        cut: Counts the values of given cells by the given columns and a finer cell number.
+    Values are counted once, under their own period ``_since``, and only the counts are carried into
+    later periods. Many periods have their rank in the same cell, so that is counted again just once
+    for all of them; ``_parent``, its lowest value, then tells from which cell a finer one was cut.
     """
-    limit = group_rows(cells.sparkSession)
-    place = "(_value - _low) / (_high - _low)"
-    finer = F.expr(f"IF(_inside > {limit}, rint({place} * {_FINER_CELLS}), _value)")
-
-    settled = []
-    while True:
-        targets, seen = materialize_observing(
-            cells.where(_HOLDS_RANK),
-            open_bytes=F.sum(F.when(F.expr(_IS_OPEN), row_bytes(cells))),
-            fullest=F.expr(f"max(IF({_IS_OPEN}, _inside, NULL))"),
+    in_history = F.col("_since") <= F.col(period)
+    same_parent = [*keys, "_parent"]
+
+    def recount(open_cells: Measured, carried: list[str], finer_cell: Column) -> DataFrame:
+        same_cell = Window.partitionBy(*same_parent, "_cell")
+        periods = open_cells.rows.withColumn("_parent", F.min("_low").over(same_cell))
+        parents = periods.groupBy(*same_parent).agg(
+            F.min("_low").alias("_low"),
+            *[F.max(column).alias(column) for column in ("_high", "_inside", period)],
         )
-        settled.append(targets.where(f"NOT ({_IS_OPEN})"))
-        if seen["fullest"] is None:
-            break
-        still_open = targets.where(_IS_OPEN).withColumn("_below", F.expr("_through - _inside"))
-        identity = [*labels, "n_values", "_rank", "_below"]
-        cells = cut(Measured(still_open, seen["open_bytes"]), identity, finer)
-        cells = cells.withColumn("_through", F.col("_below") + _running_count(labels))
-        if seen["fullest"] <= limit:
-            settled.append(cells.where(_HOLDS_RANK))
-            break
-
-    columns = [*labels, "n_values", "_high AS quantile", "n_values - _through AS n_above"]
-    return union_all(part.selectExpr(*columns) for part in settled)
-
-
-def _log_cell(detail: int) -> Column:
-    """A cell number that never falls as the value rises, through zero and out to infinity."""
-    magnitude = f"rint((ln(abs(_value)) + {_LOG_SHIFT}) * {detail})"
-    return F.expr(f"IF(_value = 0, 0, signum(_value) * {magnitude})")
-
-
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    return values.groupBy(*keys, cell.alias("_cell")).agg(
-        F.expr("count(*) _inside"), F.expr("min(_value) _low"), F.expr("max(_value) _high")
+        joined = lookup(values, parents, keys, match_nulls=True)
+        inside = joined.where(in_history).where("_value BETWEEN _low AND _high")
+        counts = count_cells(inside, [*same_parent, "_since"], finer_cell)
+        spread = lookup(counts, periods.select(*carried, "_parent"), same_parent, match_nulls=True)
+        return merge_cells(spread.where(in_history), [*carried, "_parent"])
+
+    needed = lookup(values, wanted.select(*keys), keys, "left_semi", match_nulls=True)
+    first_counts = count_cells(needed, [*keys, "_since"], log_cell(MEDIUM))
+    carried_on = join_on(first_counts, wanted, keys, match_nulls=True).where(in_history)
+    cells = merge_cells(carried_on, wanted.columns).withColumns(
+        {"_parent": F.lit(-math.inf), "_through": running_count([*keys, period])}
     )
-
-
-def _running_count(keys: Sequence[str], last_cell: int = Window.currentRow) -> Column:
-    ascending = Window.partitionBy(*keys).orderBy("_cell")
-    return F.sum("_inside").over(ascending.rowsBetween(Window.unboundedPreceding, last_cell))
+    return values_at_ranks(cells, [*keys, period], recount)

@@ -10,6 +10,7 @@ from tradeprep.market import (
     returns,
     sampling,
     summary,
+    wallets,
 )
 from tradeprep.market import rates as market_rates
 from tradeprep.models import breaks, categories, clusters, factors, indexes, prices, states, survival
@@ -69,6 +70,9 @@ SECTIONS = {
         market_categories.category_price_rank_test,
         summary.price_summary,
         repeat_sales.repeat_sale_pairs,
+        wallets.weekly_buyer_flows,
+        wallets.wallet_realized_gains,
+        wallets.ownership_gaps,
         sampling.stratified_trade_sample,
     ),
     "Models": (
