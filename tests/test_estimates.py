@@ -173,6 +173,16 @@ def test_clipping_equals_brute_force(spark, data):
     assert values(limits, *limits.columns) == expected
 
 
+def test_clipping_is_exact_where_limits_fall_among_dense_prices(spark, large_scale):
+    dice = np.random.default_rng(8)
+    narrow = np.concatenate([dice.normal(5, 1e-7, 5000), dice.normal(5, 1e-4, 300), [0.0, 9.0]])
+    logs = {"heavy tails": dice.standard_t(3, 200_000) / 10, "narrow": narrow}
+    names = np.repeat(list(logs), [len(each) for each in logs.values()])
+    prices = pa.table({"collection": names, "price_usd": np.exp(np.concatenate(list(logs.values())))})
+    limits = stable_price_limits(spark.createDataFrame(prices))
+    assert values(limits, *limits.columns) == [(name, *trimmed(np.exp(logs[name]))) for name in logs]
+
+
 def test_clipping_goes_on_for_as_many_steps_as_it_takes(spark, either_scale):
     ladder = np.exp([0.0] * 30 + [1.9**step for step in range(-4, 10)])
     rows = [("ladder", price) for price in ladder] + [("flat", 0.1)] * 50

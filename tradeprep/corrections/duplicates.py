@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeprep.dataset import Dataset
-from tradeprep.operators.scratch import measure
 from tradeprep.operators.skew import lookup
 
 
@@ -14,12 +13,14 @@ def keep_latest_delivery(trades: DataFrame) -> DataFrame:
     Ties go to the greatest row. Copies conflict if they differ in more than their day of delivery.
     Few trades are repeated, so their ids are found first and only their rows are compared.
     """
-    repeated = measure(trades.groupBy("trade_id").count().where("count > 1").drop("count"))
-    single = lookup(trades, repeated, ["trade_id"], "left_anti")
+    repeated = trades.groupBy("trade_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    # Matching nulls keeps Spark from filtering one branch early, so both can share one shuffle.
+    counted = lookup(trades, repeated, ["trade_id"], "left", match_nulls=True)
+    single = counted.where("n_copies IS NULL").drop("n_copies")
 
     content = [column for column in trades.columns if column not in ("trade_id", "delivered_on")]
     merged = (
-        lookup(trades, repeated, ["trade_id"], "left_semi")
+        counted.where("n_copies IS NOT NULL")
         .groupBy("trade_id")
         .agg(
             F.max(F.struct("delivered_on", *content)).alias("latest"),

@@ -24,9 +24,7 @@ def flag_round_trips(trades: DataFrame, within_seconds: int = 7 * SECONDS_PER_DA
     are kept. A sale has a partner exactly if it lies within reach of such a stretch of the opposite
     direction, in its own span or one next to it.
     """
-    deals = _with_wallet_pair(trades.select(*_SALE).dropna(subset="timestamp"))
-    suspects = lookup(deals, _two_way_pairs(deals), _PAIR, "left_semi")
-    sales = materialize(suspects.select(*_SALE).distinct()).withColumns(
+    sales = materialize(_suspects(trades).select(*_SALE).distinct()).withColumns(
         {
             "micros": F.unix_micros("timestamp"),
             "span": F.floor(F.unix_seconds("timestamp") / within_seconds),
@@ -60,8 +58,14 @@ def group_linked_wallets(trades: DataFrame) -> DataFrame:
 
     A group is named after its smallest wallet id, and ``n_links`` counts a wallet's own partners.
     """
-    pairs = _two_way_pairs(_with_wallet_pair(trades)).where("wallet_a < wallet_b")
-    links = materialize(pairs.select("wallet_a", "wallet_b").distinct())
+    links = materialize(
+        _with_wallet_pair(trades)
+        .groupBy(*_PAIR)
+        .agg(F.expr("min(seller_id) < max(seller_id) AS both_sold"))
+        .where("both_sold")
+        .select("wallet_a", "wallet_b")
+        .distinct()
+    )
     partners = (
         links.select(F.explode(F.array("wallet_a", "wallet_b")).alias("node"))
         .groupBy("node")
@@ -108,14 +112,16 @@ def _with_wallet_pair(trades: DataFrame) -> DataFrame:
     )
 
 
-def _two_way_pairs(deals: DataFrame) -> DataFrame:
-    """The tokens and wallet pairs in which both wallets have been the seller; self-sales count."""
-    return (
-        deals.groupBy(*_PAIR)
-        .agg(F.min("seller_id").alias("lowest"), F.max("seller_id").alias("highest"))
-        .where("lowest = wallet_a AND highest = wallet_b")
-        .select(*_PAIR)
-    )
+def _suspects(trades: DataFrame) -> DataFrame:
+    """The few sales whose wallets have ever sold that token both ways, self-sales among them.
+
+    Token and wallets are shuffled as one hash. A collision only lets an innocent sale through to the
+    exact test.
+    """
+    deals = _with_wallet_pair(trades.dropna(subset="timestamp")).withColumn("pair", F.xxhash64(*_PAIR))
+    both_ways = F.expr("bool_or(seller_id = wallet_a) AND bool_or(seller_id = wallet_b) AS both_ways")
+    pairs = deals.groupBy("pair").agg(both_ways).where("both_ways").select("pair")
+    return lookup(deals, pairs, ["pair"], "left_semi")
 
 
 ROUND_TRIP_TRADES_SQL = """

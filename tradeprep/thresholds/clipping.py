@@ -1,33 +1,48 @@
 """Two-sided price limits from repeated trimming, as a check on the one-pass cutoff.
 
 Each step removes a collection's prices whose logarithm lies more than three standard deviations
-from the mean, until a step removes nothing. A collection that fits a task runs all its steps in
-memory. Crowded ones take their steps together on the cluster, one aggregate per step.
+from the mean, until a step removes nothing. A collection that fits a task takes all its steps in
+memory. A crowded one does so too, on a histogram whose cells carry their count, mean and variance.
+That is exact unless some step's limit falls inside a cell. Such cells are then cut finer and the
+steps retaken, so the prices are read a few times rather than once per step.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.numbers import is_positive_finite
 from tradeprep.operators.frames import union_all
-from tradeprep.operators.scratch import Measured, materialize, materialize_observing, row_bytes
+from tradeprep.operators.scratch import Measured, materialize_observing, row_bytes
 from tradeprep.operators.skew import lookup, split_crowded
 
 _DEVIATIONS = 3
 # Keeps floating-point noise from trimming a collection whose prices are all equal.
 _SLACK = 1e-9
+_BANDS_PER_LOG_UNIT = 256
+_FINER_CELLS = 1024
 _LIMITS_SCHEMA = (
     "collection string, n_prices bigint, n_kept bigint, n_rounds int, low_usd double, high_usd double"
 )
 
 
+class _Cells(NamedTuple):
+    """Cells of log prices, each with the index of its collection. A single price is a cell too."""
+
+    owners: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
 def stable_price_limits(trades_usd: DataFrame) -> DataFrame:
     """Per collection: its prices before and after trimming, the steps taken and the limits left."""
     prices = trades_usd.where(F.col("collection").isNotNull() & is_positive_finite("price_usd"))
@@ -35,41 +50,80 @@ def stable_price_limits(trades_usd: DataFrame) -> DataFrame:
     limits = (
         ordinary.groupBy("collection")
         .agg(F.collect_list("price_usd").alias("prices"))
-        .mapInArrow(_trim_in_memory, _LIMITS_SCHEMA)
+        .mapInArrow(_trim_price_lists, _LIMITS_SCHEMA)
     )
-    return limits if crowded is None else limits.unionByName(_trim_on_cluster(crowded))
+    return limits if crowded is None else limits.unionByName(_trim_crowded(crowded))
 
 
-def clip_prices_until_stable(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def clip_prices_until_stable(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each collection's lowest and highest dollar price once no extreme log price is left."""
     return stable_price_limits(Dataset(spark, data_dir, study).trades_usd)
 
 
-def _trim_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trim all collections of a batch at once; a settled collection drops out of the arrays."""
+def _trim_crowded(prices: DataFrame) -> DataFrame:
+    prices = prices.withColumn("log_price", F.log("price_usd"))
+    prices = prices.withColumn("band", F.floor(F.col("log_price") * _BANDS_PER_LOG_UNIT))
+    finer_cell = F.expr(f"struct(low, floor((price_usd - low) / (high - low) * {_FINER_CELLS}))")
+
+    cells, settled = _summarize(prices, F.lit(0)), []
+    schema = f"{cells.schema.toNullable().toDDL()}, kept boolean, cut boolean, exact boolean, steps int"
+    while True:
+        outcome, seen = materialize_observing(
+            cells.groupBy("collection").applyInArrow(_trim_histogram, schema),
+            cut_bytes=F.sum(F.when(F.col("cut"), row_bytes(cells))),
+        )
+        settled.append(outcome.where("exact"))
+        if seen["cut_bytes"] is None:
+            break
+        cut = Measured(outcome.where("cut").select("collection", "band", "low", "high"), seen["cut_bytes"])
+        inside = lookup(prices, cut, ["collection", "band"]).where("price_usd BETWEEN low AND high")
+        whole = outcome.where("NOT exact AND NOT cut").select(*cells.columns)
+        cells = whole.unionByName(_summarize(inside, finer_cell))
+
+    return (
+        union_all(settled)
+        .groupBy("collection")
+        .agg(
+            F.expr("sum(n) AS n_prices"),
+            F.expr("sum(n) FILTER (WHERE kept) AS n_kept"),
+            F.expr("max(steps) AS n_rounds"),
+            F.expr("min(low) FILTER (WHERE kept) AS low_usd"),
+            F.expr("max(high) FILTER (WHERE kept) AS high_usd"),
+        )
+    )
+
+
+def _summarize(prices: DataFrame, cell: Column) -> DataFrame:
+    return (
+        prices.groupBy("collection", "band", cell.alias("cell"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("log_price").alias("mean"),
+            F.var_pop("log_price").alias("variance"),
+            F.min("price_usd").alias("low"),
+            F.max("price_usd").alias("high"),
+        )
+        .drop("cell")
+    )
+
+
+def _trim_histogram(table: pa.Table) -> pa.Table:
+    """Mark which of one collection's cells are ``kept``, and which a limit has ``cut`` through."""
+    size = table.num_rows
+    moments = [table[name].to_numpy() for name in ("n", "mean", "variance")]
+    edges = [np.log(table[name].to_numpy()) for name in ("low", "high")]
+    kept, cut, steps = _trim(_Cells(np.zeros(size, dtype=int), *moments, *edges))
+    marks = {"kept": kept, "cut": cut, "exact": np.full(size, not cut.any()), "steps": steps.repeat(size)}
+    return pa.table(dict(zip(table.column_names, table.columns, strict=True)) | marks)
+
+
+def _trim_price_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_prices = batch["prices"].value_lengths().to_numpy().astype(np.int64)
         prices = batch["prices"].flatten().to_numpy()
-        size = len(n_prices)
-        owners, logs = np.repeat(np.arange(size), n_prices), np.log(prices)
-        kept = np.ones(len(prices), dtype=bool)
-        steps = np.zeros(size, dtype=np.int32)
-
-        unsettled = np.arange(len(prices))
-        while unsettled.size:
-            owner, values = owners[unsettled], logs[unsettled]
-            n = np.bincount(owner)[owner]
-            distance = np.abs(values - np.bincount(owner, values)[owner] / n)
-            deviation = np.sqrt(np.bincount(owner, distance**2)[owner] / n)
-            extreme = distance > _DEVIATIONS * deviation + _SLACK
-            trimmed = np.bincount(owner[extreme], minlength=size) > 0
-            kept[unsettled[extreme]] = False
-            steps += trimmed
-            unsettled = unsettled[trimmed[owner] & ~extreme]
-
-        n_kept = np.bincount(owners[kept], minlength=size)
+        owners, logs = np.repeat(np.arange(len(n_prices)), n_prices), np.log(prices)
+        kept, _, steps = _trim(_Cells(owners, np.ones_like(logs), logs, np.zeros_like(logs), logs, logs))
+        n_kept = np.bincount(owners[kept])
         starts = np.cumsum(n_kept) - n_kept
         yield pa.record_batch(
             {
@@ -83,31 +137,27 @@ def _trim_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _trim_on_cluster(prices: DataFrame) -> DataFrame:
-    """The prices are written once. What remains of a collection is always a range of them, so each
-    step needs only the last step's row per collection to know which still count."""
-    prices = materialize(prices.withColumn("log_price", F.log("price_usd")))
-    moments = [
-        F.count("*").alias("n_kept"),
-        F.min("price_usd").alias("low_usd"),
-        F.max("price_usd").alias("high_usd"),
-        F.avg("log_price").alias("mean"),
-        (_DEVIATIONS * F.stddev_pop("log_price") + _SLACK).alias("reach"),
-    ]
-    has_extremes = F.expr("abs(ln(low_usd) - mean) > reach OR abs(ln(high_usd) - mean) > reach")
-    state = prices.groupBy("collection").agg(F.count("*").alias("n_prices"), *moments)
-
-    settled = []
-    for step in count():
-        open_bytes = F.sum(F.when(has_extremes, row_bytes(state)))
-        state, seen = materialize_observing(state, open_bytes=open_bytes)
-        settled.append(state.where(~has_extremes).withColumn("n_rounds", F.lit(step)))
-        if seen["open_bytes"] is None:
-            break
-        state = (
-            lookup(prices, Measured(state.where(has_extremes), seen["open_bytes"]), ["collection"])
-            .where("price_usd BETWEEN low_usd AND high_usd AND abs(log_price - mean) <= reach")
-            .groupBy("collection", "n_prices")
-            .agg(*moments)
-        )
-    return union_all(settled).drop("mean", "reach")
+def _trim(cells: _Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trim several collections at once; a cell goes or stays whole, by its mean.
+
+    Returns:
+        Which cells are kept, which were cut through by a limit, and the steps of each collection.
+    """
+    kept, cut = np.ones(len(cells.owners), dtype=bool), np.zeros(len(cells.owners), dtype=bool)
+    steps = np.zeros(cells.owners.max() + 1, dtype=np.int32)
+    unsettled = np.arange(len(kept))
+    while unsettled.size:
+        owners, counts, means, variances, lows, highs = (column[unsettled] for column in cells)
+        sizes = np.maximum(np.bincount(owners, counts), 1)
+        centre = (np.bincount(owners, counts * means) / sizes)[owners]
+        spread = np.bincount(owners, counts * (variances + (means - centre) ** 2)) / sizes
+        reach = (_DEVIATIONS * np.sqrt(spread) + _SLACK)[owners]
+        lower, upper = centre - reach, centre + reach
+
+        cut[unsettled] |= ((lows < lower) & (lower <= highs)) | ((lows <= upper) & (upper < highs))
+        extreme = (means < lower) | (means > upper)
+        kept[unsettled[extreme]] = False
+        trimmed = np.bincount(owners[extreme], minlength=len(steps)) > 0
+        steps += trimmed
+        unsettled = unsettled[trimmed[owners] & ~extreme]
+    return kept, cut, steps
