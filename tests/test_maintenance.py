@@ -30,7 +30,7 @@ metadata_file = "{root}/metadata.parquet"
 rates_csv = "{root}/rates.csv"
 location = "{root}/warehouse"
 database = "{root.name}"
-by_week = true
+by_week = ["trades_usd", "trades_filtered"]
 
 [study]
 end_date = 2021-03-15
@@ -124,7 +124,8 @@ def test_stored_layout(built):
     one_week = built.read("trades_usd").where(F.col("week_start") == week(1))
     assert "PartitionFilters: [isnotnull(week_start" in plan_of(one_week)
     assert len(set(values(one_week.select(F.input_file_name().alias("file")), "file"))) == 1
-    for table, order in [("trades_usd", "collection"), ("rates_base", "timestamp")]:
+    orders = {"rates_base": "timestamp", "trades_usd": "collection", "trades_filtered": "collection"}
+    for table, order in orders.items():
         for file in built.read(table).inputFiles():
             column = pq.ParquetFile(file.removeprefix("file://")).read()[order].to_pylist()
             assert column == sorted(column)
@@ -191,7 +192,7 @@ def test_repricing_finds_trades_filed_under_absurd_weeks(spark, warehouse):
     absurd = [trade(no, week_start=day) for no, day in enumerate([date(1582, 10, 10), date.min, date.max])]
     warehouse.replace("trades", frame(spark, "trades", absurd))
     warehouse.replace("rates_raw", frame(spark, "rates_raw", []))
-    build_outdated(warehouse, by_week=True)
+    build_outdated(warehouse, by_week=["trades_usd"])
     restated = corrections.reprice(warehouse, downloads(spark, ("a", DAYS[0], 5.0)))
     assert values(restated, "price_usd") == [5, 5, 5]
 

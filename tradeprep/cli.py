@@ -110,13 +110,13 @@ def _rebuild(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> D
 
 def _stage(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> DataFrame:
     """Build one derived table from the stored tables before it."""
-    _STAGES[options.table].run(warehouse, config.study, config.by_week)
+    _STAGES[options.table].run(warehouse, config.study, options.table in config.by_week)
     return _status(warehouse, config, options)
 
 
 def _extend(warehouse: Warehouse, config: BuildConfig, _options: Namespace) -> DataFrame:
     """Extend the built tables to the configured end date."""
-    extend_period(warehouse, config.study)
+    extend_period(warehouse, config.study, config.by_week)
     return count_tables(warehouse)
 
 
@@ -139,7 +139,7 @@ def _load_downloads(warehouse: Warehouse, config: BuildConfig, options: Namespac
 def _reprice(warehouse: Warehouse, config: BuildConfig, _options: Namespace) -> DataFrame:
     """Restate the days whose rate the loaded downloads change, and filter again."""
     rate_corrections.reprice(warehouse, warehouse.read(DOWNLOADED_RATES), config.study)
-    build_outdated(warehouse, config.study, by_week=True)
+    build_outdated(warehouse, config.study, config.by_week)
     return count_tables(warehouse)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
@@ -61,7 +62,8 @@ class BuildConfig:
         rates_csv: CSV file with the daily exchange rates.
         location: Folder under which the tables are stored.
         database: Catalog database in which they are registered.
-        by_week: Partition trades_usd by week, so that later updates rewrite only some weeks.
+        by_week: The derived trade tables to partition by week and cluster by collection. That makes
+            reads of a period cheap and, for trades_usd, lets updates rewrite only some weeks.
         study: The period and thresholds.
     """
 
@@ -70,9 +72,14 @@ class BuildConfig:
     rates_csv: str
     location: str
     database: str = DEFAULT_DATABASE
-    by_week: bool = False
+    by_week: Sequence[str] = ()
     study: Study = DEFAULT_STUDY
 
+    def __post_init__(self) -> None:
+        unknown = set(self.by_week) - {"trades_usd", "trades_prefilter", "trades_filtered"}
+        if unknown:
+            raise ValueError(f"by_week names tables that are not derived trades: {sorted(unknown)}")
+
     @classmethod
     def from_toml(cls, path: str) -> BuildConfig:
         """Read a file whose keys are the attributes above, with the study under ``[study]``."""

@@ -33,7 +33,10 @@ def keep_latest_delivery(trades: DataFrame) -> DataFrame:
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade once, with the number of its deliveries and whether they disagree."""
+    """Each trade once, with the number of its deliveries and whether they disagree.
+
+    The latest delivery wins. The preparation itself keeps all copies; this shows how many there are.
+    """
     return keep_latest_delivery(Dataset(spark, data_dir).trades)
 
 

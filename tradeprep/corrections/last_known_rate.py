@@ -37,7 +37,10 @@ def add_last_known_rate(trades: DataFrame, rates_raw: DataFrame, max_age_days: i
 
 
 def trades_usd_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade once, in dollars at the latest rate of its day or the seven days before."""
+    """Every trade once, in dollars at the latest rate of its day or the seven days before.
+
+    Unlike in trades_usd, short gaps lose no trades, repeated quotes double none and no period applies.
+    """
     data = Dataset(spark, data_dir)
     return add_last_known_rate(data.trades, data.rates_raw).select(
         "trade_id", "timestamp", "rate_date", "usd_eth_rate", "price_usd", "fee_usd"

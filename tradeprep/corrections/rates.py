@@ -80,9 +80,7 @@ def reprice(warehouse: Warehouse, downloads: DataFrame, study: Study = DEFAULT_S
     return lookup(trades, changed.select("date"), ["date"], "left_semi")
 
 
-def upsert_rate_downloads(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def upsert_rate_downloads(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One rate per day after later downloads have filled gaps and revised values."""
     data, warehouse = Dataset(spark, data_dir, study), Warehouse.scratch(spark)
     store_daily_rates(warehouse, data.rates_base)
@@ -90,9 +88,7 @@ def upsert_rate_downloads(
     return describe_daily_rates(warehouse)
 
 
-def reprice_changed_days(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def reprice_changed_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Store the dollar trades, restate the days whose rate later downloads changed, return those."""
     warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw")
     RATES_BASE.run(warehouse, study)

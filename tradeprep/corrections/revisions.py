@@ -53,7 +53,11 @@ def apply_trade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The collections that revisions make enter, leave or change in the analysis table."""
+    """The collections that revisions make enter, leave or change in the analysis table.
+
+    Run it before merging a release. One row per collection whose rows in the analysis table or whose
+    cutoff would differ, with both values before and after.
+    """
     data = Dataset(spark, data_dir, study)
     prices = _prices_on_both_sides(data.trades, data.table("trade_revisions"), data.rates_base)
     keys = ["collection", "side"]

@@ -16,20 +16,22 @@ from tradeprep.prepare.metadata import COLLECTION_CATEGORIES_SQL, best_metadata,
 _MIN_COMMON_WEEKS = 8
 
 
-def trades_with_metadata(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Every analysis trade once, with its collection's category, confidence and royalty."""
+def trades_with_metadata(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Every analysis trade once, with its collection's category, confidence and royalty.
+
+    Of several metadata rows the most confident is used; without any, ``has_metadata`` is false.
+    """
     data = Dataset(spark, data_dir, study)
     trades = data.trades_filtered.select("trade_id", "week_start", "collection", "price_usd")
     metadata = best_metadata(data.collection_metadata).select(F.lit(True).alias("has_metadata"), "*")
     return lookup(trades, metadata, ["collection"], "left").fillna({"has_metadata": False})
 
 
-def category_weekly_volume(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each category's weekly trades, collections, volume, median price and share of volume."""
+def category_weekly_volume(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each category's weekly trades, collections, volume, median price and share of volume.
+
+    Collections without a label count as 'unknown', so each week's shares add up to one.
+    """
     data = Dataset(spark, data_dir, study)
     sales = data.sales.select("week_start", "collection", "price_usd")
     week_total = F.sum("volume_usd").over(Window.partitionBy("week_start"))
@@ -74,9 +76,7 @@ def category_return_correlations(
     )
 
 
-def category_price_rank_test(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def category_price_rank_test(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The Kruskal-Wallis test of whether dollar prices differ between categories.
 
     H is N - 1 times the share of the ranks' variance that lies between categories, a form that

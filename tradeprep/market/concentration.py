@@ -12,9 +12,7 @@ from tradeprep.operators.ordering import with_positions
 _LEADERS = 10
 
 
-def weekly_top_collections(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def weekly_top_collections(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The ten collections with the most dollar volume each week, and their place a week earlier.
 
     Spark applies the limit on ``place`` before the shuffle, so a task sends ten rows per week.
@@ -29,10 +27,11 @@ def weekly_top_collections(
     )
 
 
-def weekly_concentration(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each week's Herfindahl index, top-ten share and Gini coefficient of volume by collection."""
+def weekly_concentration(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each week's Herfindahl index, top-ten share and Gini coefficient of volume by collection.
+
+    All three rise as volume gathers in few collections, whose moves then pass for the market's.
+    """
     volumes = weekly_volumes(Dataset(spark, data_dir, study).sales).drop("n_trades")
     volume, total, size = F.col("volume_usd"), F.sum("volume_usd"), F.count("*")
     # With places counted from the top, this is the Gini weight 2i - m - 1 of the i-th lowest.

@@ -15,10 +15,11 @@ _EARLIER_DAYS_OF_FOUR_WEEKS = 21
 _SKETCH_BITS = 15
 
 
-def weekly_market_shares(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each marketplace's share of dollar volume, in each week and in the four weeks up to it."""
+def weekly_market_shares(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each marketplace's share of dollar volume, in each week and in the four weeks up to it.
+
+    The four-week total includes marketplaces that are idle in the week itself.
+    """
     volumes = materialize(
         Dataset(spark, data_dir, study)
         .sales.groupBy("week_start", market_name())

@@ -31,10 +31,12 @@ def weekly_prices(sales: DataFrame) -> DataFrame:
     )
 
 
-def collection_week_panel(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Trades, buyers, volume and the low, median, high, open and close price per collection-week."""
+def collection_week_panel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Trades, buyers, volume and the low, median, high, open and close price per collection-week.
+
+    Most studies start from this table. It has a row for each week in which a collection has sales;
+    ``median_usd`` is the lower median, so always a price that was paid.
+    """
     in_time_order = ["timestamp", "trade_id", "price_usd"]
     panel = aggregate_with_median(
         Dataset(spark, data_dir, study).sales.select(*PANEL_KEYS, "buyer_id", *in_time_order),

@@ -28,7 +28,11 @@ def rates_by_week(rates: DataFrame) -> DataFrame:
 
 
 def weekly_rates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The weekly exchange rate with its range, mean and return."""
+    """The weekly exchange rate with its range, mean and return.
+
+    A day counts once, with its last usable rate. ``log_return`` compares a week's close with that of
+    the week just before.
+    """
     return rates_by_week(Dataset(spark, data_dir, study).rates_base)
 
 

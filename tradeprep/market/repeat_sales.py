@@ -30,7 +30,10 @@ def consecutive_sales(sales: DataFrame, *carry: str) -> DataFrame:
 
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each resale of a one-of-a-kind token, with the holding time and the dollar return."""
+    """Each resale of a one-of-a-kind token, with the holding time and the dollar return.
+
+    Each sale is paired with the one just before it, whoever the wallets were.
+    """
     return consecutive_sales(Dataset(spark, data_dir, study).sales).select(
         *_TOKEN,
         "trade_id",

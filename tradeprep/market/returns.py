@@ -31,10 +31,12 @@ def weekly_returns(sales: DataFrame) -> DataFrame:
     )
 
 
-def collection_weekly_returns(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each collection's weekly return, twelve-week volatility and fall from its peak price."""
+def collection_weekly_returns(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each collection's weekly return, twelve-week volatility and fall from its peak price.
+
+    ``volatility`` is the standard deviation of the returns and needs at least four of them.
+    ``drawdown`` is the share by which the median price lies below its highest so far.
+    """
     series = weekly_series("collection")
     recent = series.rangeBetween(-7 * (_VOLATILITY_WEEKS - 1), 0)
     enough = F.count("log_return").over(recent) >= _MIN_VOLATILITY_RETURNS
@@ -49,7 +51,11 @@ def collection_weekly_returns(
 
 
 def weekly_price_index(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The market's weekly return, equally and volume weighted, and the former chained from 100."""
+    """The market's weekly return, equally and volume weighted, and the former chained from 100.
+
+    A collection's weight is its volume over both weeks of its return. Weeks without any return have no
+    row and leave ``index_level`` unchanged.
+    """
     weight = F.col("volume_usd") + weeks_earlier("volume_usd", 1, "collection")
     return (
         weekly_returns(Dataset(spark, data_dir, study).sales)
@@ -65,10 +71,12 @@ def weekly_price_index(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     )
 
 
-def collection_eth_betas(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """The least-squares line of each collection's weekly return on the exchange rate's."""
+def collection_eth_betas(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The least-squares line of each collection's weekly return on the exchange rate's.
+
+    A ``beta`` near 1 means that the collection is in effect priced in ETH, and near 0, in dollars.
+    Collections with fewer than eight weeks of both returns are left out.
+    """
     data = Dataset(spark, data_dir, study)
     rates = rates_by_week(data.rates_base).selectExpr("week_start", "log_return AS rate_return")
     returns = weekly_returns(data.sales).where("log_return IS NOT NULL")
@@ -86,10 +94,13 @@ def collection_eth_betas(
     )
 
 
-def momentum_portfolios(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Five weekly portfolios sorted by last week's price change, each with this week's change."""
+def momentum_portfolios(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Five weekly portfolios sorted by last week's price change, each with this week's change.
+
+    Portfolio 1 holds the fifth of collections that fell most. If ``next_ratio`` rises with the
+    portfolio, prices have momentum; if it falls, they revert. Weeks with under five collections are
+    skipped.
+    """
     last_week = weeks_earlier("median_usd", 1, "collection")
     changes = (
         weekly_prices(Dataset(spark, data_dir, study).sales)

@@ -39,10 +39,11 @@ def sample_each_group(rows: DataFrame, key: str, one_in: int, seed: int = 0) ->
     return repeat_rows(drawn, "times")
 
 
-def stratified_trade_sample(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """One percent of each collection's analysis trades, at least one, weighted back to the whole."""
+def stratified_trade_sample(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One percent of each collection's analysis trades, at least one, weighted back to the whole.
+
+    It is small enough for tools that need one machine, and a rerun draws the same rows.
+    """
     trades = Dataset(spark, data_dir, study).trades_filtered
     return sample_each_group(
         trades.select("collection", "trade_id", "timestamp", "price_usd"), "collection", one_in=100

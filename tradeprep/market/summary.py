@@ -22,7 +22,10 @@ _GRAINS = """stack(4,
 
 
 def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Count, mean, deviation and exact quartiles of prices by year and token type, with totals."""
+    """Count, mean, deviation and exact quartiles of prices by year and token type, with totals.
+
+    ``grain`` says what a row covers: year_type, year, type or all. Columns that it spans are null.
+    """
     sales = Dataset(spark, data_dir, study).sales.select(
         utc_year("timestamp").alias("year"),
         F.upper("token_type").alias("type"),

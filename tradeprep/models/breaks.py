@@ -22,10 +22,12 @@ _MIN_LEVEL_WEEKS = 4
 _TIE = 1e-10
 
 
-def volume_change_points(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """The market's history in up to six phases, cut where the level of log dollar volume shifts."""
+def volume_change_points(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The market's history in up to six phases, cut where the level of log dollar volume shifts.
+
+    A phase has at least eight weeks with sales, and the cuts leave the least squared deviation from the
+    phases' means.
+    """
     sales = Dataset(spark, data_dir, study).sales
     series = fetch_weeks(sales.groupBy("week_start").agg(F.log(F.sum("price_usd")).alias("value")))
     weeks, values = series["week_start"].to_pylist(), series["value"].to_numpy()
@@ -39,10 +41,12 @@ def volume_change_points(
     return local_frame(spark, phases, schema)
 
 
-def collection_price_breaks(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each collection's spells of a steady median price, cut wherever a shift pays for itself."""
+def collection_price_breaks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each collection's spells of a steady median price, cut wherever a shift pays for itself.
+
+    A spell has at least four traded weeks. With m traded weeks in all, a cut must lower the squared
+    deviation of log prices by more than ln(m). ``level_usd`` is the spell's geometric mean price.
+    """
     prices = weekly_prices(Dataset(spark, data_dir, study).sales)
     logs = prices.select("collection", "week_start", F.log("median_usd").alias("log_price"))
     # Few bytes make much work here, so the partitions are not left to be merged by size.

@@ -57,7 +57,11 @@ def classify_collections(metadata: DataFrame) -> DataFrame:
 
 
 def classify_collection_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every collection, learned from names and descriptions."""
+    """A category for every collection, learned from names and descriptions.
+
+    Use ``predicted`` where ``split`` is 'unlabelled'; on the 'test' rows it can be compared with the
+    given ``category``.
+    """
     return classify_collections(Dataset(spark, data_dir).collection_metadata)
 
 

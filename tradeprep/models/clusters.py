@@ -63,5 +63,8 @@ def cluster_by_traits(traits: DataFrame, n_clusters: int = 6) -> DataFrame:
 
 
 def cluster_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collection with its size, persistence and price level, and which of six kinds it is."""
+    """Every collection with its size, persistence and price level, and which of six kinds it is.
+
+    It covers all raw trades with a positive price, so it also shows the kinds that the filters remove.
+    """
     return cluster_by_traits(collection_traits(Dataset(spark, data_dir).trades))

@@ -128,10 +128,12 @@ def fit_return_factors(returns: DataFrame, n_factors: int = 3, passes: int = 8)
     return local_frame(spark, weekly, _SCHEMA).unionByName(loadings, allowMissingColumns=True)
 
 
-def latent_return_factors(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Three common weekly factors of dollar returns, and each collection's loadings on them."""
+def latent_return_factors(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Three common weekly factors of dollar returns, and each collection's loadings on them.
+
+    Rows of ``kind`` 'factor' give a factor's ``value`` in a week, and rows of kind 'loading' a
+    collection's sensitivity to it. The first factor is the market.
+    """
     return fit_return_factors(weekly_returns(Dataset(spark, data_dir, study).sales))
 
 

@@ -70,12 +70,20 @@ def fit_week_effects(sales: DataFrame) -> DataFrame:
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """A weekly dollar price index fitted to repeated sales of the same tokens."""
+    """A weekly dollar price index fitted to repeated sales of the same tokens.
+
+    ``index_level`` is 100 in the ``base_week``, the earliest week that chains of resales connect to a
+    week; levels with different bases cannot be compared.
+    """
     return fit_repeat_sales(Dataset(spark, data_dir, study).sales)
 
 
 def week_price_effects(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The market-wide weekly price level, separated from each collection's own level."""
+    """The market-wide weekly price level, separated from each collection's own level.
+
+    Unlike the repeat-sales index it uses every sale. ``index_level`` is 100 in the ``base_week``, the
+    earliest week that shared collections connect to a week.
+    """
     return fit_week_effects(Dataset(spark, data_dir, study).sales)
 
 

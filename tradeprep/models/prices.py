@@ -53,7 +53,10 @@ def estimate_prices(trades: DataFrame) -> DataFrame:
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated ETH price for each trade that lacks one, and for held-out trades as a check."""
+    """An estimated ETH price for each trade that lacks one, and for held-out trades as a check.
+
+    Fees are not used, since they are a share of the very price that is missing.
+    """
     return estimate_prices(Dataset(spark, data_dir).trades)
 
 

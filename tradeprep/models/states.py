@@ -65,10 +65,12 @@ def assign_states(measures: DataFrame) -> DataFrame:
     return measures.sparkSession.createDataFrame(weeks)
 
 
-def weekly_hidden_states(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each week's returns, volatility and volume, and whether it is a slump, calm or a boom."""
+def weekly_hidden_states(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each week's returns, volatility and volume, and whether it is a slump, calm or a boom.
+
+    States last and recur, so results can be compared across like phases of the market. They are fitted
+    to the whole history, and so are no signal that could have been known at the time.
+    """
     return assign_states(weekly_measures(Dataset(spark, data_dir, study).sales))
 
 

@@ -71,5 +71,9 @@ def score_survival(signs: DataFrame) -> DataFrame:
 def predict_collection_survival(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Each collection's chance of reaching eight active weeks, from its first four weeks alone."""
+    """Each collection's chance of reaching eight active weeks, from its first four weeks alone.
+
+    It tells early which new collections will enter the analysis table. Compare ``score`` with
+    ``survived`` where ``split`` is 'test' to see how far to trust it.
+    """
     return score_survival(early_signs(Dataset(spark, data_dir).trades, study))

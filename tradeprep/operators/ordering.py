@@ -90,9 +90,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def _positions(
-    keys: Sequence[str], order: Sequence[Column | str], count: Column
-) -> dict[str, Column]:
+def _positions(keys: Sequence[str], order: Sequence[Column | str], count: Column) -> dict[str, Column]:
     group = Window.partitionBy(*keys).orderBy(*order)
     first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
     return {

@@ -1,5 +1,6 @@
 """Extending the study period of tables that are already built."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +16,7 @@ from tradeprep.prepare.rates import DATED_RATES_SQL, normalize_rates
 from tradeprep.sources.warehouse import Warehouse
 
 
-def extend_period(warehouse: Warehouse, study: Study) -> None:
+def extend_period(warehouse: Warehouse, study: Study, by_week: Sequence[str] = ()) -> None:
     """Move the end of the stored tables' period to ``study.end_date``, as a full rebuild would.
 
     Only the weeks that hold added days are converted. Both filters run again over all history,
@@ -30,7 +31,7 @@ def extend_period(warehouse: Warehouse, study: Study) -> None:
     if study.end_date > old_end:
         added = normalize_rates(warehouse.read("rates_raw"), replace(study, start_date=old_end))
         restate_days(warehouse, added, study)
-    build_outdated(warehouse, study, by_week=True)
+    build_outdated(warehouse, study, by_week)
 
 
 def extend_study_period(
@@ -41,7 +42,7 @@ def extend_study_period(
 ) -> DataFrame:
     """Build a data folder's tables, extend their period and return the new analysis table."""
     warehouse = warehouse_over(spark, data_dir, "trades", "rates_raw")
-    build_outdated(warehouse, study, by_week=True)
+    build_outdated(warehouse, study, by_week=["trades_usd"])
     extend_period(warehouse, replace(study, end_date=new_end_date))
     return warehouse.read("trades_filtered")
 

@@ -1,7 +1,7 @@
 """The four derived tables: what each is made from, and whether the stored one is up to date."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import takewhile
@@ -48,16 +48,13 @@ class Stage:
     derive: Callable[..., DataFrame]
 
     def run(self, warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: bool = False) -> None:
-        """Replace the table in full from the stored inputs, whose schemas must be sound.
-
-        ``by_week`` partitions trades_usd, the one table that is later rewritten in portions.
-        """
+        """Replace the table in full from the stored inputs, whose schemas must be sound."""
         inputs = {name: warehouse.read(name) for name in self.inputs}
         require_schemas({name: inputs[name].schema for name in inputs if name in EXPECTED_TYPES})
         recipe = self.recipe(warehouse, study)
         with temporary_scratch(warehouse.spark):
             rows = self.derive(*inputs.values(), study)
-            if by_week and self is TRADES_USD:
+            if by_week:
                 warehouse.replace(self.table, arrange_by_week(rows), recipe, WEEK)
             else:
                 warehouse.replace(self.table, rows, recipe)
@@ -109,11 +106,14 @@ def current_tables(warehouse: Warehouse, study: Study) -> list[str]:
     return [stage.table for stage in current]
 
 
-def build_outdated(warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: bool = False) -> None:
-    """Build, in order, the derived tables that are missing or outdated; leave the others alone."""
+def build_outdated(warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: Sequence[str] = ()) -> None:
+    """Build, in order, the derived tables that are missing or outdated; leave the others alone.
+
+    Those that are named in ``by_week`` are partitioned by week.
+    """
     for stage in STAGES:
         if not stage.is_current(warehouse, study):
-            stage.run(warehouse, study, by_week)
+            stage.run(warehouse, study, stage.table in by_week)
 
 
 def arrange_by_week(trades: DataFrame) -> DataFrame:

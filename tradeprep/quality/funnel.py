@@ -15,7 +15,10 @@ from tradeprep.prepare.outliers import within_limits
 
 
 def trade_drop_reasons(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Every converted trade that the analysis table lacks, with the first reason why."""
+    """Every converted trade that the analysis table lacks, with the first reason why.
+
+    These rows and those of trades_filtered together make up trades_usd.
+    """
     price = F.col("price_usd")
     reason = (
         F.when(F.col("timestamp").isNull(), "no_timestamp")
@@ -34,10 +37,12 @@ def trade_drop_reasons(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     )
 
 
-def weekly_filter_funnel(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each week's row count at every stage, from the raw trades to the analysis table."""
+def weekly_filter_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each week's row count at every stage, from the raw trades to the analysis table.
+
+    Rows are gained only from ``n_trades`` to ``n_usd``, through repeated rates. ``n_priced``,
+    ``n_prefilter`` and ``n_filtered`` then show in which step and week they are lost.
+    """
     data = Dataset(spark, data_dir, study)
     raw = data.trades.groupBy("week_start").agg(F.count("*").alias("n_trades"))
     derived = (

@@ -20,7 +20,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def trade_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, NaN, blanks and distinct values in each column of the raw trades."""
+    """Nulls, NaN, blanks and distinct values in each column of the raw trades.
+
+    One row per column. Run it on a new release to see what the later steps will have to bear.
+    """
     return profile_columns(Dataset(spark, data_dir).trades)
 
 

@@ -19,10 +19,12 @@ _NEIGHBOUR_DAYS = 3
 _SPIKE_FACTOR = 2
 
 
-def rate_duplicate_dates(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """The days with several rates, and the extra trade rows that conversion makes of them."""
+def rate_duplicate_dates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The days with several rates, and the extra trade rows that conversion makes of them.
+
+    One row per such day, with the range of its rates. ``extra_rows`` adds up to the number of rows by
+    which trades_usd exceeds trades.
+    """
     data = Dataset(spark, data_dir, study)
     repeated = _rates_per_day(data.rates_base).where("n_rates > 1")
     return _with_trade_counts(repeated, data.trades).withColumn(
@@ -30,10 +32,12 @@ def rate_duplicate_dates(
     )
 
 
-def rate_coverage_by_day(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """For each day with trades, whether they have a rate or the outlier filter will drop them."""
+def rate_coverage_by_day(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """For each day with trades, whether they have a rate or the outlier filter will drop them.
+
+    ``status`` is the first that applies of no_timestamp, outside_period, no_rate, null_rate (all of the
+    day's rates are null or NaN) and covered.
+    """
     data = Dataset(spark, data_dir, study)
     day = F.col("date")
     status = (
@@ -51,7 +55,11 @@ def rate_coverage_by_day(
 
 
 def rate_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The runs of days in the study period that have no positive, finite rate."""
+    """The runs of days in the study period that have no positive, finite rate.
+
+    One row per run, with its first and last day and the trades that fall in it. These are the days
+    worth downloading again.
+    """
     data = Dataset(spark, data_dir, study)
     calendar = spark.range((study.end_date - study.start_date).days).select(
         F.date_add(F.lit(study.start_date), F.col("id").cast("int")).alias("date")
@@ -74,7 +82,11 @@ def rate_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
 
 
 def rate_spikes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The quotes above twice or below half the median of the quotes within three days."""
+    """The quotes above twice or below half the median of the quotes within three days.
+
+    These are mostly slipped decimal points. Each comes with that median, ``usual_rate``, and with the
+    number of trades that it misprices.
+    """
     data = Dataset(spark, data_dir, study)
     quotes = data.rates_base.select("date", "usd_eth_rate").where(is_number("usd_eth_rate"))
     reach = F.sequence(F.unix_date("date") - _NEIGHBOUR_DAYS, F.unix_date("date") + _NEIGHBOUR_DAYS)

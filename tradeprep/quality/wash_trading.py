@@ -81,12 +81,19 @@ def group_linked_wallets(trades: DataFrame) -> DataFrame:
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales to oneself, and both legs of tokens that were sold back within a week."""
+    """Sales to oneself, and both legs of tokens that were sold back within a week.
+
+    One row per distinct sale among the raw trades, whatever its price, with its ``pattern``.
+    """
     return flag_round_trips(Dataset(spark, data_dir).trades)
 
 
 def weekly_wash_volume(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """How much of each week's dollar volume in the analysis table is self-sales and round trips."""
+    """How much of each week's dollar volume in the analysis table is self-sales and round trips.
+
+    Round trips are sought among the raw trades, so a sale counts even if its other leg was filtered
+    out.
+    """
     data = Dataset(spark, data_dir, study)
     flagged = lookup(data.sales, flag_round_trips(data.trades), _SALE, "left")
     return (
@@ -102,7 +109,11 @@ def weekly_wash_volume(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 
 def wash_trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of wallets that are connected by selling the same tokens to each other."""
+    """Groups of wallets that are connected by selling the same tokens to each other.
+
+    Two wallets are linked if each has sold the other the same token, at any time. One row per linked
+    wallet, with the ``group_id`` and ``group_size`` of everything that chains of links reach.
+    """
     return group_linked_wallets(Dataset(spark, data_dir).trades)
 
 

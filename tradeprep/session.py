@@ -16,9 +16,7 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tradeprep")
     builder = builder.config(map=SESSION_SETTINGS | dict(settings or {}))

@@ -17,9 +17,7 @@ _GOOD_LINE = r'\A("[^"]*"|[^",]*),("?)([0-9]{0,18})\2,("?)((?:[0-9]+(?:\.[0-9]+)
 _DATE_GROUP, _TIME_GROUP, _VALUE_GROUP = 1, 3, 5
 
 
-def read_download_files(
-    spark: SparkSession, folder: str, line_separator: str | None = None
-) -> DataFrame:
+def read_download_files(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
     """Judge the lines of the ``.csv`` files in a folder; by default any line end is accepted."""
     lines = spark.read.text(folder, lineSep=line_separator, pathGlobFilter="*.csv").select(
         # Spark gives the name as it stands in a URI, where a plus sign is no escape.

@@ -64,17 +64,12 @@ class Version:
 class Warehouse:
     """The tables under one location, which SQL users find as ``<database>.<table>``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        database: str = DEFAULT_DATABASE,
-        run: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.location = Folder(spark, str(location)).absolute_path()
         self.database = database
-        self.run = run
+        # A rebuild sets its number here, to have it recorded with every table that it finishes.
+        self.run: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -136,7 +131,7 @@ class Warehouse:
         return self._commit(name, rows.schema, [*newest.values()], partition_column, recipe)
 
     def adopt(self, name: str, path: str, schema: StructType | None = None) -> Version:
-        """Make existing Parquet data a table where it lies, without copying it."""
+        """Make existing Parquet data a table where it lies. Adopt it again if its files change."""
         schema = schema or self.spark.read.parquet(path).schema
         return self._commit(name, schema, [Folder(self.spark, path).absolute_path()])
 

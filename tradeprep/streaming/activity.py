@@ -32,6 +32,7 @@ def announce_active_collections(
     Trades within the global cap count; a collection's own cutoff needs all history and does not
     apply. Its state is the set of weeks with the days on which they were delivered. Tasks build
     those sets before the shuffle, and the calendar bounds them however busy the collection is.
+    An announcement is final, so batches must come in the order of ``delivered_on``.
     """
     sightings = (
         add_usd_values(trades, rates)

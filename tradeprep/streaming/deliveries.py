@@ -107,8 +107,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _start(
-    writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.start(checkpointLocation=f"{warehouse.path(table)}/_progress")

@@ -13,15 +13,20 @@ from tradeprep.prepare.activity import count_active_weeks
 from tradeprep.prepare.outliers import TRADES_PREFILTER_SQL
 
 
-def collection_active_weeks(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each collection's distinct weeks after outlier removal, and whether they are enough."""
+def collection_active_weeks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each collection's distinct weeks after outlier removal, and whether they are enough.
+
+    ``is_active`` marks exactly the collections of the analysis table.
+    """
     return count_active_weeks(Dataset(spark, data_dir, study).trades_prefilter, study)
 
 
 def collection_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection's first and last week, its streaks of active weeks and its longest pause."""
+    """Each collection's first and last week, its streaks of active weeks and its longest pause.
+
+    It covers all raw trades, and tells steady collections from those that reach eight weeks only in
+    scattered bursts. Streaks and pauses are counted in weeks.
+    """
     weeks = (
         Dataset(spark, data_dir)
         .trades.select("collection", monday("week_start").alias("week_start"))
@@ -48,7 +53,11 @@ def collection_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many collections of each launch month trade in each later month."""
+    """How many collections of each launch month trade in each later month.
+
+    ``active_share`` falls with ``age_months`` as collections die, which shows how strongly a table of
+    lasting collections is biased towards survivors.
+    """
     months = (
         Dataset(spark, data_dir)
         .trades.select("collection", utc_month("timestamp").alias("month"))

@@ -56,7 +56,11 @@ def stable_price_limits(trades_usd: DataFrame) -> DataFrame:
 
 
 def clip_prices_until_stable(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each collection's lowest and highest dollar price once no extreme log price is left."""
+    """Each collection's lowest and highest dollar price once no extreme log price is left.
+
+    ``n_kept`` of its ``n_prices`` positive prices remain after ``n_rounds`` steps. Unlike the cutoff
+    this also trims low prices and small collections, so it shows what the cutoff lets through.
+    """
     return stable_price_limits(Dataset(spark, data_dir, study).trades_usd)
 
 

@@ -18,14 +18,16 @@ from tradeprep.prepare.outliers import CUTOFF_SQL, collection_cutoffs
 
 
 def price_cutoffs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each collection's 99.9% dollar price, and how many of its prices lie above it."""
+    """Each collection's 99.9% dollar price, and how many of its prices lie above it.
+
+    ``local_p999`` is one of the collection's own prices; with fewer than 1,000 it is the highest.
+    Trades without a collection form a group here, though the filter gives them no cutoff.
+    """
     cutoffs = collection_cutoffs(Dataset(spark, data_dir, study).trades_usd, study)
     return cutoffs.withColumnRenamed("cutoff_usd", "local_p999")
 
 
-def cutoff_estimate_errors(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def cutoff_estimate_errors(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each collection's exact and estimated cutoff, and how many trades they judge differently.
 
     This shows what ``approximate_cutoffs`` would change before it is switched on.
@@ -48,9 +50,7 @@ def cutoff_estimate_errors(
     return both.join(disputed, "collection", "left").fillna({"n_disputed": 0})
 
 
-def price_quantile_grid(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def price_quantile_grid(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each marketplace's estimated dollar price at every quantile offset, to help choose one.
 
     The first and last boundary are exactly the lowest and highest price.

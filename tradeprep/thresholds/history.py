@@ -50,10 +50,12 @@ def monthly_standing(trades_usd: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
     )
 
 
-def point_in_time_cutoffs(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Each collection's cutoff and active weeks at the end of each month in which it traded."""
+def point_in_time_cutoffs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each collection's cutoff and active weeks at the end of each month in which it traded.
+
+    The whole-period filters know the future. A backtest can instead join these rows by month, since
+    later trades never change an earlier month's row.
+    """
     return monthly_standing(Dataset(spark, data_dir, study).trades_usd, study)
 
 

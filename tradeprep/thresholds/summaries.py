@@ -81,7 +81,10 @@ def combine_summaries(summaries: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
 def cutoffs_from_yearly_summaries(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Store a price summary per collection and year, and derive cutoffs from those alone."""
+    """Store a price summary per collection and year, and derive cutoffs from those alone.
+
+    One row per collection and traded year, covering that year and all before it.
+    """
     warehouse = Warehouse.scratch(spark)
     store_yearly_summaries(warehouse, Dataset(spark, data_dir, study).trades_usd)
     return combine_summaries(warehouse.read(YEARLY_SUMMARIES), study)
