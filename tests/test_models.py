@@ -153,10 +153,11 @@ def test_factors_of_awkward_returns_are_finite(spark, awkward):
     assert np.isfinite(fit.value).all()
 
 
-def test_states_recover_planted_spells_despite_missing_returns(spark):
+@pytest.mark.parametrize(("middle", "volatility"), [("calm", 0.1), ("turbulent", 0.8)])
+def test_states_recover_planted_spells_despite_missing_returns(spark, middle, volatility):
     dice = np.random.default_rng(5)
-    typical = {"slump": (-0.1, 0.4, -1.0), "calm": (0.0, 0.1, 0.0), "boom": (0.1, 0.3, 1.0)}
-    planted = np.repeat(["calm", "boom", "slump", "calm", "slump", "boom", "calm"], 20)
+    typical = {"slump": (-0.1, 0.4, -1.0), middle: (0.0, volatility, 0.0), "boom": (0.1, 0.3, 1.0)}
+    planted = np.repeat([middle, "boom", "slump", middle, "slump", "boom", middle], 20)
     rows = [[week(no), *dice.normal(typical[state], (0.06, 0.08, 0.5))] for no, state in enumerate(planted)]
     for row in rows[::9]:
         row[1:3] = None, None
@@ -172,7 +173,7 @@ def test_every_week_gets_a_state_that_lasts_and_recurs(spark, sample):
     weeks = states.weekly_hidden_states(spark, sample.built).toPandas().sort_values("week_start")
     assert len(weeks) == len(sample.query(f"SELECT DISTINCT week_start FROM ({SALES_SQL})"))
     spells = weeks.state[weeks.state != weeks.state.shift()]
-    assert len(spells) < len(weeks) / 4 and all(spells.value_counts()[list(states.STATES)] > 1)
+    assert len(spells) < len(weeks) / 4 and spells.nunique() == 3 and all(spells.value_counts() > 1)
     volume = weeks.groupby("state").relative_volume.mean()
     assert volume["slump"] < volume["boom"]
 
@@ -220,6 +221,11 @@ def test_clusters_are_tight_and_numbered_by_size(spark, sample):
     assert (distances.argmin(axis=1) + 1 == found.cluster_no).mean() > 0.97
 
 
+def test_clusters_do_not_depend_on_the_order_of_rows(spark, sample):
+    traits = clusters.collection_traits(Dataset(spark, sample.built).trades)
+    assert_same_rows(clusters.cluster_by_traits(traits), clusters.cluster_by_traits(traits.repartition(5)))
+
+
 def test_equal_collections_share_a_cluster(spark):
     rows = [trade(collection=name) for name in "ABC"] + [trade(collection="D", price_eth=9.0)]
     found = clusters.cluster_by_traits(clusters.collection_traits(frame(spark, "trades", rows)))

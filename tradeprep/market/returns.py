@@ -3,18 +3,19 @@
 A return is the log ratio of two median prices exactly a week apart; gaps are never bridged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import weekly_series, weeks_earlier
-from tradeprep.functions.numbers import log_ratio, whole_divide
+from tradeprep.functions.numbers import clamp, log_ratio, whole_divide
 from tradeprep.market.panel import WEEKLY_PRICES_SQL, weekly_prices
 from tradeprep.market.rates import WEEKLY_RATES_SQL, rates_by_week
 from tradeprep.operators.ordering import with_positions
 from tradeprep.operators.skew import lookup
 
+_MAX_PLAUSIBLE_RETURN = 2.0
 _VOLATILITY_WEEKS = 12
 _MIN_VOLATILITY_RETURNS = 4
 _MIN_BETA_WEEKS = 8
@@ -31,6 +32,11 @@ def weekly_returns(sales: DataFrame) -> DataFrame:
     )
 
 
+def plausible_return() -> Column:
+    """``log_return`` held to about a sevenfold move, since more is nearly always a mispriced sale."""
+    return clamp(F.col("log_return"), _MAX_PLAUSIBLE_RETURN)
+
+
 def collection_weekly_returns(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each collection's weekly return, twelve-week volatility and fall from its peak price.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeprep.dataset import Dataset
 from tradeprep.functions.numbers import is_positive_finite
 from tradeprep.operators.frames import fetch_at_most
+from tradeprep.operators.limits import shuffle_partitions
 from tradeprep.operators.scratch import materialize_observing
 
 _TRAITS = ("log_trades", "log_weeks", "log_price")
@@ -48,9 +49,12 @@ def cluster_by_traits(traits: DataFrame, n_clusters: int = 6) -> DataFrame:
         for name in _TRAITS
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
+    # The seed picks rows by their place, so a rerun agrees only if the rows lie in the same order.
+    ordered = points.repartition(shuffle_partitions(traits.sparkSession), "collection")
+    ordered = ordered.sortWithinPartitions("collection")
 
     for seed in range(_ATTEMPTS):
-        labelled = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02).fit(points).transform(points)
+        labelled = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02).fit(ordered).transform(points)
         sizes = labelled.groupBy("prediction").agg(
             F.count("*").alias("size"), F.min("collection").alias("lowest")
         )

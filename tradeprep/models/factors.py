@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
-from tradeprep.functions.numbers import clamp
-from tradeprep.market.returns import weekly_returns
+from tradeprep.market.returns import plausible_return, weekly_returns
 from tradeprep.models.weekly import (
     SeriesBatch,
     day_numbers,
@@ -30,11 +29,11 @@ from tradeprep.operators.frames import fetch_at_most, local_frame
 from tradeprep.operators.scratch import materialize
 
 _SCHEMA = "kind string, collection string, week_start date, factor_no int, value double"
-# A more than sevenfold move in a week is nearly always a mispriced sale, and is counted as that.
-_MAX_RETURN = 2.0
 # Loadings on the first factor are expected near one, which makes it the market's return.
 _MARKET_LOADING_PRECISION = 4.0
 _INITIAL_FACTOR_DEVIATION = 0.1
+# Further factors start as faint noise, so that they grow only where the returns support them.
+_SEED_DEVIATION = 0.01
 _MIN_NOISE = 1e-9
 
 
@@ -99,8 +98,7 @@ def fit_return_factors(returns: DataFrame, n_factors: int = 3, passes: int = 8)
         ``week_start``, and a 'loading' row its ``collection``.
     """
     spark = returns.sparkSession
-    clipped = clamp(F.col("log_return"), _MAX_RETURN)
-    known = returns.where("log_return IS NOT NULL").withColumn("log_return", clipped)
+    known = returns.where("log_return IS NOT NULL").withColumn("log_return", plausible_return())
     series = materialize(pack_series(known, "log_return"))
     weeks = fetch_weeks(
         series.select(F.inline("series"))
@@ -139,7 +137,7 @@ def latent_return_factors(spark: SparkSession, data_dir: str, study: Study = DEF
 
 def _first_guess(weeks: pa.Table, n_factors: int) -> _Factors:
     counts, totals, squares = (weeks[name].to_numpy() for name in ("n", "total", "squares"))
-    means = np.random.default_rng(0).normal(0, _INITIAL_FACTOR_DEVIATION, (len(counts), n_factors))
+    means = np.random.default_rng(0).normal(0, _SEED_DEVIATION, (len(counts), n_factors))
     means[:, 0] = totals / (counts + 1)
     return _Factors(
         days=day_numbers(weeks["week_start"]),

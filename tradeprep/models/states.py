@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import weekly_series
-from tradeprep.market.returns import weekly_returns
+from tradeprep.market.returns import plausible_return, weekly_returns
 from tradeprep.models.weekly import fetch_weeks
 
-STATES = ("slump", "calm", "boom")
-
+_N_STATES = 3
 _MEASURES = ("mean_return", "volatility", "relative_volume")
 # Return and volume both count towards a boom; volatility counts neither way.
 _BOOM_DIRECTION = np.array([1.0, 0.0, 1.0])
+# The state between slump and boom is not called calm if its volatility is this far above average.
+_TURBULENT_SCORE = 0.5
 _TREND_WEEKS = 4
 _USUAL_VOLUME_WEEKS = 26
 # Measures are held within this many deviations, so that a few freak weeks do not get a state.
@@ -38,6 +39,7 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
     typical_volume = F.percentile(F.log("volume_usd"), 0.5)
     return (
         weekly_returns(sales)
+        .withColumn("log_return", plausible_return())
         .groupBy("week_start")
         .agg(
             F.count("log_return").alias("n_returns"),
@@ -56,17 +58,23 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
 
 
 def assign_states(measures: DataFrame) -> DataFrame:
-    """Add each week's most likely ``state`` and its ``probability`` to the weekly measures."""
+    """Add each week's most likely ``state`` and its ``probability`` to the weekly measures.
+
+    The three states are named after what they turn out to be: slump and boom have the lowest and the
+    highest return and volume, and the one between them is calm or, if it is volatile, turbulent.
+    """
     weeks = fetch_weeks(measures)
     values = np.column_stack([weeks[name].to_numpy() for name in _MEASURES])
-    chances = _state_chances(_standardize(values)) if len(values) else np.empty((0, len(STATES)))
-    weeks = weeks.append_column("state", pa.array(STATES).take(chances.argmax(axis=1)))
+    chances, means = _fit_states(_standardize(values))
+    is_turbulent = means[1, _MEASURES.index("volatility")] > _TURBULENT_SCORE
+    names = pa.array(["slump", "turbulent" if is_turbulent else "calm", "boom"])
+    weeks = weeks.append_column("state", names.take(chances.argmax(axis=1)))
     weeks = weeks.append_column("probability", pa.array(chances.max(axis=1)))
     return measures.sparkSession.createDataFrame(weeks)
 
 
 def weekly_hidden_states(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each week's returns, volatility and volume, and whether it is a slump, calm or a boom.
+    """Each week's returns, volatility and volume, and its market state, such as slump, calm or boom.
 
     States last and recur, so results can be compared across like phases of the market. They are fitted
     to the whole history, and so are no signal that could have been known at the time.
@@ -80,14 +88,14 @@ def _standardize(values: np.ndarray) -> np.ma.MaskedArray:
     return ((known - known.mean(axis=0)) / known.std(axis=0)).clip(-_MAX_SCORE, _MAX_SCORE)
 
 
-def _state_chances(scores: np.ma.MaskedArray) -> np.ndarray:
-    """Each week's chance of each state, from slump to boom, by the Baum-Welch algorithm.
+def _fit_states(scores: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each week's chance of each state, and the states' means, from slump to boom (Baum-Welch).
 
     States emit independent normal measures. Every estimate starts from one imagined average week
     and one imagined transition of each kind, which keeps rare states well defined.
     """
     seen, values = ~np.ma.getmaskarray(scores), scores.filled(0)
-    size = len(STATES)
+    size = _N_STATES
     places = np.argsort(np.argsort(values @ _BOOM_DIRECTION, kind="stable"))
     chances = np.eye(size)[(2 * places + 1) * size // (2 * len(values))]
     moves = chances[:-1].T @ chances[1:]
@@ -101,9 +109,10 @@ def _state_chances(scores: np.ma.MaskedArray) -> np.ndarray:
         transitions = (moves + 1) / (moves + 1).sum(axis=1, keepdims=True)
         before = chances
         chances, moves = _forward_backward(np.exp(fit - fit.max(axis=1, keepdims=True)), transitions)
-        if np.abs(chances - before).max() < _TOLERANCE:
+        if np.abs(chances - before).max(initial=0) < _TOLERANCE:
             break
-    return chances[:, np.argsort(means @ _BOOM_DIRECTION, kind="stable")]
+    order = np.argsort(means @ _BOOM_DIRECTION, kind="stable")
+    return chances[:, order], means[order]
 
 
 def _forward_backward(fit: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

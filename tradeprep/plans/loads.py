@@ -47,6 +47,8 @@ def load_source(warehouse: Warehouse, table: str, path: str, only_if_changed: bo
     require_schemas({table: rows.schema})
     warehouse.replace(table, rows, recipe)
     log.info("loaded %s from %s", table, path)
+    if table == "rates_raw":
+        _preview(warehouse, table)
 
 
 def load_rate_downloads(
@@ -57,8 +59,7 @@ def load_rate_downloads(
 ) -> DataFrame:
     """Load downloaded rate files into a typed raw table, and return it.
 
-    Malformed lines are set aside with their file name in ``<table>_rejected``, and the first rows
-    are logged so that whoever runs the load can see that the fields landed in the right columns.
+    Malformed lines are set aside with their file name in ``<table>_rejected``.
     """
     lines, counts = materialize_observing(
         read_download_files(warehouse.spark, folder, line_separator),
@@ -66,10 +67,9 @@ def load_rate_downloads(
     )
     log.info("lines in %s: %s", folder, counts)
     warehouse.replace(f"{table}_rejected", lines.where("status = 'rejected'").drop("status"))
-    rates = warehouse.store(table, parse_good_lines(lines))
-    for row in rates.head(_PREVIEW_ROWS):
-        log.info("%s: %s", table, row.asDict())
-    return rates
+    warehouse.replace(table, parse_good_lines(lines))
+    _preview(warehouse, table)
+    return warehouse.read(table)
 
 
 def warehouse_over(
@@ -80,3 +80,9 @@ def warehouse_over(
     for table in tables:
         warehouse.adopt(table, table_path(data_dir, table))
     return warehouse
+
+
+def _preview(warehouse: Warehouse, table: str) -> None:
+    """Log the first rows read from CSV, which show whether the fields landed in the right columns."""
+    for row in warehouse.read(table).head(_PREVIEW_ROWS):
+        log.info("%s: %s", table, row.asDict())
