@@ -133,7 +133,9 @@ def test_stored_layout(built):
 
 def test_a_week_full_of_copies_is_written_by_several_tasks(spark, warehouse, large_scale):
     copies = spark.range(40_000, numPartitions=16).selectExpr(
-        "IF(id % 4000 = 0, NULL, DATE '2021-01-04') AS week_start", "'A' AS collection"
+        "TIMESTAMP '2021-01-04' AS timestamp",
+        "IF(id % 4000 = 0, NULL, DATE '2021-01-04') AS week_start",
+        "'A' AS collection",
     )
     warehouse.replace("copies", arrange_by_week(copies), partition_column="week_start")
     files = warehouse.read("copies").groupBy("week_start", F.input_file_name()).count()

@@ -120,14 +120,16 @@ def arrange_by_week(trades: DataFrame) -> DataFrame:
     """Order trades for a table partitioned by week, with each collection's rows adjacent in a file.
 
     A small week becomes one file, and a large one is shared among as many tasks as its rows need.
-    They are dealt out by the input split that they come from, since no hash would part exact copies.
+    Rows are dealt out by their time and by their input split, which parts even exact copies. Neither
+    depends on the order of rows, so a task that is run again deals them out the same way.
     """
     file_rows = _GROUPS_PER_FILE * group_rows(trades.sparkSession)
     weeks = trades.groupBy(WEEK).agg(divide_up(F.count("*"), file_rows).alias("_n_files"))
+    lot = F.xxhash64("timestamp", F.spark_partition_id())
     return (
-        lookup(trades.withColumn("_split", F.spark_partition_id()), weeks, [WEEK], match_nulls=True)
-        .withColumn("_file", F.col("_split") % F.col("_n_files"))
+        lookup(trades.withColumn("_lot", lot), weeks, [WEEK], match_nulls=True)
+        .withColumn("_file", F.pmod("_lot", "_n_files"))
         .hint("rebalance", WEEK, "_file")
-        .drop("_split", "_n_files", "_file")
+        .drop("_lot", "_n_files", "_file")
         .sortWithinPartitions(WEEK, "collection")
     )
