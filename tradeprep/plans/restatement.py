@@ -3,7 +3,7 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.config import Study
@@ -18,6 +18,8 @@ from tradeprep.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _MAX_PARTITIONS = 100_000
+# The days that the Gregorian reform left out in October 1582.
+_SKIPPED_DAYS = 10
 
 
 def restate_days(warehouse: Warehouse, new_rates: DataFrame, study: Study) -> None:
@@ -56,9 +58,21 @@ def _weeks_holding(trades: DataFrame, days: Measured) -> DataFrame:
     A trade's week_start may be wrong or null, so the weeks are looked up rather than computed.
     """
     dated = trades.select(WEEK, utc_date("timestamp").alias("date"))
-    # Weeks travel as day numbers: not every Spark date survives the way through Python's.
     touched = lookup(dated, days, ["date"], "left_semi").select(F.unix_date(WEEK)).distinct()
     weeks = fetch_at_most(touched, _MAX_PARTITIONS, "weekly partitions")[0].to_pylist()
     log.info("converting %d weeks of trades_usd again", len(weeks))
-    chosen = F.col(WEEK).isin([F.date_from_unix_date(F.lit(day)) for day in weeks if day is not None])
+    chosen = _week_is_one_of([week for week in weeks if week is not None])
     return trades.where(chosen | F.col(WEEK).isNull() if None in weeks else chosen)
+
+
+def _week_is_one_of(day_numbers: list[int]) -> Column:
+    """An exact test, behind a range by which the scan can skip data.
+
+    The dates themselves must not reach the scan: on the way there, Spark moves those that the
+    Gregorian reform left out, and their rows would be missed.
+    """
+    if not day_numbers:
+        return F.lit(False)
+    first, last = F.lit(min(day_numbers) - _SKIPPED_DAYS), F.lit(max(day_numbers))
+    in_range = F.col(WEEK).between(F.date_from_unix_date(first), F.date_from_unix_date(last))
+    return in_range & F.unix_date(WEEK).isin(day_numbers)
