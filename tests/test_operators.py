@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from tests.tables import records, values
+from tradeprep import Warehouse
 from tradeprep.functions.numbers import log_ratio, quantile_rank, stable_sum
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.frames import fetch_at_most, local_frame
@@ -181,15 +182,21 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, either_scale):
     assert sorted(found.values()) == [[-1, *range(1000, 1200)], [*range(301)], [2000, 2001, 2002], [3000]]
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_discarded(spark, tmp_path):
-    (tmp_path / "someone_elses").mkdir()
+def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_discarded(spark, warehouse, tmp_path):
+    elsewhere = warehouse.store("numbers", spark.range(2))
+    spark.range(4).write.parquet(str(tmp_path / "someone_elses"))
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = materialize(session.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+    own = Warehouse.scratch(session)
+    own.adopt("borrowed", str(tmp_path / "someone_elses"))
+
     discard_scratch(session)
     assert [entry.name for entry in tmp_path.iterdir()] == ["someone_elses"]
+    assert not spark.catalog.databaseExists(own.database)
+    assert (spark.read.parquet(str(tmp_path / "someone_elses")).count(), elsewhere.count()) == (4, 2)
 
 
 def test_temporary_scratch_removes_only_what_its_block_made(spark):

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder and databases that this process made, once it is done with them."""
+    """Remove the scratch folder that this process made for a session, and the databases in it."""
+    folder = Folder(spark, _run_folder(spark))
     for database in spark.catalog.listDatabases(f"{_THIS_RUN}_*"):
-        spark.sql(f"DROP DATABASE {database.name} CASCADE")
-    Folder(spark, _run_folder(spark)).remove()
+        if unquote(database.locationUri).startswith(folder.absolute_path()):
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
+    folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
