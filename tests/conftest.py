@@ -7,7 +7,7 @@ from functools import cache
 
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.comparing import run_sql
@@ -77,6 +77,19 @@ def either_scale(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("large_scale")
 
 
+@pytest.fixture
+def written(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Everything that is written as Parquet from now on, tables and intermediate results alike."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def write_and_note(self, path, *arguments, **options):
+        write(self, path, *arguments, **options)
+        frames.append(spark.read.schema(self._df.schema).parquet(path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_sets(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
     @cache

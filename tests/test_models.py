@@ -141,7 +141,7 @@ def test_factors_recover_planted_structure_in_unseen_cells(spark):
 
 
 def test_factors_beat_guessing_zero_on_held_out_returns(spark, sample):
-    returns = weekly_returns(Dataset(spark, sample.built).sales).where("abs(log_return) < 2")
+    returns = weekly_returns(Dataset(spark, sample.built).sales()).where("abs(log_return) < 2")
     held_out = F.pmod(F.xxhash64("collection", "week_start"), F.lit(5)) == 0
     fit = factors.fit_return_factors(returns.where(~held_out))
     assert explained_share(fit, returns.where(held_out).toPandas()) > 0

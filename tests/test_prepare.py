@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, plan_of, run_sql
 from tests.tables import frame, rate, trade, values, week, write_tables
 from tradeprep import Dataset, Study
+from tradeprep.market.marketplaces import weekly_market_shares
+from tradeprep.market.panel import collection_week_panel
 from tradeprep.prepare import (
     add_usd_values,
     drop_price_outliers,
@@ -168,5 +170,16 @@ def test_the_trades_are_neither_shuffled_nor_read_wider_than_needed(spark, sampl
     assert "struct<timestamp:timestamp,collection:string,price_eth:double>" in plan
 
 
+def test_a_large_join_is_copied_only_if_it_is_reread_and_then_narrow(spark, sample, large_scale, written):
+    def copies_of_trades() -> list[set[str]]:
+        return [set(rows.columns) for rows in written if "price_usd" in rows.columns]
+
+    weekly_market_shares(spark, sample.files)
+    assert written and copies_of_trades() == []
+    collection_week_panel(spark, sample.files)
+    needed = {"collection", "week_start", "price_usd", "buyer_id", "timestamp", "trade_id", "cutoff_usd"}
+    assert set.union(*copies_of_trades()) == needed
+
+
 def test_the_period_reaches_the_scan_of_the_rates(spark, sample):
     assert "GreaterThanOrEqual(unix_time,1508371200)" in plan_of(Dataset(spark, sample.files).rates_base)

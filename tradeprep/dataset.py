@@ -1,8 +1,10 @@
 """The tables of one study, as reports and models see them."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.functions.numbers import is_positive_finite
@@ -73,22 +75,31 @@ class Dataset:
 
     @cached_property
     def trades_filtered(self) -> DataFrame:
-        """The analysis table: outlier-free dollar trades of active collections.
+        """The analysis table: outlier-free dollar trades of active collections."""
+        return self._keep_analysed(lambda trades: trades)
 
-        Reading it never shuffles, so callers may scan it several times.
+    def sales(self, *more_columns: str, reread: bool = False) -> DataFrame:
+        """The analysis trades that have a positive price and a week: the input of market studies.
+
+        They come with ``collection``, ``week_start``, ``price_usd`` and the columns named. Pass
+        ``reread`` if they will be scanned several times: a join that shuffles is then done once.
         """
+
+        def narrow(trades: DataFrame) -> DataFrame:
+            sold = trades.where(is_positive_finite("price_usd") & F.col("week_start").isNotNull())
+            return sold.select("collection", "week_start", "price_usd", *more_columns)
+
+        return self._keep_analysed(narrow, reread)
+
+    def _keep_analysed(self, narrow: Callable[[DataFrame], DataFrame], reread: bool = False) -> DataFrame:
+        """Rows and columns are dropped before the join, so that it moves no more than is asked for."""
         if "trades_filtered" in self._stored:
-            return self.table("trades_filtered")
-        verdicts = collection_verdicts(self.trades_usd, self.study)
-        active = verdicts.where("is_active").drop("is_active")
-        joined = lookup(self.trades_usd, active, ["collection"], reread=True)
+            return narrow(self.table("trades_filtered"))
+        active = collection_verdicts(self.trades_usd, self.study).where("is_active").drop("is_active")
+        wanted = narrow(self.trades_usd.where(F.col("price_usd") <= self.study.max_price_usd))
+        joined = lookup(wanted, active, ["collection"], reread=reread)
         return joined.where(within_limits(self.study)).drop("cutoff_usd")
 
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The analysis trades that have a positive price and a week: the input of market studies."""
-        return self.trades_filtered.where(is_positive_finite("price_usd")).dropna(subset="week_start")
-
     @cached_property
     def _stored(self) -> list[str]:
         return current_tables(self._warehouse, self.study)

@@ -33,7 +33,7 @@ def category_weekly_volume(spark: SparkSession, data_dir: str, study: Study = DE
     Collections without a label count as 'unknown', so each week's shares add up to one.
     """
     data = Dataset(spark, data_dir, study)
-    sales = data.sales.select("week_start", "collection", "price_usd")
+    sales = data.sales(reread=True)
     week_total = F.sum("volume_usd").over(Window.partitionBy("week_start"))
     weeks = aggregate_with_median(
         with_category(sales, data.collection_metadata, reread=True),
@@ -57,7 +57,7 @@ def category_return_correlations(
     Categories are paired only after the returns are down to one row per category and week.
     """
     data = Dataset(spark, data_dir, study)
-    returns = weekly_returns(data.sales).select("collection", "week_start", "log_return").dropna()
+    returns = weekly_returns(data.sales(reread=True)).select("collection", "week_start", "log_return").dropna()
     means = materialize(
         with_category(materialize(returns), data.collection_metadata)
         .groupBy("week_start", "category")
@@ -83,7 +83,7 @@ def category_price_rank_test(spark: SparkSession, data_dir: str, study: Study =
     corrects for ties by itself. Equal prices are counted first and ranked as one row.
     """
     data = Dataset(spark, data_dir, study)
-    sales = with_category(data.sales.select("collection", "price_usd"), data.collection_metadata)
+    sales = with_category(data.sales(reread=True), data.collection_metadata)
     prices = sales.groupBy("price_usd", "category").agg(F.count("*").alias("n"))
     ranked = with_positions(prices, [], ["price_usd"], weight="n").selectExpr(
         "category", "n", "position - (n_tied - 1) / 2 AS rank", "(group_size + 1) / 2 AS middle"

@@ -19,7 +19,7 @@ def weekly_top_collections(spark: SparkSession, data_dir: str, study: Study = DE
     """
     ranking = Window.partitionBy("week_start").orderBy(F.desc("volume_usd"), "collection")
     return (
-        weekly_volumes(Dataset(spark, data_dir, study).sales)
+        weekly_volumes(Dataset(spark, data_dir, study).sales())
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= _LEADERS)
         .select("week_start", "place", "collection", "volume_usd", "n_trades")
@@ -32,7 +32,7 @@ def weekly_concentration(spark: SparkSession, data_dir: str, study: Study = DEFA
 
     All three rise as volume gathers in few collections, whose moves then pass for the market's.
     """
-    volumes = weekly_volumes(Dataset(spark, data_dir, study).sales).drop("n_trades")
+    volumes = weekly_volumes(Dataset(spark, data_dir, study).sales()).drop("n_trades")
     volume, total, size = F.col("volume_usd"), F.sum("volume_usd"), F.count("*")
     # With places counted from the top, this is the Gini weight 2i - m - 1 of the i-th lowest.
     gini_weight = F.expr("group_size + 1 - 2 * position")

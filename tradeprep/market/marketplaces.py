@@ -22,7 +22,8 @@ def weekly_market_shares(spark: SparkSession, data_dir: str, study: Study = DEFA
     """
     volumes = materialize(
         Dataset(spark, data_dir, study)
-        .sales.groupBy("week_start", market_name())
+        .sales("market")
+        .groupBy("week_start", market_name())
         .agg(F.count("*").alias("n_trades"), F.sum("price_usd").alias("volume_usd"))
     )
     four_weeks = (-_EARLIER_DAYS_OF_FOUR_WEEKS, 0)
@@ -47,7 +48,7 @@ def fees_and_royalties(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     """
     data = Dataset(spark, data_dir, study)
     usable = F.expr("fee_usd BETWEEN 0 AND price_usd")
-    sums = data.sales.groupBy(
+    sums = data.sales("market", "timestamp", "fee_usd").groupBy(
         "collection", market_name(), utc_month("timestamp").alias("month_start")
     ).agg(
         F.sum("price_usd").alias("volume"),

@@ -39,7 +39,7 @@ def collection_week_panel(spark: SparkSession, data_dir: str, study: Study = DEF
     """
     in_time_order = ["timestamp", "trade_id", "price_usd"]
     panel = aggregate_with_median(
-        Dataset(spark, data_dir, study).sales.select(*PANEL_KEYS, "buyer_id", *in_time_order),
+        Dataset(spark, data_dir, study).sales("buyer_id", "timestamp", "trade_id", reread=True),
         PANEL_KEYS,
         "price_usd",
         "median_usd",
@@ -60,7 +60,7 @@ def filled_week_panel(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
     Each traded week emits itself and the idle weeks after it, so no calendar is joined in.
     """
-    sales = Dataset(spark, data_dir, study).sales.withColumn("week_start", monday("week_start"))
+    sales = Dataset(spark, data_dir, study).sales(reread=True).withColumn("week_start", monday("week_start"))
     next_traded = F.lead("week_start").over(weekly_series("collection"))
     idle_weeks = F.zeroifnull(weeks_between(next_traded, "week_start") - 1).cast("int")
     return (

@@ -13,6 +13,11 @@ from tradeprep.operators.skew import split_crowded
 _TOKEN = ["collection", "token_id"]
 
 
+def token_sales(data: Dataset, *carry: str) -> DataFrame:
+    """A data set's sales with the columns that ``consecutive_sales`` reads, and those in ``carry``."""
+    return data.sales("token_type", "token_id", "trade_id", "timestamp", *carry, reread=True)
+
+
 def consecutive_sales(sales: DataFrame, *carry: str) -> DataFrame:
     """Each ERC721 sale after its token's first, with the ``previous`` sale and the ``log_return``.
 
@@ -34,7 +39,7 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
     Each sale is paired with the one just before it, whoever the wallets were.
     """
-    return consecutive_sales(Dataset(spark, data_dir, study).sales).select(
+    return consecutive_sales(token_sales(Dataset(spark, data_dir, study))).select(
         *_TOKEN,
         "trade_id",
         "price_usd",

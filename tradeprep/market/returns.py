@@ -46,7 +46,7 @@ def collection_weekly_returns(spark: SparkSession, data_dir: str, study: Study =
     series = weekly_series("collection")
     recent = series.rangeBetween(-7 * (_VOLATILITY_WEEKS - 1), 0)
     enough = F.count("log_return").over(recent) >= _MIN_VOLATILITY_RETURNS
-    return weekly_returns(Dataset(spark, data_dir, study).sales).select(
+    return weekly_returns(Dataset(spark, data_dir, study).sales(reread=True)).select(
         "collection",
         "week_start",
         "median_usd",
@@ -64,7 +64,7 @@ def weekly_price_index(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     """
     weight = F.col("volume_usd") + weeks_earlier("volume_usd", 1, "collection")
     return (
-        weekly_returns(Dataset(spark, data_dir, study).sales)
+        weekly_returns(Dataset(spark, data_dir, study).sales(reread=True))
         .withColumn("weight", weight)
         .where("log_return IS NOT NULL")
         .groupBy("week_start")
@@ -85,7 +85,7 @@ def collection_eth_betas(spark: SparkSession, data_dir: str, study: Study = DEFA
     """
     data = Dataset(spark, data_dir, study)
     rates = rates_by_week(data.rates_base).selectExpr("week_start", "log_return AS rate_return")
-    returns = weekly_returns(data.sales).where("log_return IS NOT NULL")
+    returns = weekly_returns(data.sales(reread=True)).where("log_return IS NOT NULL")
     return (
         lookup(returns, rates.where("rate_return IS NOT NULL"), ["week_start"])
         .groupBy("collection")
@@ -109,7 +109,7 @@ def momentum_portfolios(spark: SparkSession, data_dir: str, study: Study = DEFAU
     """
     last_week = weeks_earlier("median_usd", 1, "collection")
     changes = (
-        weekly_prices(Dataset(spark, data_dir, study).sales)
+        weekly_prices(Dataset(spark, data_dir, study).sales(reread=True))
         .select(
             "collection",
             "week_start",

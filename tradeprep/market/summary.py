@@ -26,7 +26,7 @@ def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 
     ``grain`` says what a row covers: year_type, year, type or all. Columns that it spans are null.
     """
-    sales = Dataset(spark, data_dir, study).sales.select(
+    sales = Dataset(spark, data_dir, study).sales("timestamp", "token_type", reread=True).select(
         utc_year("timestamp").alias("year"),
         F.upper("token_type").alias("type"),
         "collection",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import weekly_series
-from tradeprep.market.repeat_sales import CONSECUTIVE_SALES_SQL, consecutive_sales
+from tradeprep.market.repeat_sales import CONSECUTIVE_SALES_SQL, consecutive_sales, token_sales
 
 # A buyer who has bought nothing for longer than this has left the market.
 _ABSENCE_DAYS = 28
@@ -18,7 +18,8 @@ def weekly_buyer_flows(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     Sales are first reduced to distinct weeks per wallet, so a very busy wallet weighs no more than
     the calendar.
     """
-    weeks = Dataset(spark, data_dir, study).sales.select("buyer_id", "week_start").dropna().distinct()
+    sales = Dataset(spark, data_dir, study).sales("buyer_id")
+    weeks = sales.select("buyer_id", "week_start").dropna().distinct()
     days_away = F.datediff("week_start", F.lag("week_start").over(weekly_series("buyer_id")))
     return (
         weeks.withColumn("days_away", days_away)
@@ -34,7 +35,7 @@ def weekly_buyer_flows(spark: SparkSession, data_dir: str, study: Study = DEFAUL
 
 def wallet_realized_gains(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """What each wallet paid and gained, before fees, on one-of-a-kind tokens that it bought and resold."""
-    resales = consecutive_sales(Dataset(spark, data_dir, study).sales, "seller_id", "buyer_id")
+    resales = _resales(Dataset(spark, data_dir, study))
     return (
         resales.where("seller_id = previous.buyer_id AND seller_id IS DISTINCT FROM buyer_id")
         .groupBy(F.col("seller_id").alias("wallet_id"))
@@ -53,7 +54,7 @@ def ownership_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     A gap means a transfer outside the marketplaces, or a sale that the analysis table lacks. Where
     gaps are common, holding times and repeat-sale returns span more than one owner.
     """
-    resales = consecutive_sales(Dataset(spark, data_dir, study).sales, "seller_id", "buyer_id")
+    resales = _resales(Dataset(spark, data_dir, study))
     return (
         resales.where("seller_id IS NOT NULL AND previous.buyer_id IS NOT NULL")
         .groupBy("collection")
@@ -65,6 +66,11 @@ def ownership_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     )
 
 
+def _resales(data: Dataset) -> DataFrame:
+    wallets = ("seller_id", "buyer_id")
+    return consecutive_sales(token_sales(data, *wallets), *wallets)
+
+
 WEEKLY_BUYER_FLOWS_SQL = f"""
 WITH weeks AS (SELECT DISTINCT buyer_id, week_start FROM ({SALES_SQL}) WHERE buyer_id IS NOT NULL)
 SELECT a.week_start, count(*) AS n_buyers, count(*) FILTER (b.week_start IS NULL) AS n_new,

@@ -28,7 +28,7 @@ def volume_change_points(spark: SparkSession, data_dir: str, study: Study = DEFA
     A phase has at least eight weeks with sales, and the cuts leave the least squared deviation from the
     phases' means.
     """
-    sales = Dataset(spark, data_dir, study).sales
+    sales = Dataset(spark, data_dir, study).sales()
     series = fetch_weeks(sales.groupBy("week_start").agg(F.log(F.sum("price_usd")).alias("value")))
     weeks, values = series["week_start"].to_pylist(), series["value"].to_numpy()
     n_phases = min(_MAX_PHASES, max(1, len(values) // _MIN_PHASE_WEEKS))
@@ -47,7 +47,7 @@ def collection_price_breaks(spark: SparkSession, data_dir: str, study: Study = D
     A spell has at least four traded weeks. With m traded weeks in all, a cut must lower the squared
     deviation of log prices by more than ln(m). ``level_usd`` is the spell's geometric mean price.
     """
-    prices = weekly_prices(Dataset(spark, data_dir, study).sales)
+    prices = weekly_prices(Dataset(spark, data_dir, study).sales(reread=True))
     logs = prices.select("collection", "week_start", F.log("median_usd").alias("log_price"))
     # Few bytes make much work here, so the partitions are not left to be merged by size.
     spread = logs.repartition(shuffle_partitions(spark), "collection")

@@ -132,7 +132,7 @@ def latent_return_factors(spark: SparkSession, data_dir: str, study: Study = DEF
     Rows of ``kind`` 'factor' give a factor's ``value`` in a week, and rows of kind 'loading' a
     collection's sensitivity to it. The first factor is the market.
     """
-    return fit_return_factors(weekly_returns(Dataset(spark, data_dir, study).sales))
+    return fit_return_factors(weekly_returns(Dataset(spark, data_dir, study).sales(reread=True)))
 
 
 def _first_guess(weeks: pa.Table, n_factors: int) -> _Factors:

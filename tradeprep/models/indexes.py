@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
-from tradeprep.market.repeat_sales import consecutive_sales
+from tradeprep.market.repeat_sales import consecutive_sales, token_sales
 from tradeprep.models.weekly import day_numbers, fetch_weeks, pack_series, unpack_series
 from tradeprep.operators.frames import fetch_at_most
 from tradeprep.operators.scratch import materialize
@@ -75,7 +75,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     ``index_level`` is 100 in the ``base_week``, the earliest week that chains of resales connect to a
     week; levels with different bases cannot be compared.
     """
-    return fit_repeat_sales(Dataset(spark, data_dir, study).sales)
+    return fit_repeat_sales(token_sales(Dataset(spark, data_dir, study)))
 
 
 def week_price_effects(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -84,7 +84,7 @@ def week_price_effects(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     Unlike the repeat-sales index it uses every sale. ``index_level`` is 100 in the ``base_week``, the
     earliest week that shared collections connect to a week.
     """
-    return fit_week_effects(Dataset(spark, data_dir, study).sales)
+    return fit_week_effects(Dataset(spark, data_dir, study).sales())
 
 
 def _week_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

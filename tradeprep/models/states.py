@@ -79,7 +79,7 @@ def weekly_hidden_states(spark: SparkSession, data_dir: str, study: Study = DEFA
     States last and recur, so results can be compared across like phases of the market. They are fitted
     to the whole history, and so are no signal that could have been known at the time.
     """
-    return assign_states(weekly_measures(Dataset(spark, data_dir, study).sales))
+    return assign_states(weekly_measures(Dataset(spark, data_dir, study).sales(reread=True)))
 
 
 def _standardize(values: np.ndarray) -> np.ma.MaskedArray:

@@ -95,7 +95,8 @@ def weekly_wash_volume(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     out.
     """
     data = Dataset(spark, data_dir, study)
-    flagged = lookup(data.sales, flag_round_trips(data.trades), _SALE, "left")
+    sales = data.sales("trade_id", "timestamp", "token_id", "seller_id", "buyer_id", reread=True)
+    flagged = lookup(sales, flag_round_trips(data.trades), _SALE, "left")
     return (
         flagged.groupBy("week_start")
         .agg(
