@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.llm.arrays import Ragged, ranges, run_starts, spread
 from tradeprep.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, read_counts
-from tradeprep.llm.frames import ids_and_texts, store, store_observing, with_first_copy
+from tradeprep.llm.frames import ids_and_texts, store, with_first_copy
 from tradeprep.llm.words import GOLDEN_RATIO, lower_ascii, mix, ngram_hashes, word_hashes
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.scratch import Measured, measure
@@ -35,8 +35,7 @@ from tradeprep.operators.skew import lookup
 
 _SPARE_CELLS = Fraction(4, 3)
 _SKETCH_BITS_PER_SHINGLE = 4
-# A member weighs this much besides its text, which bounds the members of a slice.
-_MEMBER_BYTES = 1024
+_MEMBERS_PER_SLICE = 128
 _LINKS = "doc_id long, other long"
 
 
@@ -173,7 +172,8 @@ def _neighbourhoods(offers: DataFrame) -> DataFrame:
 
 def _connect(texts: DataFrame, members: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
     """``doc_id`` and ``component`` of every text that has a link."""
-    n_slices = F.ceil(F.sum(F.col("n_bytes") + _MEMBER_BYTES) / slice_bytes)
+    texts = store(lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
+    n_slices = F.ceil(F.greatest(F.sum("n_bytes") / slice_bytes, F.count("*") / _MEMBERS_PER_SLICE))
     large = measure(members.groupBy("leader").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
     spot = F.xxhash64("leader", "doc_id")
     sliced = lookup(members, large, ["leader"], "left").withColumn("slice", F.pmod(spot, "n_slices"))
