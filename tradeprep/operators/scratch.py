@@ -15,7 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tradeprep.operators.limits import broadcast_bytes
 from tradeprep.sources.files import Folder
@@ -101,20 +101,26 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The bytes that a row takes in memory. It may hold structs, but no arrays or maps."""
+    """The bytes that a row takes in memory. It may hold structs and arrays, but no maps."""
     return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *_field_sizes(rows.schema, "")]))
 
 
 def _field_sizes(struct: StructType, prefix: str) -> Iterator[str]:
     for field in struct:
-        name = f"{prefix}`{field.name}`"
-        yield str(_FIELD_BYTES)
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            yield f"coalesce(octet_length({name}), 0)"
-        elif isinstance(field.dataType, StructType):
-            yield from _field_sizes(field.dataType, f"{name}.")
-        elif isinstance(field.dataType, (ArrayType, MapType)):
-            raise TypeError(f"cannot measure the column {name}")
+        yield from _value_sizes(f"{prefix}`{field.name}`", field.dataType)
+
+
+def _value_sizes(value: str, kind: DataType) -> Iterator[str]:
+    yield str(_FIELD_BYTES)
+    if isinstance(kind, (StringType, BinaryType)):
+        yield f"coalesce(octet_length({value}), 0)"
+    elif isinstance(kind, StructType):
+        yield from _field_sizes(kind, f"{value}.")
+    elif isinstance(kind, ArrayType):
+        element = " + ".join(_value_sizes("element", kind.elementType))
+        yield f"coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    elif isinstance(kind, MapType):
+        raise TypeError(f"cannot measure the column {value}")
 
 
 def _run_folder(spark: SparkSession) -> str:
