@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tradeprep.llm.arrays import Ragged, ranges, run_starts, spread
 from tradeprep.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, read_counts
 from tradeprep.llm.frames import ids_and_texts, store, with_first_copy
-from tradeprep.llm.words import GOLDEN_RATIO, lower_ascii, mix, ngram_hashes, word_hashes
+from tradeprep.llm.words import GOLDEN_RATIO, WORD_PATTERN, lower_ascii, mix, ngram_hashes, word_hashes
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.scratch import Measured, measure
 from tradeprep.operators.skew import lookup
@@ -103,7 +103,7 @@ def near_duplicate_groups(
 
     There is one row for each input row. A text that is null or has no words links with nothing. A
     row without an id takes no part and gets nulls. Rows with one id are one node of the graph, with
-    the links of all of their texts and the largest of their sizes. Other columns are ignored.
+    the links of all of their texts. Other columns are ignored.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -113,17 +113,28 @@ def near_duplicate_groups(
     Returns:
         ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the document's group.
     """
-    texts, n_bytes = with_first_copy(ids_and_texts(docs).dropna(subset="doc_id"))
+    texts, n_bytes = with_first_copy(ids_and_texts(docs))
+    takes_part = F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(WORD_PATTERN)
+    texts = texts.withColumns({"first_id": F.when(takes_part, F.col("first_id")), "variant": F.xxhash64("text")})
+    rows = store(texts.drop("text"))
     distinct = texts.where("doc_id = first_id").drop("first_id")
     offers = store(_offer_cells(Blocks.deal(distinct, n_bytes, block_bytes), similarity))
-    components = _connect(distinct, _neighbourhoods(offers.dropna(subset="cell")), similarity, block_bytes)
+    members = _neighbourhoods(offers.dropna(subset="cell"))
+    components = _connect(distinct, members, _links_through_ids(rows), similarity, block_bytes)
+
+    groups = offers.where("cell IS NULL").select("doc_id", "variant", "n_shingles").distinct()
+    groups = groups.join(components, "doc_id", "left").withColumnRenamed("doc_id", "first_id")
+    return lookup(rows, groups, ["first_id", "variant"], "left").selectExpr(
+        "doc_id",
+        "IF(doc_id IS NULL, NULL, coalesce(n_shingles, 0)) AS n_shingles",
+        "coalesce(component, first_id, doc_id) AS component_id",
+    )
+
 
-    sizes = offers.where("cell IS NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    groups = sizes.join(components, "doc_id", "left").withColumnRenamed("doc_id", "first_id")
-    firsts = store(texts.groupBy("doc_id").agg(F.min("first_id").alias("first_id")))
-    rows = lookup(docs.select(F.col("doc_id").cast("long")), lookup(firsts, groups, ["first_id"]), ["doc_id"], "left")
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", group.alias("component_id"))
+def _links_through_ids(rows: DataFrame) -> DataFrame:
+    """An id that has several texts connects their first copies."""
+    ends = rows.groupBy("doc_id").agg(F.min("first_id").alias("other"), F.max("first_id").alias("last"))
+    return rows.dropna().join(ends.where("other < last"), "doc_id").select("first_id", "other")
 
 
 def _offer_cells(blocks: Blocks, similarity: Similarity) -> DataFrame:
@@ -150,6 +161,7 @@ def _offer_cells(blocks: Blocks, similarity: Similarity) -> DataFrame:
         return pa.table(
             {
                 "doc_id": block["doc_id"].take(rows),
+                "variant": block["variant"].take(rows),
                 "n_shingles": sets.lengths[rows],
                 "n_bytes": Ragged.of_binary(block["text"]).lengths[rows],
                 "cell": pa.array(values, mask=np.arange(len(rows)) >= len(offered)),
@@ -157,7 +169,7 @@ def _offer_cells(blocks: Blocks, similarity: Similarity) -> DataFrame:
             }
         )
 
-    schema = "doc_id long, n_shingles long, n_bytes long, cell long, n_unique long"
+    schema = "doc_id long, variant long, n_shingles long, n_bytes long, cell long, n_unique long"
     return blocks.with_answers(blocks.count(all_cells), rarest_cells, schema)
 
 
@@ -170,7 +182,9 @@ def _neighbourhoods(offers: DataFrame) -> DataFrame:
     return store(members.groupBy("leader", "doc_id").agg(F.max("n_bytes").alias("n_bytes")))
 
 
-def _connect(texts: DataFrame, members: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
+def _connect(
+    texts: DataFrame, members: DataFrame, given_links: DataFrame, similarity: Similarity, slice_bytes: int
+) -> DataFrame:
     """``doc_id`` and ``component`` of every text that has a link."""
     texts = store(lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
     n_slices = F.ceil(F.greatest(F.sum("n_bytes") / slice_bytes, F.count("*") / _MEMBERS_PER_SLICE))
@@ -180,10 +194,10 @@ def _connect(texts: DataFrame, members: DataFrame, similarity: Similarity, slice
 
     def verified_links(tiles: DataFrame, *keys: str) -> DataFrame:
         tiles = tiles.select(*keys, "doc_id", "component", "asks").join(texts, "doc_id")
-        return store(tiles.groupBy(*keys).applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS))
+        return tiles.groupBy(*keys).applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS)
 
     alone = sliced.withColumns({"component": F.col("doc_id"), "asks": F.lit(None).cast("boolean")})
-    links = verified_links(alone, "leader", "slice")
+    links = store(verified_links(alone, "leader", "slice").union(given_links))
     components = _components(links)
     if large.is_empty:
         return components
@@ -199,7 +213,7 @@ def _connect(texts: DataFrame, members: DataFrame, similarity: Similarity, slice
     tiles = asking.withColumn("slice", F.expr("explode(sequence(0L, n_slices - 1))")).unionByName(
         asked.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
     )
-    more = verified_links(tiles, "leader", "slice", "part")
+    more = store(verified_links(tiles, "leader", "slice", "part"))
     return components if more.isEmpty() else _components(links.union(more))
 
 

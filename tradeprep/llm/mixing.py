@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeprep.llm.frames import store, store_observing, unused_name
+from tradeprep.llm.words import WORD_PATTERN
 from tradeprep.operators.ordering import with_positions
 from tradeprep.operators.scratch import Measured, measure
 from tradeprep.operators.skew import lookup
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _HALVINGS_PER_JOB = 7
 _BISECTION_JOBS = 3
 
@@ -52,7 +52,7 @@ class Recipe:
 
 def count_words(text: str = "text") -> Column:
     """The words that white space separates; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
 def mix_sources(

@@ -7,6 +7,7 @@ import xxhash
 
 from tradeprep.llm.arrays import Ragged
 
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
