@@ -13,8 +13,9 @@ A frequent word travels once per block, so no word is a hot key, and nothing is
 model. Lists and layouts are packed and compressed; a row per word would be many times the corpus.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -35,6 +36,7 @@ from tradeprep.llm.words import hash_spans
 from tradeprep.operators.limits import shuffle_partitions
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
+_SLICE_BYTES = 1 << 20
 _SLICES_PER_BLOCK = 36
 _MOST_SHARES = 4096
 _PACKED = pa.schema(
@@ -49,7 +51,7 @@ _PACKED = pa.schema(
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, add_bos: bool = True, add_eos: bool = True, slice_bytes: int = 1 << 20
+    docs: DataFrame, model_file: str, add_bos: bool = True, add_eos: bool = True, slice_bytes: int = _SLICE_BYTES
 ) -> DataFrame:
     """Encode every text exactly as the ``sentencepiece`` library does without sampling.
 
@@ -70,57 +72,74 @@ def encode_pieces(
     Raises:
         ValueError: The model's pieces can cross words, or it does not mark a text's first word.
     """
-    model = Path(model_file).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    _require_word_pieces(processor)
-    n_shares = min(shuffle_partitions(docs.sparkSession), _MOST_SHARES)
-    schema = from_arrow_schema(_PACKED)
-
-    split = partial(_split_blocks, model, n_shares, slice_bytes)
-    packed = store(ids_and_texts(docs).mapInArrow(split, schema))
-    answers = (
-        packed.where("share IS NOT NULL")
-        .repartitionById(n_shares, "share")
-        .mapInArrow(partial(_segment_words, model), schema)
-    )
-    dtype = id_type(processor.vocab_size())
-    begin = processor.bos_id() if add_bos else None
-    end = processor.eos_id() if add_eos else None
-    return (
-        packed.where("share IS NULL")
-        .groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            lambda layouts, ids: _place_ids(layouts, ids, dtype, begin, end), "doc_id long, ids array<int>"
-        )
-    )
+    model, schema = Path(model_file).read_bytes(), "doc_id long, ids array<int>"
+    return _encode(docs, model, add_bos, add_eos, slice_bytes, lambda ids: {"ids": ids.to_list()}, schema)
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
     """The text that the model's ``decode`` makes of an array of ids; null for a null array."""
-    model = Path(model_file).read_bytes()
+    decoder = _Decoder(Path(model_file).read_bytes())
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            rows = batch.to_numpy(zero_copy_only=False)
-            texts = [None if row is None else processor.decode(row.tolist()) or "" for row in rows]
-            yield pa.array(texts, pa.string())
+    def decode(batch: pa.Array) -> pa.Array:
+        return decoder.decode(batch.to_numpy(zero_copy_only=False))
 
     return decode(ids)
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers; empty for a null array."""
+def round_trip_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Encode like ``encode_pieces``, with begin and end ids, and decode again in the same task.
+
+    Returns:
+        ``doc_id``, ``ids`` as little-endian unsigned 32-bit integers, and the ``decoded`` text.
+    """
+    model = Path(model_file).read_bytes()
+    decoder = _Decoder(model)
+
+    def both_ways(ids: Ragged) -> dict[str, pa.Array]:
+        return {"ids": ids.to_binary(), "decoded": decoder.decode(map(ids.row, range(ids.n_rows)))}
+
+    return _encode(docs, model, True, True, _SLICE_BYTES, both_ways, "doc_id long, ids binary, decoded string")
+
 
-    @F.arrow_udf("binary")
-    def as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            yield Ragged.of_lengths(batch.flatten().to_numpy().astype("<u4"), lengths).to_binary()
+@dataclass
+class _Decoder:
+    model: bytes
 
-    return as_bytes(ids)
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model)
+
+    def decode(self, rows: Iterable[np.ndarray | None]) -> pa.Array:
+        texts = [None if row is None else self._processor.decode(row.tolist()) or "" for row in rows]
+        return pa.array(texts, pa.string())
+
+
+def _encode(
+    docs: DataFrame,
+    model: bytes,
+    add_bos: bool,
+    add_eos: bool,
+    slice_bytes: int,
+    columns_of: Callable[[Ragged], dict[str, pa.Array]],
+    schema: str,
+) -> DataFrame:
+    processor = SentencePieceProcessor(model_proto=model)
+    _require_word_pieces(processor)
+    dtype = id_type(processor.vocab_size())
+    begin, end = processor.bos_id() if add_bos else None, processor.eos_id() if add_eos else None
+    n_shares = min(shuffle_partitions(docs.sparkSession), _MOST_SHARES)
+
+    def assemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        slices = _place_ids(layouts, answers, dtype, begin, end)
+        return pa.Table.from_batches(pa.record_batch({"doc_id": keys} | columns_of(ids)) for keys, ids in slices)
+
+    split = partial(_split_blocks, model, n_shares, slice_bytes)
+    packed = store(ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PACKED)))
+    lists = packed.where("share IS NOT NULL").repartitionById(n_shares, "share")
+    answered = lists.mapInArrow(partial(_segment_words, model), packed.schema)
+    layouts = packed.where("share IS NULL")
+    return layouts.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def _require_word_pieces(processor: SentencePieceProcessor) -> None:
@@ -140,19 +159,23 @@ def _split_blocks(
         (part["doc_id"].to_pylist(), *_marked_words(processor, part["text"]))
         for part in rebatch(batches, "text", slice_bytes)
     )
-    block = TaskContext.get().partitionId() << 32
-    while held := list(islice(slices, _SLICES_PER_BLOCK)):
-        words = pa.chunked_array([chunks for _, chunks, _ in held], pa.binary())
-        distinct, shares, numbers = _number_words(words, n_shares)
-        rows = [
-            {"block": block, "share": shares[start], **_pack(Ragged.of_binary(distinct[start:stop]))}
-            for start, stop in pairwise([*run_starts(shares), len(shares)])
-        ]
-        for doc_ids, chunks, offsets in held:
-            own, numbers = np.split(numbers, [len(chunks)])
-            rows.append({"block": block, "doc_ids": doc_ids, **_pack(Ragged(own, offsets))})
-        yield pa.RecordBatch.from_pylist(rows, _PACKED)
-        block += 1
+    for block, first in enumerate(slices, TaskContext.get().partitionId() << 32):
+        rows = _pack_block([first, *islice(slices, _SLICES_PER_BLOCK - 1)], n_shares)
+        # Workers outlive their tasks, and would sit on a block's memory while others need it.
+        pa.default_memory_pool().release_unused()
+        yield pa.RecordBatch.from_pylist([row | {"block": block} for row in rows], _PACKED)
+
+
+def _pack_block(slices: list[tuple[list, pa.Array, np.ndarray]], n_shares: int) -> list[dict]:
+    distinct, shares, numbers = _number_words([words for _, words, _ in slices], n_shares)
+    lists = [
+        {"share": shares[start], **_pack(Ragged.of_binary(distinct[start:stop]))}
+        for start, stop in pairwise([*run_starts(shares), len(shares)])
+    ]
+    return lists + [
+        {"doc_ids": doc_ids, **_pack(Ragged(own, offsets))}
+        for (doc_ids, _, offsets), own in zip(slices, numbers, strict=True)
+    ]
 
 
 def _marked_words(processor: SentencePieceProcessor, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -164,20 +187,24 @@ def _marked_words(processor: SentencePieceProcessor, texts: pa.ChunkedArray) ->
     marked = Ragged.of_binary(pa.array(normalized, pa.binary()))
     begins = marked.values == 0x20
     begins[1:] &= marked.values[:-1] != 0x20
-    return cut_chunks(marked, begins)
-
-
-def _number_words(words: pa.ChunkedArray, n_shares: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, by share and then most frequent first; their shares; each word's number."""
-    coded = words.dictionary_encode()
-    distinct = coded.chunks[-1].dictionary if len(words) else pa.array([], pa.binary())
-    slots = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32()).to_numpy()
-    spelt = Ragged.of_binary(distinct)
+    words, offsets = cut_chunks(marked, begins)
+    return words.dictionary_encode(), offsets
+
+
+def _number_words(slices: list[pa.Array], n_shares: int) -> tuple[pa.Array, np.ndarray, Iterator[np.ndarray]]:
+    """The distinct words, by share and then most frequent first; their shares; each slice's numbers."""
+    coded = pa.concat_arrays([words.dictionary for words in slices]).dictionary_encode()
+    distinct, spelt = coded.dictionary, Ragged.of_binary(coded.dictionary)
+    slots = np.split(coded.indices.to_numpy(), np.cumsum([len(words.dictionary) for words in slices[:-1]]))
+    counts = np.zeros(len(distinct), np.int64)
+    for words, own in zip(slices, slots, strict=True):
+        counts[own] += np.bincount(words.indices.to_numpy())
     shares = bucket_of(hash_spans(spelt.values, spelt.offsets[:-1], spelt.offsets[1:]), n_shares)
-    order = np.lexsort((-np.bincount(slots, minlength=len(distinct)), shares))
+    order = np.lexsort((-counts, shares))
     numbers = np.empty(len(distinct), np.uint32)
     numbers[order[_interleave(np.bincount(shares))]] = np.arange(len(distinct))
-    return distinct.take(order), shares[order], numbers[slots]
+    per_slice = (numbers[own][words.indices.to_numpy()] for words, own in zip(slices, slots, strict=True))
+    return distinct.take(order), shares[order], per_slice
 
 
 def _interleave(list_sizes: np.ndarray) -> np.ndarray:
@@ -206,21 +233,21 @@ def _segment_words(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
-def _place_ids(layouts: pa.Table, answers: pa.Table, dtype: str, begin: int | None, end: int | None) -> pa.Table:
+def _place_ids(
+    layouts: pa.Table, answers: pa.Table, dtype: str, begin: int | None, end: int | None
+) -> Iterator[tuple[pa.Array, Ragged]]:
+    """The documents of each slice of a block, and their token ids."""
     lists = [_unpack(row, dtype).to_binary() for row in answers.sort_by("share").to_pylist()]
     by_number = pa.chunked_array(lists, pa.binary()).combine_chunks()
     by_number = by_number.take(_interleave(np.fromiter(map(len, lists), np.int64)))
-    placed = []
     for row in layouts.to_pylist():
         layout = _unpack(row, "<u4")
         words = Ragged.of_binary(by_number.take(layout.values), dtype)
-        ids, offsets = words.values.astype(np.int32), words.offsets[layout.offsets]
+        ids, offsets = words.values.astype("<i4"), words.offsets[layout.offsets]
         for special, places in ((begin, slice(-1)), (end, slice(1, None))):
             if special is not None:
                 ids, offsets = np.insert(ids, offsets[places], special), offsets + np.arange(len(offsets))
-        doc_ids = pa.array(row["doc_ids"], pa.int64())
-        placed.append(pa.record_batch({"doc_id": doc_ids, "ids": Ragged(ids, offsets).to_list()}))
-    return pa.Table.from_batches(placed)
+        yield pa.array(row["doc_ids"], pa.int64()), Ragged(ids, offsets)
 
 
 def _pack(rows: Ragged) -> dict[str, bytes]:

@@ -16,7 +16,7 @@ from tradeprep.llm.jaccard import near_duplicate_groups
 from tradeprep.llm.mixing import count_words, mix_sources
 from tradeprep.llm.neighbours import TreeIndex
 from tradeprep.llm.passages import remove_repeated_passages
-from tradeprep.llm.pieces import decode_pieces, encode_pieces, ids_as_bytes
+from tradeprep.llm.pieces import round_trip_pieces
 from tradeprep.llm.suffix_dedup import remove_repeated_strings
 from tradeprep.llm.token_files import read_token_files, write_token_files
 from tradeprep.llm.toxicity import ToxicityModel, train_toxicity
@@ -107,11 +107,11 @@ FROM scored QUALIFY rank <= 20
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document in pieces and decode it again; give its length and digests of both."""
     model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    return encode_pieces(read_table(spark, data_dir, "documents"), model_file).select(
+    return round_trip_pieces(read_table(spark, data_dir, "documents"), model_file).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model_file), 256).alias("decoded_sha256"),
+        "octet_length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
