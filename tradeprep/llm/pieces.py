@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -200,7 +201,9 @@ def _number_words(slices: list[pa.Array], n_shares: int) -> tuple[pa.Array, np.n
     for words, own in zip(slices, slots, strict=True):
         counts[own] += np.bincount(words.indices.to_numpy())
     shares = bucket_of(hash_spans(spelt.values, spelt.offsets[:-1], spelt.offsets[1:]), n_shares)
-    order = np.lexsort((-counts, shares))
+    # Equally frequent words stay in alphabetical order, in which neighbours compress well.
+    order = pc.sort_indices(distinct).to_numpy()
+    order = order[np.lexsort((-counts[order], shares[order]))]
     numbers = np.empty(len(distinct), np.uint32)
     numbers[order[_interleave(np.bincount(shares))]] = np.arange(len(distinct))
     per_slice = (numbers[own][words.indices.to_numpy()] for words, own in zip(slices, slots, strict=True))
@@ -259,10 +262,27 @@ def _unpack(row: dict, dtype: str) -> Ragged:
 
 
 def _compress(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the high ones are nearly constant."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    """Wide numbers are mostly small. They go seven bits at a time: all lowest digits, then all next."""
+    if values.itemsize < 4:
+        return zstandard.compress(values.tobytes())
+    stream = zstandard.ZstdCompressor(1).compressobj()
+    parts = [len(values).to_bytes(4)]
+    while len(values):
+        goes_on = values > 127
+        digits = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        parts += [stream.compress(digits), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        values = values[goes_on] >> 7
+    return b"".join([*parts, stream.flush()])
 
 
 def _expand(packed: bytes, dtype: str) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(list(planes), axis=1).view(dtype).ravel()
+    if np.dtype(dtype).itemsize < 4:
+        return np.frombuffer(zstandard.decompress(packed), dtype)
+    rest = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed[4:]), np.uint8)
+    values = np.zeros(int.from_bytes(packed[:4]), dtype)
+    unfinished, shift = np.arange(len(values)), 0
+    while len(unfinished):
+        digits, rest = np.split(rest, [len(unfinished)])
+        values[unfinished] |= (digits & 127).astype(dtype) << shift
+        unfinished, shift = unfinished[digits > 127], shift + 7
+    return values
