@@ -1,5 +1,6 @@
 """DataFrame helpers that the text operators share."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tradeprep.operators.scratch import materialize, materialize_observing
 from tradeprep.operators.skew import lookup
 
+_LOTS = 1 << 52
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -49,6 +51,17 @@ def store_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
         return materialize_observing(rows, **metrics)
 
 
+def draw_by_hash(rows: DataFrame, lot: Column, n_drawn: int, n_rows: int) -> DataFrame:
+    """The at most ``n_drawn`` of ``n_rows`` rows whose hash ``lot`` is least, whatever their order.
+
+    A limit alone would have every task send that many rows to one. The filter leaves little more
+    than that many in all.
+    """
+    lot = F.pmod(lot, F.lit(_LOTS))
+    share = (n_drawn + 6 * math.sqrt(n_drawn)) / max(n_rows, 1)
+    return rows.where(lot < share * _LOTS).orderBy(lot).limit(n_drawn)
+
+
 def with_first_copy(texts: DataFrame) -> tuple[DataFrame, int]:
     """Add ``first_id``, the smallest ``doc_id`` with the same text, and weigh the texts.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.llm.arrays import Ragged, ranges, run_starts
-from tradeprep.llm.frames import store, use_small_batches
+from tradeprep.llm.frames import draw_by_hash, store, use_small_batches
 from tradeprep.llm.kmeans_tree import KMeansTree
 from tradeprep.llm.vectors import as_matrix, best_per_query, finite_vectors
 from tradeprep.operators.scratch import measure
@@ -71,7 +71,8 @@ class TreeIndex:
         """
         use_small_batches(vectors.sparkSession)
         vectors = _usable(vectors)
-        sample = as_matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"])
+        drawn = draw_by_hash(vectors, F.xxhash64("vec_id"), sample_rows, vectors.count())
+        sample = as_matrix(drawn.toArrow()["vector"])
         tree = KMeansTree.fit(sample if sample.size else np.zeros((1, 1)), branching, leaf_rows)
 
         @F.arrow_udf("int")
@@ -123,7 +124,8 @@ class TreeIndex:
         At most ``sample_rows`` queries are compared with every vector. The search within a leaf is
         exact, so a true neighbour is found just if its leaf is visited.
         """
-        sample = store(_distinct_queries(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(sample_rows))
+        queries = _distinct_queries(queries)
+        sample = store(draw_by_hash(queries, F.xxhash64("vec_id", F.lit(1)), sample_rows, queries.count()))
         truth = self.search(sample, k, self.tree.n_leaves).toArrow()
         if not truth.num_rows:
             return Calibration(1, 1.0)

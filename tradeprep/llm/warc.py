@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradeprep.llm import files
-from tradeprep.llm.frames import use_small_batches, utf8
+from tradeprep.llm.frames import draw_by_hash, use_small_batches, utf8
 from tradeprep.operators.skew import lookup
 
 # Fixed by the WARC and Zstandard-for-WARC specifications.
@@ -81,12 +81,9 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _plan_records(pages, min_revisit_bytes)
 
-    sample = (
-        records.withColumn("html", F.substring("html", 1, _SAMPLE_BYTES_PER_RECORD))
-        .orderBy(F.xxhash64("page_id", "digest"))
-        .limit(dictionary_records)
-    )
-    samples = [_serialize(page, date) for page in sample.toArrow().to_pylist()]
+    sample = draw_by_hash(records, F.xxhash64("page_id", "url"), dictionary_records, pages.count())
+    sample = sample.withColumn("html", F.substring("html", 1, _SAMPLE_BYTES_PER_RECORD))
+    samples = [_file_info("", date), *[_serialize(page, date) for page in sample.toArrow().to_pylist()]]
     write = partial(_write_files, folder, _train_dictionary(samples, dictionary_bytes), date, file_bytes)
     written = records.mapInArrow(write, "file string, n_records long, record_bytes long, file_bytes long")
     return files.write_manifest(written, folder)
@@ -119,8 +116,6 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(samples: list[bytes], n_bytes: int) -> bytes:
-    if not samples:
-        return b""
     # The trainer refuses a handful of samples, but takes them repeated.
     samples = samples * -(-_FEWEST_SAMPLES // len(samples))
     return zstandard.train_dictionary(n_bytes, samples, k=256, d=8, split_point=1.0).as_bytes()
