@@ -6,6 +6,7 @@ query walks the tree best bin first and is sent only to the shards of the leaves
 How many those are is calibrated against brute force.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ from tradeprep.llm.arrays import Ragged, ranges, run_starts
 from tradeprep.llm.frames import draw_by_hash, store, use_small_batches
 from tradeprep.llm.kmeans_tree import KMeansTree
 from tradeprep.llm.vectors import as_matrix, best_per_query, finite_vectors
+from tradeprep.operators.limits import shuffle_partitions
 from tradeprep.operators.scratch import measure
 from tradeprep.operators.skew import lookup
 
@@ -67,7 +69,7 @@ class TreeIndex:
             sample_rows: The tree is fitted on at most this many vectors, drawn by hash.
             branching: The most children of a node.
             leaf_rows: The most sampled vectors in a leaf.
-            shard_rows: About how many vectors a task searches at once.
+            shard_rows: About the most vectors that a task searches at once.
         """
         use_small_batches(vectors.sparkSession)
         vectors = _usable(vectors)
@@ -86,6 +88,8 @@ class TreeIndex:
         sizes[leaves["leaf"].to_numpy()] = leaves["count"].to_numpy()
         offsets = np.append(0, np.cumsum(sizes))
         leaves = leaves.append_column("offset", pa.array(offsets[leaves["leaf"].to_numpy()]))
+        n_rows = max(int(offsets[-1]), 1)
+        shard_rows = math.ceil(n_rows / math.ceil(n_rows / shard_rows))
         shard = F.expr(f"(offset + pmod(xxhash64(vec_id), count)) div {shard_rows:d}")
         rows = filed.join(F.broadcast(vectors.sparkSession.createDataFrame(leaves)), "leaf")
         return cls(tree, rows.select("vec_id", "vector", "leaf", shard.alias("shard")), offsets, shard_rows)
@@ -101,7 +105,9 @@ class TreeIndex:
         """
         route = partial(_route, self.tree, self.leaf_offsets, self.shard_rows, leaf_visits, k + 1)
         schema = "query_id long, query array<double>, shard long, leaves binary"
-        visits = store(_distinct_queries(queries).mapInArrow(route, schema))
+        # Few bytes make much work here, so the partitions are not left to be merged by size.
+        queries = _usable(queries).repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+        visits = store(_one_per_id(queries).mapInArrow(route, schema))
         n_parts = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("n_parts")
         loads = measure(visits.groupBy("shard").agg(n_parts))
         own_part = F.pmod(F.xxhash64("query_id"), "n_parts")
@@ -124,7 +130,7 @@ class TreeIndex:
         At most ``sample_rows`` queries are compared with every vector. The search within a leaf is
         exact, so a true neighbour is found just if its leaf is visited.
         """
-        queries = _distinct_queries(queries)
+        queries = _one_per_id(_usable(queries))
         sample = store(draw_by_hash(queries, F.xxhash64("vec_id", F.lit(1)), sample_rows, queries.count()))
         truth = self.search(sample, k, self.tree.n_leaves).toArrow()
         if not truth.num_rows:
@@ -146,8 +152,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return finite_vectors(rows, vector_column="vector").where(F.exists("vector", lambda x: x != 0))
 
 
-def _distinct_queries(queries: DataFrame) -> DataFrame:
-    return _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _one_per_id(queries: DataFrame) -> DataFrame:
+    return queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _route(
