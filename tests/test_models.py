@@ -11,13 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.tables import frame, records, trade, values, week
+from tests.tables import frame, rate, records, trade, values, week, write_tables
 from tradeprep import Dataset
 from tradeprep.dataset import SALES_SQL
 from tradeprep.market.panel import WEEKLY_PRICES_SQL
 from tradeprep.market.repeat_sales import CONSECUTIVE_SALES_SQL
 from tradeprep.market.returns import weekly_returns
 from tradeprep.models import breaks, categories, clusters, factors, indexes, prices, states, survival
+from tradeprep.models.convergence import ConvergenceWarning
 from tradeprep.models.holdout import collection_split
 from tradeprep.operators.frames import local_frame
 
@@ -138,6 +139,37 @@ def test_factors_recover_planted_structure_in_unseen_cells(spark):
     schema = "collection string, week_start date, log_return double"
     fit = factors.fit_return_factors(local_frame(spark, panel[seen].to_numpy(), schema))
     assert explained_share(fit, panel[~seen]) > 0.85
+    assert set(values(fit, "factor_no", "is_supported")) == {(1, True), (2, True), (3, False)}
+
+
+@pytest.mark.filterwarnings("error::tradeprep.models.convergence.ConvergenceWarning")
+def test_further_passes_no_longer_move_the_factors(spark, sample):
+    returns = weekly_returns(Dataset(spark, sample.built).sales())
+
+    def fitted(**settings) -> list[float]:
+        weekly = factors.fit_return_factors(returns, **settings).where("kind = 'factor'")
+        return [row[-1] for row in values(weekly, "factor_no", "week_start", "value")]
+
+    assert np.std(np.subtract(fitted(), fitted(tolerance=1e-5))) < 0.002
+    with pytest.warns(ConvergenceWarning, match="8 iterations"):
+        fitted(max_passes=8)
+
+
+def test_weekly_models_bear_thousands_of_distinct_weeks(spark, tmp_path):
+    prices = np.repeat([1.0, 9.0, 2.0, 8.0, 1.0, 9.0], 1000)
+    rows = [trade(no, token_id=str(no), week_start=week(no), price_eth=prices[no]) for no in range(6000)]
+    rows += [trade(-no, token_id=str(no), price_eth=1.0) for no in range(1, 6000)]
+    folder = write_tables(tmp_path, trades=rows, rates_raw=[rate("2021-01-04", 1.0)])
+    for index in (indexes.repeat_sales_index, indexes.week_price_effects):
+        levels = [level for _, level in values(index(spark, folder), "week_start", "index_level")]
+        np.testing.assert_allclose(levels, 100 * prices)
+    for cuts in (breaks.volume_change_points, breaks.collection_price_breaks):
+        assert values(cuts(spark, folder), "first_week") == [week(no) for no in range(0, 6000, 1000)]
+    assert factors.latent_return_factors(spark, folder).count() == 3 * 5999 + 3
+
+    weeks = states.weekly_hidden_states(spark, folder).toPandas().sort_values("week_start")
+    assert len(weeks) == 6000
+    assert weeks.mean_return.iloc[1000] == weeks.volatility.iloc[1000] == pytest.approx(math.log(9) / 4)
 
 
 def test_factors_beat_guessing_zero_on_held_out_returns(spark, sample):
@@ -209,6 +241,13 @@ def test_classifier_reads_whole_texts_and_bears_missing_ones(spark, either_scale
     assert values(wordless, "predicted") == ["art"] * 3
 
 
+def test_classifier_bears_fifteen_hundred_labels(spark):
+    rows = [{"collection": f"c{no}-{3 + no // 1500}", "category": f"k{no % 1500}", "name": f"kind{no % 100} w{no % 1500}"} for no in range(6000)]
+    found = categories.classify_collections(frame(spark, "collection_metadata", rows), 1).toPandas()
+    learned = found[found.category.isin(found.category[found.split == "train"])]
+    assert learned.category.nunique() > 1400 and (learned.predicted == learned.category).all()
+
+
 def test_clusters_are_tight_and_numbered_by_size(spark, sample):
     found = clusters.cluster_collections(spark, sample.built).toPandas()
     traits = found[["log_trades", "log_weeks", "log_price"]]

@@ -1,6 +1,6 @@
 """The weeks at which a level shifts, found by exact least-squares segmentation."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.market.panel import weekly_prices
-from tradeprep.models.weekly import fetch_weeks, pack_series, unpack_series
+from tradeprep.models.weekly import day_numbers, fetch_weeks, pack_series, unpack_series
 from tradeprep.operators.frames import local_frame
 from tradeprep.operators.limits import shuffle_partitions
 
@@ -30,7 +30,7 @@ def volume_change_points(spark: SparkSession, data_dir: str, study: Study = DEFA
     """
     sales = Dataset(spark, data_dir, study).sales()
     series = fetch_weeks(sales.groupBy("week_start").agg(F.log(F.sum("price_usd")).alias("value")))
-    weeks, values = series["week_start"].to_pylist(), series["value"].to_numpy()
+    weeks, values = day_numbers(series["week_start"]).tolist(), series["value"].to_numpy()
     n_phases = min(_MAX_PHASES, max(1, len(values) // _MIN_PHASE_WEEKS))
     edges = cut_into(values, n_phases, _MIN_PHASE_WEEKS) if weeks else []
     phases = [
@@ -60,12 +60,12 @@ def cut_into(values: np.ndarray, n_segments: int, shortest: int) -> list[int]:
     if n_segments == 1:
         return [0, len(values)]
     costs = _segment_costs(values, shortest)
-    remaining = [costs[:, -1]]
-    for _ in range(n_segments - 2):
-        remaining.append((costs + remaining[-1]).min(axis=1))
+    remaining = [np.append(np.full(len(values), np.inf), 0)]
+    for _ in range(n_segments - 1):
+        remaining.append(np.array([(costs(start) + remaining[-1]).min() for start in range(len(values) + 1)]))
     edges = [0]
-    for rest in reversed(remaining):
-        totals = costs[edges[-1]] + rest
+    for rest in reversed(remaining[1:]):
+        totals = costs(edges[-1]) + rest
         edges.append(int(np.argmax(totals <= totals.min() + _TIE)))
     return [*edges, len(values)]
 
@@ -75,11 +75,11 @@ def cut_with_penalty(values: np.ndarray, penalty: float, shortest: int) -> list[
     size = len(values)
     if size < 2 * shortest:
         return [0, size]
-    costs = _segment_costs(values, shortest) + penalty
-    best, pieces, ends = costs[:, -1].copy(), np.ones(size + 1), np.full(size + 1, size)
+    costs = _segment_costs(values, shortest)
+    best, pieces, ends = np.full(size + 1, np.inf), np.ones(size + 1), np.full(size + 1, size)
     best[size] = pieces[size] = 0
-    for start in range(size - 2 * shortest, -1, -1):
-        totals = costs[start] + best
+    for start in range(size - shortest, -1, -1):
+        totals = costs(start) + penalty + best
         end = np.where(totals <= totals.min() + _TIE, pieces, np.inf).argmin()
         best[start], pieces[start], ends[start] = totals[end], pieces[end] + 1, end
     edges = [0]
@@ -88,14 +88,18 @@ def cut_with_penalty(values: np.ndarray, penalty: float, shortest: int) -> list[
     return edges
 
 
-def _segment_costs(values: np.ndarray, shortest: int) -> np.ndarray:
-    """The squared deviation of ``values[i:j]`` from its mean at [i, j]; infinite if too short."""
+def _segment_costs(values: np.ndarray, shortest: int) -> Callable[[int], np.ndarray]:
+    """For a start, the squared deviation of ``values[start:end]`` at each end; infinite if too short."""
     centred = np.concatenate([[0], values - values.mean()])
-    lengths, sums, squares = (
-        running - running[:, None]
-        for running in (np.arange(len(centred)), np.cumsum(centred), np.cumsum(centred**2))
-    )
-    return np.where(lengths >= shortest, squares - sums**2 / np.maximum(lengths, 1), np.inf)
+    sums, squares = np.cumsum(centred), np.cumsum(centred**2)
+
+    def costs(start: int) -> np.ndarray:
+        row, ends = np.full(len(sums), np.inf), slice(start + shortest, None)
+        lengths = np.arange(shortest, len(sums) - start)
+        row[ends] = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / lengths
+        return row
+
+    return costs
 
 
 def _price_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,28 +3,27 @@
 Counts and scores are whole numbers, so sums do not depend on their order and reruns agree exactly.
 """
 
-import math
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tradeprep.dataset import Dataset
 from tradeprep.models.holdout import collection_split
-from tradeprep.operators.frames import fetch_at_most
 from tradeprep.operators.scratch import materialize, materialize_observing
 from tradeprep.operators.skew import lookup
 from tradeprep.prepare.metadata import collection_categories
 
-_MAX_CATEGORIES = 1_000
-# A word that only one collection uses says nothing about any other.
-_MIN_COLLECTIONS_PER_WORD = 2
 _SCORE_UNITS = 1_000_000
 
 
-def classify_collections(metadata: DataFrame) -> DataFrame:
+def classify_collections(metadata: DataFrame, min_collections_per_word: int = 2) -> DataFrame:
     """Each collection's given ``category``, its ``split`` and the category ``predicted`` for it.
 
-    Only the 'train' split is learned from; 'test' shows the accuracy to expect for 'unlabelled'.
+    Only the 'train' split is learned from; 'test' shows the accuracy to expect for 'unlabelled'. A word
+    is ignored if fewer than ``min_collections_per_word`` of them use it: that of a single collection
+    says little about any other. Equal scores go to the greater label.
     """
     split = F.when(F.col("category").isNull(), "unlabelled").otherwise(collection_split())
     collections = materialize(
@@ -34,26 +33,26 @@ def classify_collections(metadata: DataFrame) -> DataFrame:
         .withColumn("split", split)
     )
     train = collections.where("split = 'train'").drop("split")
-    sizes = fetch_at_most(train.groupBy("category").count(), _MAX_CATEGORIES, "categories")
-    sizes = {row["category"]: row["count"] for row in sizes.to_pylist()}
-    if not sizes:
-        return collections.withColumn("predicted", F.lit(None).cast("string"))
-
     words = materialize(_weighted_words(metadata))
-    evidence = (
-        lookup(words, _word_scores(lookup(words, train, ["collection"]), list(sizes)), ["word"])
-        .groupBy("collection")
-        .agg(*[F.expr(f"sum(weight * score_{no}) AS score_{no}") for no in range(len(sizes))])
+    counts, n_words = _word_counts(lookup(words, train, ["collection"]), min_collections_per_word)
+    categories = materialize(_category_terms(train, counts, n_words))
+
+    known = materialize(lookup(words, counts.select("word").distinct(), ["word"], "left_semi"))
+    lengths = materialize(known.groupBy("collection").agg(F.sum("weight").alias("length")))
+    gains = (
+        lookup(known, counts, ["word"])
+        .groupBy("collection", "category")
+        .agg(F.sum(F.col("weight") * _log_units(F.col("count") + 1)).alias("gain"))
+    )
+    score = F.expr("prior + gain - length * cost").alias("score")
+    sharing = (
+        lookup(gains, categories, ["category"])
+        .join(lengths, "collection")
+        .groupBy("collection", "length")
+        .agg(F.max(F.struct(score, "category")).alias("best"))
     )
-    candidates = [
-        F.struct(
-            (F.zeroifnull(f"score_{no}") + int(math.log(size) * _SCORE_UNITS)).alias("score"),
-            F.lit(category).alias("category"),
-        )
-        for no, (category, size) in enumerate(sizes.items())
-    ]
-    predicted = F.array_max(F.array(*candidates))["category"].alias("predicted")
-    return collections.join(evidence, "collection", "left").select(*collections.columns, predicted)
+    predicted = F.greatest("best", _best_without_shared_words(categories))["category"].alias("predicted")
+    return collections.join(sharing, "collection", "left").select(*collections.columns, predicted)
 
 
 def classify_collection_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,20 +77,39 @@ def _weighted_words(metadata: DataFrame) -> DataFrame:
     )
 
 
-def _word_scores(train_words: DataFrame, categories: list[str]) -> DataFrame:
-    """Each word's smoothed log likelihood in the n-th category, as the column ``score_n``."""
-    weights = {
-        f"weight_{no}": F.sum(F.when(F.col("category") == category, F.col("weight")).otherwise(0))
-        for no, category in enumerate(categories)
-    }
-    counts, totals = materialize_observing(
-        train_words.groupBy("word")
-        .agg(F.count("*").alias("users"), *[weights[name].alias(name) for name in weights])
-        .where(F.col("users") >= _MIN_COLLECTIONS_PER_WORD),
-        **{name: F.sum(F.col(name) + 1) for name in weights},
-    )
+def _word_counts(train_words: DataFrame, min_collections: int) -> tuple[DataFrame, int]:
+    """A ``count`` for each word and category that occur together, and the number of distinct words."""
+    users = train_words.groupBy("word").count().where(F.col("count") >= min_collections)
+    vocabulary, seen = materialize_observing(users.select("word"), n_words=F.count("*"))
+    counted = lookup(train_words, vocabulary, ["word"], "left_semi")
+    counts = counted.groupBy("word", "category").agg(F.sum("weight").alias("count"))
+    return materialize(counts), seen["n_words"]
+
+
+def _category_terms(train: DataFrame, counts: DataFrame, n_words: int) -> DataFrame:
+    """Each category's log ``prior``, and the ``cost`` that a word unseen in it takes from its score."""
+    totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
+    cost = _log_units(F.zeroifnull("total") + max(n_words, 1)).alias("cost")
+    sizes = train.groupBy("category").agg(_log_units(F.count("*")).alias("prior"))
+    return sizes.join(totals, "category", "left").select("category", "prior", cost)
+
+
+def _best_without_shared_words(categories: DataFrame) -> Column:
+    """The best score and category for a text of some ``length``, if no category had any of its words.
+
+    Of equally large categories only the cheapest can win, and n collections make fewer than
+    sqrt(2n) different sizes. So the contenders are few, however many labels there are.
+    """
+    cheapest = F.max(F.struct((-F.col("cost")).alias("slope"), "category")).alias("line")
+    contenders = categories.groupBy("prior").agg(cheapest).select("prior", "line.*")
+    lines = F.lit(json.dumps(contenders.toArrow().to_pylist()))
+
+    def scored(line: Column) -> Column:
+        score = line["prior"] + F.zeroifnull("length") * line["slope"]
+        return F.struct(score.alias("score"), line["category"].alias("category"))
+
+    return F.array_max(F.transform(F.from_json(lines, ArrayType(contenders.schema)), scored))
 
-    def score(name: str) -> Column:
-        return F.floor(F.log((F.col(name) + 1) / (totals[name] or 1)) * _SCORE_UNITS)
 
-    return counts.select("word", *[score(name).alias(f"score_{no}") for no, name in enumerate(weights)])
+def _log_units(value: Column) -> Column:
+    return F.floor(F.log(value) * _SCORE_UNITS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.dataset import Dataset
 from tradeprep.functions.numbers import is_positive_finite
+from tradeprep.models.convergence import warn_unconverged
 from tradeprep.operators.frames import fetch_at_most
 from tradeprep.operators.limits import shuffle_partitions
 from tradeprep.operators.scratch import materialize_observing
@@ -14,8 +15,6 @@ from tradeprep.operators.scratch import materialize_observing
 _TRAITS = ("log_trades", "log_weeks", "log_price")
 # A trait that varies less than this is constant but for floating-point noise.
 _MIN_DEVIATION = 1e-12
-# k-means can leave a cluster empty by bad luck; it then starts again from other centres.
-_ATTEMPTS = 3
 
 
 def collection_traits(trades: DataFrame) -> DataFrame:
@@ -32,8 +31,18 @@ def collection_traits(trades: DataFrame) -> DataFrame:
     )
 
 
-def cluster_by_traits(traits: DataFrame, n_clusters: int = 6) -> DataFrame:
-    """Add ``cluster_no`` from k-means on the standardized traits; 1 is the largest cluster."""
+def cluster_by_traits(
+    traits: DataFrame, n_clusters: int = 6, tolerance: float = 0.02, max_iterations: int = 300, attempts: int = 3
+) -> DataFrame:
+    """Add ``cluster_no`` from k-means on the standardized traits; 1 is the largest cluster.
+
+    Args:
+        traits: The result of ``collection_traits``.
+        n_clusters: How many clusters to seek.
+        tolerance: The fit ends when no centre moves by this many standard deviations.
+        max_iterations: Beyond this it ends with a ``ConvergenceWarning``.
+        attempts: How often to start from other centres if bad luck leaves a cluster empty.
+    """
     traits, seen = materialize_observing(
         traits,
         n_collections=F.count("*"),
@@ -53,14 +62,17 @@ def cluster_by_traits(traits: DataFrame, n_clusters: int = 6) -> DataFrame:
     ordered = points.repartition(shuffle_partitions(traits.sparkSession), "collection")
     ordered = ordered.sortWithinPartitions("collection")
 
-    for seed in range(_ATTEMPTS):
-        labelled = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02).fit(ordered).transform(points)
+    for seed in range(attempts):
+        model = KMeans(k=n_clusters, seed=seed, maxIter=max_iterations, tol=tolerance).fit(ordered)
+        labelled = model.transform(points)
         sizes = labelled.groupBy("prediction").agg(
             F.count("*").alias("size"), F.min("collection").alias("lowest")
         )
         clusters = fetch_at_most(sizes, n_clusters, "clusters")
         if clusters.num_rows == n_clusters:
             break
+    if model.summary.numIter >= max_iterations:
+        warn_unconverged("k-means", max_iterations)
     ranking = clusters.sort_by([("size", "descending"), ("lowest", "ascending")])["prediction"]
     cluster_no = F.array_position(F.lit(ranking.to_pylist()), F.col("prediction"))
     return labelled.select(*traits.columns, cluster_no.cast("int").alias("cluster_no"))

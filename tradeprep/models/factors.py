@@ -8,7 +8,7 @@ thus a scan of the packed series that sends back a few sums per week.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,120 +17,146 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
-from tradeprep.market.returns import plausible_return, weekly_returns
-from tradeprep.models.weekly import (
-    SeriesBatch,
-    day_numbers,
-    fetch_weeks,
-    pack_series,
-    unpack_series,
-)
-from tradeprep.operators.frames import fetch_at_most, local_frame
-from tradeprep.operators.scratch import materialize
-
-_SCHEMA = "kind string, collection string, week_start date, factor_no int, value double"
-# Loadings on the first factor are expected near one, which makes it the market's return.
-_MARKET_LOADING_PRECISION = 4.0
+from tradeprep.functions.numbers import clamp
+from tradeprep.market.returns import weekly_returns
+from tradeprep.models.convergence import warn_unconverged
+from tradeprep.models.weekly import Panel, SeriesBatch, day_numbers, fetch_weeks, pack_series, unpack_series
+from tradeprep.operators.frames import local_frame
+
+_SCHEMA = "kind string, collection string, week_start date, factor_no int, value double, is_supported boolean"
 _INITIAL_FACTOR_DEVIATION = 0.1
 # Further factors start as faint noise, so that they grow only where the returns support them.
 _SEED_DEVIATION = 0.01
-_MIN_NOISE = 1e-9
+_MIN_VARIANCE = 1e-12
+# A factor has collapsed if it is smaller than this share of a typical return.
+_COLLAPSED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class _Factors:
-    """What is believed about the factors: per week their ``means`` and ``covariances``."""
+    """What is believed about the factors: per week their ``means`` and ``covariances``.
+
+    Loadings average (1, 0, ...) with the ``loading_precision``, so the first factor is the market.
+    """
 
     days: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
     prior_variances: np.ndarray
+    loading_precision: np.ndarray
     noise: float
 
     def loadings(self, series: SeriesBatch) -> tuple[np.ndarray, np.ndarray]:
         """The means and covariances of each collection's loadings, given these factors."""
-        weeks = np.searchsorted(self.days, series.days)
-        prior = np.eye(len(self.prior_variances))
-        prior[0, 0] = _MARKET_LOADING_PRECISION
+        weeks, prior = np.searchsorted(self.days, series.days), self.loading_precision
         moments = np.add.reduceat(_moments(self.means, self.covariances)[weeks], series.starts)
         pulls = np.add.reduceat(self.means[weeks] * series.values[:, None], series.starts)
         return _posterior(moments / self.noise + prior, pulls / self.noise + prior[0])
 
-    def weekly_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's share of the sums from which ``updated`` makes better factors."""
-        size = len(self.prior_variances)
-        sums = np.zeros((len(self.days), size + 1, size))
-        for series in map(unpack_series, batches):
-            means, covariances = self.loadings(series)
-            pulls = means[series.owners, None] * series.values[:, None, None]
-            terms = np.concatenate([_moments(means, covariances)[series.owners], pulls], axis=1)
-            np.add.at(sums, np.searchsorted(self.days, series.days), terms)
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
-
-    def updated(self, sums: np.ndarray) -> "_Factors":
-        """The factors that fit the loadings best."""
-        sums = sums.reshape(len(self.days), -1, len(self.prior_variances)) / self.noise
-        means, covariances = _posterior(sums[:, :-1] + np.diag(1 / self.prior_variances), sums[:, -1])
-        variances = _moments(means, covariances).mean(axis=0).diagonal()
-        return replace(self, means=means, covariances=covariances, prior_variances=variances)
+    def sums(self, series: SeriesBatch) -> np.ndarray:
+        """The loadings' moments and pulls per week, and last their moments and means over all."""
+        means, covariances = self.loadings(series)
+        terms = np.concatenate([_moments(means, covariances), means[:, None]], axis=1)
+        per_point = terms[series.owners]
+        per_point[:, -1] *= series.values[:, None]
+        weeks, entries = np.searchsorted(self.days, series.days), per_point.reshape(len(per_point), -1).T
+        weekly = np.column_stack([np.bincount(weeks, entry, len(self.days)) for entry in entries])
+        return np.append(weekly, terms.sum(axis=0))
+
+    def updated(self, sums: np.ndarray, n_collections: int, n_returns: int, squares: float) -> "_Factors":
+        """The factors, priors and noise that fit the loadings best."""
+        sums = sums.reshape(len(self.days) + 1, -1, len(self.prior_variances))
+        moments, pulls, overall = sums[:-1, :-1], sums[:-1, -1], sums[-1] / n_collections
+        means, covariances = _posterior(
+            moments / self.noise + np.diag(1 / self.prior_variances), pulls / self.noise
+        )
+        second = _moments(means, covariances)
+        noise = (squares - 2 * (means * pulls).sum() + (second * moments).sum()) / n_returns
+
+        spread = overall[:-1] - np.outer(overall[-1], overall[-1]) + _MIN_VARIANCE * np.eye(len(pulls[0]))
+        axes = _standard_axes(overall[-1], spread, second.mean(axis=0))
+        axes[:, 1:] *= np.where((means @ axes * self.means).sum(axis=0) < 0, -1, 1)[1:]
+        return _Factors(
+            days=self.days,
+            means=means @ axes,
+            covariances=axes.T @ covariances @ axes,
+            prior_variances=np.maximum((axes.T @ second.mean(axis=0) @ axes).diagonal(), _MIN_VARIANCE),
+            loading_precision=axes.T @ np.linalg.solve(spread, axes),
+            noise=max(noise, _MIN_VARIANCE),
+        )
 
     def loading_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per collection and factor."""
         for batch in batches:
             means, _ = self.loadings(unpack_series(batch))
-            owners, factors = np.indices(means.shape, dtype=np.int32).reshape(2, -1)
-            yield pa.record_batch(
-                {
-                    "collection": batch["collection"].take(owners),
-                    "factor_no": factors + 1,
-                    "value": means.ravel(),
-                }
-            )
+            yield from _long_rows("collection", batch["collection"], means).to_batches()
 
 
-def fit_return_factors(returns: DataFrame, n_factors: int = 3, passes: int = 8) -> DataFrame:
+def fit_return_factors(
+    returns: DataFrame,
+    n_factors: int = 3,
+    max_return: float | None = 2.0,
+    tolerance: float = 1e-4,
+    max_passes: int = 2000,
+) -> DataFrame:
     """Model each ``log_return`` of a collection and week as the sum of loading times factor.
 
-    The first factor is the market. A factor that the returns do not support shrinks towards zero.
+    Args:
+        returns: One row per collection and week.
+        n_factors: How many factors to seek. The first is the market.
+        max_return: Makes the fit robust by holding log returns within this bound. The default is
+            about a sevenfold move, and more is nearly always a mispriced sale. None fits them as is.
+        tolerance: The fit ends when a pass moves no factor by this share of a typical return.
+        max_passes: Beyond this it ends with a ``ConvergenceWarning``.
 
     Returns:
         Rows of two kinds, each with ``factor_no`` and ``value``: a 'factor' row has its
-        ``week_start``, and a 'loading' row its ``collection``.
+        ``week_start``, and a 'loading' row its ``collection``. A factor that the returns do not
+        bear out collapses to nearly zero, and ``is_supported`` is false in all of its rows.
     """
     spark = returns.sparkSession
-    known = returns.where("log_return IS NOT NULL").withColumn("log_return", plausible_return())
-    series = materialize(pack_series(known, "log_return"))
+    known = returns.where("log_return IS NOT NULL")
+    if max_return is not None:
+        known = known.withColumn("log_return", clamp(F.col("log_return"), max_return))
+    panel = Panel(pack_series(known, "log_return"))
     weeks = fetch_weeks(
-        series.select(F.inline("series"))
+        panel.rows.select(F.inline("series"))
         .groupBy("week_start")
         .agg(*map(F.expr, ["count(*) AS n", "sum(value) AS total", "sum(value * value) AS squares"]))
     )
+    nothing = local_frame(spark, [], _SCHEMA)
     if weeks.num_rows == 0:
-        return local_frame(spark, [], _SCHEMA)
+        return nothing
 
+    n_collections = panel.rows.count()
+    n_returns, squares = (weeks[name].to_numpy().sum() for name in ("n", "squares"))
+    typical = np.sqrt(max(squares / n_returns, _MIN_VARIANCE))
     factors = _first_guess(weeks, n_factors)
-    for _ in range(passes):
-        shares = series.select("series").mapInArrow(factors.weekly_sums, "entry long, value double")
-        sums = shares.groupBy("entry").agg(F.sum("value").alias("value"))
-        sums = fetch_at_most(sums, weeks.num_rows * n_factors * (n_factors + 1), "weekly sums")
-        factors = factors.updated(sums.sort_by("entry")["value"].to_numpy())
-
-    weekly = [
-        ("factor", None, week, no, value)
-        for week, values in zip(weeks["week_start"].to_pylist(), factors.means, strict=True)
-        for no, value in enumerate(values, start=1)
-    ]
-    loadings = series.mapInArrow(
-        factors.loading_rows, "collection string, factor_no int, value double"
-    ).withColumn("kind", F.lit("loading"))
-    return local_frame(spark, weekly, _SCHEMA).unionByName(loadings, allowMissingColumns=True)
+    for _ in range(max_passes):
+        sums = panel.total(factors.sums, (weeks.num_rows + 1) * (n_factors + 1) * n_factors)
+        before, factors = factors, factors.updated(sums, n_collections, n_returns, squares)
+        if _sizes(factors.means - before.means).max() < tolerance * typical:
+            break
+    else:
+        warn_unconverged("the factor model", max_passes)
+
+    weekly = spark.createDataFrame(_long_rows("week_start", weeks["week_start"], factors.means))
+    loadings = panel.rows.mapInArrow(factors.loading_rows, "collection string, factor_no int, value double")
+    supported = F.lit((_sizes(factors.means) > _COLLAPSED_SHARE * typical).tolist())
+    return (
+        weekly.withColumn("kind", F.lit("factor"))
+        .unionByName(loadings.withColumn("kind", F.lit("loading")), allowMissingColumns=True)
+        .withColumn("is_supported", F.element_at(supported, F.col("factor_no")))
+        .select(*nothing.columns)
+    )
 
 
 def latent_return_factors(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Three common weekly factors of dollar returns, and each collection's loadings on them.
 
     Rows of ``kind`` 'factor' give a factor's ``value`` in a week, and rows of kind 'loading' a
-    collection's sensitivity to it. The first factor is the market.
+    collection's sensitivity to it. The first factor is the market. The fit holds log returns within 2,
+    and ``is_supported`` is false for a factor that the returns do not bear out.
     """
     return fit_return_factors(weekly_returns(Dataset(spark, data_dir, study).sales(reread=True)))
 
@@ -144,10 +170,34 @@ def _first_guess(weeks: pa.Table, n_factors: int) -> _Factors:
         means=means,
         covariances=np.zeros((len(counts), n_factors, n_factors)),
         prior_variances=np.full(n_factors, _INITIAL_FACTOR_DEVIATION**2),
-        noise=max((squares - totals * means[:, 0]).sum() / counts.sum(), _MIN_NOISE),
+        loading_precision=np.eye(n_factors),
+        noise=max((squares - totals * means[:, 0]).sum() / counts.sum(), _MIN_VARIANCE),
     )
 
 
+def _standard_axes(mean_loading: np.ndarray, spread: np.ndarray, factor_moments: np.ndarray) -> np.ndarray:
+    """Pick one of the many mixtures of the factors that fit equally well, among which a fit would drift.
+
+    The first is the average collection's return. The others are uncorrelated with it and with each
+    other, largest first, and their loadings have variance one.
+    """
+    root = np.linalg.cholesky(spread)
+    others = root @ np.linalg.qr(np.linalg.solve(root, mean_loading)[:, None], "complete").Q[:, 1:]
+    market = mean_loading @ factor_moments
+    others -= np.outer(mean_loading, market @ others / (market @ mean_loading))
+    order = np.linalg.eigh(others.T @ factor_moments @ others).eigenvectors[:, ::-1]
+    return np.column_stack([mean_loading, others @ order])
+
+
+def _long_rows(name: str, labels: pa.Array | pa.ChunkedArray, values: np.ndarray) -> pa.Table:
+    rows, factors = np.indices(values.shape, dtype=np.int32).reshape(2, -1)
+    return pa.table({name: labels.take(rows), "factor_no": factors + 1, "value": values.ravel()})
+
+
+def _sizes(factors: np.ndarray) -> np.ndarray:
+    return np.sqrt((factors**2).mean(axis=0))
+
+
 def _moments(means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
     return means[:, :, None] * means[:, None, :] + covariances
 

@@ -1,11 +1,11 @@
 """Weekly price indexes that do not depend on which tokens or collections happen to trade.
 
-Both are least-squares fits of a log level per week. Their normal equations have the same form: two
-weeks are *linked* with a weight, and each week is *pulled* up or down by the data. Spark sums the
-links and pulls; what is left is one equation per week, which is solved exactly.
+Both are least-squares fits of a log level per week. Their normal equations have the same form: each
+week is *pulled* up or down by the data, and *groups* of weeks hold together, each week with a count.
+The equations are solved by conjugate gradients, so no matrix of weeks by weeks is ever formed.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.market.repeat_sales import consecutive_sales, token_sales
-from tradeprep.models.weekly import day_numbers, fetch_weeks, pack_series, unpack_series
-from tradeprep.operators.frames import fetch_at_most
+from tradeprep.models.convergence import warn_unconverged
+from tradeprep.models.weekly import Panel, SeriesBatch, day_numbers, fetch_weeks, pack_series
+from tradeprep.operators.components import connected_components
 from tradeprep.operators.scratch import materialize
 
+_TOLERANCE = 1e-13
+_ITERATIONS_PER_WEEK = 10
+
 
 def fit_repeat_sales(sales: DataFrame) -> DataFrame:
     """The index that best explains the price change between consecutive sales of each token.
@@ -38,14 +42,18 @@ def fit_repeat_sales(sales: DataFrame) -> DataFrame:
         .groupBy("week_start")
         .agg(F.sum("weight").alias("n_pairs"), F.sum("pull").alias("pull"))
     )
-    return _solve_index(weeks, pairs.drop("rise"))
+    ends = [
+        F.struct(F.col(end).alias("week_start"), (2.0 * F.col("weight")).alias("value"))
+        for end in ("week_a", "week_b")
+    ]
+    return _solve_index(weeks, pairs.select(F.array(*ends).alias("series")))
 
 
 def fit_week_effects(sales: DataFrame) -> DataFrame:
     """The week levels of the fit in which a log price is its collection's level plus its week's.
 
-    The collection levels are eliminated exactly, so that their number does not matter: a collection
-    with N sales, n of them in one week and m in another, links these weeks with weight n * m / N.
+    The collection levels are eliminated exactly, so that their number does not matter: each
+    collection becomes a group of its weeks, with the sales in them as counts.
 
     Returns:
         ``week_start``, its ``n_trades``, its ``base_week`` and ``index_level``.
@@ -56,17 +64,9 @@ def fit_week_effects(sales: DataFrame) -> DataFrame:
         sales.groupBy("collection", "week_start")
         .agg(F.count("*").alias("n"), F.sum(F.log("price_usd")).alias("log_sum"))
         .withColumn("pull", F.col("log_sum") - F.col("n") * total / size)
-        .withColumn("strength", F.col("n") / F.sqrt(size))
     )
     weeks = cells.groupBy("week_start").agg(F.sum("n").alias("n_trades"), F.sum("pull").alias("pull"))
-    links = (
-        pack_series(cells, "strength")
-        .select("series")
-        .mapInArrow(_week_products, "week_a date, week_b date, weight double")
-        .groupBy("week_a", "week_b")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return _solve_index(weeks, links)
+    return _solve_index(weeks, pack_series(cells, "n").select("series"))
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -87,50 +87,59 @@ def week_price_effects(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     return fit_week_effects(Dataset(spark, data_dir, study).sales())
 
 
-def _week_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the links of a whole batch of collections in one matrix product, never pair by pair."""
-    for batch in batches:
-        series = unpack_series(batch)
-        days, columns = np.unique(series.days, return_inverse=True)
-        strengths = np.zeros((batch.num_rows, len(days)))
-        strengths[series.owners, columns] = series.values
-        products = np.triu(strengths.T @ strengths, 1)
-        a, b = products.nonzero()
-        weeks = pa.array(days, pa.date32())
-        yield pa.record_batch(
-            {"week_a": weeks.take(a), "week_b": weeks.take(b), "weight": products[a, b]}
-        )
-
-
-def _solve_index(weeks: DataFrame, links: DataFrame) -> DataFrame:
+def _solve_index(weeks: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace each week's ``pull`` by its ``base_week`` and ``index_level``.
 
-    Levels are only defined relative to linked weeks, so each connected set starts at 100.
+    Levels are only defined relative to connected weeks, so each connected set starts at 100.
     """
-    table = fetch_weeks(weeks)
-    days, size = day_numbers(table["week_start"]), table.num_rows
-    edges = fetch_at_most(links, size * size, "links between weeks")
-    ends = tuple(np.searchsorted(days, day_numbers(edges[end])) for end in ("week_a", "week_b"))
-    weights = np.zeros((size, size))
-    weights[ends] = edges["weight"].to_numpy()
-    weights = weights + weights.T
-
-    bases = _earliest_connected(weights > 0)
-    free = bases != np.arange(size)
-    equations = (np.diag(weights.sum(axis=1)) - weights)[np.ix_(free, free)]
-    levels = np.zeros(size)
-    levels[free] = np.linalg.solve(equations, table["pull"].to_numpy()[free])
-
+    table, panel = fetch_weeks(weeks), Panel(groups)
+    days = day_numbers(table["week_start"])
+    bases = _earliest_connected(panel.rows)
+    levels = _conjugate_gradients(panel, days, bases, table["pull"].to_numpy())
     table = table.drop_columns("pull").append_column("base_week", table["week_start"].take(bases))
-    table = table.append_column("index_level", pa.array(100 * np.exp(levels)))
+    table = table.append_column("index_level", pa.array(100 * np.exp(levels - levels[bases])))
     return weeks.sparkSession.createDataFrame(table)
 
 
-def _earliest_connected(linked: np.ndarray) -> np.ndarray:
-    bases = np.full(len(linked), -1)
-    for week in range(len(linked)):
-        frontier = [week] if bases[week] < 0 else []
-        while len(frontier):
-            bases[frontier] = week
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (bases < 0))
-    return bases
+def _earliest_connected(groups: DataFrame) -> np.ndarray:
+    """For each week, the number of the first week that chains of groups lead to."""
+    edges = groups.selectExpr("series[0].week_start AS head", "explode(series.week_start) AS member")
+    edges = edges.select(*[F.unix_date(end).cast("long") for end in edges.columns]).distinct()
+    labels = connected_components(materialize(edges)).toArrow().sort_by("node")
+    _, firsts, slots = np.unique(labels["component"].to_numpy(), return_index=True, return_inverse=True)
+    return firsts[slots]
+
+
+def _conjugate_gradients(panel: Panel, days: np.ndarray, bases: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """The levels at which the groups hold against the pulls. Each iteration is a pass over the groups."""
+    size = len(days)
+    stiffness = panel.total(partial(_stiffness, days), size)
+    softness = np.divide(1, stiffness, out=np.zeros(size), where=stiffness > 0)
+    levels, direction, left = np.zeros(size), np.zeros(size), pulls
+    error = first_error = pulls @ (softness * pulls)
+    for _ in range(_ITERATIONS_PER_WEEK * size + 1):
+        # Pulls cancel within a connected set; rounding must not leave some that no level can meet.
+        left = left - np.bincount(bases, left)[bases] / np.bincount(bases)[bases]
+        before, error = error, left @ (softness * left)
+        if error <= _TOLERANCE**2 * first_error:
+            break
+        direction = softness * left + error / before * direction
+        resistance = panel.total(partial(_resistance, days, direction), size)
+        step = error / (direction @ resistance)
+        levels, left = levels + step * direction, left - step * resistance
+    else:
+        warn_unconverged("the price index", _ITERATIONS_PER_WEEK * size)
+    return levels
+
+
+def _resistance(days: np.ndarray, levels: np.ndarray, groups: SeriesBatch) -> np.ndarray:
+    """How hard the groups draw each week towards their mean level."""
+    weeks, counts = np.searchsorted(days, groups.days), groups.values
+    means = np.add.reduceat(counts * levels[weeks], groups.starts) / np.add.reduceat(counts, groups.starts)
+    return np.bincount(weeks, counts * (levels[weeks] - means[groups.owners]), len(days))
+
+
+def _stiffness(days: np.ndarray, groups: SeriesBatch) -> np.ndarray:
+    """The resistance that each week meets when it alone moves by one."""
+    shares = groups.values / np.add.reduceat(groups.values, groups.starts)[groups.owners]
+    return np.bincount(np.searchsorted(days, groups.days), groups.values * (1 - shares), len(days))

@@ -18,14 +18,14 @@ from tradeprep.operators.skew import lookup
 # broader estimate counts in it.
 _SMOOTHING = ((Window.unboundedFollowing, 0.2), (91, 0.5), (21, 1.0), (0, 3.0))
 _TOKEN_PRIOR_TRADES = 1.0
-# Prices with a slipped decimal point move a token's premium by no more than this.
-_MAX_RESIDUAL = 1.0
 
 
-def estimate_prices(trades: DataFrame) -> DataFrame:
+def estimate_prices(trades: DataFrame, max_residual: float = 1.0) -> DataFrame:
     """The trades without a price, and a held-out tenth of the others, with an ``estimate_eth``.
 
-    ``split`` is 'missing' or 'test'; the test rows show how far off the estimates are.
+    ``split`` is 'missing' or 'test'; the test rows show how far off the estimates are. A log price
+    counts towards its token's premium with at most ``max_residual``, so that a slipped decimal point
+    does little harm; infinity turns that off.
     """
     held_out = F.pmod(F.unix_seconds("timestamp"), F.lit(10)) == 0
     split = F.when(~is_number("price_eth"), "missing").when(
@@ -41,7 +41,7 @@ def estimate_prices(trades: DataFrame) -> DataFrame:
     )
 
     levelled = lookup(rows, _weekly_levels(rows), ["collection", "week_start"], reread=True)
-    residual = clamp(F.col("known") - F.col("level"), _MAX_RESIDUAL)
+    residual = clamp(F.col("known") - F.col("level"), max_residual)
     premiums = (
         levelled.where("split = 'train' AND token_id IS NOT NULL")
         .groupBy("collection", "token_id")

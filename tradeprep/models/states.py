@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import weekly_series
-from tradeprep.market.returns import plausible_return, weekly_returns
+from tradeprep.market.returns import weekly_returns
+from tradeprep.models.convergence import warn_unconverged
 from tradeprep.models.weekly import fetch_weeks
 
 _N_STATES = 3
@@ -19,10 +20,6 @@ _BOOM_DIRECTION = np.array([1.0, 0.0, 1.0])
 _TURBULENT_SCORE = 0.5
 _TREND_WEEKS = 4
 _USUAL_VOLUME_WEEKS = 26
-# Measures are held within this many deviations, so that a few freak weeks do not get a state.
-_MAX_SCORE = 3.0
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-3
 
 
 def weekly_measures(sales: DataFrame) -> DataFrame:
@@ -39,7 +36,6 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
     typical_volume = F.percentile(F.log("volume_usd"), 0.5)
     return (
         weekly_returns(sales)
-        .withColumn("log_return", plausible_return())
         .groupBy("week_start")
         .agg(
             F.count("log_return").alias("n_returns"),
@@ -57,15 +53,24 @@ def weekly_measures(sales: DataFrame) -> DataFrame:
     )
 
 
-def assign_states(measures: DataFrame) -> DataFrame:
+def assign_states(
+    measures: DataFrame, max_score: float = 3.0, tolerance: float = 1e-3, max_iterations: int = 1000
+) -> DataFrame:
     """Add each week's most likely ``state`` and its ``probability`` to the weekly measures.
 
     The three states are named after what they turn out to be: slump and boom have the lowest and the
     highest return and volume, and the one between them is calm or, if it is volatile, turbulent.
+
+    Args:
+        measures: The result of ``weekly_measures``, which is returned unchanged.
+        max_score: The fit holds measures within this many standard deviations, so that a few freak
+            weeks do not get a state of their own. Infinity turns that off.
+        tolerance: The fit ends when no week's chances move by this much.
+        max_iterations: Beyond this it ends with a ``ConvergenceWarning``.
     """
     weeks = fetch_weeks(measures)
     values = np.column_stack([weeks[name].to_numpy() for name in _MEASURES])
-    chances, means = _fit_states(_standardize(values))
+    chances, means = _fit_states(_standardize(values).clip(-max_score, max_score), tolerance, max_iterations)
     is_turbulent = means[1, _MEASURES.index("volatility")] > _TURBULENT_SCORE
     names = pa.array(["slump", "turbulent" if is_turbulent else "calm", "boom"])
     weeks = weeks.append_column("state", names.take(chances.argmax(axis=1)))
@@ -85,10 +90,12 @@ def weekly_hidden_states(spark: SparkSession, data_dir: str, study: Study = DEFA
 def _standardize(values: np.ndarray) -> np.ma.MaskedArray:
     """Scores in which missing values and constant measures are masked."""
     known = np.ma.masked_invalid(values)
-    return ((known - known.mean(axis=0)) / known.std(axis=0)).clip(-_MAX_SCORE, _MAX_SCORE)
+    return (known - known.mean(axis=0)) / known.std(axis=0)
 
 
-def _fit_states(scores: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_states(
+    scores: np.ma.MaskedArray, tolerance: float, max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each week's chance of each state, and the states' means, from slump to boom (Baum-Welch).
 
     States emit independent normal measures. Every estimate starts from one imagined average week
@@ -100,7 +107,7 @@ def _fit_states(scores: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
     chances = np.eye(size)[(2 * places + 1) * size // (2 * len(values))]
     moves = chances[:-1].T @ chances[1:]
 
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         counts = chances.T @ seen + 1
         means = chances.T @ values / counts
         squares = seen[:, None] * (values[:, None] - means) ** 2
@@ -109,8 +116,10 @@ def _fit_states(scores: np.ma.MaskedArray) -> tuple[np.ndarray, np.ndarray]:
         transitions = (moves + 1) / (moves + 1).sum(axis=1, keepdims=True)
         before = chances
         chances, moves = _forward_backward(np.exp(fit - fit.max(axis=1, keepdims=True)), transitions)
-        if np.abs(chances - before).max(initial=0) < _TOLERANCE:
+        if np.abs(chances - before).max(initial=0) < tolerance:
             break
+    else:
+        warn_unconverged("the model of market states", max_iterations)
     order = np.argsort(means @ _BOOM_DIRECTION, kind="stable")
     return chances[:, order], means[order]
 

@@ -1,5 +1,6 @@
 """Handing weekly series to NumPy."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeprep.operators.frames import fetch_at_most
+from tradeprep.operators.limits import broadcast_bytes
+from tradeprep.operators.scratch import materialize_observing
 
-# Nearly a century of weeks. A square matrix of this size still takes only 200 MB.
-MAX_WEEKS = 5_000
+# What a point takes in memory, together with the terms that a fit works out for it.
+_POINT_BYTES = 256
 
 
 class SeriesBatch(NamedTuple):
@@ -29,9 +31,36 @@ class SeriesBatch(NamedTuple):
     values: np.ndarray
 
 
+class Panel:
+    """Stored weekly series, over which an iterative fit takes a few sums per week again and again.
+
+    Each pass is a scan whose tasks send back only their sums. A panel that is measured to be as
+    small as a broadcast is fetched once instead, which spares a job per pass.
+    """
+
+    def __init__(self, series: DataFrame) -> None:
+        self.rows, seen = materialize_observing(series, n_points=F.sum(F.size("series")))
+        is_small = (seen["n_points"] or 0) * _POINT_BYTES <= broadcast_bytes(series.sparkSession)
+        self._fetched = self.rows.select("series").toArrow().to_batches() if is_small else None
+
+    def total(self, sums_of: Callable[[SeriesBatch], np.ndarray], size: int) -> np.ndarray:
+        """Add up the ``size`` numbers that a function makes of each batch of series."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((sums_of(unpack_series(batch)) for batch in batches if len(batch)), np.zeros(size))
+            yield pa.record_batch({"entry": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+        if self._fetched is None:
+            shares = self.rows.select("series").mapInArrow(add_up, "entry long, value double")
+            totals = shares.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+        else:
+            totals = next(add_up(iter(self._fetched)))
+        return np.bincount(totals["entry"].to_numpy(), totals["value"].to_numpy(), size)
+
+
 def fetch_weeks(weekly: DataFrame) -> pa.Table:
-    """Fetch a market-wide series that has one row per ``week_start``, in date order."""
-    return fetch_at_most(weekly, MAX_WEEKS, "distinct week_start values").sort_by("week_start")
+    """Fetch a market-wide series in date order. It has a row per ``week_start``, not per trade."""
+    return weekly.toArrow().sort_by("week_start")
 
 
 def pack_series(panel: DataFrame, value: str) -> DataFrame:
