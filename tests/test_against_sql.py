@@ -23,6 +23,7 @@ STATEMENTS = {
     tables.trades_prefilter: TRADES_PREFILTER_SQL,
     tables.trades_filtered: TRADES_FILTERED_SQL,
     tables.store_trades_by_week: tables.WEEK_PARTITIONS_SQL,
+    tables.partition_base_trades: tables.SALE_DAYS_SQL,
     extension.extend_study_period: extension.EXTENDED_TRADES_FILTERED_SQL,
     revisions.apply_trade_revisions: revisions.REVISED_TRADES_SQL,
     revisions.revision_impact: revisions.REVISION_IMPACT_SQL,

@@ -13,7 +13,7 @@ from tests.tables import arrow_table, frame, rate, trade, values, write_tables
 from tradeprep.plans.loads import load_rate_downloads, load_source
 from tradeprep.plans.stages import RATES_BASE, TRADES_USD
 from tradeprep.quality.schemas import check_base_schemas, table_schemas
-from tradeprep.sources.rate_downloads import read_download_files
+from tradeprep.sources.rate_downloads import download_lines, judge_file_lines
 from tradeprep.sources.release import read_rates_csv
 from tradeprep.sources.schemas import SchemaError
 
@@ -89,11 +89,18 @@ def test_downloads_set_malformed_lines_aside(warehouse, tmp_path, caplog):
     assert "'date_utc': 'a, b'" in caplog.text
 
 
+def test_downloads_are_found_whatever_their_names_look_like(warehouse, tmp_path):
+    names = [".dot.csv", "_a=b.csv", "_rates.csv", "rates_2025-08-01.CSV"]
+    for name in names:
+        (tmp_path / name).write_text("header\nx,1,1\n")
+    assert values(load_rate_downloads(warehouse, str(tmp_path)), "file_name") == names
+
+
 def test_a_download_that_several_tasks_read_loses_only_its_header(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"x,{no},1\n" for no in range(2000)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_download_files(session, str(tmp_path))
+    lines = judge_file_lines(download_lines(session, str(tmp_path)))
     assert values(lines.where("status <> 'good'"), "line") == ["x,0,1"]
     assert lines.count() == 2000
 

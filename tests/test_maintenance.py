@@ -14,11 +14,15 @@ from tradeprep import BuildConfig, Warehouse, cli
 from tradeprep.corrections import rates as corrections
 from tradeprep.corrections.revisions import merge_revisions
 from tradeprep.operators.frames import local_frame
+from tradeprep.plans.deliveries import append_delivery
 from tradeprep.plans.extension import extend_period
+from tradeprep.plans.layout import arrange
+from tradeprep.plans.loads import link_source
 from tradeprep.plans.rebuild import ALL_TABLES, rebuild
-from tradeprep.plans.stages import STAGES, arrange_by_week, build_outdated, current_tables
+from tradeprep.plans.stages import STAGES, TRADES_PREFILTER, build_outdated, current_tables
 from tradeprep.quality.quarantine import SOUND_TRADES, quarantine
 from tradeprep.reports import REPORTS
+from tradeprep.sources.schemas import SchemaError
 
 DAYS = [at("2021-01-04") + timedelta(days=day) for day in range(0, 84, 2)]
 TRADES = [
@@ -30,6 +34,7 @@ metadata_file = "{root}/metadata.parquet"
 rates_csv = "{root}/rates.csv"
 location = "{root}/warehouse"
 database = "{root.name}"
+trades_by_month = true
 by_week = ["trades_usd", "trades_filtered"]
 
 [study]
@@ -120,11 +125,94 @@ def test_resuming_notices_changed_thresholds_and_sources(spark, config, built):
     assert runs_of(rebuild(spark, stricter, resume=True)) == [3, 1, 1, 1, 3, 3, 3]
 
 
+@pytest.mark.parametrize("table", ["trades_prefilter", "trades_filtered"])
+def test_resuming_repairs_a_catalog_that_a_stop_left_behind(spark, config, built, monkeypatch, table):
+    register, stricter = Warehouse._register, replace(config, study=replace(config.study, max_price_usd=2000))
+
+    def dying_register(self, name, version):
+        if (name, version.number) == (table, 2):
+            raise InterruptedError
+        register(self, name, version)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "_register", dying_register)
+        rebuild(spark, stricter, resume=True)
+    assert spark.table(built.qualified_name(table)).count() == 34
+    rebuild(spark, stricter, resume=True)
+    assert values(spark.table(built.qualified_name(table)), "trade_id") == [0, *range(20)]
+
+
+def test_catalog_tables_are_read_where_and_as_they_stand(spark, config, built, warehouse):
+    spark.sql("CREATE DATABASE own_data")
+    built.read("trades").write.saveAsTable("own_data.sales", format="orc", partitionBy="collection")
+    spark.sql(f"CREATE VIEW own_data.quotes AS SELECT * FROM {built.qualified_name('rates_raw')}")
+    sources = {"trades_table": "own_data.sales", "rates_table": "own_data.quotes"}
+    linked = BuildConfig(warehouse.location, warehouse.database, **sources, study=config.study)
+    with pytest.raises(SchemaError, match="price_eth: missing"):
+        rebuild(spark, replace(linked, trades_table="own_data.quotes"))
+    rebuild(spark, linked)
+    assert_same_rows(spark.table(warehouse.qualified_name("trades_filtered")), built.read("trades_filtered"))
+    assert warehouse.version("trades").folders == []
+
+    spark.sql("ALTER TABLE own_data.sales DROP PARTITION (collection = 'A')")
+    rebuild(spark, linked, resume=True)
+    assert set(values(warehouse.read("trades_filtered"), "collection")) == {"B"}
+
+    alone = Warehouse.scratch(spark)
+    link_source(alone, "trades_usd", built.qualified_name("trades_usd"))
+    TRADES_PREFILTER.run(alone, config.study)
+    assert_same_rows(alone.read("trades_prefilter"), built.read("trades_prefilter"))
+
+
+def test_dirty_overlapping_downloads_give_one_rate_per_day(spark, config, tmp_path):
+    first, second = (int(day.timestamp()) for day in DAYS[:2])
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "a.csv").write_text(f"header\nx,{first + 9},1\n<html>\nx,{second},2\n")
+    (tmp_path / "downloads" / "b.csv").write_text(f"header\nx,{first},4\nx,{first + 1},3\nx,{second},0\n")
+    rebuild(spark, replace(config, rates_csv=None, metadata_file=None, rate_downloads=f"{tmp_path}/downloads"))
+    built = Warehouse(spark, config.location, config.database)
+    assert values(built.read("trades_usd").dropna(subset="price_usd"), "trade_id", "usd_eth_rate") == [(0, 3), (1, 2)]
+    assert values(built.read("rates_downloaded_rejected"), "file_name", "line") == [("a.csv", "<html>")]
+
+
+@pytest.mark.parametrize("stopped_at", [None, "trades_usd", "analysis_changes"])
+def test_a_delivery_is_appended_once_and_its_effects_are_told(spark, config, built, stop_while_writing, stopped_at):
+    cheap = [trade(200, collection="B", sold=DAYS[1], price_eth=0.5)] * 22
+    dear = [trade(300 + no, collection="A", sold=DAYS[2], price_eth=90.0 + no) for no in range(2)]
+    delivery, before = frame(spark, "trades", cheap + dear), built.version("trades_usd")
+    if stopped_at:
+        stop_while_writing(stopped_at)
+        with pytest.raises(InterruptedError):
+            append_delivery(built, delivery, config.study)
+    changes = append_delivery(built, delivery, config.study)
+    expected = [(29, "left"), (31, "left"), (34, "entered"), *[(200, "added")] * 22]
+    assert values(changes, "trade_id", "outcome") == expected
+    assert [built.read(table).count() for table in ("trades", "trades_usd", "trades_filtered")] == [68, 69, 55]
+    assert stopped_at == "trades_usd" or set(before.folders) < set(built.version("trades_usd").folders)
+
+    versions = list(map(built.version, built.table_names()))
+    assert_same_rows(append_delivery(built, delivery.repartition(3), config.study), changes)
+    rebuild(spark, config, resume=True)
+    assert list(map(built.version, built.table_names())) == versions
+
+
+def test_restating_reads_only_the_months_of_its_days(spark, config, built):
+    # January's files are deliberately spoilt, so that any read of them fails.
+    for file in Path(config.location, "trades").glob("*/_sale_month=202101/*.parquet"):
+        file.write_bytes(b"spoilt")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        built.read("trades").count()
+    restated = corrections.reprice(built, downloads(spark, ("a", DAYS[20], 5.0)), config.study)
+    assert values(restated, "trade_id", "price_usd") == [(20, 105)]
+    extend_period(built, replace(config.study, end_date=date(2021, 4, 1)))
+    assert built.read("trades_usd").where("price_usd IS NULL").isEmpty()
+
+
 def test_stored_layout(built):
     one_week = built.read("trades_usd").where(F.col("week_start") == week(1))
     assert "PartitionFilters: [isnotnull(week_start" in plan_of(one_week)
     assert len(set(values(one_week.select(F.input_file_name().alias("file")), "file"))) == 1
-    orders = {"rates_base": "timestamp", "trades_usd": "collection", "trades_filtered": "collection"}
+    orders = {"rates_base": "timestamp"} | dict.fromkeys(["trades", "trades_usd", "trades_filtered"], "collection")
     for table, order in orders.items():
         for file in built.read(table).inputFiles():
             column = pq.ParquetFile(file.removeprefix("file://")).read()[order].to_pylist()
@@ -137,7 +225,7 @@ def test_a_week_full_of_copies_is_written_by_several_tasks(spark, warehouse, lar
         "IF(id % 4000 = 0, NULL, DATE '2021-01-04') AS week_start",
         "'A' AS collection",
     )
-    warehouse.replace("copies", arrange_by_week(copies), partition_column="week_start")
+    warehouse.replace("copies", arrange(copies, "week_start"), partition_column="week_start")
     files = warehouse.read("copies").groupBy("week_start", F.input_file_name()).count()
     small_week, *large_week = values(files, "week_start", "count")
     assert small_week == (None, 10)
@@ -189,6 +277,11 @@ def test_repricing_rewrites_only_the_weeks_of_changed_days(spark, config, built)
     assert built.version("trades_usd") == after
     assert values(built.read("trades_filtered").where("trade_id = 20"), "price_usd") == [105]
 
+    longer = replace(config, study=replace(config.study, end_date=date(2021, 4, 1)))
+    for resume, price in ((True, 105), (False, 2100)):
+        rebuild(spark, longer, resume)
+        assert values(built.read("trades_filtered").where("trade_id = 20"), "price_usd") == [price]
+
 
 def test_repricing_finds_trades_filed_under_absurd_weeks(spark, warehouse):
     absurd = [trade(no, week_start=day) for no, day in enumerate([date(1582, 10, 10), date.min, date.max])]
@@ -238,6 +331,22 @@ def test_merging_revisions_is_all_or_nothing_and_repeatable(spark, warehouse, st
     assert values(warehouse.read("trade_revisions_rejected"), "revision_id") == [5, 6]
 
 
+def test_revision_files_merge_alike_in_either_order(spark, warehouse):
+    newer = [trade(1, revision_id=9, change_type="delete"), trade(2, revision_id=8, change_type="drop")]
+    older = [trade(1, revision_id=3, change_type="upsert"), trade(2, revision_id=2, change_type="")]
+    older.append(trade(2, revision_id=1, change_type="upsert", price_eth=5.0))
+    for files, trades, rejected in (
+        ([newer, older], [(2, 5)], [2, 8]),
+        ([older, newer, older], [(2, 5)], [2, 8]),
+        ([older], [(1, 1), (2, 5)], [2]),
+    ):
+        warehouse.replace("trades", frame(spark, "trades", [trade(1), trade(2)]))
+        for rows in files:
+            merge_revisions(warehouse, frame(spark, "trade_revisions", rows))
+        assert values(warehouse.read("trades"), "trade_id", "price_eth") == trades
+        assert values(warehouse.read("trade_revisions_rejected"), "revision_id") == rejected
+
+
 def test_quarantine_stores_both_kinds(spark, warehouse):
     rows = [
         trade(1, price_eth=0.0, fee_eth=None),

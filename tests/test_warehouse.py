@@ -1,6 +1,8 @@
 """Tables are replaced whole or not at all, and SQL sees what the warehouse sees."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,40 @@ def test_replacing_partitions_keeps_the_others(spark, warehouse):
         warehouse.replace_partitions("weeks", first, "amount")
 
 
+@pytest.mark.parametrize("column", [None, "week"])
+def test_appended_rows_join_the_old_files(spark, warehouse, column):
+    old = warehouse.replace("weeks", weekly(spark, (EARLY, 1)), partition_column=column)
+    new = warehouse.append("weeks", weekly(spark, (EARLY, 2), (None, 3)))
+    assert set(old.folders) < set(new.folders)
+    for rows in (warehouse.read("weeks"), in_sql(warehouse, "weeks")):
+        assert values(rows, *rows.columns) == [(None, 3), (EARLY, 1), (EARLY, 2)]
+
+
+@pytest.mark.parametrize("column", [None, "week"])
+def test_sql_sees_the_old_or_the_new_rows_wherever_registration_stops(spark, warehouse, monkeypatch, column):
+    warehouse.replace("weeks", weekly(spark, (EARLY, 0), (LATE, 0)), partition_column=column)
+    run_sql, statements = spark.sql, []
+
+    def dying_sql(statement):
+        statements.append(statement)
+        if len(statements) == stop:
+            raise InterruptedError
+        return run_sql(statement)
+
+    for stop in count(1):
+        old = values(warehouse.read("weeks"), "amount")
+        statements.clear()
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(spark, "sql", dying_sql)
+            warehouse.replace("weeks", weekly(spark, (EARLY, stop), (LATE, stop)), partition_column=column)
+        assert values(in_sql(warehouse, "weeks"), "amount") in (old, [stop] * 2)
+        warehouse.register_all()
+        assert values(in_sql(warehouse, "weeks"), "amount") == values(warehouse.read("weeks"), "amount")
+        if len(statements) < stop:
+            break
+    assert stop > 2 and len(spark.catalog.listTables(warehouse.database)) == (2 if column else 1)
+
+
 def test_superseded_writes_are_listed_and_not_deleted(spark, warehouse):
     old = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(5))

@@ -12,14 +12,16 @@ from tradeprep.corrections import rates as rate_corrections
 from tradeprep.corrections.revisions import merge_revisions
 from tradeprep.operators.frames import local_frame
 from tradeprep.operators.scratch import discard_scratch
+from tradeprep.plans.deliveries import append_delivery
 from tradeprep.plans.extension import extend_period
-from tradeprep.plans.loads import DOWNLOADED_RATES, load_rate_downloads
+from tradeprep.plans.loads import DOWNLOADED_RATES, link_source, load_rate_downloads
 from tradeprep.plans.rebuild import count_tables, rebuild
 from tradeprep.plans.stages import STAGES, build_outdated, current_tables
 from tradeprep.quality.quarantine import quarantine
 from tradeprep.quality.schemas import list_columns
 from tradeprep.reports import REPORTS, SECTIONS
 from tradeprep.session import build_session
+from tradeprep.sources.release import read_trade_files
 from tradeprep.sources.schemas import REVISION_SCHEMA, SchemaError
 from tradeprep.sources.warehouse import MissingTableError, Warehouse
 from tradeprep.streaming import activity, alerts, revisions, trades, volume
@@ -65,6 +67,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     )
     job("stage", _stage).add_argument("table", choices=_STAGES)
     job("extend", _extend)
+    job("append", _append).add_argument("delivery", help="folder of newly delivered trade files")
     job("revise", _revise).add_argument("revisions", help="Parquet file or folder of revisions")
     job("load-downloads", _load_downloads).add_argument("folder", help="folder of rate CSV files")
     job("reprice", _reprice)
@@ -72,6 +75,9 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     adopt = job("adopt", _adopt)
     adopt.add_argument("table", help="such as trade_revisions or study_settings")
     adopt.add_argument("path", help="Parquet file or folder")
+    link = job("link", _link)
+    link.add_argument("table", help="such as trades or trades_usd")
+    link.add_argument("catalog_name", help="such as sales_db.token_trades")
     stream = job("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox", help="folder into which Parquet files are delivered")
@@ -99,7 +105,9 @@ def run(spark: SparkSession, options: Namespace) -> None:
             result.write.parquet(options.output)
             return
     else:
-        result = options.action(Warehouse(spark, config.location, config.database), config, options)
+        warehouse = Warehouse(spark, config.location, config.database)
+        warehouse.register_all()
+        result = options.action(warehouse, config, options)
     result.show(_SHOWN_ROWS, truncate=False)
 
 
@@ -120,6 +128,12 @@ def _extend(warehouse: Warehouse, config: BuildConfig, _options: Namespace) -> D
     return count_tables(warehouse)
 
 
+def _append(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> DataFrame:
+    """Add newly delivered trades to all tables, and count what the analysis table gains and loses."""
+    delivery = read_trade_files(warehouse.spark, options.delivery)
+    return append_delivery(warehouse, delivery, config.study, config.by_week).groupBy("outcome").count()
+
+
 def _revise(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> DataFrame:
     """Merge revisions into the trades, and bring the derived tables up to date."""
     merge_revisions(warehouse, warehouse.spark.read.parquet(options.revisions))
@@ -154,6 +168,12 @@ def _adopt(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> Dat
     return _status(warehouse, config, options)
 
 
+def _link(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> DataFrame:
+    """Let a table or view of the catalog serve as a stage's input, without copying it."""
+    link_source(warehouse, options.table, options.catalog_name)
+    return _status(warehouse, config, options)
+
+
 def _stream(warehouse: Warehouse, config: BuildConfig, options: Namespace) -> DataFrame:
     """Take in the files that have been delivered since the job last ran."""
     spark, every = warehouse.spark, options.every

@@ -42,6 +42,11 @@ class Study:
         if not 0 <= self.quantile_offset <= self.quantile_resolution:
             raise ValueError("quantile_offset must lie between 0 and quantile_resolution")
 
+    @property
+    def days(self) -> range:
+        """The period, in days since 1970."""
+        return range(*[(day - date(1970, 1, 1)).days for day in (self.start_date, self.end_date)])
+
     @property
     def cutoff_fraction(self) -> Fraction:
         """The share of a collection's prices that lie at or below its cutoff."""
@@ -56,26 +61,42 @@ DEFAULT_DATABASE = "tradeprep"
 class BuildConfig:
     """Where a rebuild finds its sources, where it keeps its tables and which study it serves.
 
+    Name one source of trades and one of rates.
+
     Attributes:
-        trades_folder: Folder of Parquet files with the released trades.
-        metadata_file: Parquet file with the released collection metadata.
-        rates_csv: CSV file with the daily exchange rates.
         location: Folder under which the tables are stored.
         database: Catalog database in which they are registered.
+        trades_folder: Folder of Parquet files with the released trades.
+        trades_table: Table or view of the catalog with the trades, which is read where it stands.
+        metadata_file: Parquet file with the released collection metadata, if there is any.
+        rates_csv: Well-formed CSV file with the daily exchange rates.
+        rate_downloads: Folder of rate files that may overlap and hold damaged lines.
+        rates_table: Table or view of the catalog with the raw rates.
+        line_separator: What ends a line of the downloads; by default any usual line end.
+        trades_by_month: Partition the loaded trades by month of sale, so that extending or
+            repricing a period reads only its months.
         by_week: The derived trade tables to partition by week and cluster by collection. That makes
             reads of a period cheap and, for trades_usd, lets updates rewrite only some weeks.
         study: The period and thresholds.
     """
 
-    trades_folder: str
-    metadata_file: str
-    rates_csv: str
     location: str
     database: str = DEFAULT_DATABASE
+    trades_folder: str | None = None
+    trades_table: str | None = None
+    metadata_file: str | None = None
+    rates_csv: str | None = None
+    rate_downloads: str | None = None
+    rates_table: str | None = None
+    line_separator: str | None = None
+    trades_by_month: bool = False
     by_week: Sequence[str] = ()
     study: Study = DEFAULT_STUDY
 
     def __post_init__(self) -> None:
+        for choices in (("trades_folder", "trades_table"), ("rates_csv", "rate_downloads", "rates_table")):
+            if sum(getattr(self, name) is not None for name in choices) != 1:
+                raise ValueError(f"name exactly one of {', '.join(choices)}")
         unknown = set(self.by_week) - {"trades_usd", "trades_prefilter", "trades_filtered"}
         if unknown:
             raise ValueError(f"by_week names tables that are not derived trades: {sorted(unknown)}")

@@ -10,7 +10,7 @@ from tradeprep.operators.scratch import materialize
 from tradeprep.operators.skew import lookup
 from tradeprep.plans.loads import warehouse_over
 from tradeprep.plans.restatement import restate_days
-from tradeprep.plans.stages import RATES_BASE, TRADES_USD
+from tradeprep.plans.stages import RATE_CORRECTIONS, RATES_BASE, TRADES_USD, overrule_rates
 from tradeprep.prepare.rates import DAILY_CLOSES_SQL, RATES_BASE_SQL, daily_closes, normalize_rates
 from tradeprep.sources.rate_downloads import (
     DOWNLOADED_RATES_SQL,
@@ -66,13 +66,16 @@ def reprice(warehouse: Warehouse, downloads: DataFrame, study: Study = DEFAULT_S
     """Restate rates_base and trades_usd on the days that downloads change; return those trades.
 
     A day is unchanged only if it has exactly one rate and the newest download agrees with it.
-    Repricing again finds no changed day. The filtered tables are outdated afterwards, and
-    ``build_outdated`` or a resumed rebuild brings them up to date.
+    Repricing again finds no changed day. The new rates are kept in rate_corrections, from which
+    rates_base is built too, so they outlast a change of period. The filtered tables are outdated
+    afterwards, and ``build_outdated`` or a resumed rebuild brings them up to date.
     """
     if not RATES_BASE.is_current(warehouse, study):
         raise ValueError("rates_base is not up to date for this study; resume the rebuild first")
     changed = materialize(_changed_rates(warehouse.read("rates_base"), downloads, study))
     if not changed.isEmpty():
+        earlier = warehouse.read(RATE_CORRECTIONS) if warehouse.find(RATE_CORRECTIONS) else changed
+        warehouse.replace(RATE_CORRECTIONS, overrule_rates(earlier, changed))
         restate_days(warehouse, changed, study)
     trades = warehouse.read("trades_usd").select(
         "trade_id", utc_date("timestamp").alias("date"), "usd_eth_rate", "price_usd", "fee_usd"

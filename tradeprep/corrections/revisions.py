@@ -8,11 +8,15 @@ from tradeprep.dataset import Dataset
 from tradeprep.functions.numbers import is_number
 from tradeprep.operators.scratch import materialize
 from tradeprep.operators.skew import lookup
+from tradeprep.plans.layout import arrange
 from tradeprep.prepare.activity import judged_trades_sql
 from tradeprep.prepare.conversion import add_usd_values, trades_usd_sql
 from tradeprep.prepare.outliers import collection_cutoffs, within_limits
 from tradeprep.sources.warehouse import Warehouse
 
+APPLIED_REVISIONS = "trade_revisions_applied"
+REJECTED_REVISIONS = "trade_revisions_rejected"
+
 
 def is_known_change() -> Column:
     """Whether a revision is exactly an upsert or a delete; never null."""
@@ -25,23 +29,23 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.where(is_known_change()).groupBy("trade_id").agg(newest).select("newest.*")
 
 
-def revise_trades(trades: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The trades after each one's newest revision has replaced or removed all its rows."""
-    winners = materialize(newest_revisions(revisions))
-    untouched = lookup(trades, winners.select("trade_id"), ["trade_id"], "left_anti")
-    return untouched.unionByName(_upserted(winners), allowMissingColumns=True)
-
-
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Merge revisions into the stored trades; those of unknown kind go to trade_revisions_rejected.
+    """Merge revisions into the stored trades; those of unknown kind gather in trade_revisions_rejected.
 
-    A stop leaves the old or the new table, and merging the same revisions again changes nothing.
-    The table keeps its source's fingerprint, so a resumed rebuild keeps the corrections and only
-    derives the other tables anew.
+    Each trade's winning revision, be it a delete, is remembered in trade_revisions_applied. Files may
+    therefore come in any order and more than once. A stop leaves the old or the new table. It keeps
+    its source's fingerprint, so a resumed rebuild keeps the corrections; a fresh load forgets them.
     """
-    warehouse.replace("trade_revisions_rejected", revisions.where(~is_known_change()))
-    merged = revise_trades(warehouse.read("trades"), revisions)
-    warehouse.replace("trades", merged, warehouse.version("trades").recipe)
+    stored = warehouse.version("trades")
+
+    def with_earlier(table: str) -> DataFrame:
+        return revisions.unionByName(warehouse.read(table)) if stored.recipe.get("revised") else revisions
+
+    warehouse.replace(REJECTED_REVISIONS, with_earlier(REJECTED_REVISIONS).where(~is_known_change()).distinct())
+    winners = warehouse.store(APPLIED_REVISIONS, newest_revisions(with_earlier(APPLIED_REVISIONS)))
+    untouched = lookup(warehouse.read("trades"), winners.select("trade_id"), ["trade_id"], "left_anti")
+    merged = arrange(untouched.unionByName(_upserted(winners), allowMissingColumns=True), stored.partition_column)
+    warehouse.replace("trades", merged, stored.recipe | {"revised": True}, stored.partition_column)
 
 
 def apply_trade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from tradeprep.plans.restatement import restate_days
 from tradeprep.plans.stages import RATES_BASE, build_outdated
 from tradeprep.prepare.activity import trades_filtered_sql
 from tradeprep.prepare.conversion import trades_usd_sql
-from tradeprep.prepare.rates import DATED_RATES_SQL, normalize_rates
+from tradeprep.prepare.rates import DATED_RATES_SQL
 from tradeprep.sources.warehouse import Warehouse
 
 
 def extend_period(warehouse: Warehouse, study: Study, by_week: Sequence[str] = ()) -> None:
     """Move the end of the stored tables' period to ``study.end_date``, as a full rebuild would.
 
-    Only the weeks that hold added days are converted. Both filters run again over all history,
+    Only the trades of the added days are converted. Both filters run again over all history,
     because cutoffs and week counts span the whole period: old trades may enter or leave.
     Extending to the present end changes nothing.
     """
@@ -29,7 +29,7 @@ def extend_period(warehouse: Warehouse, study: Study, by_week: Sequence[str] = (
     if not RATES_BASE.is_current(warehouse, replace(study, end_date=old_end)):
         raise ValueError("the start date or the raw rates have changed too; resume the rebuild")
     if study.end_date > old_end:
-        added = normalize_rates(warehouse.read("rates_raw"), replace(study, start_date=old_end))
+        added = RATES_BASE.rows(warehouse, replace(study, start_date=old_end))
         restate_days(warehouse, added, study)
     build_outdated(warehouse, study, by_week)
 

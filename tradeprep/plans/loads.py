@@ -1,12 +1,18 @@
-"""Loading released files into tables. Every load replaces what the table held."""
+"""Making released files and catalog tables the sources of a warehouse.
+
+Every load replaces what the table held.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeprep.functions.dates import epoch_day
+from tradeprep.functions.numbers import is_positive_finite
 from tradeprep.operators.scratch import materialize_observing
-from tradeprep.sources.rate_downloads import LINE_STATUSES, parse_good_lines, read_download_files
+from tradeprep.plans.layout import arrange
+from tradeprep.sources.rate_downloads import LINE_STATUSES, download_lines, judge_file_lines, parse_good_lines
 from tradeprep.sources.release import (
     fingerprint,
     read_metadata_file,
@@ -14,7 +20,7 @@ from tradeprep.sources.release import (
     read_trade_files,
     table_path,
 )
-from tradeprep.sources.schemas import require_schemas
+from tradeprep.sources.schemas import EXPECTED_TYPES, TRADE_COLUMNS, require_schemas
 from tradeprep.sources.warehouse import Recipe, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +35,13 @@ _READERS = {
 _PREVIEW_ROWS = 5
 
 
-def load_source(warehouse: Warehouse, table: str, path: str, only_if_changed: bool = False) -> None:
+def load_source(
+    warehouse: Warehouse,
+    table: str,
+    path: str,
+    only_if_changed: bool = False,
+    partition_column: str | None = None,
+) -> None:
     """Copy a source into its table, unchanged. A faulty schema leaves the old table in place.
 
     Args:
@@ -38,19 +50,32 @@ def load_source(warehouse: Warehouse, table: str, path: str, only_if_changed: bo
             rates_raw (a CSV file).
         path: Where the source lies.
         only_if_changed: Skip the load if the table was finished from these very files.
+        partition_column: For trades, ``SALE_MONTH`` divides the table by the time of sale.
     """
-    recipe: Recipe = {"source": path, "fingerprint": fingerprint(warehouse.spark, path)}
-    stored = warehouse.find(table)
-    if only_if_changed and stored and stored.recipe == recipe:
+    recipe = _recipe(warehouse, path)
+    if only_if_changed and _is_loaded(warehouse, table, recipe):
         return
     rows = _READERS[table](warehouse.spark, path)
     require_schemas({table: rows.schema})
-    warehouse.replace(table, rows, recipe)
+    warehouse.replace(table, arrange(rows, partition_column), recipe, partition_column)
     log.info("loaded %s from %s", table, path)
     if table == "rates_raw":
         _preview(warehouse, table)
 
 
+def link_source(warehouse: Warehouse, table: str, catalog_name: str) -> None:
+    """Let a table or view of the catalog serve as one of the warehouse's tables, without a copy.
+
+    All that derives from it is outdated afterwards, as there is no telling whether it has changed.
+    A table's partition columns come last, so the documented order of a trade's columns is restored.
+    """
+    warehouse.spark.catalog.refreshTable(catalog_name)
+    schema = warehouse.spark.table(catalog_name).schema
+    require_schemas({table: schema} if table in EXPECTED_TYPES else {})
+    known = [name for name in TRADE_COLUMNS if name in schema.names and table.startswith("trades")]
+    warehouse.link(table, catalog_name, list(dict.fromkeys(known + schema.names)))
+
+
 def load_rate_downloads(
     warehouse: Warehouse,
     folder: str,
@@ -61,17 +86,40 @@ def load_rate_downloads(
 
     Malformed lines are set aside with their file name in ``<table>_rejected``.
     """
+    unjudged = download_lines(warehouse.spark, folder, line_separator)
     lines, counts = materialize_observing(
-        read_download_files(warehouse.spark, folder, line_separator),
+        judge_file_lines(unjudged),
         **{status: F.count_if(F.col("status") == status) for status in LINE_STATUSES},
     )
     log.info("lines in %s: %s", folder, counts)
+    if sum(counts.values()) != (n_lines := unjudged.count()):
+        raise OSError(f"{folder} has {n_lines} lines, but those judged are {counts}; is it being written?")
     warehouse.replace(f"{table}_rejected", lines.where("status = 'rejected'").drop("status"))
     warehouse.replace(table, parse_good_lines(lines))
     _preview(warehouse, table)
     return warehouse.read(table)
 
 
+def load_daily_rates(
+    warehouse: Warehouse, folder: str, line_separator: str | None = None, only_if_changed: bool = False
+) -> None:
+    """Load downloaded rate files, and make rates_raw of one positive, finite rate per day.
+
+    Overlapping downloads thus never double a trade. The greatest file name wins a day, then the
+    latest quote, then the highest.
+    """
+    recipe = _recipe(warehouse, folder)
+    if only_if_changed and _is_loaded(warehouse, "rates_raw", recipe):
+        return
+    winners = (
+        load_rate_downloads(warehouse, folder, line_separator=line_separator)
+        .where(F.col("unix_time").isNotNull() & is_positive_finite("value"))
+        .groupBy(epoch_day(F.col("unix_time")))
+        .agg(F.max(F.struct("file_name", "unix_time", "value", "date_utc")).alias("quote"))
+    )
+    warehouse.replace("rates_raw", winners.select("quote.*").select(*EXPECTED_TYPES["rates_raw"]), recipe)
+
+
 def warehouse_over(
     spark: SparkSession, data_dir: str, *tables: str, into: Warehouse | None = None
 ) -> Warehouse:
@@ -82,6 +130,16 @@ def warehouse_over(
     return warehouse
 
 
+def _recipe(warehouse: Warehouse, path: str) -> Recipe:
+    return {"source": path, "fingerprint": fingerprint(warehouse.spark, path)}
+
+
+def _is_loaded(warehouse: Warehouse, table: str, recipe: Recipe) -> bool:
+    """Revisions and deliveries add to a table's recipe, and do not make it outdated."""
+    stored = warehouse.find(table)
+    return stored is not None and all(stored.recipe.get(key) == value for key, value in recipe.items())
+
+
 def _preview(warehouse: Warehouse, table: str) -> None:
     """Log the first rows read from CSV, which show whether the fields landed in the right columns."""
     for row in warehouse.read(table).head(_PREVIEW_ROWS):

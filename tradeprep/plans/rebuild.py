@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import BuildConfig
 from tradeprep.operators.frames import union_all
-from tradeprep.plans.loads import load_source
-from tradeprep.plans.stages import STAGES, build_outdated
+from tradeprep.plans.layout import SALE_MONTH
+from tradeprep.plans.loads import link_source, load_daily_rates, load_source
+from tradeprep.plans.stages import RATE_CORRECTIONS, STAGES, build_outdated
 from tradeprep.sources.schemas import require_schemas
 from tradeprep.sources.warehouse import Warehouse
 
@@ -21,14 +22,15 @@ ALL_TABLES = SOURCE_TABLES + tuple(stage.table for stage in STAGES)
 def rebuild(
     spark: SparkSession, config: BuildConfig, resume: bool = False, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the three sources, build the four derived tables in order and count all seven.
+    """Load or link the sources, build the four derived tables in order and count all tables.
 
     Args:
         spark: The session.
         config: Locations, period and thresholds.
         resume: Keep each table that was finished from the present sources and parameters. A run
             that stopped midway then continues where it stopped, and one with a changed threshold
-            rebuilds only what depends on it. Otherwise all seven tables are replaced.
+            rebuilds only what depends on it. Otherwise all tables are replaced, which
+            also undoes revisions, repricing and appended deliveries.
         warehouse: The warehouse to use instead of the one that the configuration names.
 
     Returns:
@@ -38,11 +40,11 @@ def rebuild(
     finished = filter(None, map(warehouse.find, ALL_TABLES))
     warehouse.run = 1 + max((version.run or 0 for version in finished), default=0)
 
-    paths = (config.trades_folder, config.metadata_file, config.rates_csv)
-    for table, path in zip(SOURCE_TABLES, paths, strict=True):
-        load_source(warehouse, table, path, only_if_changed=resume)
+    _load_sources(warehouse, config, resume)
+    if not resume and warehouse.find(RATE_CORRECTIONS):
+        warehouse.replace(RATE_CORRECTIONS, warehouse.read(RATE_CORRECTIONS).limit(0))
 
-    schemas = {table: warehouse.read(table).schema for table in SOURCE_TABLES}
+    schemas = {table: warehouse.read(table).schema for table in filter(warehouse.find, SOURCE_TABLES)}
     for table, schema in schemas.items():
         log.info("schema of %s: %s", table, schema.simpleString())
     require_schemas(schemas)
@@ -52,12 +54,28 @@ def rebuild(
 
 
 def count_tables(warehouse: Warehouse) -> DataFrame:
-    """Count the rows of the seven stored tables, and say which run built each."""
+    """Count the rows of the stored source and derived tables, and say which run built each."""
     return union_all(
         warehouse.read(table).select(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n"),
             F.lit(warehouse.version(table).run).cast("int").alias("built_in_run"),
         )
-        for table in ALL_TABLES
+        for table in filter(warehouse.find, ALL_TABLES)
     )
+
+
+def _load_sources(warehouse: Warehouse, config: BuildConfig, only_if_changed: bool) -> None:
+    if config.trades_table:
+        link_source(warehouse, "trades", config.trades_table)
+    else:
+        layout = SALE_MONTH if config.trades_by_month else None
+        load_source(warehouse, "trades", config.trades_folder, only_if_changed, layout)
+    if config.metadata_file:
+        load_source(warehouse, "collection_metadata", config.metadata_file, only_if_changed)
+    if config.rates_table:
+        link_source(warehouse, "rates_raw", config.rates_table)
+    elif config.rate_downloads:
+        load_daily_rates(warehouse, config.rate_downloads, config.line_separator, only_if_changed)
+    else:
+        load_source(warehouse, "rates_raw", config.rates_csv, only_if_changed)

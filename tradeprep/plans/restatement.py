@@ -1,78 +1,66 @@
-"""Giving some days new rates, and converting again only the weeks that hold trades of those days."""
+"""Giving some days new rates, and converting again only the trades of those days."""
 
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.config import Study
 from tradeprep.functions.dates import utc_date
-from tradeprep.operators.frames import fetch_at_most
 from tradeprep.operators.scratch import Measured, materialize, measure
 from tradeprep.operators.skew import lookup
-from tradeprep.plans.stages import RATES_BASE, TRADES_USD, WEEK, arrange_by_week
+from tradeprep.plans.layout import WEEK, arrange, trades_of_days
+from tradeprep.plans.stages import RATES_BASE, TRADES_USD, overrule_rates
 from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_MAX_PARTITIONS = 100_000
-# The days that the Gregorian reform left out in October 1582.
-_SKIPPED_DAYS = 10
-
 
 def restate_days(warehouse: Warehouse, new_rates: DataFrame, study: Study) -> None:
     """Put ``new_rates`` in place of all that rates_base has on their days, and update trades_usd.
 
-    The affected weeks are converted afresh from the stored trades, which also undoes the doubling
-    by a day's several old rates. A trades_usd that is outdated, or not partitioned by week yet, is
-    rewritten whole, into that layout.
+    Those days are converted afresh from the base trades, which also undoes the doubling by a day's
+    several old rates, and the weeks that hold them are written anew. A trades_usd that is outdated,
+    or not partitioned by week yet, is rewritten whole, into that layout.
 
     Args:
         warehouse: Holds trades, rates_base and trades_usd.
         new_rates: Rows like those of rates_base.
         study: The study that the two tables serve afterwards.
     """
-    days = measure(new_rates.select("date").distinct())
-    other_days = lookup(warehouse.read("rates_base"), days, ["date"], "left_anti")
-    rates = materialize(other_days.unionByName(new_rates))
+    rates = materialize(overrule_rates(warehouse.read("rates_base"), new_rates))
 
     # The rates are stored last: after a stop in between, the same days are found and redone.
     rates_id = uuid.uuid4().hex
     recipe = TRADES_USD.recipe(warehouse, study) | {"rates_base": rates_id}
-    trades = warehouse.read("trades")
     if TRADES_USD.is_current(warehouse, study) and warehouse.version("trades_usd").partition_column:
-        converted = arrange_by_week(add_usd_values(_weeks_holding(trades, days), rates))
+        days = measure(new_rates.select(F.unix_date("date").alias("_date")).distinct())
+        converted = arrange(_restated_weeks(warehouse, days, rates), WEEK)
         warehouse.replace_partitions("trades_usd", converted, WEEK, recipe)
     else:
-        converted = arrange_by_week(add_usd_values(trades, rates))
+        converted = arrange(add_usd_values(warehouse.read("trades"), rates), WEEK)
         warehouse.replace("trades_usd", converted, recipe, WEEK)
     rates_recipe = RATES_BASE.recipe(warehouse, study)
     warehouse.replace("rates_base", rates.orderBy("timestamp"), rates_recipe, version_id=rates_id)
 
 
-def _weeks_holding(trades: DataFrame, days: Measured) -> DataFrame:
-    """All trades of the weeks that hold a trade of the given days.
+def _restated_weeks(warehouse: Warehouse, days: Measured, rates: DataFrame) -> DataFrame:
+    """The new content of the weeks that hold a trade of the given days.
 
-    A trade's week_start may be wrong or null, so the weeks are looked up rather than computed.
+    A trade's week_start may be wrong or null, so the weeks are looked up rather than computed. They
+    are some of the table's partitions, whose list is at hand anyway.
     """
-    dated = trades.select(WEEK, utc_date("timestamp").alias("date"))
-    touched = lookup(dated, days, ["date"], "left_semi").select(F.unix_date(WEEK)).distinct()
-    weeks = fetch_at_most(touched, _MAX_PARTITIONS, "weekly partitions")[0].to_pylist()
-    log.info("converting %d weeks of trades_usd again", len(weeks))
-    chosen = _week_is_one_of([week for week in weeks if week is not None])
-    return trades.where(chosen | F.col(WEEK).isNull() if None in weeks else chosen)
-
 
-def _week_is_one_of(day_numbers: list[int]) -> Column:
-    """An exact test, behind a range by which the scan can skip data.
-
-    The dates themselves must not reach the scan: on the way there, Spark moves those that the
-    Gregorian reform left out, and their rows would be missed.
-    """
-    if not day_numbers:
-        return F.lit(False)
-    first, last = F.lit(min(day_numbers) - _SKIPPED_DAYS), F.lit(max(day_numbers))
-    in_range = F.col(WEEK).between(F.date_from_unix_date(first), F.date_from_unix_date(last))
-    return in_range & F.unix_date(WEEK).isin(day_numbers)
+    def on_days(trades: DataFrame, how: str) -> DataFrame:
+        dated = trades.withColumn("_date", F.unix_date(utc_date("timestamp")))
+        return lookup(dated, days, ["_date"], how).drop("_date")
+
+    span = (0, -1) if days.is_empty else days.rows.agg(F.min("_date"), F.max("_date")).first()
+    sold = on_days(trades_of_days(warehouse, *span), "left_semi")
+    weeks = sold.select(F.unix_date(WEEK)).distinct().toArrow()[0].to_pylist()
+    log.info("writing %d weeks of trades_usd again", len(weeks))
+    chosen = F.unix_date(WEEK).isin(weeks) | (F.col(WEEK).isNull() & F.lit(None in weeks))
+    others = on_days(warehouse.read("trades_usd", partitions=chosen), "left_anti")
+    return others.unionByName(add_usd_values(sold, rates))

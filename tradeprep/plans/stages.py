@@ -7,13 +7,12 @@ from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
-from tradeprep.functions.numbers import divide_up
-from tradeprep.operators.limits import group_rows
+from tradeprep.functions.dates import in_period
 from tradeprep.operators.scratch import temporary_scratch
 from tradeprep.operators.skew import lookup
+from tradeprep.plans.layout import WEEK, arrange
 from tradeprep.prepare import (
     add_usd_values,
     drop_price_outliers,
@@ -25,10 +24,7 @@ from tradeprep.sources.warehouse import Recipe, Warehouse
 
 log = logging.getLogger(__name__)
 
-WEEK = "week_start"
-
-# Writing rows costs less than holding them, so a file may take several times a group's limit.
-_GROUPS_PER_FILE = 5
+RATE_CORRECTIONS = "rate_corrections"
 
 
 @dataclass(frozen=True)
@@ -39,31 +35,33 @@ class Stage:
         table: Its name.
         inputs: The stored tables that it is built from.
         parameters: The attributes of the study that it depends on.
-        derive: Makes its rows from the inputs' rows and the study.
+        derive: Makes its rows from the inputs' rows, the study and the optional inputs that exist.
+        optional_inputs: Further tables that it is built from if they exist.
     """
 
     table: str
     inputs: tuple[str, ...]
     parameters: tuple[str, ...]
     derive: Callable[..., DataFrame]
+    optional_inputs: tuple[str, ...] = ()
 
     def run(self, warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: bool = False) -> None:
-        """Replace the table in full from the stored inputs, whose schemas must be sound."""
-        inputs = {name: warehouse.read(name) for name in self.inputs}
-        require_schemas({name: inputs[name].schema for name in inputs if name in EXPECTED_TYPES})
-        recipe = self.recipe(warehouse, study)
+        """Replace the table in full from the stored inputs."""
+        recipe, column = self.recipe(warehouse, study), WEEK if by_week else None
         with temporary_scratch(warehouse.spark):
-            rows = self.derive(*inputs.values(), study)
-            if by_week:
-                warehouse.replace(self.table, arrange_by_week(rows), recipe, WEEK)
-            else:
-                warehouse.replace(self.table, rows, recipe)
+            warehouse.replace(self.table, arrange(self.rows(warehouse, study), column), recipe, column)
         log.info("built %s", self.table)
 
+    def rows(self, warehouse: Warehouse, study: Study) -> DataFrame:
+        """What the table would hold if it were built now. The inputs' schemas must be sound."""
+        inputs = {name: warehouse.read(name) for name in self.inputs}
+        require_schemas({name: inputs[name].schema for name in inputs if name in EXPECTED_TYPES})
+        return self.derive(*inputs.values(), study, *map(warehouse.read, self._present(warehouse)))
+
     def recipe(self, warehouse: Warehouse, study: Study) -> Recipe:
         """The input versions and parameters from which the table would be built now."""
         values = {name: getattr(study, name) for name in self.parameters}
-        return {name: warehouse.version(name).id for name in self.inputs} | {
+        return {name: warehouse.version(name).id for name in (*self.inputs, *self._present(warehouse))} | {
             name: value.isoformat() if isinstance(value, date) else value
             for name, value in values.items()
         }
@@ -75,13 +73,23 @@ class Stage:
             return False
         return stored.recipe == self.recipe(warehouse, study)
 
+    def _present(self, warehouse: Warehouse) -> list[str]:
+        return [name for name in self.optional_inputs if warehouse.find(name)]
 
-RATES_BASE = Stage(
-    "rates_base",
-    ("rates_raw",),
-    ("start_date", "end_date"),
-    lambda rates_raw, study: normalize_rates(rates_raw, study).orderBy("timestamp"),
-)
+
+def overrule_rates(rates: DataFrame, better: DataFrame) -> DataFrame:
+    """The rates, with ``better`` in place of all that they have on its days."""
+    return lookup(rates, better.select("date").distinct(), ["date"], "left_anti").unionByName(better)
+
+
+def _rates_base(rates_raw: DataFrame, study: Study, corrections: DataFrame | None = None) -> DataFrame:
+    rates = normalize_rates(rates_raw, study)
+    if corrections is not None:
+        rates = overrule_rates(rates, corrections.where(in_period("timestamp", study)))
+    return rates.orderBy("timestamp")
+
+
+RATES_BASE = Stage("rates_base", ("rates_raw",), ("start_date", "end_date"), _rates_base, (RATE_CORRECTIONS,))
 TRADES_USD = Stage(
     "trades_usd",
     ("trades", "rates_base"),
@@ -111,25 +119,7 @@ def build_outdated(warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week:
 
     Those that are named in ``by_week`` are partitioned by week.
     """
+    warehouse.register_all()
     for stage in STAGES:
         if not stage.is_current(warehouse, study):
             stage.run(warehouse, study, stage.table in by_week)
-
-
-def arrange_by_week(trades: DataFrame) -> DataFrame:
-    """Order trades for a table partitioned by week, with each collection's rows adjacent in a file.
-
-    A small week becomes one file, and a large one is shared among as many tasks as its rows need.
-    Rows are dealt out by their time and by their input split, which parts even exact copies. Neither
-    depends on the order of rows, so a task that is run again deals them out the same way.
-    """
-    file_rows = _GROUPS_PER_FILE * group_rows(trades.sparkSession)
-    weeks = trades.groupBy(WEEK).agg(divide_up(F.count("*"), file_rows).alias("_n_files"))
-    lot = F.xxhash64("timestamp", F.spark_partition_id())
-    return (
-        lookup(trades.withColumn("_lot", lot), weeks, [WEEK], match_nulls=True)
-        .withColumn("_file", F.pmod("_lot", "_n_files"))
-        .hint("rebalance", WEEK, "_file")
-        .drop("_lot", "_n_files", "_file")
-        .sortWithinPartitions(WEEK, "collection")
-    )

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
+from tradeprep.functions.dates import TRADE_DAY_SQL, utc_date
 from tradeprep.functions.numbers import is_number
-from tradeprep.plans.loads import warehouse_over
+from tradeprep.plans.layout import SALE_MONTH
+from tradeprep.plans.loads import load_source, warehouse_over
 from tradeprep.plans.stages import RATES_BASE, TRADES_FILTERED, TRADES_PREFILTER, TRADES_USD
 from tradeprep.prepare.conversion import TRADES_USD_SQL
 from tradeprep.prepare.outliers import collection_cutoffs, with_cutoffs, within_limits
+from tradeprep.sources.release import table_path
 from tradeprep.sources.warehouse import Warehouse
 
 
@@ -106,6 +109,33 @@ def store_trades_by_week(
     )
 
 
+def partition_base_trades(spark: SparkSession, data_dir: str, into: Warehouse | None = None) -> DataFrame:
+    """Store the base trades by month of sale and clustered by collection; describe each day of sale.
+
+    ``first_week`` and ``last_week`` show how far from their day the trades' own weeks lie.
+    """
+    warehouse = into or Warehouse.scratch(spark)
+    load_source(warehouse, "trades", table_path(data_dir, "trades"), partition_column=SALE_MONTH)
+    return (
+        warehouse.read("trades")
+        .groupBy(utc_date("timestamp").alias("date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("collection").alias("n_collections"),
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count_if(F.isnull("week_start")).alias("n_no_week"),
+        )
+    )
+
+
+SALE_DAYS_SQL = f"""
+SELECT {TRADE_DAY_SQL} AS date, count(*) AS n_rows, count(DISTINCT collection) AS n_collections,
+       min(week_start) AS first_week, max(week_start) AS last_week,
+       count(*) - count(week_start) AS n_no_week
+FROM trades GROUP BY 1
+"""
+
 WEEK_PARTITIONS_SQL = f"""
 SELECT week_start, count(*) AS n_rows, count(DISTINCT collection) AS n_collections,
        count(*) FILTER (NOT isnan(price_usd)) AS n_priced,

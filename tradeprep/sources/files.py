@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,6 +51,12 @@ class Folder:
         if not self._files.rename(self._hadoop_path(source), self._entry(name)):
             raise OSError(f"could not move {source} to {self.path}/{name}")
 
+    def copy_in(self, source: "Folder", source_name: str, name: str) -> None:
+        """Copy a file of another folder here."""
+        file_util = self._hadoop.FileUtil
+        settings = self._files.getConf()
+        file_util.copy(source._files, source._entry(source_name), self._files, self._entry(name), False, settings)
+
     def remove(self) -> None:
         """Delete the folder and all it holds. Only for folders that the caller made itself."""
         self._files.delete(self._root, True)

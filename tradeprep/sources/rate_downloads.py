@@ -1,31 +1,54 @@
 """Downloaded rate files, which may hold damaged lines among the good ones.
 
 Lines are checked against the exact format before they are typed, because a CSV reader's leniency
-would let a value such as "1,5" or a fourth field through as a wrong rate. Both readers return
+would let a value such as "1,5" or a fourth field through as a wrong rate. Both judges return
 ``file_name``, ``line`` and ``status``; a file's header and empty lines are skipped.
 """
 
+from fnmatch import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeprep.operators.scratch import new_scratch_path
 from tradeprep.operators.skew import lookup
+from tradeprep.sources.files import Folder
 
 LINE_STATUSES = ("good", "rejected", "skipped")
 
 # Three fields, each bare or wholly in quotes: any text, whole epoch seconds, a plain decimal.
 _GOOD_LINE = r'\A("[^"]*"|[^",]*),("?)([0-9]{0,18})\2,("?)((?:[0-9]+(?:\.[0-9]+)?)?)\4\z'
 _DATE_GROUP, _TIME_GROUP, _VALUE_GROUP = 1, 3, 5
+_CSV_FILES = "*.[cC][sS][vV]"
+
 
+def download_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
+    """The lines of a folder's files that end in ``.csv``, in any case; by default any line end counts."""
 
-def read_download_files(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
-    """Judge the lines of the ``.csv`` files in a folder; by default any line end is accepted."""
-    lines = spark.read.text(folder, lineSep=line_separator, pathGlobFilter="*.csv").select(
+    def lines_in(path: str, prefix: str = "") -> DataFrame:
         # Spark gives the name as it stands in a URI, where a plus sign is no escape.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return spark.read.text(path, lineSep=line_separator, pathGlobFilter=_CSV_FILES).select(
+            F.substr(name, F.lit(len(prefix) + 1)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+        )
+
+    # Spark passes over names that begin with an underscore or a dot, so those are read from copies.
+    source = Folder(spark, folder)
+    hidden = [name for name in source.names() if name.startswith(("_", ".")) and fnmatch(name, _CSV_FILES)]
+    lines = lines_in(folder).where(~F.col("file_name").isin(hidden))
+    if not hidden:
+        return lines
+    copies, prefix = Folder(spark, new_scratch_path(spark)), "copy"
+    for name in hidden:
+        copies.copy_in(source, name, prefix + name)
+    return lines.union(lines_in(copies.path, prefix))
+
+
+def judge_file_lines(lines: DataFrame) -> DataFrame:
+    """Judge the lines that ``download_lines`` has read."""
     # A block is what one task read, so this window is no larger than an input split.
     opens_block = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("line_id"))
     return _judge(lines, (F.col("block") == 0) & (opens_block == 1))

@@ -10,6 +10,7 @@ TRADE_SCHEMA = (
     "collection string, token_id string, seller_id bigint, buyer_id bigint, price_eth double, "
     "fee_eth double, delivered_on date"
 )
+TRADE_COLUMNS = tuple(field.split()[0] for field in TRADE_SCHEMA.split(", "))
 REVISION_SCHEMA = f"revision_id bigint, change_type string, {TRADE_SCHEMA}"
 
 # The columns that dollar conversion appends, and that raw trades therefore must not have.

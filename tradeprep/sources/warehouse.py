@@ -7,6 +7,7 @@ table's current version and the catalog entry point at it::
     <location>/<table>/write_id=<id>/[<column>=<value>/]part-*.parquet
     <location>/<table>/_versions/0000000007.json
 
+A job that stops between the two leaves the catalog behind, so jobs begin with ``register_all``.
 Nothing is deleted here: ``unused_folders`` tells a retention job what it may remove. A table has
 one writer at a time.
 """
@@ -16,22 +17,22 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeprep.config import DEFAULT_DATABASE
 from tradeprep.operators.scratch import new_scratch_database, new_scratch_path
+from tradeprep.sources.catalog import CatalogEntry, identifier, visible_columns
 from tradeprep.sources.files import Folder
 
 Recipe = dict[str, Any]
 
 # Named like a partition, so that one scan can span the partitions of several writes.
 _WRITE_PREFIX = "write_id=w"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -46,10 +47,11 @@ class Version:
         id: Tells this version from every other, so that recipes can refer to it.
         number: Counts the table's versions from 1.
         schema: Its columns, in Spark's JSON form.
-        folders: Where its rows lie; one folder per partition if it is partitioned.
+        folders: Where its rows lie; a folder for each partition of each write.
         partition_column: The column by which it is partitioned, if any.
         recipe: The inputs and parameters from which it was made.
         run: The number of the rebuild that made it, if one did.
+        linked_to: The catalog table or view that it stands for, if it has no files of its own.
     """
 
     id: str
@@ -59,6 +61,7 @@ class Version:
     partition_column: str | None
     recipe: Recipe
     run: int | None
+    linked_to: str | None = None
 
 
 class Warehouse:
@@ -78,9 +81,8 @@ class Warehouse:
 
     def find(self, name: str) -> Version | None:
         """A table's current version; none if it was never finished."""
-        records = self._records(name)
-        finished = [record for record in records.names() if record.endswith(".json")]
-        return Version(**json.loads(records.read_text(finished[-1]))) if finished else None
+        finished = [record for record in self._records(name).names() if record.endswith(".json")]
+        return self._recorded(name, finished[-1]) if finished else None
 
     def version(self, name: str) -> Version:
         """The current version of a table that must exist."""
@@ -89,15 +91,24 @@ class Warehouse:
             raise MissingTableError(f"there is no finished table {name} in {self.location}")
         return version
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. The DataFrame keeps showing them after the table is replaced."""
-        version = self.version(name)
+    def read(self, name: str, number: int | None = None, partitions: Column | None = None) -> DataFrame:
+        """A table's rows. The DataFrame keeps showing them after the table is replaced.
+
+        Args:
+            name: The table.
+            number: An earlier version to read instead of the current one.
+            partitions: A condition on the partition column, which may be a hidden one.
+        """
+        version = self._recorded(name, _record_name(number)) if number else self.version(name)
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        if version.partition_column:
-            reader = reader.option("basePath", self.path(name))
-        rows = reader.parquet(*version.folders)
-        return rows.select(*map(_identifier, schema.names)) if version.partition_column else rows
+        if version.linked_to:
+            rows = self.spark.table(version.linked_to)
+        elif version.partition_column:
+            rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*version.folders)
+        else:
+            return self.spark.read.schema(schema).parquet(*version.folders)
+        rows = rows if partitions is None else rows.where(partitions)
+        return rows.select(*map(identifier, visible_columns(schema, version.partition_column)))
 
     def replace(
         self,
@@ -121,14 +132,27 @@ class Warehouse:
     ) -> Version:
         """Replace or add the partitions that occur in ``rows``; all others keep their files."""
         old = self.find(name)
-        if old and (old.partition_column, old.schema) != (partition_column, _describe(rows.schema)):
-            raise ValueError(f"the rows do not have the columns and partitioning of {name}")
+        _require_layout(name, old, rows, partition_column)
         written = self._write(name, rows, partition_column)
         if old and not written and old.recipe == (recipe or {}):
             return old
-        folders = (old.folders if old else []) + written
-        newest = {posixpath.basename(folder): folder for folder in folders}
-        return self._commit(name, rows.schema, [*newest.values()], partition_column, recipe)
+        replaced = set(map(posixpath.basename, written))
+        kept = [folder for folder in (old.folders if old else []) if posixpath.basename(folder) not in replaced]
+        return self._commit(name, rows.schema, kept + written, partition_column, recipe)
+
+    def append(self, name: str, rows: DataFrame, recipe: Recipe | None = None) -> Version:
+        """Add rows to a table, whose files all stay."""
+        old = self.version(name)
+        _require_layout(name, old, rows, old.partition_column)
+        if not all(folder.startswith(f"{self.path(name)}/{_WRITE_PREFIX}") for folder in old.folders):
+            raise ValueError(f"{name} lies outside the warehouse; load it before adding to it")
+        folders = old.folders + self._write(name, rows, old.partition_column)
+        return self._commit(name, rows.schema, folders, old.partition_column, recipe)
+
+    def link(self, name: str, catalog_name: str, columns: Sequence[str]) -> Version:
+        """Let a table stand for these columns of a table or view of the catalog, which is only read."""
+        schema = self.spark.table(catalog_name).select(*map(identifier, columns)).schema
+        return self._commit(name, schema, [], linked_to=catalog_name)
 
     def adopt(self, name: str, path: str, schema: StructType | None = None) -> Version:
         """Make existing Parquet data a table where it lies. Adopt it again if its files change."""
@@ -141,17 +165,18 @@ class Warehouse:
 
     def qualified_name(self, name: str) -> str:
         """The table's name in SQL."""
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        return self._entry(name).qualified_name
 
     def table_names(self) -> list[str]:
         """The names of the finished tables."""
         return [name for name in Folder(self.spark, self.location).names() if self.find(name)]
 
     def register_all(self) -> None:
-        """Enter every table in the catalog, as a new session without a metastore needs for SQL."""
+        """Point the catalog at every table's current version: after a stop, or without a metastore."""
         for name in self.table_names():
-            self._refuse_foreign_table(name)
-            self._register(name, self.version(name), None)
+            if not (version := self.version(name)).linked_to:
+                self._entry(name).require_own()
+                self._register(name, version)
 
     def unused_folders(self, name: str) -> list[str]:
         """The table's superseded and unfinished writes, which its current version does not read."""
@@ -181,8 +206,10 @@ class Warehouse:
         partition_column: str | None = None,
         recipe: Recipe | None = None,
         version_id: str | None = None,
+        linked_to: str | None = None,
     ) -> Version:
-        self._refuse_foreign_table(name)
+        if not linked_to:
+            self._entry(name).require_own()
         old = self.find(name)
         new = Version(
             id=version_id or uuid.uuid4().hex,
@@ -192,35 +219,22 @@ class Warehouse:
             partition_column=partition_column,
             recipe=recipe or {},
             run=self.run,
+            linked_to=linked_to,
         )
-        self._records(name).create_text(f"{new.number:010d}.json", json.dumps(asdict(new)))
-        self._register(name, new, old)
+        self._records(name).create_text(_record_name(new.number), json.dumps(asdict(new)))
+        if not linked_to:
+            self._register(name, new)
         return new
 
-    def _register(self, name: str, new: Version, old: Version | None) -> None:
-        sql, table, column = self.spark.sql, self.qualified_name(name), new.partition_column
-        database = _identifier(self.database)
-        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.location)}")
-
-        if self.spark.catalog.tableExists(table):
-            if old and old.schema == new.schema and not (column or old.partition_column):
-                sql(f"ALTER TABLE {table} SET LOCATION {_literal(new.folders[0])}")
-                return
-            sql(f"DROP TABLE {table}")
-
-        create = f"CREATE TABLE {table} ({StructType.fromJson(new.schema).toDDL()}) USING parquet"
-        if not column:
-            sql(f"{create} LOCATION {_literal(new.folders[0])}")
-            return
-        sql(f"{create} PARTITIONED BY ({_identifier(column)}) LOCATION {_literal(self.path(name))}")
-        if new.folders:
-            sql(f"ALTER TABLE {table} ADD {' '.join(map(_partition_clause, new.folders))}")
-
-    def _refuse_foreign_table(self, name: str) -> None:
-        """Moving or dropping a managed table of this name would lose files that are not ours."""
-        catalog, table = self.spark.catalog, self.qualified_name(name)
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"the catalog already has a different table called {table}")
+    def _register(self, name: str, version: Version) -> None:
+        schema = StructType.fromJson(version.schema)
+        self._entry(name).point_at(self.path(name), version.folders, schema, version.partition_column, version.id)
+
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.database, name)
+
+    def _recorded(self, name: str, record: str) -> Version:
+        return Version(**json.loads(self._records(name).read_text(record)))
 
     def _records(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path(name)}/_versions")
@@ -230,15 +244,12 @@ def _describe(schema: StructType) -> dict[str, Any]:
     return schema.toNullable().jsonValue()
 
 
-def _partition_clause(folder: str) -> str:
-    column, value = posixpath.basename(folder).split("=", 1)
-    value = "null" if value == _NULL_PARTITION else _literal(unquote(value))
-    return f"PARTITION ({_identifier(column)} = {value}) LOCATION {_literal(folder)}"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _require_layout(name: str, old: Version | None, rows: DataFrame, partition_column: str | None) -> None:
+    if old and old.linked_to:
+        raise ValueError(f"{name} stands for {old.linked_to}, which is only read")
+    if old and (old.partition_column, old.schema) != (partition_column, _describe(rows.schema)):
+        raise ValueError(f"the rows do not have the columns and partitioning of {name}")
