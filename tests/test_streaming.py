@@ -12,7 +12,6 @@ from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows
 from tests.tables import arrow_table, frame, rate, trade, values, week
 from tradeprep import Study
-from tradeprep.corrections.revisions import newest_revisions
 from tradeprep.prepare import add_usd_values, normalize_rates
 from tradeprep.sources.schemas import REVISION_SCHEMA, TRADE_SCHEMA
 from tradeprep.streaming import activity, alerts, revisions, trades, volume
@@ -95,7 +94,8 @@ def test_a_collection_is_announced_once_in_the_batch_that_qualifies_it(warehouse
     expected = [("A", date(2021, 6, 1), date(2021, 6, 5), 1)]
     assert announced_after((5, 1), (6, 2), (5, 3)) == []
     assert announced_after((6, 4), (0, 5), (7, 6), (0, 7)) == expected
-    assert announced_after((9, 8)) == expected
+    assert announced_after(*[(no, 8) for no in range(9, 99)]) == expected
+    assert values(warehouse.read(activity.PENDING_WEEKS), "week_start") == [week(5), week(6)]
 
 
 def test_alerts_use_cutoffs_that_never_move(spark, warehouse, rates, deliver, either_scale):
@@ -117,14 +117,25 @@ def test_alerts_use_cutoffs_that_never_move(spark, warehouse, rates, deliver, ei
 
 def test_newest_revisions_win_in_any_order_and_replays_write_nothing(spark, warehouse, deliver):
     def start(stream):
-        return revisions.keep_latest_revisions(stream, warehouse, shards=3)
+        return revisions.keep_latest_revisions(stream, warehouse)
 
     rows = sorted(awkward_tables()["trade_revisions"], key=lambda row: row["delivered_on"])
     for part in (rows[:150], rows[150:], rows[:20]):
         deliver(start, part, "trade_revisions")
-    stored = warehouse.read(revisions.LATEST_REVISIONS).drop(revisions.SHARD)
-    assert_same_rows(stored, newest_revisions(frame(spark, "trade_revisions", rows)))
-    assert warehouse.version(revisions.LATEST_REVISIONS).number == 3
+    known = [row for row in rows if row["change_type"] in ("upsert", "delete")]
+    newest = {row["trade_id"]: row for row in sorted(known, key=lambda row: row["revision_id"])}
+    assert_same_rows(revisions.latest_revisions(warehouse), frame(spark, "trade_revisions", newest.values()))
+    assert warehouse.version(revisions.REVISION_LOG).number == 3
+
+
+def test_revisions_written_follow_the_batch_until_a_compaction(spark, warehouse, deliver):
+    def rows_written(release: int, n_trades: int) -> int:
+        rows = [trade(no, revision_id=1000 * release + no, change_type="delete") for no in range(n_trades)]
+        deliver(lambda stream: revisions.keep_latest_revisions(stream, warehouse), rows, "trade_revisions")
+        return spark.read.parquet(warehouse.version(revisions.REVISION_LOG).folders[-1]).count()
+
+    assert [rows_written(1, 100), rows_written(2, 3), rows_written(3, 200)] == [100, 3, 200]
+    assert values(warehouse.read(revisions.REVISION_LOG), "revision_id") == list(range(3000, 3200))
 
 
 def test_a_stream_does_not_take_over_a_batch_table(spark, warehouse, rates, tmp_path):

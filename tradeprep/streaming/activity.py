@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeprep.config import DEFAULT_STUDY, Study
+from tradeprep.operators.scratch import materialize
 from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
 from tradeprep.streaming.deliveries import (
     BATCH,
     append_batch,
+    append_to_log,
     create_if_absent,
     handle_batches,
-    state_on_disk,
 )
 
 ACTIVE_COLLECTIONS = "active_collections_live"
+PENDING_WEEKS = "active_collections_pending"
 
 _SCHEMA = f"collection string, first_delivered_on date, activated_on date, {BATCH} bigint"
+_PENDING_SCHEMA = "collection string, week_start date, delivered_on date"
 
 
 def announce_active_collections(
@@ -30,29 +33,32 @@ def announce_active_collections(
     """Append each collection to active_collections_live once, in the batch that qualifies it.
 
     Trades within the global cap count; a collection's own cutoff needs all history and does not
-    apply. Its state is the set of weeks with the days on which they were delivered. Tasks build
-    those sets before the shuffle, and the calendar bounds them however busy the collection is.
-    An announcement is final, so batches must come in the order of ``delivered_on``.
+    apply. The job's only state is the table active_collections_pending, with the first delivery of
+    each week of collections that still lack some: fewer than ``min_active_weeks`` rows each, which
+    go at the next compaction after the announcement. That is final, so batches must come in the
+    order of ``delivered_on``.
     """
-    sightings = (
-        add_usd_values(trades, rates)
-        .where(F.col("price_usd") <= study.max_price_usd)
-        .dropna(subset=["collection", "week_start"])
-        .groupBy("collection")
-        .agg(F.sort_array(F.collect_set(F.struct("delivered_on", "week_start"))).alias("seen"))
-    )
-    deciding_week = F.get(F.array_distinct("seen.week_start"), max(study.min_active_weeks, 1) - 1)
-    deciding_sighting = F.array_position("seen.week_start", deciding_week).cast("int")
-    qualified = sightings.select(
-        "collection",
-        F.get("seen.delivered_on", 0).alias("first_delivered_on"),
-        F.element_at("seen.delivered_on", deciding_sighting).alias("activated_on"),
-    ).where("activated_on IS NOT NULL")
+    keys, needed = ["collection", "week_start"], max(study.min_active_weeks, 1)
+
+    def unannounced(rows: DataFrame) -> DataFrame:
+        return rows.join(warehouse.read(ACTIVE_COLLECTIONS), "collection", "left_anti")
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        new = batch.join(warehouse.read(ACTIVE_COLLECTIONS), "collection", "left_anti")
-        append_batch(warehouse, ACTIVE_COLLECTIONS, new, batch_id)
+        pending = warehouse.read(PENDING_WEEKS)
+        weeks = batch.groupBy(*keys).agg(F.min("delivered_on").alias("delivered_on"))
+        new = materialize(unannounced(weeks).join(pending, keys, "left_anti"))
+        deciding_day = F.get(F.sort_array(F.collect_list("delivered_on")), needed - 1)
+        qualified = (
+            new.unionByName(pending.join(new, "collection", "left_semi"))
+            .groupBy("collection")
+            .agg(F.min("delivered_on").alias("first_delivered_on"), deciding_day.alias("activated_on"))
+            .where("activated_on IS NOT NULL")
+        )
+        append_batch(warehouse, ACTIVE_COLLECTIONS, qualified, batch_id)
+        append_to_log(warehouse, PENDING_WEEKS, unannounced(new), unannounced)
 
+    counting = add_usd_values(trades, rates).where(F.col("price_usd") <= study.max_price_usd)
+    sightings = counting.dropna(subset=keys).select(*keys, "delivered_on")
     create_if_absent(warehouse, ACTIVE_COLLECTIONS, _SCHEMA, BATCH)
-    with state_on_disk(trades.sparkSession):
-        return [handle_batches(qualified, warehouse, ACTIVE_COLLECTIONS, announce, "update", every)]
+    create_if_absent(warehouse, PENDING_WEEKS, _PENDING_SCHEMA)
+    return [handle_batches(sightings, warehouse, ACTIVE_COLLECTIONS, announce, every=every)]

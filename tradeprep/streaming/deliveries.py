@@ -1,4 +1,4 @@
-"""The source and the two kinds of sink that the streaming jobs share."""
+"""The source and the kinds of sink that the streaming jobs share."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeprep.operators.frames import local_frame
-from tradeprep.operators.scratch import temporary_scratch
+from tradeprep.operators.scratch import materialize_observing, temporary_scratch
 from tradeprep.sources.schemas import TRADE_SCHEMA
 from tradeprep.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+_LOGGED_BATCHES = 256
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,6 +98,27 @@ def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: in
     warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), BATCH)
 
 
+def append_to_log(
+    warehouse: Warehouse, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append a batch's rows, if any, to a table that ``compact`` now and then rids of obsolete rows.
+
+    That happens once the table has tripled since the last time, so the rows written stay in
+    proportion to the rows received, or once it has gathered so many batches that reading slows down.
+    """
+    rows, seen = materialize_observing(rows, n_rows=F.count("*"))
+    if not seen["n_rows"]:
+        return
+    version = warehouse.version(table)
+    base = version.recipe.get("base_rows") or seen["n_rows"]
+    total = version.recipe.get("rows", 0) + seen["n_rows"]
+    if total < 3 * base and len(version.folders) < _LOGGED_BATCHES:
+        warehouse.append(table, rows, {"base_rows": base, "rows": total})
+        return
+    live, seen = materialize_observing(compact(warehouse.read(table).unionByName(rows)), n_rows=F.count("*"))
+    warehouse.replace(table, live, {"base_rows": seen["n_rows"], "rows": seen["n_rows"]})
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:

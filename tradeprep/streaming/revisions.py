@@ -5,46 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeprep.corrections.revisions import newest_revisions
-from tradeprep.operators.scratch import materialize_observing
 from tradeprep.sources.warehouse import Warehouse
-from tradeprep.streaming.deliveries import create_if_absent, handle_batches
+from tradeprep.streaming.deliveries import append_to_log, create_if_absent, handle_batches
 
-LATEST_REVISIONS = "latest_revisions"
-SHARD = "shard"
+REVISION_LOG = "revision_log"
 
 
 def keep_latest_revisions(
-    revisions: DataFrame, warehouse: Warehouse, shards: int = 16, every: str | None = None
+    revisions: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Upsert each batch into latest_revisions, which holds one row per revised trade.
+    """Upsert each batch into revision_log, from which ``latest_revisions`` reads a row per trade.
 
-    A winning delete stays as a row, so that an older upsert cannot revive the trade. The table is
-    partitioned into ``shards`` by trade, and a batch rewrites only those that it changes. The
-    number is fixed when the table first gets rows.
+    A batch appends only the revisions that beat their trade's stored one, so a replay writes
+    nothing. A winning delete stays as a row, so that an older upsert cannot revive the trade.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_revisions(warehouse, batch, shards)
-
-    create_if_absent(warehouse, LATEST_REVISIONS, f"{revisions.schema.toDDL()}, {SHARD} int", SHARD)
-    return [handle_batches(revisions, warehouse, LATEST_REVISIONS, upsert, every=every)]
-
-
-def upsert_revisions(warehouse: Warehouse, revisions: DataFrame, shards: int) -> None:
-    """Store those revisions that are newer than their trade's stored one. A replay has none."""
-    shards = warehouse.version(LATEST_REVISIONS).recipe.get("shards", shards)
-    stored = warehouse.read(LATEST_REVISIONS)
-    known = stored.select("trade_id", F.col("revision_id").alias("stored_id"))
-    newer, seen = materialize_observing(
-        newest_revisions(revisions)
-        .join(known, "trade_id", "left")
-        .where("stored_id IS NULL OR revision_id > stored_id")
-        .withColumn(SHARD, F.pmod(F.xxhash64("trade_id"), F.lit(shards)).cast("int"))
-        .select(*stored.columns),
-        shards=F.collect_set(SHARD),
-    )
-    if not seen["shards"]:
-        return
-    others = stored.where(F.col(SHARD).isin(seen["shards"])).join(newer, "trade_id", "left_anti")
-    rows = newer.unionByName(others).hint("rebalance", SHARD)
-    warehouse.replace_partitions(LATEST_REVISIONS, rows, SHARD, {"shards": shards})
+        stored = warehouse.read(REVISION_LOG).selectExpr("trade_id AS stored_trade", "revision_id AS stored_id")
+        is_known = F.expr("trade_id = stored_trade AND revision_id <= stored_id")
+        newer = newest_revisions(batch).join(stored, is_known, "left_anti")
+        append_to_log(warehouse, REVISION_LOG, newer, newest_revisions)
+
+    create_if_absent(warehouse, REVISION_LOG, revisions.schema.toDDL())
+    return [handle_batches(revisions, warehouse, REVISION_LOG, upsert, every=every)]
+
+
+def latest_revisions(warehouse: Warehouse) -> DataFrame:
+    """The stored newest revision of each trade, without those beaten since the last compaction."""
+    return newest_revisions(warehouse.read(REVISION_LOG))
