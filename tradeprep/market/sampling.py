@@ -7,34 +7,52 @@ from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.numbers import divide_up, whole_divide
 from tradeprep.operators.ordering import repeat_rows, with_positions
+from tradeprep.operators.scratch import materialize, measure
+from tradeprep.operators.skew import join_on, lookup
+
+_LOTS = 1 << 52
 
 
 def sample_each_group(rows: DataFrame, key: str, one_in: int, seed: int = 0) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each group's n rows, each row equally likely.
 
-    A group's rows are put in a circle, in the order of a hash of their content, and every
-    ``one_in``-th is drawn from a hashed starting point. The draw thus ignores the input's order.
-    Identical rows lie side by side as one counted row, and are drawn in proportion to their number.
+    A hash of their content shortlists about four times a group's quota, and only those rows are
+    shuffled. They are put in the order of the hash and drawn at even steps from a hashed start, so
+    the draw ignores the input's order. Identical rows lie side by side as one counted row. They
+    enter the shortlist together or not at all; if that throws its length off, the whole group is
+    used instead, so that copies are drawn in proportion to their number.
 
     Returns:
         The drawn rows with ``n_rows``, the size of their group, and the ``weight`` of each.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    shuffled = distinct.withColumn("lot", F.xxhash64(F.lit(seed), *rows.columns))
-    order = ["lot", *[column for column in rows.columns if column != key]]
-    placed = with_positions(shuffled, [key], order, weight="copies")
+    size, quota = F.col("n_rows"), divide_up(F.col("n_rows"), one_in)
+    # Four standard deviations below this there is still more than the quota.
+    expected = F.least(size, 4 * quota + 25)
+    sizes = measure(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
+    lotted = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_LOTS)))
 
-    size, quota = F.col("group_size"), divide_up(F.col("group_size"), one_in)
+    def counted(chosen: DataFrame) -> DataFrame:
+        return chosen.groupBy(*chosen.columns).agg(F.count("*").alias("copies"))
 
-    def drawn_before(place: Column) -> Column:
-        return whole_divide(place, size) * quota + divide_up(place % size, one_in)
+    listed = lookup(lotted, sizes, [key], match_nulls=True).where(F.col("lot") / _LOTS < expected / size)
+    pool = materialize(counted(listed))
+    is_fair = F.abs(F.sum("copies") - expected) <= 4 * F.sqrt(expected)
+    fair = pool.groupBy(key, "n_rows").agg(is_fair.alias("is_fair")).where("is_fair").select(key)
+    unfair = measure(join_on(sizes.rows, fair, [key], "left_anti", match_nulls=True))
+    if not unfair.is_empty:
+        whole = counted(lookup(lotted, unfair, [key], match_nulls=True))
+        pool = lookup(pool, unfair.rows.select(key), [key], "left_anti", match_nulls=True).unionByName(whole)
 
-    end = F.col("position") + F.pmod(F.xxhash64(key, F.lit(seed)), size)
-    drawn = placed.select(
+    def drawn_up_to(place: Column) -> Column:
+        start = F.pmod(F.xxhash64(key, F.lit(seed)), "group_size")
+        return whole_divide(place.cast("decimal(19)") * quota + start, F.col("group_size"))
+
+    order = ["lot", *[column for column in rows.columns if column != key]]
+    drawn = with_positions(pool, [key], order, weight="copies").select(
         *rows.columns,
-        size.alias("n_rows"),
+        size,
         (size / quota).alias("weight"),
-        (drawn_before(end) - drawn_before(end - F.col("copies"))).alias("times"),
+        (drawn_up_to(F.col("position")) - drawn_up_to(F.expr("position - copies"))).alias("times"),
     )
     return repeat_rows(drawn, "times")
 

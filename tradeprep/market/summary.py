@@ -2,13 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import SALES_SQL, Dataset
 from tradeprep.functions.dates import TRADE_DAY_SQL, utc_year
-from tradeprep.operators.quantiles import FINE, exact_quantiles
+from tradeprep.operators.quantiles import quantiles_with_totals
 from tradeprep.operators.skew import join_on
 
 _QUARTILES = {"p25_usd": Fraction(1, 4), "p50_usd": Fraction(1, 2), "p75_usd": Fraction(3, 4)}
@@ -32,9 +32,8 @@ def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
         "collection",
         "price_usd",
     )
-    prices = sales.selectExpr(_GRAINS, "price_usd")
     quartiles = (
-        exact_quantiles(prices, _GROUP, "price_usd", [*_QUARTILES.values()], FINE)
+        quantiles_with_totals(sales.drop("collection"), _at_each_grain, _GROUP, "price_usd", [*_QUARTILES.values()])
         .groupBy(*_GROUP)
         .agg(
             *[
@@ -48,15 +47,27 @@ def price_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     )
 
 
+def _at_each_grain(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", _GRAINS)
+
+
 def _moments(sales: DataFrame) -> DataFrame:
+    """Totals come from the finest groups: their squared deviations, plus those of their means."""
+    finest = sales.groupBy("year", "type").agg(
+        F.count("*").alias("n"),
+        F.avg("price_usd").alias("mean"),
+        F.var_pop("price_usd").alias("variance"),
+        F.max("price_usd").alias("high"),
+    )
+    group = Window.partitionBy(*_GROUP)
     prices = (
-        sales.selectExpr(_GRAINS, "price_usd")
-        .groupBy(*_GROUP)
+        _at_each_grain(finest)
+        .withColumn("mean_usd", F.sum(F.expr("n * mean")).over(group) / F.sum("n").over(group))
+        .groupBy(*_GROUP, "mean_usd")
         .agg(
-            F.count("*").alias("n_trades"),
-            F.avg("price_usd").alias("mean_usd"),
-            F.stddev_samp("price_usd").alias("stddev_usd"),
-            F.max("price_usd").alias("max_usd"),
+            F.expr("sum(n) AS n_trades"),
+            F.expr("sqrt(try_divide(sum(n * (variance + pow(mean - mean_usd, 2))), sum(n) - 1)) AS stddev_usd"),
+            F.expr("max(high) AS max_usd"),
         )
     )
     collections = (

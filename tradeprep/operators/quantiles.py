@@ -7,7 +7,7 @@ The values may be any doubles but null and NaN. A null key is a group of its own
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,16 +39,7 @@ def exact_quantiles(
         ``n_values``, ``quantile`` and ``n_above``, the number of values strictly above it.
     """
     values = rows.select(*keys, F.col(value).alias("_value"))
-    ranks = F.array(*[quantile_rank("n_values", fraction) for fraction in fractions])
-    cells = (
-        count_cells(values, keys, log_cell(detail))
-        .select(
-            "*",
-            running_count(keys).alias("_through"),
-            running_count(keys, Window.unboundedFollowing).alias("n_values"),
-        )
-        .select("*", F.posexplode(ranks).alias("fraction_no", "_rank"))
-    )
+    cells = _with_wanted_ranks(count_cells(values, keys, log_cell(detail)), keys, fractions)
 
     def recount(open_cells: Measured, carried: list[str], finer_cell: Column) -> DataFrame:
         joined = lookup(values, open_cells, keys, match_nulls=True)
@@ -57,6 +48,31 @@ def exact_quantiles(
     return values_at_ranks(cells, [*keys, "fraction_no"], recount)
 
 
+def quantiles_with_totals(
+    rows: DataFrame,
+    regroup: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[Fraction],
+) -> DataFrame:
+    """Like ``exact_quantiles``, for a few large groups that overlap, such as totals and subtotals.
+
+    ``regroup`` copies a row into each of its groups and adds their ``keys``, from its columns other
+    than ``value``. It is applied to counts and to the few values near a quantile, not to all rows.
+    """
+    values = rows.withColumnRenamed(value, "_value")
+    finest = count_cells(values, values.drop("_value").columns, log_cell(FINE))
+    cells = _with_wanted_ranks(merge_cells(regroup(finest), keys), keys, fractions)
+
+    def recount(open_cells: Measured, carried: list[str], finer_cell: Column) -> DataFrame:
+        wanted = open_cells.rows.selectExpr("_low AS _value").select(log_cell(FINE).alias("_near"))
+        near = lookup(values.withColumn("_near", log_cell(FINE)), wanted, ["_near"], "left_semi")
+        joined = lookup(regroup(near), open_cells, keys, match_nulls=True)
+        return count_cells(joined.where("_value BETWEEN _low AND _high"), carried, finer_cell)
+
+    return values_at_ranks(cells, [*keys, "fraction_no"], recount)
+
+
 def running_quantile(
     rows: DataFrame, keys: Sequence[str], period: str, value: str, fraction: Fraction
 ) -> DataFrame:
@@ -142,6 +158,15 @@ def approximate_quantiles(
     )
 
 
+def _with_wanted_ranks(cells: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+    ranks = F.array(*[quantile_rank("n_values", fraction) for fraction in fractions])
+    return cells.select(
+        "*",
+        running_count(keys).alias("_through"),
+        running_count(keys, Window.unboundedFollowing).alias("n_values"),
+    ).select("*", F.posexplode(ranks).alias("fraction_no", "_rank"))
+
+
 def _values_in_histories(values: DataFrame, wanted: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """The value at each wanted ``_rank``, among a group's values from the start through ``period``.
 

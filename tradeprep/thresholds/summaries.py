@@ -16,42 +16,40 @@ from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import utc_year
 from tradeprep.functions.numbers import is_number, quantile_rank
+from tradeprep.operators.histograms import count_cells, log_cell, running_count
 from tradeprep.operators.ordering import with_positions
+from tradeprep.operators.scratch import materialize
+from tradeprep.operators.skew import lookup, split_crowded
 from tradeprep.sources.warehouse import Warehouse
 
 YEARLY_SUMMARIES = "yearly_price_summaries"
 
 _GROWTH = 1.1
+_KEYS = ["collection", "year"]
+_CELLS_PER_LOG_UNIT = 1024
 
 
 def summarize_years(trades_usd: DataFrame) -> DataFrame:
     """One row per ``collection`` and ``year``, with ``n_prices`` and its summary ``points``.
 
     A point is a ``price`` and a ``weight``: the number of prices from it up to the next point.
+    Tasks pack an ordinary year's prices into one row before the shuffle. A crowded year is counted
+    into a histogram, and only the few cells that hold a point are looked at price by price.
     """
-    keys = ["collection", "year"]
-    prices = (
-        trades_usd.where(F.col("collection").isNotNull() & is_number("price_usd"))
-        .groupBy("collection", utc_year("timestamp").alias("year"), F.col("price_usd").alias("price"))
-        .count()
+    prices = trades_usd.where(F.col("collection").isNotNull() & is_number("price_usd")).select(
+        "collection", utc_year("timestamp").alias("year"), F.col("price_usd").alias("_value")
     )
+    ordinary, crowded = split_crowded(prices, _KEYS)
+    points = _points_of_lists(ordinary)
+    if crowded is not None:
+        points = points.unionByName(_points_of_histograms(crowded))
 
-    def step(depth: Column) -> Column:
-        return F.floor(F.log(depth) / math.log(_GROWTH))
+    def weighed(point: Column, place: Column) -> Column:
+        above = F.zeroifnull(F.get("points", place - 1)["depth"])
+        return F.struct(point["price"].alias("price"), (point["depth"] - above).alias("weight"))
 
-    depth = F.col("position")
-    reaches_new_step = ~step(depth).eqNullSafe(step(depth - F.col("count")))
-    downwards = Window.partitionBy(*keys).orderBy(F.desc("price"))
-    return (
-        with_positions(prices, keys, [F.desc("price")], weight="count")
-        .where(reaches_new_step | (depth == F.col("group_size")))
-        .withColumn("weight", depth - F.lag(depth, default=0).over(downwards))
-        .groupBy(*keys)
-        .agg(
-            F.sum("weight").alias("n_prices"),
-            F.collect_list(F.struct("price", "weight")).alias("points"),
-        )
-    )
+    total = F.element_at("points", -1)["depth"]
+    return points.select(*_KEYS, total.alias("n_prices"), F.transform("points", weighed).alias("points"))
 
 
 def store_yearly_summaries(warehouse: Warehouse, trades_usd: DataFrame) -> None:
@@ -88,3 +86,41 @@ def cutoffs_from_yearly_summaries(
     warehouse = Warehouse.scratch(spark)
     store_yearly_summaries(warehouse, Dataset(spark, data_dir, study).trades_usd)
     return combine_summaries(warehouse.read(YEARLY_SUMMARIES), study)
+
+
+def _holds_point(depth: Column, count: Column | int, total: Column) -> Column:
+    """Whether the ``count`` prices down to ``depth`` include the last, or one that starts a new step."""
+
+    def step(place: Column) -> Column:
+        return F.floor(F.log(place) / math.log(_GROWTH))
+
+    return ~step(depth).eqNullSafe(step(depth - count)) | (depth == total)
+
+
+def _points_of_lists(prices: DataFrame) -> DataFrame:
+    """Per year the ``points``: the kept prices with their ``depth``, from the highest down."""
+    ranked = F.transform(
+        F.sort_array(F.collect_list("_value"), asc=False),
+        lambda price, place: F.struct((place + 1).cast("long").alias("depth"), price.alias("price")),
+    )
+    lists = prices.groupBy(*_KEYS).agg(ranked.alias("points"), F.count("*").alias("total"))
+    kept = F.filter("points", lambda point: _holds_point(point["depth"], 1, F.col("total")))
+    return lists.select(*_KEYS, kept.alias("points"))
+
+
+def _points_of_histograms(prices: DataFrame) -> DataFrame:
+    total = running_count(_KEYS, Window.unboundedFollowing)
+    depth = total - running_count(_KEYS) + F.col("_inside")
+    cells = count_cells(prices, _KEYS, log_cell(_CELLS_PER_LOG_UNIT))
+    cells = materialize(cells.withColumn("is_open", _holds_point(depth, F.col("_inside"), total)))
+    opened = cells.where("is_open").select(*_KEYS, "_cell")
+    singly = lookup(prices.withColumn("_cell", log_cell(_CELLS_PER_LOG_UNIT)), opened, opened.columns, "left_semi")
+    counts = singly.groupBy(*_KEYS, F.col("_value").alias("price")).count()
+    counts = counts.union(cells.where("NOT is_open").select(*_KEYS, "_low", "_inside"))
+    return (
+        with_positions(counts, _KEYS, [F.desc("price")], weight="count")
+        .withColumnRenamed("position", "depth")
+        .where(_holds_point(F.col("depth"), F.col("count"), F.col("group_size")))
+        .groupBy(*_KEYS)
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "price"))).alias("points"))
+    )
