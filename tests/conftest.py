@@ -1,7 +1,8 @@
 """One Spark session for all tests, and the data sets on which whole jobs are checked."""
 
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.comparing import run_sql
-from tests.tables import FIELDS, write_tables
-from tradeprep import Warehouse
+from tests.tables import FIELDS, rate, values, write_tables
+from tradeprep import Study, Warehouse
 from tradeprep.operators.limits import BROADCAST_BYTES, GROUP_ROWS
 from tradeprep.operators.scratch import discard_scratch
 from tradeprep.plans.loads import warehouse_over
@@ -49,6 +50,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -90,6 +94,24 @@ def written(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFr
     return frames
 
 
+@pytest.fixture
+def report(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list[tuple]]:
+    """Runs a report on a few rows, and gives its sorted rows for comparison with literal ones.
+
+    Unless told otherwise, one ETH is one dollar on 2021-01-04 and one week makes a collection active.
+    """
+
+    def tolerant(value: object) -> object:
+        return pytest.approx(value, nan_ok=True) if isinstance(value, float) else value
+
+    def run(job: Callable, *columns: str, study: Study = Study(min_active_weeks=1), **tables) -> list[tuple]:
+        folder = write_tables(tmp_path_factory.mktemp("few"), **{"rates_raw": [rate("2021-01-04", 1.0)]} | tables)
+        result = job(spark, folder, *([study] if "study" in inspect.signature(job).parameters else []))
+        return [tuple(map(tolerant, row)) for row in values(result, *columns or result.columns)]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_sets(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
     @cache

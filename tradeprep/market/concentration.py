@@ -8,6 +8,8 @@ from tradeprep.dataset import Dataset
 from tradeprep.functions.dates import weeks_earlier
 from tradeprep.market.panel import WEEKLY_PRICES_SQL, weekly_volumes
 from tradeprep.operators.ordering import with_positions
+from tradeprep.operators.scratch import materialize
+from tradeprep.operators.skew import lookup
 
 _LEADERS = 10
 
@@ -32,7 +34,9 @@ def weekly_concentration(spark: SparkSession, data_dir: str, study: Study = DEFA
 
     All three rise as volume gathers in few collections, whose moves then pass for the market's.
     """
-    volumes = weekly_volumes(Dataset(spark, data_dir, study).sales()).drop("n_trades")
+    volumes = materialize(weekly_volumes(Dataset(spark, data_dir, study).sales()).drop("n_trades"))
+    totals = volumes.groupBy("week_start").agg(F.sum("volume_usd").alias("week_usd"))
+    volumes = lookup(volumes, totals, ["week_start"])
     volume, total, size = F.col("volume_usd"), F.sum("volume_usd"), F.count("*")
     # With places counted from the top, this is the Gini weight 2i - m - 1 of the i-th lowest.
     gini_weight = F.expr("group_size + 1 - 2 * position")
@@ -41,7 +45,7 @@ def weekly_concentration(spark: SparkSession, data_dir: str, study: Study = DEFA
         .groupBy("week_start")
         .agg(
             size.alias("n_collections"),
-            F.try_divide(F.sum(volume * volume), total * total).alias("hhi"),
+            F.sum((volume / F.col("week_usd")) ** 2).alias("hhi"),
             (F.sum(F.when(F.col("position") <= _LEADERS, volume)) / total).alias("top10_share"),
             (F.sum(gini_weight * volume) / total / size).alias("gini"),
         )

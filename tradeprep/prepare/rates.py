@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_STUDY, Study
-from tradeprep.functions.dates import epoch_seconds, monday, utc_date
+from tradeprep.functions.dates import SECONDS_PER_DAY, monday, utc_date
 from tradeprep.functions.numbers import is_positive_finite
 
 
@@ -14,9 +14,14 @@ def normalize_rates(rates_raw: DataFrame, study: Study = DEFAULT_STUDY, *carry:
     The epoch time decides; the text date is not to be trusted. No value is cleaned, no repeat is
     dropped and no gap is filled. Columns named in ``carry`` are appended.
     """
+    return rates_of_days(rates_raw, study.days, *carry)
+
+
+def rates_of_days(rates_raw: DataFrame, days: range, *carry: str) -> DataFrame:
+    """Like ``normalize_rates``, for a range of days since 1970."""
     # Comparing the plain seconds reaches the scan, and keeps absurd epochs from being converted.
     seconds = F.col("unix_time").cast("bigint")
-    inside = (seconds >= epoch_seconds(study.start_date)) & (seconds < epoch_seconds(study.end_date))
+    inside = (seconds >= days.start * SECONDS_PER_DAY) & (seconds < days.stop * SECONDS_PER_DAY)
     timestamp = F.timestamp_seconds(F.when(inside, seconds))
     return rates_raw.where(inside).select(
         timestamp.alias("timestamp"),

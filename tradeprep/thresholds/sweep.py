@@ -1,29 +1,53 @@
 """What survives the preparation under alternative periods and thresholds."""
 
 from collections.abc import Sequence
-from dataclasses import fields, replace
-from typing import Any
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeprep.config import Study
+from tradeprep.config import DEFAULT_STUDY
 from tradeprep.dataset import Dataset
-from tradeprep.functions.dates import in_period
+from tradeprep.functions.dates import epoch_day
 from tradeprep.functions.numbers import is_number
-from tradeprep.operators.frames import fetch_at_most, local_frame, union_all
+from tradeprep.operators.frames import local_frame, union_all
+from tradeprep.operators.ordering import with_positions
 from tradeprep.operators.quantiles import exact_quantiles
+from tradeprep.operators.scratch import materialize
 from tradeprep.operators.skew import lookup
 from tradeprep.prepare.conversion import add_usd_values
-from tradeprep.prepare.rates import DATED_RATES_SQL, normalize_rates
+from tradeprep.prepare.rates import DATED_RATES_SQL, rates_of_days
 
-_MAX_SETTINGS = 10_000
+# No timestamp lies further from 1970 than this many days.
+_FARTHEST_DAY = 106_751_991
 # Each study adds two columns to an aggregate; this many stay within Spark's generated code.
 _STUDIES_PER_PASS = 20
+_PARAMETERS = (
+    "start_date",
+    "end_date",
+    "max_price_usd",
+    "min_active_weeks",
+    "quantile_resolution",
+    "quantile_offset",
+)
 _COUNTS = ("n_priced", "n_prefilter", "n_filtered", "n_collections")
 
 
-def count_survivors(trades: DataFrame, rates_raw: DataFrame, studies: Sequence[Study]) -> DataFrame:
+class Thresholds(NamedTuple):
+    """A study's values, with its period in days since 1970 so that it may reach past the year 9999."""
+
+    days: range
+    max_price_usd: float
+    min_active_weeks: int
+    cutoff_fraction: Fraction
+
+    def in_period(self) -> Column:
+        """Whether a trade was sold in the period."""
+        return epoch_day(F.unix_seconds("timestamp")).between(self.days[0], self.days[-1])
+
+
+def count_survivors(trades: DataFrame, rates_raw: DataFrame, studies: Sequence[Thresholds]) -> DataFrame:
     """The rows left after each stage, and the collections left at the end, for a few studies.
 
     The studies share their scans. Studies of one period share a search for cutoffs, and all are
@@ -32,17 +56,14 @@ def count_survivors(trades: DataFrame, rates_raw: DataFrame, studies: Sequence[S
     Returns:
         ``study_no`` (the index in ``studies``) and the four counts.
     """
-    span = replace(
-        studies[0],
-        start_date=min(study.start_date for study in studies),
-        end_date=max(study.end_date for study in studies),
-    )
-    priced = add_usd_values(trades, normalize_rates(rates_raw, span)).where(is_number("price_usd"))
+    first, stop = min(study.days.start for study in studies), max(study.days.stop for study in studies)
+    span = range(max(first, -_FARTHEST_DAY), min(stop, _FARTHEST_DAY))
+    priced = add_usd_values(trades, rates_of_days(rates_raw, span)).where(is_number("price_usd"))
     judged = lookup(priced, _cutoffs_side_by_side(priced, studies), ["collection"], "left")
 
     per_week, per_collection, overall = [], [], []
     for no, study in enumerate(studies):
-        inside = in_period("timestamp", study)
+        inside = study.in_period()
         limit = F.least(f"cutoff_{no}", F.lit(float(study.max_price_usd)))
         per_week += [
             F.count_if(inside).alias(f"priced_{no}"),
@@ -76,44 +97,48 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     A null parameter means the default. Impossible settings are marked invalid and get no counts.
     """
     data = Dataset(spark, data_dir)
-    settings = fetch_at_most(data.table("study_settings"), _MAX_SETTINGS, "study settings")
-    wanted = [(row["setting_id"], _study_of(row)) for row in settings.to_pylist()]
-    studies = list(dict.fromkeys(study for _, study in wanted if study))
-
-    invalid = local_frame(spark, [(key,) for key, study in wanted if not study], "setting_id bigint")
-    no_counts = [F.lit(None).cast("bigint").alias(name) for name in _COUNTS]
-    parts = [invalid.select("setting_id", F.lit(False).alias("is_valid"), *no_counts)]
-    for first in range(0, len(studies), _STUDIES_PER_PASS):
-        batch = studies[first : first + _STUDIES_PER_PASS]
-        keys = [(key, batch.index(study)) for key, study in wanted if study in batch]
-        parts.append(
-            count_survivors(data.trades, data.rates_raw, batch)
-            .join(local_frame(spark, keys, "setting_id bigint, study_no int"), "study_no")
-            .select("setting_id", F.lit(True).alias("is_valid"), *_COUNTS)
-        )
-    return union_all(parts)
-
-
-def _study_of(setting: dict[str, Any]) -> Study | None:
-    values = {field.name: setting.get(field.name) for field in fields(Study)}
-    try:
-        return Study(**{name: value for name, value in values.items() if value is not None})
-    except ValueError:
-        return None
-
-
-def _cutoffs_side_by_side(priced: DataFrame, studies: Sequence[Study]) -> DataFrame:
+    settings = _completed(data.table("study_settings"))
+    distinct = settings.where("is_valid").select("study").distinct()
+    studies = materialize(with_positions(distinct, [], ["study"]).select("study", "position"))
+
+    parts = [local_frame(spark, [], ", ".join(f"{name} bigint" for name in ("position", *_COUNTS)))]
+    for first in range(1, studies.count() + 1, _STUDIES_PER_PASS):
+        rows = studies.where(F.col("position").between(first, first + _STUDIES_PER_PASS - 1)).collect()
+        batch = [
+            Thresholds(range(start, end), cap, weeks, Fraction(offset, resolution))
+            for (start, end, cap, weeks, resolution, offset), _ in sorted(rows, key=lambda row: row.position)
+        ]
+        counts = count_survivors(data.trades, data.rates_raw, batch)
+        parts.append(materialize(counts.select((F.col("study_no") + first).alias("position"), *_COUNTS)))
+    counted = studies.join(union_all(parts), "position")
+    return settings.join(counted, "study", "left").select("setting_id", "is_valid", *_COUNTS)
+
+
+def _completed(settings: DataFrame) -> DataFrame:
+    """Each setting's ``study``, with defaults for nulls and day numbers for dates, and if it ``is_valid``."""
+
+    def value(name: str) -> Column:
+        given = F.coalesce(name, F.lit(getattr(DEFAULT_STUDY, name)))
+        return (F.unix_date(given) if name.endswith("_date") else given).alias(name)
+
+    is_valid = """start_date < end_date AND NOT isnan(max_price_usd) AND quantile_resolution > 0
+        AND quantile_offset BETWEEN 0 AND quantile_resolution AS is_valid"""
+    values = settings.select("setting_id", *map(value, _PARAMETERS))
+    return values.select("setting_id", F.struct(*_PARAMETERS).alias("study"), F.expr(is_valid))
+
+
+def _cutoffs_side_by_side(priced: DataFrame, studies: Sequence[Thresholds]) -> DataFrame:
     """One row per collection, with its cutoff under study n in the column ``cutoff_n``."""
-    by_period = {(study.start_date, study.end_date): study for study in studies}
+    by_period = {study.days: study for study in studies}
     periods = list(by_period)
     fractions = list(dict.fromkeys(study.cutoff_fraction for study in studies))
-    membership = F.array(*[in_period("timestamp", study) for study in by_period.values()])
+    membership = F.array(*[study.in_period() for study in by_period.values()])
     prices = priced.select(
         "collection", "price_usd", F.posexplode(membership).alias("period_no", "inside")
     ).where("inside AND collection IS NOT NULL")
 
-    def cutoff(study: Study) -> Column:
-        period_no = periods.index((study.start_date, study.end_date))
+    def cutoff(study: Thresholds) -> Column:
+        period_no = periods.index(study.days)
         fraction_no = fractions.index(study.cutoff_fraction)
         matches = (F.col("period_no") == period_no) & (F.col("fraction_no") == fraction_no)
         return F.max(F.when(matches, F.col("quantile")))
