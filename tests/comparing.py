@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.tables import FIELDS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-memory DuckDB that holds a data folder's tables."""
     with duckdb.connect() as connection:
-        for table in FIELDS:
-            file = Path(data_dir, f"{table}.parquet")
-            if file.exists():
-                connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(file)])
+        for file in Path(data_dir).glob("*.parquet"):
+            if file.stem in sql:
+                connection.execute(f"CREATE TABLE {file.stem} AS FROM read_parquet(?)", [str(file)])
         return pa.table(connection.sql(sql))
 
 

@@ -54,7 +54,8 @@ def test_idle_weeks_carry_the_last_price_and_a_sunday_counts_for_its_monday(repo
 
 def test_returns_bridge_no_gap_and_volatility_needs_four_within_77_days(report):
     rows = series("A", 1, 2, 1, 2, 1) + [sale(12, 4), sale(14, 3)]
-    assert report(returns.collection_weekly_returns, "week_start", "log_return", "volatility", "drawdown", trades=rows) == [
+    columns = ("week_start", "log_return", "volatility", "drawdown")
+    assert report(returns.collection_weekly_returns, *columns, trades=rows) == [
         (week(0), None, None, 0),
         (week(1), log(2), None, 0),
         (week(2), -log(2), None, 0.5),
@@ -156,9 +157,11 @@ def test_resales_pair_each_sale_once_with_the_one_before(report):
 
 
 def test_the_most_confident_metadata_row_is_attached_whole(report):
-    rows = [("A", " Game", 0.9, 1), ("A", "ART ", 0.9, nan), ("A", "art", 0.9, 5), ("A", "a", nan, 0), ("B", " ", nan, nan)]
-    metadata = [dict(zip(("collection", "category", "confidence", "royalty_percent"), row, strict=True)) for row in rows]
-    found = report(categories.trades_with_metadata, trades=[sale(0, -1, name) for name in "ABa"], collection_metadata=metadata)
+    rows = [("A", " Game", 0.9, 1), ("A", "ART ", 0.9, nan), ("A", "art", 0.9, 5), ("A", "a", nan, 0)]
+    columns = ("collection", "category", "confidence", "royalty_percent")
+    metadata = [dict(zip(columns, row, strict=True)) for row in [*rows, ("B", " ", nan, nan)]]
+    trades = [sale(0, -1, name) for name in "ABa"]
+    found = report(categories.trades_with_metadata, trades=trades, collection_metadata=metadata)
     assert [row[2:] for row in found] == [
         ("A", -1, True, "art", 0.9, 5),
         ("B", -1, True, None, None, None),
@@ -176,7 +179,8 @@ def test_unlabelled_collections_count_as_unknown_and_repeated_labels_once(report
 
 def test_correlations_need_eight_weeks_and_are_null_for_a_constant(report):
     rows = series("A", *[1, 2] * 5) + series("B", *[3, 1] * 5) + series("C", *[5] * 9) + series("D", *range(1, 9))
-    found = report(categories.category_return_correlations, trades=rows, collection_metadata=labels(A="a", B="b", D="d"))
+    metadata = labels(A="a", B="b", D="d")
+    found = report(categories.category_return_correlations, trades=rows, collection_metadata=metadata)
     assert found == [("a", "b", 9, -1), ("a", "unknown", 8, None), ("b", "unknown", 8, None)]
 
 
@@ -184,7 +188,8 @@ def test_the_rank_test_corrects_for_ties(report):
     def tested(*rows):
         return report(categories.category_price_rank_test, trades=rows, collection_metadata=labels(A="a"))
 
-    assert tested(sale(0, 1), sale(0, 2), sale(0, 2, "B"), sale(0, 3, "B")) == [("a", 2, 1.75, 1.5), ("unknown", 2, 3.25, 1.5)]
+    found = tested(sale(0, 1), sale(0, 2), sale(0, 2, "B"), sale(0, 3, "B"))
+    assert found == [("a", 2, 1.75, 1.5), ("unknown", 2, 3.25, 1.5)]
     assert tested(sale(0, 2), sale(0, 2, "B")) == [("a", 1, 1.5, None), ("unknown", 1, 1.5, None)]
 
 
@@ -199,6 +204,9 @@ def test_a_buyer_returns_after_more_than_four_weeks(report):
 
 def test_gains_need_the_last_buyer_as_seller_and_anyone_else_is_a_gap(report):
     deals = [(1, 2, 10), (2, 3, 15), (3, 3, 20), (3, 2, 20), (9, 4, 1), (None, 2, 7), (2, 5, 4)]
-    rows = [trade(no, seller_id=seller, buyer_id=buyer, price_eth=price) for no, (seller, buyer, price) in enumerate(deals)]
+    rows = [
+        trade(no, seller_id=seller, buyer_id=buyer, price_eth=price)
+        for no, (seller, buyer, price) in enumerate(deals)
+    ]
     assert report(wallets.wallet_realized_gains, trades=rows) == [(2, 2, 1, 17, 2), (3, 1, 0, 20, 0)]
     assert report(wallets.ownership_gaps, trades=rows) == [("A", 5, 1, 0.2)]

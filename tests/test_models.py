@@ -242,7 +242,10 @@ def test_classifier_reads_whole_texts_and_bears_missing_ones(spark, either_scale
 
 
 def test_classifier_bears_fifteen_hundred_labels(spark):
-    rows = [{"collection": f"c{no}-{3 + no // 1500}", "category": f"k{no % 1500}", "name": f"kind{no % 100} w{no % 1500}"} for no in range(6000)]
+    rows = [
+        {"collection": f"c{no}-{3 + no // 1500}", "category": f"k{no % 1500}", "name": f"kind{no % 100} w{no % 1500}"}
+        for no in range(6000)
+    ]
     found = categories.classify_collections(frame(spark, "collection_metadata", rows), 1).toPandas()
     learned = found[found.category.isin(found.category[found.split == "train"])]
     assert learned.category.nunique() > 1400 and (learned.predicted == learned.category).all()

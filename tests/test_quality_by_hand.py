@@ -40,7 +40,8 @@ EVERY_FATE = [
 
 
 def test_each_dropped_trade_gets_its_first_reason(report):
-    assert [row[1] for row in report(funnel.trade_drop_reasons, "trade_id", "reason", study=STRICT, trades=EVERY_FATE)] == [
+    found = report(funnel.trade_drop_reasons, "trade_id", "reason", study=STRICT, trades=EVERY_FATE)
+    assert [reason for _, reason in found] == [
         "no_timestamp",
         "outside_period",
         "no_rate",
@@ -99,7 +100,8 @@ def test_later_trades_do_not_change_an_earlier_months_cutoff(report):
     rows = [trade(price_eth=1), trade(price_eth=9, week_start=week(1)), trade(price_eth=nan)]
     rows += [trade(sold="2021-03-01", price_eth=2, week_start=None)] * 2
     study = Study(min_active_weeks=2, quantile_resolution=4, quantile_offset=3)
-    found = report(point_in_time_cutoffs, study=study, trades=rows, rates_raw=[rate("2021-01-04", 1), rate("2021-03-01", 1)])
+    quotes = [rate("2021-01-04", 1), rate("2021-03-01", 1)]
+    found = report(point_in_time_cutoffs, study=study, trades=rows, rates_raw=quotes)
     assert found == [("A", january(1), 2, 9, 2, True), ("A", date(2021, 3, 1), 4, 2, 1, False)]
 
 
@@ -166,7 +168,10 @@ def test_repeated_missing_and_unusable_rates(report):
     quotes += [rate("2021-01-05", nan), rate("2021-01-05", None), rate("2021-01-06", 0)]
     rows = [trade(sold=f"2021-01-0{day}") for day in (4, 4, 5, 6, 7, 9)] + [trade(timestamp=None)]
     tables = {"study": STRICT, "trades": rows, "rates_raw": quotes}
-    assert report(rates.rate_duplicate_dates, **tables) == [(january(4), 4, 2, 5, 2, 6), (january(5), 2, None, None, 1, 1)]
+    assert report(rates.rate_duplicate_dates, **tables) == [
+        (january(4), 4, 2, 5, 2, 6),
+        (january(5), 2, None, None, 1, 1),
+    ]
     assert report(rates.rate_gaps, **tables) == [(january(2), january(3), 2, 0), (january(5), january(8), 4, 3)]
     assert report(rates.rate_coverage_by_day, **tables) == [
         (None, 1, 0, "no_timestamp"),
@@ -195,7 +200,8 @@ def test_the_profile_counts_nan_and_both_zeros_as_one_value_each(report):
 def test_a_token_type_conflicts_only_with_flags_that_are_false_and_never_true(report):
     flags = [("A", False, None), ("B", False, False), ("B", True, None), ("C", None, None)]
     metadata = [{"collection": name, "is_erc721": unique, "is_erc1155": edition} for name, unique, edition in flags]
-    rows = [trade(collection=name, token_type=kind) for name in ("A", "B", "c", None) for kind in ("erc721", "ERC1155", None)]
+    kinds = ("erc721", "ERC1155", None)
+    rows = [trade(collection=name, token_type=kind) for name in ("A", "B", "c", None) for kind in kinds]
     assert report(metadata_coverage, trades=rows, collection_metadata=metadata) == [
         ("A", 3, 1, "ok", 1),
         ("B", 3, 2, "repeated_metadata", 1),

@@ -1,5 +1,6 @@
 """Small conveniences for making, combining and fetching DataFrames."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,6 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def unused_name() -> str:
+    """A name for a working column that cannot clash with the caller's columns."""
+    return f"_{uuid.uuid4().hex[:16]}"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)

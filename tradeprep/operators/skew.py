@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeprep.operators.frames import unused_name
 from tradeprep.operators.limits import group_rows
 from tradeprep.operators.scratch import Measured, materialize, measure
 
@@ -42,8 +43,9 @@ def lookup(
     if facts.select(*keys).dtypes != table.rows.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     busiest = _crowded_groups(facts, keys).orderBy(F.desc("count")).limit(_BUSIEST_KEYS)
-    busiest = F.broadcast(materialize(busiest.select(F.col("_group").alias("_busy"))))
-    is_busy = F.xxhash64(*keys) == F.col("_busy")
+    busy_key = unused_name()
+    busiest = F.broadcast(materialize(busiest.select(F.col("_group").alias(busy_key))))
+    is_busy = F.xxhash64(*keys) == F.col(busy_key)
     busy_table = measure(table.rows.join(busiest, is_busy, "left_semi")).for_join()
     busy = join_on(facts.join(busiest, is_busy, "left_semi"), busy_table, keys, how, match_nulls)
     rest = join_on(facts.join(busiest, is_busy, "left_anti"), table.rows, keys, how, match_nulls)
@@ -75,7 +77,7 @@ def join_on(
     match_nulls: bool = False,
 ) -> DataFrame:
     """A plain join on like-named columns that leaves the left side's columns in their order."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name() for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
         for key, other in renamed.items()
