@@ -8,15 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, rows_of, sample_folder, words
-from tradeprep.llm.jaccard import Similarity, near_duplicate_groups
+from tradeprep.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from tradeprep.llm.queries import near_duplicates
 
 
+def shingles(text, n_words=5):
+    own = (text or "").encode().lower().split()
+    return {tuple(own[start : start + n_words]) for start in range(max(len(own) - n_words, 0) + 1)} - {()}
+
+
 def brute_force(rows, n_words=5, threshold=Fraction(4, 5)):
-    sets = {}
-    for doc_id, text in rows:
-        own = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(own[start : start + n_words]) for start in range(max(len(own) - n_words, 0) + 1)} - {()}
+    sets = {doc_id: shingles(text, n_words) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, left), (b, right) in combinations(sets.items(), 2):
         common = len(left & right)
@@ -52,6 +54,17 @@ def test_equals_brute_force(spark, block_bytes):
     assert rows_of(near_duplicate_groups(documents(spark, rows), block_bytes=block_bytes)) == brute_force(rows)
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    rows = borderline_rows()
+    first_ids = {text: doc_id for doc_id, text in sorted(rows, key=lambda row: -row[0])}
+    expected = [
+        (a, b, len(left & right) / len(left | right))
+        for (a, left), (b, right) in combinations(sorted((key, shingles(text)) for text, key in first_ids.items()), 2)
+        if left & right and 5 * len(left & right) >= 4 * len(left | right)
+    ]
+    assert rows_of(similar_pairs(documents(spark, rows), block_bytes=20_000)) == sorted(expected, key=repr)
+
+
 def test_another_similarity_when_nothing_can_be_broadcast(spark, large_scale):
     rows = borderline_rows()[:120]
     found = near_duplicate_groups(documents(spark, rows), Similarity(3, Fraction(1, 2)))

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, texts, labels):
-    rows = [(key, text, None, "big" if key is None or key % 5 else None, text and len(text) or 0) for key, text in texts]
+    rows = [(key, text, None, "big" if key is None or key % 5 else None, len(text or "")) for key, text in texts]
     with_clashes(local_frame(spark, rows, DOCUMENTS)).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     local_frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

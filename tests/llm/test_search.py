@@ -70,7 +70,8 @@ def test_unusable_vectors_take_no_part_and_all_others_are_returned_if_few(spark,
 def test_the_tree_reaches_its_recall_on_few_leaves_and_is_exact_on_all(spark):
     random = np.random.default_rng(7)
     centres = random.normal(size=(40, 16))
-    matrix = (centres[random.integers(40, size=2000)] + random.normal(0, 0.2, (2000, 16))) * random.uniform(1, 2, (2000, 1))
+    matrix = centres[random.integers(40, size=2000)] + random.normal(0, 0.2, (2000, 16))
+    matrix *= random.uniform(1, 2, (2000, 1))
     rows = list(enumerate(np.vstack([matrix, np.tile(matrix[0], (1000, 1))]).tolist()))
     queries = [row for row in rows if row[0] % 50 == 0]
     index = TreeIndex.build(vectors(spark, rows + [rows[1]], "double"), 1000, branching=4, leaf_rows=8, shard_rows=300)

@@ -11,6 +11,7 @@ import zstandard
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, rows_of, sample_folder, with_clashes
+from tradeprep.llm import __main__ as command_line
 from tradeprep.llm.queries import ARCHIVED_PAGES_SQL, archived_pages, read_table
 from tradeprep.llm.warc import read_archives, write_archives
 from tradeprep.operators.frames import local_frame
@@ -79,3 +80,9 @@ def test_sample_pages_are_what_their_sql_states(spark):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_folder()}/pages.parquet").create_view("pages")
         assert_same_rows(archived_pages(spark, sample_folder()), pa.table(connection.sql(ARCHIVED_PAGES_SQL)))
+
+
+def test_archiving_from_the_command_line(spark, tmp_path):
+    arguments = ["archived_pages", sample_folder("sf0.001"), f"--folder={tmp_path}/warc", f"--output={tmp_path}/out"]
+    command_line.run(spark, command_line.parse(arguments))
+    assert read_archives(spark, f"{tmp_path}/warc").count() == spark.read.parquet(f"{tmp_path}/out").count() == 50

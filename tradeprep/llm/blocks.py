@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.llm.arrays import Ragged, run_starts
+from tradeprep.operators.limits import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
+_BUCKETS_PER_TASK = 4
+_BLOCKS_PER_BUCKET = 8
 # A count travels as one byte: exact up to 128, and rounded up to the next of these steps beyond.
 _COUNT_STEPS = np.concatenate([np.arange(128), 128 * 1.2 ** np.arange(128)]).astype(np.int64)
 
@@ -39,7 +42,9 @@ class Blocks:
 
     def count(self, fingerprints: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit fingerprints of all blocks. ``read_counts`` decodes a block's answers."""
-        n_buckets = self.n_blocks
+        # Fewer buckets make longer rows, but there must be enough to keep all tasks busy.
+        enough = _BUCKETS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
+        n_buckets = max(min(self.n_blocks, enough), self.n_blocks // _BLOCKS_PER_BUCKET)
 
         def ask(block: pa.Table) -> pa.Table:
             distinct, counts = np.unique(fingerprints(block), return_counts=True)

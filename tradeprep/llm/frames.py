@@ -1,7 +1,6 @@
 """DataFrame helpers that the text operators share."""
 
 import math
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -34,11 +33,6 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
-def unused_name() -> str:
-    """A name for a working column that cannot clash with the caller's columns."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and free the shuffle files that made them."""
     with _freeing_shuffles(rows.sparkSession):

@@ -13,7 +13,8 @@ Similar sets differ in at most a known number ``d``, so of any ``d + 1`` cells,
 3. A neighbourhood that is too large for one task is cut into slices. Afterwards, those members
    that are not in its largest component meet the members of all other slices.
 
-No link is lost in any step, and no list of all pairs is made. Shingles are compared by 64-bit hash.
+No link is lost in any step, and the groups need no list of all pairs; ``similar_pairs`` makes one for
+those who want it. Shingles are compared by 64-bit hash.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.llm.arrays import Ragged, ranges, run_starts, spread
@@ -48,7 +49,7 @@ class Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if the Jaccard index of their sets of ``n_words``-word shingles is ``threshold``."""
+    """Two texts link if the Jaccard index of their sets of ``n_words``-word shingles reaches ``threshold``."""
 
     n_words: int = 5
     threshold: Fraction = Fraction(4, 5)
@@ -131,6 +132,34 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Every link between two different texts, each of which goes by the smallest id that has it.
+
+    A group of n near copies has up to n^2 / 2 links; ``near_duplicate_groups`` does without them.
+    Rows without an id or without words take no part, and texts of one id are not paired.
+
+    Returns:
+        ``doc_id``, the greater ``other_id`` and their ``jaccard`` index.
+    """
+    texts, n_bytes = with_first_copy(ids_and_texts(docs))
+    distinct = texts.where("doc_id = first_id").select("doc_id", "text", F.xxhash64("text").alias("variant"))
+    offers = _offer_cells(Blocks.deal(distinct, n_bytes, block_bytes), similarity)
+    members = _neighbourhoods(store(offers.dropna(subset="cell")))
+    sizes = members.groupBy("leader").agg(_n_slices(block_bytes).alias("n_slices"))
+    tiles = (
+        lookup(members, sizes, ["leader"])
+        .withColumn("slice", F.pmod(F.xxhash64("leader", "doc_id"), "n_slices"))
+        .withColumn("met", F.expr("explode(sequence(0L, n_slices - 1))"))
+        .selectExpr("leader", "doc_id", "slice", "least(slice, met) AS low", "greatest(slice, met) AS high")
+        .join(_texts_of(members, distinct), "doc_id")
+        .groupBy("leader", "low", "high")
+    )
+    schema = "doc_id long, other_id long, jaccard double"
+    return tiles.applyInArrow(lambda tile: _pair_tile(tile, similarity), schema).distinct()
+
+
 def _links_through_ids(rows: DataFrame) -> DataFrame:
     """An id that has several texts connects their first copies."""
     ends = rows.groupBy("doc_id").agg(F.min("first_id").alias("other"), F.max("first_id").alias("last"))
@@ -186,8 +215,7 @@ def _connect(
     texts: DataFrame, members: DataFrame, given_links: DataFrame, similarity: Similarity, slice_bytes: int
 ) -> DataFrame:
     """``doc_id`` and ``component`` of every text that has a link."""
-    texts = store(lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
-    n_slices = F.ceil(F.greatest(F.sum("n_bytes") / slice_bytes, F.count("*") / _MEMBERS_PER_SLICE))
+    texts, n_slices = _texts_of(members, texts), _n_slices(slice_bytes)
     large = measure(members.groupBy("leader").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
     spot = F.xxhash64("leader", "doc_id")
     sliced = lookup(members, large, ["leader"], "left").withColumn("slice", F.pmod(spot, "n_slices"))
@@ -217,6 +245,14 @@ def _connect(
     return components if more.isEmpty() else _components(links.union(more))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return store(lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
+
+
+def _n_slices(slice_bytes: int) -> Column:
+    return F.ceil(F.greatest(F.sum("n_bytes") / slice_bytes, F.count("*") / _MEMBERS_PER_SLICE))
+
+
 def _largest_components(crowds: DataFrame) -> Measured:
     sizes = crowds.groupBy("leader", "component").count()
     return measure(sizes.groupBy("leader").agg(F.max_by("component", "count").alias("component")))
@@ -231,31 +267,54 @@ def _components(links: DataFrame) -> DataFrame:
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links to connect what links in a tile: all its rows, or those that ask with the others."""
     ids, asks = tile["doc_id"].to_numpy(), tile["asks"].to_pylist()
-    sets = similarity.shingle_sets(tile["text"])
-    sizes, sketches = sets.lengths, _bit_sketches(sets)
-    labels = tile["component"].to_numpy().copy()
+    verifier, labels = _Verifier(tile["text"], similarity), tile["component"].to_numpy().copy()
     asked = np.flatnonzero([flag is False for flag in asks])
     links = []
-    for row in np.flatnonzero([flag is not False for flag in asks] & (sizes > 0)):
+    for row in np.flatnonzero([flag is not False for flag in asks]):
         others = asked if asks[row] else np.arange(row)
-        others = others[labels[others] != labels[row]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        near = similarity.allows(distances, sizes[others] + sizes[row])
-        others = others[near][np.argsort(distances[near])]
-        while len(others):
-            other, others = others[0], others[1:]
-            n_different = len(np.setxor1d(sets.row(row), sets.row(other), assume_unique=True))
-            if similarity.allows(n_different, sizes[row] + sizes[other]):
+        for other in verifier.sift(row, others[labels[others] != labels[row]]):
+            if labels[other] != labels[row] and verifier.jaccard_if_linked(row, other):
                 links.append((ids[row], ids[other]))
                 labels[labels == labels[row]] = labels[other]
-                others = others[labels[others] != labels[row]]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
 
 
-def _bit_sketches(sets: Ragged) -> np.ndarray:
-    """One row of 64-bit words per set, in which each shingle flips one bit."""
-    n_words = _SKETCH_BITS_PER_SHINGLE * len(sets.values) // (64 * sets.n_rows) + 1
-    sketches = np.zeros(sets.n_rows * n_words, np.uint64)
-    bits = np.uint64(1) << (sets.values & np.uint64(63))
-    np.bitwise_xor.at(sketches, sets.owners() * n_words + bucket_of(sets.values, n_words), bits)
-    return sketches.reshape(sets.n_rows, n_words)
+def _pair_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """All links within a slice, or between two."""
+    ids, slices, low, high = (tile[name].to_numpy() for name in ("doc_id", "slice", "low", "high"))
+    verifier = _Verifier(tile["text"], similarity)
+    pairs = [
+        {"doc_id": ids[row], "other_id": ids[other], "jaccard": jaccard}
+        for row in range(len(ids))
+        for other in verifier.sift(row, np.flatnonzero((ids > ids[row]) & (slices + slices[row] == low + high)))
+        if (jaccard := verifier.jaccard_if_linked(row, other))
+    ]
+    schema = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
+    return pa.Table.from_pylist(pairs, schema)
+
+
+class _Verifier:
+    """The sets of a tile, each with a bit sketch in which every shingle has flipped one bit."""
+
+    def __init__(self, texts: pa.ChunkedArray, similarity: Similarity) -> None:
+        self._similarity = similarity
+        self._sets = sets = similarity.shingle_sets(texts)
+        self._sizes = sets.lengths
+        n_words = _SKETCH_BITS_PER_SHINGLE * len(sets.values) // (64 * sets.n_rows) + 1
+        self._sketches = np.zeros((sets.n_rows, n_words), np.uint64)
+        bits = np.uint64(1) << (sets.values & np.uint64(63))
+        np.bitwise_xor.at(self._sketches.ravel(), sets.owners() * n_words + bucket_of(sets.values, n_words), bits)
+
+    def sift(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that the sketches' Hamming distance does not rule out, nearest first."""
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[row]).sum(axis=1, dtype=np.int64)
+        near = self._similarity.allows(distances, self._sizes[others] + self._sizes[row])
+        return others[near][np.argsort(distances[near])]
+
+    def jaccard_if_linked(self, row: int, other: int) -> float | None:
+        """The exact Jaccard index of two sets, if it is high enough."""
+        summed = self._sizes[row] + self._sizes[other]
+        n_different = len(np.setxor1d(self._sets.row(row), self._sets.row(other), assume_unique=True))
+        if summed and self._similarity.allows(n_different, summed):
+            return (summed - n_different) / (summed + n_different)
+        return None

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeprep.llm.frames import store, store_observing, unused_name
+from tradeprep.llm.frames import store, store_observing
 from tradeprep.llm.words import WORD_PATTERN
+from tradeprep.operators.frames import unused_name
 from tradeprep.operators.ordering import with_positions
 from tradeprep.operators.scratch import Measured, measure
 from tradeprep.operators.skew import lookup

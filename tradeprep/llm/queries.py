@@ -2,7 +2,7 @@
 
 The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``.
 Tokenizer files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names,
-unless another is given.
+unless another is given. Jobs that write files put them in the scratch folder, or in ``folder``.
 """
 
 import os
@@ -67,9 +67,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
-    folder = new_scratch_path(spark)
+    folder = folder or new_scratch_path(spark)
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_path(BYTE_PAIR_TOKENIZER, tokenizer_dir))
     return read_token_files(spark, folder).selectExpr(
@@ -141,9 +143,9 @@ def repeated_string_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages and read them back, following each revisit to the response with its payload."""
-    folder = new_scratch_path(spark)
+    folder = folder or new_scratch_path(spark)
     write_archives(read_table(spark, data_dir, "pages"), folder)
     payload = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     records = store(read_archives(spark, folder).withColumns(payload).drop("payload", "url"))
