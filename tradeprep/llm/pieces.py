@@ -35,6 +35,8 @@ from tradeprep.llm.chunks import ChunkTable, cut_chunks, id_type
 from tradeprep.llm.frames import ids_and_texts, store
 from tradeprep.llm.words import hash_spans
 from tradeprep.operators.limits import shuffle_partitions
+from tradeprep.operators.scratch import new_scratch_path
+from tradeprep.sources.files import Folder
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SLICE_BYTES = 1 << 20
@@ -135,12 +137,19 @@ def _encode(
         slices = _place_ids(layouts, answers, dtype, begin, end)
         return pa.Table.from_batches(pa.record_batch({"doc_id": keys} | columns_of(ids)) for keys, ids in slices)
 
+    spark, folder = docs.sparkSession, new_scratch_path(docs.sparkSession)
     split = partial(_split_blocks, model, n_shares, slice_bytes)
-    packed = store(ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PACKED)))
-    lists = packed.where("share IS NOT NULL").repartitionById(n_shares, "share")
-    answered = lists.mapInArrow(partial(_segment_words, model), packed.schema)
-    layouts = packed.where("share IS NULL")
-    return layouts.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(assemble, schema)
+    packed = ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PACKED))
+    kinds = packed.withColumn("kind", F.expr("IF(share IS NULL, 'layout', 'list')"))
+    kinds.write.partitionBy("kind").parquet(folder)
+
+    def stored(kind: str) -> DataFrame:
+        return spark.read.schema(kinds.schema).parquet(folder).where(F.col("kind") == kind).drop("kind")
+
+    lists = stored("list").repartitionById(n_shares, "share")
+    answered = store(lists.mapInArrow(partial(_segment_words, model), packed.schema))
+    Folder(spark, f"{folder}/kind=list").remove()
+    return stored("layout").groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def _require_word_pieces(processor: SentencePieceProcessor) -> None:
