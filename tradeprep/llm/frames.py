@@ -1,14 +1,15 @@
 """DataFrame helpers that the text operators share."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeprep.operators.scratch import materialize, materialize_observing
+from tradeprep.operators.scratch import materialize, materialize_observing, new_scratch_path, temporary_scratch
 from tradeprep.operators.skew import lookup
 
 _LOTS = 1 << 52
@@ -45,6 +46,21 @@ def store_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
         return materialize_observing(rows, **metrics)
 
 
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and then remove what it stored on the way."""
+
+    @wraps(step)
+    def tidy_step(docs: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = docs.sparkSession
+        path = new_scratch_path(spark)
+        with temporary_scratch(spark), _freeing_shuffles(spark):
+            result = step(docs, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return tidy_step
+
+
 def draw_by_hash(rows: DataFrame, lot: Column, n_drawn: int, n_rows: int) -> DataFrame:
     """The at most ``n_drawn`` of ``n_rows`` rows whose hash ``lot`` is least, whatever their order.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.llm.arrays import Ragged, ranges, run_starts, spread
 from tradeprep.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, read_counts
-from tradeprep.llm.frames import ids_and_texts, store, with_first_copy
+from tradeprep.llm.frames import ids_and_texts, keeps_only_result, store, with_first_copy
 from tradeprep.llm.words import GOLDEN_RATIO, WORD_PATTERN, lower_ascii, mix, ngram_hashes, word_hashes
 from tradeprep.operators.components import connected_components
 from tradeprep.operators.scratch import Measured, measure
@@ -97,6 +97,7 @@ class Similarity:
         return Cells(Ragged(mix(cells.values), cells.offsets), sketched)
 
 
+@keeps_only_result
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

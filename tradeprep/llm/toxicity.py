@@ -30,7 +30,7 @@ from tradeprep.llm.arrays import Ragged, rebatch, run_starts
 from tradeprep.llm.blocks import bucket_of
 from tradeprep.llm.frames import ids_and_texts, store_observing
 from tradeprep.llm.words import find_words, hash_spans, mix
-from tradeprep.operators.scratch import measure
+from tradeprep.operators.scratch import measure, temporary_scratch
 from tradeprep.operators.skew import lookup
 
 CLASSES = ("ordinary", "toxic")
@@ -135,7 +135,12 @@ def train_toxicity(
             their bigrams. Those with the least evidence go to the shared level first.
     """
     known = labels.groupBy(F.col("doc_id").cast("long")).agg((F.max("toxic") > 0).alias("is_toxic"))
-    examples = lookup(ids_and_texts(docs), measure(known.dropna()), ["doc_id"])
+    with temporary_scratch(docs.sparkSession):
+        examples = lookup(ids_and_texts(docs), measure(known.dropna()), ["doc_id"])
+        return _calibrate(_language_models(examples, discount, min_odds_ratio, max_ngrams), examples)
+
+
+def _language_models(examples: DataFrame, discount: float, min_odds_ratio: float, max_ngrams: int) -> ToxicityModel:
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     is_token = F.col("context").isNull()
@@ -154,11 +159,10 @@ def train_toxicity(
     # The more tokens there are, the more of them look lopsided by chance.
     telling = tokens.where(evidence > math.log(seen["n"] + 1) / 2)
     telling = telling.orderBy(evidence.desc(), "token").limit(max_ngrams).toArrow()
-    model = ToxicityModel(
+    return ToxicityModel(
         *_lower_levels(tokens, telling, np.array([totals[name] for name in CLASSES]), discount),
         *_bigram_level(counts.where(~is_token), telling, discount, max_ngrams),
     )
-    return _calibrate(model, examples)
 
 
 def _readings(texts: pa.ChunkedArray) -> Iterator[Ragged]:
