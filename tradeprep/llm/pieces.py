@@ -138,6 +138,7 @@ def _encode(
         slices = _place_ids(layouts, answers, dtype, begin, end)
         return pa.Table.from_batches(pa.record_batch({"doc_id": keys} | columns_of(ids)) for keys, ids in slices)
 
+    # Blocks depend on the order of the input, so they are stored: a task run again must find the same.
     spark, folder = docs.sparkSession, new_scratch_path(docs.sparkSession)
     split = partial(_split_blocks, model, n_shares, slice_bytes)
     packed = ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PACKED))
