@@ -1,5 +1,5 @@
 """Models fitted to the prepared tables: price indexes, breaks, factors, states and predictions.
 
 Whatever grows with the trades or collections is reduced by Spark. NumPy only sees one batch of
-collections inside a task, or sums with one entry per week.
+collections inside a task, sums with one entry per week, or a panel that was measured to be small.
 """
