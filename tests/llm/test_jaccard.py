@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, rows_of, sample_folder, words
-from tradeprep.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
+from tradeprep.llm.jaccard import Similarity, link_counts, near_duplicate_groups, similar_pairs
 from tradeprep.llm.queries import near_duplicates
 
 
@@ -65,6 +65,25 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert rows_of(similar_pairs(documents(spark, rows), block_bytes=20_000)) == sorted(expected, key=repr)
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = borderline_rows()
+    rows += [(5000 + no, text) for no, (_, text) in enumerate(rows[:40] * 2)]
+    first_ids = {text: doc_id for doc_id, text in sorted(rows, key=lambda row: -row[0]) if shingles(text)}
+    n_links = [0] * len(rows)
+    for (a, left), (b, right) in combinations(enumerate(shingles(text) for _, text in rows), 2):
+        if left & right and 5 * len(left & right) >= 4 * len(left | right):
+            n_links[a] += 1
+            n_links[b] += 1
+    expected = [(doc_id, first_ids.get(text), count) for (doc_id, text), count in zip(rows, n_links, strict=True)]
+    found = link_counts(documents(spark, [*rows, (None, "one")]))
+    assert rows_of(found) == sorted([*expected, (None, None, 0)], key=repr)
+
+
+def test_texts_that_go_by_one_id_are_counted_as_copies(spark):
+    rows = [(1, "a b"), (1, "c d"), (2, "C D"), (3, "e")]
+    assert rows_of(link_counts(documents(spark, rows))) == [(1, 1, 2), (1, 1, 2), (2, 2, 2), (3, 3, 0)]
+
+
 def test_another_similarity_when_nothing_can_be_broadcast(spark, large_scale):
     rows = borderline_rows()[:120]
     found = near_duplicate_groups(documents(spark, rows), Similarity(3, Fraction(1, 2)))
@@ -80,6 +99,7 @@ def test_null_ids_take_no_part_and_one_id_is_one_node(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert link_counts(documents(spark, [])).isEmpty()
 
 
 def test_groups_of_the_sample_documents(spark):

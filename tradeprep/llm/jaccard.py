@@ -14,7 +14,7 @@ Similar sets differ in at most a known number ``d``, so of any ``d + 1`` cells,
    that are not in its largest component meet the members of all other slices.
 
 No link is lost in any step, and the groups need no list of all pairs; ``similar_pairs`` makes one for
-those who want it. Shingles are compared by 64-bit hash.
+those who want it, and ``link_counts`` sums it up per document. Shingles are compared by 64-bit hash.
 """
 
 from dataclasses import dataclass
@@ -115,9 +115,7 @@ def near_duplicate_groups(
     Returns:
         ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the document's group.
     """
-    texts, n_bytes = with_first_copy(ids_and_texts(docs))
-    takes_part = F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(WORD_PATTERN)
-    texts = texts.withColumns({"first_id": F.when(takes_part, F.col("first_id")), "variant": F.xxhash64("text")})
+    texts, n_bytes = _with_representatives(docs)
     rows = store(texts.drop("text"))
     distinct = texts.where("doc_id = first_id").drop("first_id")
     offers = store(_offer_cells(Blocks.deal(distinct, n_bytes, block_bytes), similarity))
@@ -144,8 +142,46 @@ def similar_pairs(
     Returns:
         ``doc_id``, the greater ``other_id`` and their ``jaccard`` index.
     """
+    return _pairs(*_with_representatives(docs), similarity, block_bytes)
+
+
+@keeps_only_result
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """With how many other rows each row links. Exact copies are counted without being paired.
+
+    There is one row for each input row, and repeated rows link with each other. A row without an id
+    or without words has no representative and no link. Different texts that go by the same id count
+    as copies of one text, which has the links of all of them. Other columns are ignored.
+
+    Returns:
+        ``doc_id``; ``representative``, the id by which its text goes in ``similar_pairs``; ``n_links``.
+    """
+    texts, n_bytes = _with_representatives(docs)
+    rows = store(texts.selectExpr("doc_id", "first_id AS representative"))
+    copies = measure(rows.dropna().groupBy(F.col("representative").alias("partner")).count())
+    pairs = _pairs(texts, n_bytes, similarity, block_bytes).drop("jaccard").distinct()
+    ends = store(pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (representative, partner)"))
+    totals = (
+        lookup(ends, copies, ["partner"])
+        .drop("partner")
+        .union(copies.rows.selectExpr("partner", "count - 1"))
+        .groupBy("representative")
+        .agg(F.sum("count").alias("n_links"))
+        .where("n_links > 0")
+    )
+    return lookup(rows, totals, ["representative"], "left").fillna({"n_links": 0})
+
+
+def _with_representatives(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``with_first_copy``, with a hash as ``variant`` and no ``first_id`` in rows that take no part."""
     texts, n_bytes = with_first_copy(ids_and_texts(docs))
-    distinct = texts.where("doc_id = first_id").select("doc_id", "text", F.xxhash64("text").alias("variant"))
+    takes_part = F.col("doc_id").isNotNull() & F.col("text").cast("string").rlike(WORD_PATTERN)
+    columns = {"first_id": F.when(takes_part, F.col("first_id")), "variant": F.xxhash64("text")}
+    return texts.withColumns(columns), n_bytes
+
+
+def _pairs(texts: DataFrame, n_bytes: int, similarity: Similarity, block_bytes: int) -> DataFrame:
+    distinct = texts.where("doc_id = first_id").drop("first_id")
     offers = _offer_cells(Blocks.deal(distinct, n_bytes, block_bytes), similarity)
     members = _neighbourhoods(store(offers.dropna(subset="cell")))
     sizes = members.groupBy("leader").agg(_n_slices(block_bytes).alias("n_slices"))
