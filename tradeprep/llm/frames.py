@@ -1,7 +1,7 @@
 """DataFrame helpers that the text operators share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 from typing import Any
@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeprep.operators.scratch import materialize, materialize_observing, new_scratch_path, temporary_scratch
+from tradeprep.operators.limits import group_rows
+from tradeprep.operators.scratch import materialize, materialize_observing, measure, new_scratch_path, temporary_scratch
 from tradeprep.operators.skew import lookup
 
 _LOTS = 1 << 52
@@ -92,6 +93,19 @@ def with_first_copy(texts: DataFrame) -> tuple[DataFrame, int]:
     return marked.withColumn("first_id", F.coalesce("first_id", "doc_id")), seen["n_bytes"] or 0
 
 
+def join_crowded_apart(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """An inner join of stored rows to a large table with one row per key.
+
+    ``counts`` gives the ``count`` of rows per key. The rows of crowded keys stay out of the shuffle,
+    and look up their few rows of the table where they are.
+    """
+    crowded = measure(counts.where(F.col("count") > group_rows(rows.sparkSession)).select(*keys))
+    if crowded.is_empty:
+        return rows.join(table, list(keys))
+    usual = lookup(rows, crowded, keys, "left_anti").join(table, list(keys))
+    return usual.unionByName(lookup(rows, lookup(table, crowded, keys, "left_semi"), keys))
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
