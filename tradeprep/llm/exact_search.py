@@ -5,6 +5,9 @@ few dimensions at a time. By Cauchy-Schwarz the dimensions still to come can add
 product of the two remaining norms, so candidates that cannot reach the k-th best score drop out
 and only the survivors are read further (de Vries et al., "Efficient k-NN search on vertically
 decomposed data", 2002).
+
+Every block of queries meets every block of candidates, so each row is shuffled once per block of
+the other side. For a given memory, blocks of equal size move the fewest rows.
 """
 
 import math
@@ -28,7 +31,7 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def exact_top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 512, candidate_rows: int = 16_384
+    queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 8192, candidate_rows: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` highest integer inner products, ties to the smaller ``vec_id``.
 
