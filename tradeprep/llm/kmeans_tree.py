@@ -57,15 +57,14 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, from a priority queue of the branches that promise the largest inner product."""
-        reach = _OPTIMISM * np.linalg.norm(query)
+        # The sample bounds the tree, and one product for all of it costs less than one call per node.
+        priorities = (-(self.centres @ query + _OPTIMISM * np.linalg.norm(query) * self.deviations)).tolist()
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                own = slice(below.start, below.stop)
-                promise = self.centres[own] @ query + reach * self.deviations[own]
-                for branch in zip((-promise).tolist(), below, strict=True):
-                    heapq.heappush(queue, branch)
+                for child in below:
+                    heapq.heappush(queue, (priorities[child], child))
             else:
                 yield node
 

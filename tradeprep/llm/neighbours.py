@@ -169,10 +169,10 @@ def _route(
 
     def visited(query: np.ndarray) -> np.ndarray:
         bins = tree.best_bins(query)
-        leaves = list(islice(bins, leaf_visits))
+        leaves = np.fromiter(islice(bins, leaf_visits), np.int32)
         while sizes[leaves].sum() < fewest_vectors and (leaf := next(bins, None)) is not None:
-            leaves.append(leaf)
-        return np.sort(np.array(leaves, np.int32)[sizes[leaves] > 0])
+            leaves = np.append(leaves, np.int32(leaf))
+        return np.sort(leaves[sizes[leaves] > 0])
 
     for batch in batches:
         for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
