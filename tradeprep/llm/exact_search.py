@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradeprep.llm.vectors import as_matrix, best_per_query
@@ -57,16 +57,18 @@ def exact_top_k(
         "candidate_block": max(1, math.ceil(candidates.count() / candidate_rows)),
     }
     n_tasks = min(math.prod(n_blocks.values()), shuffle_partitions(queries.sparkSession))
+    cell = F.col("query_block").cast("long") * n_blocks["candidate_block"] + F.col("candidate_block")
 
-    def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-        return placed.repartition(n_tasks, *n_blocks)
+        # Cells are equally costly, so they are dealt in turn; hashing would give one task several.
+        placed = placed.withColumn("task", (cell % n_tasks).cast("int"))
+        return placed.repartitionById(n_tasks, "task").groupBy("task", *n_blocks)
 
     hits = (
         cells(queries, "query_block", "candidate_block")
-        .groupBy(*n_blocks)
-        .cogroup(cells(candidates, "candidate_block", "query_block").groupBy(*n_blocks))
+        .cogroup(cells(candidates, "candidate_block", "query_block"))
         .applyInArrow(lambda asked, held: _search_cell(asked, held, k), "query_id long, vec_id long, score long")
     )
     return best_per_query(hits, k)
