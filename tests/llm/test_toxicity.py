@@ -49,6 +49,27 @@ def test_insults_decide_and_rare_words_do_not(spark, model):
         assert 0 <= row.score <= 1 and (row.score >= 0.5) == cases[row.doc_id or 0][1], row
 
 
+def test_a_phrase_of_two_ordinary_words_counts(spark):
+    # The insult is made up for the test. Every text has its words, but only toxic ones have them in a row.
+    rng, rows = random.Random(3), []
+    for no in range(400):
+        text = words(rng, 30, 200)
+        text[10:10] = ["soggy", "teapot", *words(rng, 1, 200)] if no % 4 == 0 else ["soggy", text[0], "teapot"]
+        rows.append((no, " ".join(text)))
+    docs, labels = documents(spark, rows), labelled(spark, [(no, int(no % 4 == 0)) for no in range(320)])
+    unlabelled = train_toxicity(docs, labels).score(docs).where("doc_id >= 320").collect()
+    assert {row.doc_id for row in unlabelled if row.score >= 0.5} == set(range(320, 400, 4))
+
+
+def test_a_model_beyond_max_ngrams_warns_and_stays_whole(spark):
+    rng = random.Random(4)
+    rows = [(no, " ".join(words(rng, 20, 800) + [INSULTS[no % 3]] * (no % 4 == 0))) for no in range(600)]
+    docs, labels = documents(spark, rows), labelled(spark, [(no, int(no % 4 == 0)) for no in range(600)])
+    with pytest.warns(UserWarning, match="max_ngrams"):
+        model = train_toxicity(docs, labels, max_ngrams=1)
+    assert {row.doc_id for row in model.score(docs).collect() if row.score >= 0.5} == set(range(0, 600, 4))
+
+
 def test_both_models_are_probability_distributions(model):
     cells, telling = np.arange(len(model.shared), dtype=np.uint64), model.unigrams.keys
     vocabulary = np.concatenate([telling, np.setdiff1d(cells, telling % len(cells))])

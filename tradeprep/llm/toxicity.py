@@ -11,10 +11,14 @@ not inflate it; a bigram that both classes use is divided between them. Only *te
 one class clearly favours, keep counts of their own. All others, rare expressions above all, give
 their whole count to the shared level, where they cannot sway the comparison.
 
+A bigram keeps its counts if both of its tokens are telling, or if it is a telling *phrase*: one class
+clearly favours the bigram itself, also when it counts only once for each pair of tokens around it.
+
 A text is read twice, as words and as word stems, so that unseen inflections still count.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -130,17 +134,20 @@ def train_toxicity(
         docs: Rows with ``doc_id`` and ``text``.
         labels: Rows with ``doc_id`` and ``toxic``, 1 or 0.
         discount: What Kneser-Ney smoothing takes from each count.
-        min_odds_ratio: A token is telling if one class favours it significantly more than this.
-        max_ngrams: The size of the model: it keeps at most this many telling tokens, and as many of
-            their bigrams. Those with the least evidence go to the shared level first.
+        min_odds_ratio: A token or phrase is telling if one class favours it significantly more than this.
+        max_ngrams: Training warns if the model has more telling tokens or more bigrams than this,
+            since every task that scores holds them in memory. All of them are kept regardless.
     """
     known = labels.groupBy(F.col("doc_id").cast("long")).agg((F.max("toxic") > 0).alias("is_toxic"))
     with temporary_scratch(docs.sparkSession):
         examples = lookup(ids_and_texts(docs), measure(known.dropna()), ["doc_id"])
-        return _calibrate(_language_models(examples, discount, min_odds_ratio, max_ngrams), examples)
+        model = _language_models(examples, discount, min_odds_ratio)
+        if (n_ngrams := max(len(model.unigrams.keys), len(model.bigrams.keys))) > max_ngrams:
+            warnings.warn(f"the model keeps {n_ngrams} n-grams, more than max_ngrams={max_ngrams}", stacklevel=2)
+        return _calibrate(model, examples)
 
 
-def _language_models(examples: DataFrame, discount: float, min_odds_ratio: float, max_ngrams: int) -> ToxicityModel:
+def _language_models(examples: DataFrame, discount: float, min_odds_ratio: float) -> ToxicityModel:
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     is_token = F.col("context").isNull()
@@ -157,11 +164,12 @@ def _language_models(examples: DataFrame, discount: float, min_odds_ratio: float
 
     evidence = _evidence((totals["toxic"] + 1) / (totals["ordinary"] + 1), min_odds_ratio)
     # The more tokens there are, the more of them look lopsided by chance.
-    telling = tokens.where(evidence > math.log(seen["n"] + 1) / 2)
-    telling = telling.orderBy(evidence.desc(), "token").limit(max_ngrams).toArrow()
+    telling = tokens.where(evidence > math.log(seen["n"] + 1) / 2).toArrow().sort_by("token")
+    bigrams, n_bigrams = counts.where(~is_token), sum(totals.values())
+    phrases = _telling_phrases(examples, bigrams, evidence > math.log(n_bigrams + 1) / 2).toArrow()
     return ToxicityModel(
-        *_lower_levels(tokens, telling, np.array([totals[name] for name in CLASSES]), discount),
-        *_bigram_level(counts.where(~is_token), telling, discount, max_ngrams),
+        *_lower_levels(tokens, telling, phrases, np.array([totals[name] for name in CLASSES]), discount),
+        *_bigram_level(bigrams, telling, phrases, discount),
     )
 
 
@@ -232,7 +240,7 @@ def _evidence(toxic_odds: float, min_odds_ratio: float) -> Column:
 
 
 def _lower_levels(
-    tokens: DataFrame, telling: pa.Table, totals: np.ndarray, discount: float
+    tokens: DataFrame, telling: pa.Table, phrases: pa.Table, totals: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray, _Table]:
     """The shared distribution, whose tokens are folded into a fixed number of cells, and the unigrams."""
     cells = tokens.groupBy((F.col("token") % _SHARED_CELLS).alias("cell")).agg(*_sums()).toArrow()
@@ -240,16 +248,52 @@ def _lower_levels(
     shared = 1.0 + np.bincount(cells["cell"].to_numpy(), _per_class(cells).sum(axis=0), _SHARED_CELLS)
     shared -= np.bincount(keys % _SHARED_CELLS, kept.sum(axis=0), _SHARED_CELLS)
     own = kept / np.maximum(totals, 1)[:, None]
+    # The unigrams list every token that the model tells apart from its cell, so also those that end a phrase.
+    others = np.setdiff1d(phrases["token"].to_numpy(), keys)
+    keys, own = np.append(keys, others), np.pad(own, ((0, 0), (0, len(others))))
     return shared / shared.sum(), 1 - own.sum(axis=1), _Table.of(keys, own, default=0.0)
 
 
-def _bigram_level(bigrams: DataFrame, telling: pa.Table, discount: float, max_ngrams: int) -> tuple[_Table, _Table]:
-    """What each context leaves to the unigrams, and the bigrams of two telling tokens."""
-    wanted = F.broadcast(bigrams.sparkSession.createDataFrame(telling.select(["token"])))
-    bigrams = bigrams.join(wanted.toDF("context"), "context")
+def _telling_phrases(examples: DataFrame, bigrams: DataFrame, is_lopsided: Column) -> DataFrame:
+    """The bigrams that are lopsided by their counts, and not just because a text has many copies."""
+    key = (F.shiftleft("context", int(_TOKEN_BITS)) + F.col("token")).alias("bigram")
+    candidates = bigrams.where(is_lopsided).select(key).toArrow()["bigram"].to_numpy().astype(np.uint64)
+
+    def find_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in rebatch(batches, "text", _SCORE_BYTES):
+            for reading in _readings(part["text"]):
+                places = np.flatnonzero(pc.is_in(reading.values, pa.array(candidates)))
+                # Texts begin and end with a boundary, so a neighbour from the next text adds only that.
+                before, after = (reading.values.take(places + step, mode="wrap") for step in (-1, 1))
+                yield pa.record_batch(
+                    {
+                        "bigram": reading.values[places].view(np.int64),
+                        "around": (before & ~_TOKEN_MASK | after & _TOKEN_MASK).view(np.int64),
+                        "is_toxic": part["is_toxic"].to_numpy()[reading.owners()[places]],
+                    }
+                )
+
+    return (
+        examples.mapInArrow(find_uses, "bigram long, around long, is_toxic boolean")
+        .groupBy("bigram", "around")
+        .agg(F.avg(F.col("is_toxic").cast("double")).alias("toxic"))
+        .withColumn("ordinary", 1 - F.col("toxic"))
+        .groupBy("bigram")
+        .agg(*_sums())
+        .where(is_lopsided)
+        .select(F.shiftright("bigram", int(_TOKEN_BITS)).alias("context"), (F.col("bigram") % 2**32).alias("token"))
+    )
+
+
+def _bigram_level(bigrams: DataFrame, telling: pa.Table, phrases: pa.Table, discount: float) -> tuple[_Table, _Table]:
+    """What each context leaves to the unigrams, and the phrases and bigrams of two telling tokens."""
+    wanted, phrased = map(bigrams.sparkSession.createDataFrame, (telling.select(["token"]), phrases))
+    heads = wanted.toDF("context")
+    bigrams = bigrams.join(F.broadcast(heads.union(phrased.select("context"))), "context", "left_semi")
     contexts = bigrams.groupBy("context").agg(*_sums()).toArrow()
-    pairs = bigrams.join(wanted, "token").orderBy((F.col("toxic") + F.col("ordinary")).desc(), "context", "token")
-    pairs = pairs.limit(max_ngrams).toArrow()
+    pairs = bigrams.join(F.broadcast(heads), "context").join(F.broadcast(wanted), "token")
+    pairs = pairs.unionByName(bigrams.join(F.broadcast(phrased), ["context", "token"])).distinct().toArrow()
+    pairs = pairs.sort_by([("context", "ascending"), ("token", "ascending")])
 
     firsts, seconds = (pairs[name].to_numpy().astype(np.uint64) for name in ("context", "token"))
     totals = _Table.of(contexts["context"].to_numpy(), _per_class(contexts), default=0.0).get(firsts)
