@@ -3,7 +3,9 @@
 from contextlib import suppress
 from datetime import date
 from itertools import count
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,17 @@ def test_someone_elses_managed_table_is_not_touched(spark, tmp_path):
 def test_reading_an_unknown_table_says_so(warehouse):
     with pytest.raises(LookupError, match="no finished table absent"):
         warehouse.read("absent")
+
+
+def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, warehouse):
+    def codecs():
+        stored = warehouse.store("amounts", weekly(spark, (EARLY, 1)).coalesce(1))
+        files = [pq.read_metadata(unquote(urlparse(file).path)) for file in stored.inputFiles()]
+        return {file.row_group(0).column(0).compression for file in files}
+
+    assert codecs() == {"ZSTD"}
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        assert codecs() == {"SNAPPY"}
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")

@@ -33,6 +33,7 @@ Recipe = dict[str, Any]
 
 # Named like a partition, so that one scan can span the partitions of several writes.
 _WRITE_PREFIX = "write_id=w"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class MissingTableError(LookupError):
@@ -192,7 +193,9 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, partition_column: str | None) -> list[str]:
         path = f"{self.path(name)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_column)
+        # Every version stays on disk, and Zstandard packs addresses and amounts far tighter than Snappy.
+        codec = self.spark.conf.get(_CODEC, None) or "zstd"
+        rows.write.parquet(path, partitionBy=partition_column, compression=codec)
         if not partition_column:
             return [path]
         entries = Folder(self.spark, path).names()
