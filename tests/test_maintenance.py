@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
-from tests.tables import arrow_table, at, frame, trade, values, week
+from tests.tables import arrow_table, at, frame, rate, trade, values, week
 from tradeprep import BuildConfig, Warehouse, cli
 from tradeprep.corrections import rates as corrections
 from tradeprep.corrections.revisions import merge_revisions
@@ -19,7 +19,7 @@ from tradeprep.plans.extension import extend_period
 from tradeprep.plans.layout import arrange
 from tradeprep.plans.loads import link_source
 from tradeprep.plans.rebuild import ALL_TABLES, rebuild
-from tradeprep.plans.stages import STAGES, TRADES_PREFILTER, build_outdated, current_tables
+from tradeprep.plans.stages import RATES_BASE, STAGES, TRADES_PREFILTER, TRADES_USD, build_outdated, current_tables
 from tradeprep.quality.quarantine import SOUND_TRADES, quarantine
 from tradeprep.reports import REPORTS
 from tradeprep.sources.schemas import SchemaError
@@ -392,3 +392,20 @@ def test_every_report_is_listed_and_documented(capsys):
     cli.main(["reports"])
     listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in REPORTS if name not in listing or f"`{name}`" not in readme] == []
+
+
+def test_dollar_amounts_stay_out_of_the_shuffle_into_weeks(spark, warehouse, monkeypatch):
+    warehouse.replace("trades", frame(spark, "trades", [trade(1, DAYS[0], price_eth=3.0, fee_eth=0.5)]))
+    warehouse.replace("rates_raw", frame(spark, "rates_raw", [rate("2021-01-04", 2.0)]))
+    RATES_BASE.run(warehouse)
+    plans, store = [], warehouse.replace
+
+    def note_and_store(name, rows, *options):
+        plans.append(plan_of(rows))
+        return store(name, rows, *options)
+
+    monkeypatch.setattr(warehouse, "replace", note_and_store)
+    TRADES_USD.run(warehouse, by_week=True)
+    after_shuffle, before_shuffle = plans[0].split("REBALANCE_PARTITIONS_BY_COL")
+    assert "price_usd" in after_shuffle and "price_usd" not in before_shuffle
+    assert values(warehouse.read("trades_usd"), "price_usd", "fee_usd") == [(6.0, 1.0)]

@@ -11,6 +11,7 @@ from tradeprep.functions.dates import epoch_day, utc_date
 from tradeprep.functions.numbers import divide_up
 from tradeprep.operators.limits import group_rows
 from tradeprep.operators.skew import lookup
+from tradeprep.prepare.conversion import usd_amounts
 from tradeprep.sources.warehouse import Warehouse
 
 WEEK = "week_start"
@@ -38,12 +39,21 @@ def arrange(trades: DataFrame, partition_column: str | None) -> DataFrame:
     return (
         lookup(trades.withColumn("_lot", lot), sizes, [partition_column], match_nulls=True)
         .withColumn("_file", F.pmod("_lot", "_n_files"))
+        .drop("_lot", "_n_files")
         .hint("rebalance", partition_column, "_file")
-        .drop("_lot", "_n_files", "_file")
+        .drop("_file")
         .sortWithinPartitions(partition_column, "collection")
     )
 
 
+def arrange_converted(trades_usd: DataFrame, partition_column: str | None) -> DataFrame:
+    """Like ``arrange``, for the rows that ``add_usd_values`` makes.
+
+    Their dollar amounts hardly compress, so they are multiplied out after the shuffle instead of carried.
+    """
+    return arrange(trades_usd.drop("price_usd", "fee_usd"), partition_column).select("*", *usd_amounts())
+
+
 def trades_of_days(warehouse: Warehouse, first_day: int, last_day: int) -> DataFrame:
     """The base trades sold on a range of days since 1970. Months outside it are not read."""
     first, last = (_month_number(F.date_from_unix_date(F.lit(day))) for day in (first_day, last_day))

@@ -10,7 +10,7 @@ from tradeprep.config import Study
 from tradeprep.functions.dates import utc_date
 from tradeprep.operators.scratch import Measured, materialize, measure
 from tradeprep.operators.skew import lookup
-from tradeprep.plans.layout import WEEK, arrange, trades_of_days
+from tradeprep.plans.layout import WEEK, arrange, arrange_converted, trades_of_days
 from tradeprep.plans.stages import RATES_BASE, TRADES_USD, overrule_rates
 from tradeprep.prepare.conversion import add_usd_values
 from tradeprep.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def restate_days(warehouse: Warehouse, new_rates: DataFrame, study: Study) -> No
         converted = arrange(_restated_weeks(warehouse, days, rates), WEEK)
         warehouse.replace_partitions("trades_usd", converted, WEEK, recipe)
     else:
-        converted = arrange(add_usd_values(warehouse.read("trades"), rates), WEEK)
+        converted = arrange_converted(add_usd_values(warehouse.read("trades"), rates), WEEK)
         warehouse.replace("trades_usd", converted, recipe, WEEK)
     rates_recipe = RATES_BASE.recipe(warehouse, study)
     warehouse.replace("rates_base", rates.orderBy("timestamp"), rates_recipe, version_id=rates_id)

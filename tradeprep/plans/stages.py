@@ -12,7 +12,7 @@ from tradeprep.config import DEFAULT_STUDY, Study
 from tradeprep.functions.dates import in_period
 from tradeprep.operators.scratch import temporary_scratch
 from tradeprep.operators.skew import lookup
-from tradeprep.plans.layout import WEEK, arrange
+from tradeprep.plans.layout import WEEK, arrange, arrange_converted
 from tradeprep.prepare import (
     add_usd_values,
     drop_price_outliers,
@@ -37,6 +37,7 @@ class Stage:
         parameters: The attributes of the study that it depends on.
         derive: Makes its rows from the inputs' rows, the study and the optional inputs that exist.
         optional_inputs: Further tables that it is built from if they exist.
+        lay_out: Orders its rows for a partition column.
     """
 
     table: str
@@ -44,12 +45,13 @@ class Stage:
     parameters: tuple[str, ...]
     derive: Callable[..., DataFrame]
     optional_inputs: tuple[str, ...] = ()
+    lay_out: Callable[[DataFrame, str | None], DataFrame] = arrange
 
     def run(self, warehouse: Warehouse, study: Study = DEFAULT_STUDY, by_week: bool = False) -> None:
         """Replace the table in full from the stored inputs."""
         recipe, column = self.recipe(warehouse, study), WEEK if by_week else None
         with temporary_scratch(warehouse.spark):
-            warehouse.replace(self.table, arrange(self.rows(warehouse, study), column), recipe, column)
+            warehouse.replace(self.table, self.lay_out(self.rows(warehouse, study), column), recipe, column)
         log.info("built %s", self.table)
 
     def rows(self, warehouse: Warehouse, study: Study) -> DataFrame:
@@ -95,6 +97,7 @@ TRADES_USD = Stage(
     ("trades", "rates_base"),
     (),
     lambda trades, rates, study: add_usd_values(trades, rates),
+    lay_out=arrange_converted,
 )
 TRADES_PREFILTER = Stage(
     "trades_prefilter",
