@@ -20,6 +20,7 @@ from tradeprep.market.returns import weekly_returns
 from tradeprep.models import breaks, categories, clusters, factors, indexes, prices, states, survival
 from tradeprep.models.convergence import ConvergenceWarning
 from tradeprep.models.holdout import collection_split
+from tradeprep.models.weekly import Panel, pack_series
 from tradeprep.operators.frames import local_frame
 
 SERIES = st.lists(st.sampled_from([0.1, 0.1, 1.1, 3.0]), min_size=1, max_size=12).map(np.array)
@@ -325,3 +326,17 @@ def test_estimates_need_some_training_row_of_any_collection(spark):
     assert values(prices.estimate_prices(frame(spark, "trades", [unpriced])), "estimate_eth") == [None]
     both = frame(spark, "trades", [unpriced, trade(2, "2021-01-04 12:00:01", price_eth=4.0)])
     assert values(prices.estimate_prices(both), "estimate_eth") == [pytest.approx(4.0)]
+
+
+def test_a_pass_over_a_large_panel_is_one_job_without_a_shuffle(spark, large_scale):
+    rows = [(f"c{no}", week(later), float(no)) for no in range(20) for later in range(no + 1)]
+    panel = Panel(pack_series(local_frame(spark, rows, "collection string, week_start date, gain double"), "gain"))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one pass")
+    try:
+        sums = panel.total(lambda series: np.array([len(series.starts), len(series.days), series.values.sum()]), 3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sums.tolist() == [20, 210, sum(gain for *_, gain in rows)]
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("one pass")] == [1]

@@ -7,11 +7,12 @@ The factors have one row per week and travel to the tasks; the loadings never le
 thus a scan of the packed series that sends back a few sums per week.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +47,34 @@ class _Factors:
     loading_precision: np.ndarray
     noise: float
 
-    def loadings(self, series: SeriesBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The means and covariances of each collection's loadings, given these factors."""
-        weeks, prior = np.searchsorted(self.days, series.days), self.loading_precision
-        moments = np.add.reduceat(_moments(self.means, self.covariances)[weeks], series.starts)
-        pulls = np.add.reduceat(self.means[weeks] * series.values[:, None], series.starts)
+    def loadings(self, series: SeriesBatch, weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The means and covariances of each collection's loadings, given these factors in its points' ``weeks``."""
+
+        def per_collection(per_point: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_point, series.starts)
+
+        prior = self.loading_precision
+        moments = _map_entries(lambda entry: per_collection(entry[weeks]), _moments(self.means, self.covariances))
+        pulls = np.column_stack([per_collection(factor[weeks] * series.values) for factor in self.means.T])
         return _posterior(moments / self.noise + prior, pulls / self.noise + prior[0])
 
     def sums(self, series: SeriesBatch) -> np.ndarray:
         """The loadings' moments and pulls per week, and last their moments and means over all."""
-        means, covariances = self.loadings(series)
-        terms = np.concatenate([_moments(means, covariances), means[:, None]], axis=1)
-        per_point = terms[series.owners]
-        per_point[:, -1] *= series.values[:, None]
-        weeks, entries = np.searchsorted(self.days, series.days), per_point.reshape(len(per_point), -1).T
-        weekly = np.column_stack([np.bincount(weeks, entry, len(self.days)) for entry in entries])
-        return np.append(weekly, terms.sum(axis=0))
+        weeks = self.weeks_of(series)
+
+        def per_week(per_point: np.ndarray) -> np.ndarray:
+            return np.bincount(weeks, per_point, len(self.days))
+
+        means, covariances = self.loadings(series, weeks)
+        own = _moments(means, covariances)
+        moments = _map_entries(lambda entry: per_week(entry[series.owners]), own)
+        pulls = np.column_stack([per_week(loading[series.owners] * series.values) for loading in means.T])
+        weekly = np.concatenate([moments, pulls[:, None]], axis=1)
+        return np.concatenate([weekly, own.sum(axis=0), means.sum(axis=0)], axis=None)
+
+    def weeks_of(self, series: SeriesBatch) -> np.ndarray:
+        """Each point's week, as an index into ``days``."""
+        return pc.index_in(series.days, pa.array(self.days)).to_numpy().astype(np.intp)
 
     def updated(self, sums: np.ndarray, n_collections: int, n_returns: int, squares: float) -> "_Factors":
         """The factors, priors and noise that fit the loadings best."""
@@ -88,7 +101,8 @@ class _Factors:
     def loading_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per collection and factor."""
         for batch in batches:
-            means, _ = self.loadings(unpack_series(batch))
+            series = unpack_series(batch)
+            means, _ = self.loadings(series, self.weeks_of(series))
             yield from _long_rows("collection", batch["collection"], means).to_batches()
 
 
@@ -202,6 +216,15 @@ def _moments(means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
     return means[:, :, None] * means[:, None, :] + covariances
 
 
+def _map_entries(function: Callable[[np.ndarray], np.ndarray], symmetric: np.ndarray) -> np.ndarray:
+    """Apply a function to each entry across a stack of symmetric matrices, once for two mirrored entries."""
+    rows, columns = np.triu_indices(symmetric.shape[1])
+    entries = np.column_stack([function(symmetric[:, row, column]) for row, column in zip(rows, columns, strict=True)])
+    mapped = np.empty((len(entries), *symmetric.shape[1:]))
+    mapped[:, rows, columns] = mapped[:, columns, rows] = entries
+    return mapped
+
+
 def _posterior(precisions: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     covariances = np.linalg.inv(precisions)
     return np.einsum("nij,nj->ni", covariances, pulls), covariances

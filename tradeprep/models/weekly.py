@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.operators.limits import broadcast_bytes
-from tradeprep.operators.scratch import materialize_observing
+from tradeprep.operators.scratch import materialize, materialize_observing
 
 # What a point takes in memory, together with the terms that a fit works out for it.
 _POINT_BYTES = 256
+_POINT = np.dtype([("day", "<i4"), ("value", "<f8")])
+# So many series at a time keep the arrays of a pass within the processor's cache.
+_SERIES_AT_ONCE = 2048
 
 
 class SeriesBatch(NamedTuple):
@@ -34,28 +37,31 @@ class SeriesBatch(NamedTuple):
 class Panel:
     """Stored weekly series, over which an iterative fit takes a few sums per week again and again.
 
-    Each pass is a scan whose tasks send back only their sums. A panel that is measured to be as
-    small as a broadcast is fetched once instead, which spares a job per pass.
+    Each pass is one scan of the points as plain bytes, with a task per core that sends back only its
+    sums. A panel that is measured to be as small as a broadcast is fetched once instead, which spares
+    a job per pass.
     """
 
     def __init__(self, series: DataFrame) -> None:
         self.rows, seen = materialize_observing(series, n_points=F.sum(F.size("series")))
-        is_small = (seen["n_points"] or 0) * _POINT_BYTES <= broadcast_bytes(series.sparkSession)
-        self._fetched = self.rows.select("series").toArrow().to_batches() if is_small else None
+        points, self._fetched, self._packed = self.rows.select("series"), [], None
+        if (seen["n_points"] or 0) * _POINT_BYTES <= broadcast_bytes(series.sparkSession):
+            self._fetched = [unpack_series(batch) for batch in points.toArrow().to_batches() if len(batch)]
+        else:
+            n_cores = series.sparkSession.sparkContext.defaultParallelism
+            packed = points.repartition(n_cores).mapInArrow(_to_bytes, "length int, points binary")
+            self._packed = materialize(packed).coalesce(n_cores)
 
     def total(self, sums_of: Callable[[SeriesBatch], np.ndarray], size: int) -> np.ndarray:
         """Add up the ``size`` numbers that a function makes of each batch of series."""
+        if self._packed is None:
+            return sum(map(sums_of, self._fetched), np.zeros(size))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((sums_of(unpack_series(batch)) for batch in batches if len(batch)), np.zeros(size))
-            yield pa.record_batch({"entry": np.flatnonzero(sums), "value": sums[sums != 0]})
+            yield pa.record_batch({"sums": [sum(map(sums_of, _from_bytes(batches)), np.zeros(size)).tobytes()]})
 
-        if self._fetched is None:
-            shares = self.rows.select("series").mapInArrow(add_up, "entry long, value double")
-            totals = shares.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-        else:
-            totals = next(add_up(iter(self._fetched)))
-        return np.bincount(totals["entry"].to_numpy(), totals["value"].to_numpy(), size)
+        shares = self._packed.mapInArrow(add_up, "sums binary").collect()
+        return sum((np.frombuffer(share["sums"]) for share in shares), np.zeros(size))
 
 
 def fetch_weeks(weekly: DataFrame) -> pa.Table:
@@ -71,16 +77,31 @@ def pack_series(panel: DataFrame, value: str) -> DataFrame:
 
 def unpack_series(batch: pa.RecordBatch) -> SeriesBatch:
     """View a batch of ``pack_series`` rows as flat arrays."""
-    lengths = batch["series"].value_lengths().to_numpy()
-    points = batch["series"].flatten()
-    return SeriesBatch(
-        starts=np.cumsum(lengths) - lengths,
-        owners=np.repeat(np.arange(len(lengths)), lengths),
-        days=day_numbers(points.field("week_start")),
-        values=points.field("value").to_numpy(),
-    )
+    lengths, points = batch["series"].value_lengths().to_numpy(), batch["series"].flatten()
+    return _series_batch(lengths, day_numbers(points.field("week_start")), points.field("value").to_numpy())
 
 
 def day_numbers(dates: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Dates as days from 1970."""
     return dates.cast(pa.int32()).to_numpy()
+
+
+def _series_batch(lengths: np.ndarray, days: np.ndarray, values: np.ndarray) -> SeriesBatch:
+    return SeriesBatch(np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths), days, values)
+
+
+def _to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        series = unpack_series(batch)
+        points = np.empty(len(series.days), _POINT)
+        points["day"], points["value"] = series.days, series.values
+        packed = [own.tobytes() for own in np.split(points, series.starts[1:])]
+        yield pa.record_batch({"length": batch["series"].value_lengths(), "points": packed})
+
+
+def _from_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[SeriesBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _SERIES_AT_ONCE):
+            part = batch.slice(first, _SERIES_AT_ONCE)
+            points = np.frombuffer(b"".join(part["points"].to_numpy(zero_copy_only=False)), _POINT)
+            yield _series_batch(part["length"].to_numpy(), points["day"].copy(), points["value"].copy())
